@@ -58,6 +58,10 @@ class Archive:
         """``(doc_id, words, label)`` and any further columns, once for each label of each training article."""
         return attach_labels(self.texts("train_docs", *columns), self.label_lists(parse), self.stop_list)
 
+    def tally(self) -> DataFrame:
+        """The counts of the training instances, from which a model is built or saved."""
+        return bayes.tally_instances(self.instances())
+
     def train(self) -> NaiveBayes:
         """Train the topic classifier."""
-        return bayes.fit(self.instances())
+        return bayes.from_tally(self.tally())

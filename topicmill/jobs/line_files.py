@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.labels import split_labels, topic_codes, training_topics
+from topicmill.jobs.models import load_model
 from topicmill.operators import bayes
 from topicmill.operators.counts import rank_words, word_counts
 from topicmill.operators.evaluation import judge
@@ -62,10 +63,26 @@ def classify_files(
     label_lists = labels.frame.select(F.col("line_no").alias("doc_id"), training_topics("text").alias("labels"))
     stop_list = StopList(read_stop_words(spark, stop_words))
     predictions = bayes.classify(_articles(train), label_lists, _articles(test), stop_list)
-    with new_version(spark, output) as folder:
+    return WrittenLines(_publish_predictions(predictions, output), test.n_lines)
+
+
+def predict_file(spark: SparkSession, model: str, articles: str, output: str) -> WrittenLines:
+    """Write one topic per line of an article file, according to a saved model."""
+    saved, file = load_model(spark, model), read_indexed_lines(spark, articles)
+    return WrittenLines(_publish_predictions(saved.predict(_articles(file)), output), file.n_lines)
+
+
+def _publish_predictions(predictions: DataFrame, output: str) -> str:
+    with new_version(predictions.sparkSession, output) as folder:
         # Sorting samples its input first, which would score every article twice.
         lines.write_predictions(materialize(predictions), folder)
-    return WrittenLines(folder, test.n_lines)
+    return folder
+
+
+def read_documents(spark: SparkSession, articles: str, stop_words: str | None = None) -> DataFrame:
+    """An article file as ``(doc_id, words)``, where the id is the line number."""
+    stop_list = StopList(read_stop_words(spark, stop_words)) if stop_words else None
+    return to_documents(_articles(read_indexed_lines(spark, articles)), stop_list)
 
 
 def judge_files(spark: SparkSession, labels: str, predictions: str) -> DataFrame:

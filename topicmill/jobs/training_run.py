@@ -55,6 +55,6 @@ def train_and_evaluate(archive: Archive, output: str) -> DataFrame:
     def evaluate(path: str) -> None:
         publish_table(accuracy(judge(archive.table("test_labels"), read(predictions, PREDICTIONS_SCHEMA))), path)
 
-    model = stage("model", lambda path: save_model(archive.train(), archive.stop_list, path))
+    model = stage("model", lambda path: save_model(archive.tally(), archive.stop_list, path))
     predictions = stage("predictions", predict)
     return read(stage("report", evaluate), REPORT_SCHEMA)

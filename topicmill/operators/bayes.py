@@ -70,7 +70,9 @@ class NaiveBayes:
             "ln(n_docs / n_instances) AS intercept",
             f"ln({alpha} / (n_tokens + {alpha} * vocab_size)) AS per_word",
         )
-        return LinearScorer(self.words, f"log1p(counts[{{label}}] / {alpha})", offsets, self.keys)
+        if isinstance(self.alpha, str):
+            return LinearScorer(self.words, "counts[{label}]", offsets, self.keys, f"ln(1 + {{weight}} / {alpha})")
+        return LinearScorer(self.words, f"ln(1 + counts[{{label}}] / {alpha})", offsets, self.keys)
 
 
 def instance_postings(instances: DataFrame) -> DataFrame:
@@ -112,15 +114,20 @@ def class_stats(counts_by_term: DataFrame, keys: Sequence[str] = ()) -> DataFram
     )
 
 
-def from_tally(tally: DataFrame, keys: Sequence[str] = (), alpha: float = 1.0) -> NaiveBayes:
-    """Build the model that a :func:`class_term_counts` table describes."""
-    stored = store(gather_by_term(tally, "term_count", "counts", keys))
+def tally_instances(instances: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """The :func:`class_term_counts` of ``(label, words)`` instances."""
+    return class_term_counts(instance_postings(instances), keys)
+
+
+def from_tally(tally: DataFrame, keys: Sequence[str] = (), alpha: float = 1.0, path: str | None = None) -> NaiveBayes:
+    """Build the model that a tally describes. Its table is written to ``path``, or else to scratch."""
+    stored = store(gather_by_term(tally, "term_count", "counts", keys), path)
     return NaiveBayes(stored, class_stats(stored.frame, keys), tuple(keys), alpha)
 
 
 def fit(instances: DataFrame, keys: Sequence[str] = ()) -> NaiveBayes:
     """Train on ``(label, words)`` instances in one pass; with ``keys``, one model per group."""
-    return from_tally(class_term_counts(instance_postings(instances), keys), keys)
+    return from_tally(tally_instances(instances, keys), keys)
 
 
 def class_priors(model: NaiveBayes) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.expressions import sql_list
 from topicmill.functions.scores import best, best_label, ranked
-from topicmill.functions.text import MIN_SCORED_LENGTH
 from topicmill.operators import bayes, tfidf
 from topicmill.operators.bayes import NaiveBayes
 from topicmill.operators.joins import lookup
@@ -79,14 +78,14 @@ def _hashed(postings: DataFrame, n_buckets: int) -> DataFrame:
     return postings.withColumn("term", F.expr(f"if(term IS NULL, NULL, pmod(xxhash64(term), {n_buckets}))"))
 
 
-def fit_hashed(instances: DataFrame, n_buckets: int) -> NaiveBayes:
-    """Train on hash buckets of words, so that the model has no words and at most ``n_buckets`` counts per class."""
-    return bayes.from_tally(bayes.class_term_counts(_hashed(bayes.instance_postings(instances), n_buckets)))
+def tally_hashed(instances: DataFrame, n_buckets: int) -> DataFrame:
+    """Tally hash buckets of words, for a model that has no words and at most ``n_buckets`` counts per class."""
+    return bayes.class_term_counts(_hashed(bayes.instance_postings(instances), n_buckets))
 
 
 def predict_hashed(docs: DataFrame, model: NaiveBayes, n_buckets: int) -> DataFrame:
-    """Predict with a :func:`fit_hashed` model."""
-    return bayes.choose(model.scorer.score(_hashed(bayes.scoring_postings(docs, MIN_SCORED_LENGTH), n_buckets)))
+    """Predict with the model of a :func:`tally_hashed`."""
+    return bayes.choose(model.scorer.score(_hashed(bayes.scoring_postings(docs), n_buckets)))
 
 
 def _with_word_share(docs: DataFrame) -> DataFrame:
@@ -112,9 +111,10 @@ def predict_nearest_centroid(corpus: DataFrame, label_lists: DataFrame, docs: Da
 
     Without a positive cosine, ``prediction`` is null and ``similarity`` 0.
     """
+    corpus, docs = tfidf.fingerprinted(corpus), tfidf.fingerprinted(docs)
     space = tfidf.vector_space(corpus)
-    instances = explode_labels(tfidf.unit_vectors(corpus, space).join(label_lists, "doc_id"))
-    sums = tfidf.vector_postings(instances).groupBy("label", "term").agg(F.sum("value").alias("total"))
+    instances = tfidf.unit_postings(corpus, space).join(explode_labels(label_lists), "doc_id")
+    sums = instances.groupBy("label", "term").agg(F.sum("value").alias("total"))
     centroids = store(gather_by_term(sums, "total", "sums"))
     norms = collect_classes(
         centroids.frame.selectExpr("explode(sums)").groupBy("key").agg(F.expr("sqrt(sum(value * value))"))
@@ -122,7 +122,7 @@ def predict_nearest_centroid(corpus: DataFrame, label_lists: DataFrame, docs: Da
     norm = f"map({', '.join(map(sql_list, norms))})[{{label}}]"
     scorer = LinearScorer(centroids, f"sums[{{label}}] / {norm}", [(label, 0.0, 0.0) for label, _ in norms])
 
-    scored = scorer.score(tfidf.vector_postings(tfidf.unit_vectors(docs, space)))
+    scored = scorer.score(tfidf.unit_postings(docs, space), ["doc_id"])
     nearest = scored.select("doc_id", best("scores").alias("nearest"))
     return (
         docs.select("doc_id")

@@ -75,7 +75,7 @@ def learning_curve(instances: DataFrame, docs: DataFrame, truth: DataFrame, perc
     """Accuracy with each ``train_percent`` of the training documents, picked by the last two digits of their id."""
     steps = f"array({sql_list(percents)})"
     tiered = instances.selectExpr("*", f"array_min(filter({steps}, p -> pmod(doc_id, 100) < p)) AS first_percent")
-    by_tier = bayes.class_term_counts(bayes.instance_postings(tiered), ["first_percent"])
+    by_tier = bayes.tally_instances(tiered, ["first_percent"])
     repeated = by_tier.selectExpr("*", f"explode(filter({steps}, p -> p >= first_percent)) AS train_percent")
     keys = ["train_percent"]
     model = bayes.from_tally(bayes.class_term_counts(repeated, keys, weight="term_count"), keys)
@@ -89,33 +89,44 @@ def smoothing_sweep(model: NaiveBayes, docs: DataFrame, truth: DataFrame, alphas
     """Accuracy with each smoothing strength ``alpha`` in place of add-one."""
     alphas = [float(alpha) for alpha in alphas]
     each_alpha = f"explode(array({sql_list(alphas)})) AS alpha"
-    table = store(model.words.frame.selectExpr("*", each_alpha))
-    family = NaiveBayes(table, model.classes.selectExpr("*", each_alpha), keys=["alpha"], alpha="alpha")
-    scored = bayes.score_documents(docs.selectExpr("*", each_alpha), family)
+    family = replace(model, classes=model.classes.selectExpr("*", each_alpha), keys=["alpha"], alpha="alpha")
+    scored = family.scorer.score(bayes.scoring_postings(docs), fan_out=lambda rows: rows.selectExpr("*", each_alpha))
     return _report(scored, truth, _variants(docs, "alpha double", alphas))
 
 
+def _shrinking_models(model: NaiveBayes, words: DataFrame, n_steps: int) -> NaiveBayes:
+    """One model per ``step`` of a shrinking vocabulary.
+
+    ``words`` is the model's table with the step that each word is ``dropped_at``, if ever. Dropping a
+    word leaves the counts of the others alone, so the steps share the table and differ in their totals.
+    """
+    kept = _at_each_step(words, n_steps).where("term IS NULL OR is_kept")
+    return replace(model, classes=materialize(bayes.class_stats(kept, ["step"])), keys=["step"])
+
+
+def _at_each_step(rows: DataFrame, n_steps: int) -> DataFrame:
+    steps = rows.selectExpr("*", f"explode(sequence(0, {n_steps - 1})) AS step")
+    return steps.selectExpr("*", "coalesce(step < dropped_at, true) AS is_kept").drop("dropped_at")
+
+
 def _shrink_vocabulary(
-    model: NaiveBayes, postings: DataFrame, drops: Measured, n_steps: int, keep_unlisted: bool = True
+    model: NaiveBayes, postings: DataFrame, drops: Measured, n_steps: int, unlisted_dropped_at: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Score postings at each ``step`` of a vocabulary that shrinks in training and scoring alike.
 
-    ``drops`` has the step that each ``term`` is ``dropped_at``. Dropping a word leaves the counts of
-    the others alone, so all steps share one table of counts and differ only in the class totals.
-    Returns the scored documents and each step's ``vocab_size``.
+    ``drops`` has the step that each ``term`` is ``dropped_at``. Returns the scored documents and each
+    step's ``vocab_size``.
     """
 
-    def at_each_step(rows: DataFrame) -> DataFrame:
-        return (
-            lookup(rows, drops, ["term"], "left")
-            .selectExpr("*", f"explode(sequence(0, {n_steps - 1})) AS step")
-            .selectExpr("*", f"term IS NULL OR coalesce(step < dropped_at, {keep_unlisted}) AS is_kept")
-            .drop("dropped_at")
-        )
+    def with_drops(rows: DataFrame) -> DataFrame:
+        listed = lookup(rows, drops, ["term"], "left")
+        return listed.withColumn("dropped_at", F.coalesce("dropped_at", F.lit(unlisted_dropped_at)))
+
+    def fan_out(rows: DataFrame) -> DataFrame:
+        return _at_each_step(rows, n_steps).withColumn("value", F.expr("if(is_kept, value, 0)")).drop("is_kept")
 
-    classes = materialize(bayes.class_stats(at_each_step(model.table.frame).where("is_kept"), ["step"]))
-    kept = at_each_step(postings).withColumn("value", F.expr("if(is_kept, value, 0)")).drop("is_kept")
-    return replace(model, classes=classes, keys=["step"]).scorer.score(kept), classes.select("step", "vocab_size")
+    family = _shrinking_models(model, with_drops(model.table.frame), n_steps)
+    return family.scorer.score(with_drops(postings), fan_out=fan_out), family.classes.select("step", "vocab_size")
 
 
 def pruning_sweep(model: NaiveBayes, docs: DataFrame, truth: DataFrame, min_counts: Sequence[int]) -> DataFrame:
@@ -124,7 +135,8 @@ def pruning_sweep(model: NaiveBayes, docs: DataFrame, truth: DataFrame, min_coun
     drops = model.words.select("term", total=bayes.TOTAL_COUNT).select(
         "term", dropped_at=f"size(filter({limits}, min_count -> total >= min_count))"
     )
-    scored, sizes = _shrink_vocabulary(model, bayes.scoring_postings(docs), drops, len(min_counts), keep_unlisted=False)
+    postings = bayes.scoring_postings(docs)
+    scored, sizes = _shrink_vocabulary(model, postings, drops, len(min_counts), unlisted_dropped_at=0)
     report = _report(scored, truth, _variants(docs, "step int", range(len(min_counts))), sizes)
     return report.selectExpr(f"{limits}[step] AS min_count", "*").drop("step")
 

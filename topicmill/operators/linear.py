@@ -10,7 +10,7 @@ however many classes there are, and each task sums its documents up before anyth
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -27,6 +27,7 @@ BLOCK_WIDTH = 24
 
 Label = str | int
 Offsets = Sequence[tuple[Label, float, float]]
+FanOut = Callable[[DataFrame], DataFrame]
 
 
 def collect_classes(classes: DataFrame) -> list[Row]:
@@ -45,7 +46,7 @@ def class_labels(classes: DataFrame) -> list[Label]:
 def gather_by_term(entries: DataFrame, value: str, name: str, keys: Sequence[str] = ()) -> DataFrame:
     """Fold ``(label, term, value)`` rows into one row per term, with a map from label to value."""
     return entries.groupBy(*keys, "term").agg(
-        F.expr(f"map_from_entries(sort_array(collect_list(struct(label, {value})))) AS {name}")
+        F.expr(f"map_from_entries(collect_list(struct(label, {value}))) AS {name}")
     )
 
 
@@ -56,10 +57,20 @@ class LinearScorer:
     :param weight: SQL over ``table`` for a term's weight in the class ``{label}``; null counts as 0.
     :param offsets: ``(label, intercept, per_word)`` for each class, and for each model if there are keys.
     :param keys: non-null columns that send each document to its own model.
+    :param adjusted: SQL for what counts in place of a looked-up ``{weight}``. It can use the keys,
+        so that models which differ by a formula share one table.
     """
 
-    def __init__(self, table: Measured, weight: str, offsets: DataFrame | Offsets, keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        table: Measured,
+        weight: str,
+        offsets: DataFrame | Offsets,
+        keys: Sequence[str] = (),
+        adjusted: str = "{weight}",
+    ):
         self._keys = list(keys)
+        self._adjusted = adjusted
         self._join_keys = [*(key for key in keys if key in table.frame.columns), "term"]
         if keys:
             per_model = F.expr("sort_array(collect_list(struct(label, intercept, per_word))) AS offsets")
@@ -71,50 +82,59 @@ class LinearScorer:
             self.labels = [label for label, _, _ in self._offsets]
         self._n_blocks = max(1, math.ceil(len(self.labels) / BLOCK_WIDTH))
         self._width = max(1, math.ceil(len(self.labels) / self._n_blocks))
+        self._slots = [f"w{slot}" for slot in range(self._width)]
         self._weights = self._lay_out(table, weight)
 
     def _lay_out(self, table: Measured, weight: str) -> Measured:
         """Give each class a column ``w0``, ``w1`` and so on, in as many blocks as the classes need."""
-        weights = [weight.format(label=sql_literal(label)) for label in self.labels]
-        weights += ["double(NULL)"] * (self._n_blocks * self._width - len(weights))
-        slots = [f"w{slot}" for slot in range(self._width)]
+        in_class = f"label -> double({weight.format(label='label')})"
+        weights = f"transform(array({sql_list(self.labels)}), {in_class})" if self.labels else "array(0D)"
+        columns = {name: f"get(weights, {slot})" for slot, name in enumerate(self._slots)}
+        as_array = table.select(*self._join_keys, weights=weights)
         if self._n_blocks == 1:
-            return table.select(*self._join_keys, **dict(zip(slots, weights)))
-        blocks = (
-            table.frame.selectExpr(*self._join_keys, f"array({', '.join(weights)}) AS weights")
-            .selectExpr("*", f"explode(sequence(0, {self._n_blocks - 1})) AS block")
-            .selectExpr(
-                *self._join_keys, "block", *(f"weights[block * {self._width} + {i}] AS {s}" for i, s in enumerate(slots))
-            )
+            return as_array.select(*self._join_keys, **columns)
+
+        block = f"slice(weights, block * {self._width} + 1, {self._width})"
+        blocks = as_array.frame.selectExpr(
+            *self._join_keys,
+            f"posexplode(transform(sequence(0, {self._n_blocks - 1}), block -> {block})) AS (block, weights)",
         )
         # Every term keeps its first block, so that the postings matched there add up to the document's length.
-        return store(blocks.where(f"block = 0 OR coalesce({', '.join(slots)}) IS NOT NULL"))
+        needed = blocks.where("block = 0 OR array_max(weights) IS NOT NULL")
+        return store(needed.selectExpr(*self._join_keys, "block", *(f"{sql} AS {name}" for name, sql in columns.items())))
 
-    def score(self, postings: DataFrame, document: Sequence[str] | None = None) -> DataFrame:
+    def score(
+        self, postings: DataFrame, document: Sequence[str] | None = None, fan_out: FanOut | None = None
+    ) -> DataFrame:
         """Score postings with a ``term`` and a ``value``; by default, all other columns identify the ``document``.
 
         Each document gets one row with its ``length``, the sum of its values, and its ``scores`` in
         label order. The scores are empty or null if it has no model.
+
+        To score each document with several models that share the table, let ``fan_out`` repeat the
+        postings for each of them. It runs after the join, so a posting is still looked up only once.
         """
-        document = list(document or postings.drop("term", "value").columns)
+        matched = lookup(postings, self._weights, self._join_keys, "left")
+        matched = fan_out(matched) if fan_out else matched
+        document = list(document or matched.drop("term", "value", "block", *self._slots).columns)
+
         position = f"int(array_position(array({sql_list(self.labels or [''])}), class.label) - 1)"
         slot = position if self._keys else "slot"
         weight_sum = f"try_element_at(sums, int({slot} DIV {self._width}))[{slot} % {self._width}]"
         score = f"class.intercept + class.per_word * length + coalesce({weight_sum}, 0)"
-        return self._with_offsets(self._sum_weights(postings, document)).selectExpr(
+        return self._with_offsets(self._sum_weights(matched, document)).selectExpr(
             *document, "length", f"transform(offsets, (class, slot) -> struct(class.label, {score} AS score)) AS scores"
         )
 
-    def _sum_weights(self, postings: DataFrame, document: list[str]) -> DataFrame:
+    def _sum_weights(self, matched: DataFrame, document: list[str]) -> DataFrame:
         """Per document, its ``length`` and ``sums``, a map from block to that block's weight sums."""
-        matched = lookup(postings, self._weights, self._join_keys, "left")
         length = F.expr("double(coalesce(sum(value), 0)) AS length")
-        sums = f"array({', '.join(f'sum(value * w{slot})' for slot in range(self._width))})"
+        sums = ", ".join(f"sum(value * {self._adjusted.format(weight=slot)})" for slot in self._slots)
         if self._n_blocks == 1:
-            return matched.groupBy(*document).agg(length, F.expr(f"map(0, {sums}) AS sums"))
+            return matched.groupBy(*document).agg(length, F.expr(f"map(0, array({sums})) AS sums"))
         return (
             matched.groupBy(*document, F.expr("coalesce(block, 0) AS block"))
-            .agg(length, F.expr(f"{sums} AS sums"))
+            .agg(length, F.expr(f"array({sums}) AS sums"))
             .groupBy(*document)
             .agg(
                 F.expr("min_by(length, block) AS length"),

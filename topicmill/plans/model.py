@@ -30,7 +30,7 @@ N_EXPLAINING_WORDS = 3
 def train_and_reload(archive: Archive) -> SavedModel:
     """Train the classifier, save it to scratch and load it back, as a later job would."""
     output = new_folder(archive.spark, "model")
-    save_model(archive.train(), archive.stop_list, output)
+    save_model(archive.tally(), archive.stop_list, output)
     return load_model(archive.spark, output)
 
 

@@ -100,7 +100,14 @@ def _bytes_sql(value: str, kind: T.DataType) -> str:
     if isinstance(kind, (T.StringType, T.BinaryType)):
         return f"16L + coalesce(octet_length({value}), 0)"
     if isinstance(kind, T.ArrayType):
-        return f"32L + coalesce(aggregate({value}, 0L, (n, item) -> n + {_bytes_sql('item', kind.elementType)}), 0)"
+        item = _bytes_sql("item", kind.elementType)
+        if isinstance(kind.elementType, T.StringType):
+            items = f"16L * array_size({value}) + octet_length(concat_ws('', {value}))"
+        elif "item" in item:
+            items = f"aggregate({value}, 0L, (n, item) -> n + {item})"
+        else:
+            items = f"({item}) * array_size({value})"
+        return f"32L + coalesce({items}, 0)"
     if isinstance(kind, T.MapType):
         keys = _bytes_sql(f"map_keys({value})", T.ArrayType(kind.keyType))
         return f"{keys} + {_bytes_sql(f'map_values({value})', T.ArrayType(kind.valueType))}"

@@ -109,4 +109,4 @@ class ModelUpdater:
         if batch_id > 0 or saved:
             amounts = amounts.unionByName(load_version(self._spark, saved[batch_id]).model.tally)
         tally = bayes.class_term_counts(amounts, weight="term_count").where("term_count != 0")
-        save_model(bayes.from_tally(tally), self._stop_list, self._model, batch_id + 1)
+        save_model(tally, self._stop_list, self._model, batch_id + 1)
