@@ -32,10 +32,10 @@ ODD_TEXTS = [
     "U.S. firms don't co-operate!",
     "&quot;AT&amp;T&quot; up 3.5% &lt;b&gt; &amplitude &AMP; &q.uot;x",
     "end.Start  two+three\ttab\fform\vfeed ++",
-    "café über İx Kelvin \U0001f600oil",
+    "café über İx \N{KELVIN SIGN}elvin \U0001f600oil",
     "line\nbreak\r\nand\rreturn",
-    " nbsp separator\u0085",
-    "﻿marked oil",
+    "\N{NO-BREAK SPACE}nbsp\N{LINE SEPARATOR}separator\u0085",
+    "\N{ZERO WIDTH NO-BREAK SPACE}marked oil",
     "oil " * 3000 + "vote",
     "w" * 5000,
     "  padded profit  ",

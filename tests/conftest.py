@@ -5,8 +5,10 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import archives
+from tests.plan_checks import assert_scalable
 from topicmill.operators.joins import BROADCAST_BYTES_SETTING
 from topicmill.session import build_session
 
@@ -55,6 +57,18 @@ def setting(spark):
     return changed
 
 
+@pytest.fixture
+def checked_writes(monkeypatch):
+    """Hold the plan of every table that is written along the way to :func:`assert_scalable`."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, path):
+        assert_scalable(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+
+
 @pytest.fixture
 def tight_memory(setting):
     """Allow only tiny broadcasts, so that lookups take the path that they take on a huge corpus."""

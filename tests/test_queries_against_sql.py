@@ -7,6 +7,7 @@ import pytest
 
 from tests import archives
 from tests.comparison import assert_matches_sql
+from tests.plan_checks import assert_scalable
 from topicmill.plans.catalog import all_queries
 
 QUERIES = all_queries()
@@ -45,8 +46,10 @@ WITH_LOOKUPS = [
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), SQL[name], awkward_dir)
+def test_on_awkward_rows(spark, awkward_dir, checked_writes, name):
+    result = QUERIES[name](spark, awkward_dir)
+    assert_scalable(result)
+    assert_matches_sql(result, SQL[name], awkward_dir)
 
 
 @pytest.mark.parametrize("name", MAIN_JOBS)

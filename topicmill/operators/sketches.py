@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.expressions import sql_list
 from topicmill.operators.words import word_occurrences
+from topicmill.sources.tables import frame_from_rows
 
 # 2**14 HyperLogLog registers give a standard error of about 0.8%.
 REGISTER_BITS = 14
@@ -45,13 +46,16 @@ def frequent_words(docs: DataFrame, min_share: float, max_error: float) -> DataF
     """
     n_tracked = math.ceil(FREQUENT_ITEMS_ERROR / max_error)
     n_reported = math.ceil(1 / (min_share - max_error))
+    # Spark can't combine an empty set of sketches, so a wordless corpus needs one row to make one.
+    no_word = frame_from_rows(docs.sparkSession, [(None,)], "term string")
     return (
-        word_occurrences(docs)
+        word_occurrences(docs.select("words"))
+        .union(no_word)
         .groupBy((F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
-        .agg(F.count("*").alias("n_words"), F.expr(f"approx_top_k_accumulate(term, {n_tracked}) AS sketch"))
+        .agg(F.count("term").alias("n_words"), F.expr(f"approx_top_k_accumulate(term, {n_tracked}) AS sketch"))
         .selectExpr("sum(n_words) AS n_words", f"approx_top_k_combine(sketch, {n_tracked}) AS sketch")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {n_reported})) AS (term, approx_count)", "n_words")
-        .where(f"approx_count >= {min_share:.12f} * n_words")
+        .where(f"term IS NOT NULL AND approx_count >= {min_share:.12f} * n_words")
     )
 
 
