@@ -78,7 +78,8 @@ def at(**offset: float) -> datetime:
 
 def _article(rng: random.Random) -> tuple[str, str]:
     topics = rng.sample(sorted(TOPIC_WORDS), rng.choice([1, 1, 1, 2]))
-    pool = COMMON_WORDS + [word for topic in topics for word in TOPIC_WORDS[topic]] + rng.choice([*TOPIC_WORDS.values()])
+    noise = rng.choice([*TOPIC_WORDS.values()])
+    pool = COMMON_WORDS + [word for topic in topics for word in TOPIC_WORDS[topic]] + noise
     rare = ["".join(rng.choices("bkz", k=3)) + rng.choice("aeiou") for _ in range(2)]
     codes = [f"{topic[0]}{rng.randint(10, 18)}" for topic in topics] + topics
     return " ".join(rng.choices(pool, k=rng.randint(1, 14)) + rare).capitalize() + ".", ",".join(codes)
@@ -104,11 +105,13 @@ def _feeds(rng: random.Random) -> tuple[list[tuple], list[tuple]]:
         published = at(hours=rng.randrange(0, 150, 6), minutes=rng.choice([0, 0, 40]))
         delay = timedelta(hours=rng.choice([-1, 0, 1, 24, 200]), microseconds=rng.choice([0, 1]))
         text = text and f"{text} {rng.choice(['novel', 'fresh', 'qq', ''])}"
-        articles.append((message_id, doc_id, "Oslo", None if message_id % 11 == 5 else published, published + delay, text))
+        stated = None if message_id % 11 == 5 else published
+        articles.append((message_id, doc_id, "Oslo", stated, published + delay, text))
         coded = published + timedelta(hours=rng.choice([0, 5, 72]), microseconds=rng.choice([-1, 0, 0, 1]))
         if message_id % 8:
             labels.append((message_id, doc_id, coded, at(hours=rng.randrange(300)), line))
-    articles += [(900, 900, None, at(days=20), at(days=20), "never coded"), (901, 901, None, None, at(days=2), "undated")]
+    articles += [(900, 900, None, at(days=20), at(days=20), "never coded")]
+    articles += [(901, 901, None, None, at(days=2), "undated")]
     labels += [(900, 901, at(days=3), at(days=3), "GCAT"), (901, 999, at(days=1), at(days=1), "GCAT")]
     return articles + articles[::9], labels + labels[::9]
 

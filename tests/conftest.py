@@ -1,7 +1,6 @@
 """Shared fixtures. ``TEST_DATA_DIR`` must name the folder that holds the sample archives."""
 
 import os
-from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -10,7 +9,7 @@ from pyspark.sql import DataFrameWriter
 from tests import archives
 from tests.plan_checks import assert_scalable
 from topicmill.operators.joins import BROADCAST_BYTES_SETTING
-from topicmill.session import build_session
+from topicmill.session import build_session, changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -44,17 +43,7 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture
 def setting(spark):
     """Change a session setting for the length of a ``with`` block."""
-
-    @contextmanager
-    def changed(name, value):
-        before = spark.conf.get(name, None)
-        spark.conf.set(name, str(value))
-        try:
-            yield
-        finally:
-            spark.conf.unset(name) if before is None else spark.conf.set(name, before)
-
-    return changed
+    return lambda name, value: changed_settings(spark, {name: value})
 
 
 @pytest.fixture

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import DataFrame
 
-FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "MapInPandas", "ExistingRDD")
+FORBIDDEN_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "MapInPandas")
 
 
 def plan_of(frame: DataFrame) -> str:

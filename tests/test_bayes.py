@@ -79,15 +79,14 @@ def test_vocabulary_and_ranks(spark):
     assert_rows(counts.count_instances(docs), [(4,)])
     assert_rows(counts.vocabulary_size(docs), [(6,)])
     assert_rows(counts.vocabulary_index(docs), zip(alphabetical, range(6)))
-    assert_rows(counts.rank_words(counts.word_counts(docs), k=3), [("Chinese", 6, 1), ("Beijing", 1, 2), ("Japan", 1, 3)])
+    top_three = counts.rank_words(counts.word_counts(docs), k=3)
+    assert_rows(top_three, [("Chinese", 6, 1), ("Beijing", 1, 2), ("Japan", 1, 3)])
 
 
 def test_tfidf_keeps_zero_weights_and_divides_truly(spark):
     weights = tfidf.tf_idf(documents(spark, TRAINING)).where("doc_id IN (1, 3)").select("doc_id", "term", "tf", "tfidf")
-    assert_rows(
-        weights,
-        [(1, "Chinese", 2 / 3, 0.0), (1, "Beijing", 1 / 3, log(4) / 3), (3, "Chinese", 0.5, 0.0), (3, "Macao", 0.5, log(2))],
-    )
+    everywhere = [(1, "Chinese", 2 / 3, 0.0), (3, "Chinese", 1 / 2, 0.0)]
+    assert_rows(weights, [*everywhere, (1, "Beijing", 1 / 3, log(4) / 3), (3, "Macao", 1 / 2, log(4) / 2)])
 
 
 def multi_label_model(spark, rows):
@@ -97,7 +96,12 @@ def multi_label_model(spark, rows):
 
 
 def test_each_topic_is_a_full_instance_and_short_words_count_only_in_training(spark):
-    rows = [(0, "Oil prices rise", "C15,CCAT,MCAT"), (1, "EU vote", "GCAT"), (2, "ignored text", "E11"), (3, "123", "CCAT")]
+    rows = [
+        (0, "Oil prices rise", "C15,CCAT,MCAT"),
+        (1, "EU vote", "GCAT"),
+        (2, "ignored text", "E11"),
+        (3, "123", "CCAT"),
+    ]
     assert_rows(
         scores_of(spark, multi_label_model(spark, rows), [(9, "eu oil")]),
         [(9, "ccat", log(1 / 8)), (9, "mcat", log(1 / 16)), (9, "gcat", log(1 / 28))],

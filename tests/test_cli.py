@@ -29,7 +29,8 @@ def run(spark, tmp_path, monkeypatch, capsys):
         (tmp_path / name).write_text(content)
 
     def invoke(*arguments, **paths):
-        status = cli.main([*arguments, *(f"--{name.replace('_', '-')}={tmp_path / path}" for name, path in paths.items())])
+        options = [f"--{name.replace('_', '-')}={tmp_path / path}" for name, path in paths.items()]
+        status = cli.main([*arguments, *options])
         return status, "".join(capsys.readouterr())
 
     return invoke
@@ -50,9 +51,8 @@ def test_classify_then_evaluate_then_rerun(run, tmp_path):
 
 
 def test_files_of_unequal_length_are_reported(run, tmp_path):
-    status, message = run(
-        "classify", train_articles="articles", train_labels="truth", test_articles="test", stop_words="stop", output="out"
-    )
+    inputs = {"train_articles": "articles", "train_labels": "truth", "test_articles": "test", "stop_words": "stop"}
+    status, message = run("classify", output="out", **inputs)
     assert status == 1
     assert "has 3 lines" in message and "has 4" in message
     assert not (tmp_path / "out").exists()

@@ -37,7 +37,8 @@ def test_vocabulary_sizes(spark, tables):
 
 
 def test_frequent_words(spark, tables):
-    exact = Counter(word for row in tables.rows("train_docs") for word in brute_force.words(row["text"], tables.stop, True))
+    texts = [row["text"] for row in tables.rows("train_docs")]
+    exact = Counter(word for text in texts for word in brute_force.words(text, tables.stop, join_hyphens=True))
     total = exact.total()
     result = frequencies.approx_frequent_words(spark, tables.folder).collect()
     assert {row.term for row in result} >= {word for word, count in exact.items() if count >= 0.0005 * total}
@@ -69,7 +70,7 @@ def test_length_quantiles(spark, tables):
 def test_self_training(spark, tables):
     model = brute_force.Bayes(tables.instances)
     for _ in range(classifiers.N_SELF_TRAINING_ITERATIONS):
-        guessed = [(label, bag, share) for bag in tables.test.values() for label, share in model.posteriors(bag).items()]
+        guessed = [(label, bag, p) for bag in tables.test.values() for label, p in model.posteriors(bag).items()]
         model = brute_force.Bayes(tables.instances + guessed)
     expected = [(doc_id, *model.predict(bag)) for doc_id, bag in tables.test.items()]
     assert_rows(classifiers.semi_supervised_classifier(spark, tables.folder), expected)
@@ -157,7 +158,8 @@ def test_related_articles(spark, tables):
         for key, vector in queries.items()
     }
     result = discovery.related_articles(spark, tables.folder).collect()
-    assert_rows(result, [(new, old, brute_force.dot(queries[new], archive[old])) for new, old in {row[:2] for row in result}])
+    pairs = {row[:2] for row in result}
+    assert_rows(result, [(new, old, brute_force.dot(queries[new], archive[old])) for new, old in pairs])
     assert min(row.similarity for row in result) >= 0.5
     assert max(Counter(row.test_doc_id for row in result).values()) <= 5
     n_good = sum(row.similarity >= exact[row.test_doc_id][0] - 1e-9 for row in result)

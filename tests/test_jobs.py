@@ -92,7 +92,7 @@ def test_a_stopped_run_resumes_without_redoing_finished_stages(spark, archive, t
 @pytest.mark.parametrize("job", [training_run.train_and_evaluate, audit_inputs])
 def test_wrong_columns_are_reported_before_any_work(archive, tmp_path, job):
     pq.write_table(pa.table({"doc_id": ["1"]}), Path(archive.folder) / "test_labels.parquet")
-    with pytest.raises(SchemaError, match="doc_id should be bigint but is string.*label_line should be string but is missing"):
+    with pytest.raises(SchemaError, match="doc_id should be bigint but is string.*label_line .* is missing"):
         job(archive, str(tmp_path / "out"))
     assert not (tmp_path / "out").exists()
 

@@ -29,6 +29,16 @@ def test_lines_are_numbered_in_file_order_however_they_are_split(spark, setting,
         assert_rows(file.frame.where("text = ''").select("line_no"), blank_lines)
 
 
+def test_line_numbers_hold_when_the_cluster_changes_size_between_passes(spark, setting, tmp_path):
+    expected = [f"line {number}" for number in range(500)]
+    (tmp_path / "a.txt").write_text("\n".join(expected))
+    with setting("spark.sql.files.openCostInBytes", 1):
+        with setting("spark.sql.leafNodeDefaultParallelism", 7):
+            file = lines.read_indexed_lines(spark, str(tmp_path))
+        with setting("spark.sql.leafNodeDefaultParallelism", 2):
+            assert_rows(file.frame, enumerate(expected))
+
+
 def test_windows_line_ends_compression_and_a_missing_last_line_end(spark, tmp_path):
     (tmp_path / "1.txt").write_bytes(b" a\t\r\n\r\nb")
     (tmp_path / "2.txt.gz").write_bytes(gzip.compress(b"c\n"))

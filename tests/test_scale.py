@@ -48,7 +48,8 @@ def test_only_the_hot_entries_of_a_large_table_are_broadcast(skewed_rows, large_
 
 
 def test_even_hot_entries_are_not_broadcast_if_they_are_too_large(spark, skewed_rows, tight_memory, broadcasts):
-    table = scratch.store(spark.range(400).selectExpr("concat('k', id) AS term", "repeat('x', if(id = 7, 5000, 1)) AS note"))
+    note = "repeat('x', if(id = 7, 5000, 1)) AS note"
+    table = scratch.store(spark.range(400).selectExpr("concat('k', id) AS term", note))
     assert_rows(joins.lookup(skewed_rows, table, ["term"]), skewed_rows.join(table.frame, "term"))
     assert all(scratch.measure(frame).n_bytes <= joins.broadcast_limit(spark) for frame in broadcasts)
 

@@ -13,7 +13,7 @@ from tests.comparison import assert_rows
 from tests.plan_checks import plan_of
 from topicmill.functions import text
 from topicmill.functions.expressions import sql_literal
-from topicmill.operators.words import StopList, document_term_counts, text_without_stop_words, to_documents
+from topicmill.operators.words import WordList, document_term_counts, text_without_stop_words, to_documents
 from topicmill.sources.tables import frame_from_rows
 
 
@@ -51,7 +51,8 @@ def test_normalising_keeps_outer_spaces_and_can_join_hyphens(spark):
 
 
 def test_collapsing_is_a_single_pass_that_leaves_a_lone_tab(spark):
-    assert evaluate(spark, text.collapse_whitespace("text"), ["a+b", "a \t b\tc", "a + b"]) == ["a b", "a b\tc", "a   b"]
+    collapsed = evaluate(spark, text.collapse_whitespace("text"), ["a+b", "a \t b\tc", "a + b"])
+    assert collapsed == ["a b", "a b\tc", "a   b"]
 
 
 def test_fields_count_empty_ones_but_tokens_do_not(spark):
@@ -85,7 +86,7 @@ def test_words_and_their_counts_match_brute_force(spark, texts, join_hyphens):
 )
 def test_stop_words_go_whatever_the_size_of_the_list(spark, extra_entry, max_inline_entries):
     entries = ["the", "oil", "oil", "And", "of ", "it's", extra_entry]
-    stop_list = StopList(frame_from_rows(spark, zip(entries), "term string"), max_inline_entries)
+    stop_list = WordList(frame_from_rows(spark, zip(entries), "term string"), max_inline_entries)
     texts = [*ODD_TEXTS, "b the a b the b"]
     expected = [(doc_id, " ".join(brute_force.words(raw, entries))) for doc_id, raw in enumerate(texts)]
     assert_rows(text_without_stop_words(texts_frame(spark, texts), stop_list), expected)

@@ -11,7 +11,7 @@ from topicmill.functions.labels import training_topics
 from topicmill.operators import bayes
 from topicmill.operators.bayes import NaiveBayes
 from topicmill.operators.labels import attach_labels
-from topicmill.operators.words import StopList, to_documents
+from topicmill.operators.words import WordList, to_documents
 from topicmill.sources import filesystem
 from topicmill.sources.tables import read_table, spread_if_small, table_path
 
@@ -34,9 +34,9 @@ class Archive:
         return filesystem.total_bytes(self.spark, table_path(self.folder, name))
 
     @cached_property
-    def stop_list(self) -> StopList:
+    def stop_list(self) -> WordList:
         """The standard stop list."""
-        return StopList(self.table("stop_words"))
+        return WordList(self.table("stop_words"))
 
     def texts(self, name: str, *columns: str) -> DataFrame:
         """``(doc_id, text)`` and any further columns of an article table, ready to be tokenised."""

@@ -15,7 +15,7 @@ from topicmill.jobs.export import export_classifier_files
 from topicmill.jobs.models import load_model, save_model
 from topicmill.jobs.training_run import run_folder, train_and_evaluate
 from topicmill.operators.evaluation import accuracy
-from topicmill.operators.words import StopList
+from topicmill.operators.words import WordList
 from topicmill.plans.catalog import all_queries
 from topicmill.session import build_session
 from topicmill.sources.lines import read_stop_words
@@ -30,7 +30,7 @@ COMMANDS: dict[str, Callable[..., None]] = {}
 
 
 def command(function: Callable[..., None]) -> Callable[..., None]:
-    """Offer a function as a command. Its parameters after the session become options, required unless they have a default."""
+    """Offer a function as a command. Its parameters after the session become the options."""
     COMMANDS[function.__name__.replace("_", "-")] = function
     return function
 
@@ -152,14 +152,18 @@ def query(spark: SparkSession, name: str, archive: str, output: str | None = Non
 
 
 @command
-def follow_predictions(spark: SparkSession, articles: str, model: str, output: str, interval: str | None = None) -> None:
+def follow_predictions(
+    spark: SparkSession, articles: str, model: str, output: str, interval: str | None = None
+) -> None:
     """Classify each message of the article feed."""
     job = monitors.LivePredictions(spark, output, load_model(spark, model))
     _follow(distinct_messages(read_feed(spark, "article_feed", articles)), job, output, interval)
 
 
 @command
-def follow_topic_volume(spark: SparkSession, articles: str, model: str, output: str, interval: str | None = None) -> None:
+def follow_topic_volume(
+    spark: SparkSession, articles: str, model: str, output: str, interval: str | None = None
+) -> None:
     """Count the article feed's messages per hour and predicted topic."""
     job = monitors.TopicVolume(spark, output, load_model(spark, model))
     _follow(distinct_messages(read_feed(spark, "article_feed", articles)), job, output, interval)
@@ -170,7 +174,7 @@ def follow_word_counts(
     spark: SparkSession, articles: str, stop_words: str, output: str, interval: str | None = None
 ) -> None:
     """Keep running word counts over the article feed."""
-    job = monitors.WordCounts(spark, output, StopList(read_stop_words(spark, stop_words)))
+    job = monitors.WordCounts(spark, output, WordList(read_stop_words(spark, stop_words)))
     _follow(distinct_messages(read_feed(spark, "article_feed", articles)), job, output, interval)
 
 
@@ -206,7 +210,7 @@ def follow_training(
     spark: SparkSession, articles: str, labels: str, stop_words: str, output: str, interval: str | None = None
 ) -> None:
     """Keep the model in OUTPUT/model trained on both feeds. It starts from any model that was saved there first."""
-    job = ModelUpdater(spark, f"{output}/model", f"{output}/corpus", StopList(read_stop_words(spark, stop_words)))
+    job = ModelUpdater(spark, f"{output}/model", f"{output}/corpus", WordList(read_stop_words(spark, stop_words)))
     _follow(combine_feeds(*_both_feeds(spark, articles, labels)), job, output, interval)
 
 

@@ -89,11 +89,18 @@ def document_length(text: ColumnOrName) -> Column:
     return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" "))) + 1).cast("bigint")
 
 
+def _is_listed(words: Collection[str]) -> str:
+    return f"token IN ({sql_list(sorted(words))})" if words else "false"
+
+
 def remove_stop_words(tokens: str, stop_words: Collection[str]) -> Column:
     """Drop exact matches of ``stop_words`` from the named array column, keeping order and repeats."""
-    if not stop_words:
-        return F.col(tokens)
-    return F.expr(f"filter(`{tokens}`, token -> token NOT IN ({sql_list(sorted(stop_words))}))")
+    return F.expr(f"filter(`{tokens}`, token -> NOT {_is_listed(stop_words)})")
+
+
+def retain_words(tokens: str, words: Collection[str]) -> Column:
+    """Keep only exact matches of ``words`` in the named array column, in order and with repeats."""
+    return F.expr(f"filter(`{tokens}`, token -> {_is_listed(words)})")
 
 
 def filter_scoring_tokens(tokens: ColumnOrName, min_length: int = MIN_SCORED_LENGTH) -> Column:

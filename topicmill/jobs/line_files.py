@@ -19,7 +19,7 @@ from topicmill.operators.counts import rank_words, word_counts
 from topicmill.operators.evaluation import judge
 from topicmill.operators.labels import explode_labels, explode_labels_outer
 from topicmill.operators.stop_lists import corpus_stop_words, merge_stop_words
-from topicmill.operators.words import StopList, to_documents
+from topicmill.operators.words import WordList, to_documents
 from topicmill.session import concurrently
 from topicmill.sources import filesystem, lines
 from topicmill.sources.lines import IndexedLines, read_indexed_lines, read_stop_words
@@ -61,7 +61,7 @@ def classify_files(
             "articles would be trained under the wrong topics"
         )
     label_lists = labels.frame.select(F.col("line_no").alias("doc_id"), training_topics("text").alias("labels"))
-    stop_list = StopList(read_stop_words(spark, stop_words))
+    stop_list = WordList(read_stop_words(spark, stop_words))
     predictions = bayes.classify(_articles(train), label_lists, _articles(test), stop_list)
     return WrittenLines(_publish_predictions(predictions, output), test.n_lines)
 
@@ -81,7 +81,7 @@ def _publish_predictions(predictions: DataFrame, output: str) -> str:
 
 def read_documents(spark: SparkSession, articles: str, stop_words: str | None = None) -> DataFrame:
     """An article file as ``(doc_id, words)``, where the id is the line number."""
-    stop_list = StopList(read_stop_words(spark, stop_words)) if stop_words else None
+    stop_list = WordList(read_stop_words(spark, stop_words)) if stop_words else None
     return to_documents(_articles(read_indexed_lines(spark, articles)), stop_list)
 
 
@@ -101,7 +101,8 @@ def clean_labels(spark: SparkSession, labels: str, output: str) -> WrittenLines:
 
 def read_label_pairs(spark: SparkSession, labels: str) -> DataFrame:
     """``(line_no, label)`` for each topic code of a raw label file."""
-    return explode_labels(read_indexed_lines(spark, labels).frame.select("line_no", topic_codes("text").alias("labels")))
+    codes = read_indexed_lines(spark, labels).frame.select("line_no", topic_codes("text").alias("labels"))
+    return explode_labels(codes)
 
 
 def read_cleaned_label_pairs(spark: SparkSession, cleaned_labels: str) -> DataFrame:
@@ -112,13 +113,13 @@ def read_cleaned_label_pairs(spark: SparkSession, cleaned_labels: str) -> DataFr
 
 def _unnumbered_articles(spark: SparkSession, path: str) -> DataFrame:
     """Articles with ids that are unique but not line numbers, which saves counting the lines first."""
-    texts = lines.read_lines(spark, path).withColumn("doc_id", F.monotonically_increasing_id())
+    texts = lines.read_lines_with_ids(spark, path).selectExpr("scan_id AS doc_id", "text")
     return spread_if_small(texts, filesystem.total_bytes(spark, resolve(spark, path)))
 
 
 def report_word_frequencies(spark: SparkSession, articles: str, stop_words: str, output: str) -> str:
     """Write rank, word and count of every word that isn't a stop word, tab-separated and in rank order."""
-    stop_list = StopList(read_stop_words(spark, stop_words))
+    stop_list = WordList(read_stop_words(spark, stop_words))
     ranking = rank_words(word_counts(to_documents(_unnumbered_articles(spark, articles), stop_list, join_hyphens=True)))
     with new_version(spark, output) as folder:
         lines.write_lines(ranking, F.concat_ws("\t", "word_rank", "term", "term_count"), folder, ["word_rank"])

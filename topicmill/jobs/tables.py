@@ -70,8 +70,7 @@ def classify_with_likelihood_tables(spark: SparkSession, corpus: Corpus, tables:
         spark.read.schema(PRIORS_SCHEMA).parquet(f"{folder}/priors"),
         spark.read.schema(LIKELIHOODS_SCHEMA).parquet(f"{folder}/likelihoods"),
     )
-    winners = scored.where("size(scores) > 0").select("doc_id", best("scores").alias("best"))
-    return winners.selectExpr("doc_id", "best.label AS prediction", "best.score")
+    return bayes.choose(scored, score=best("scores")["score"])
 
 
 def audit_inputs(archive: Archive, output: str) -> DataFrame:

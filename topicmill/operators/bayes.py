@@ -21,7 +21,7 @@ from topicmill.functions.text import MIN_SCORED_LENGTH
 from topicmill.operators.joins import lookup
 from topicmill.operators.labels import attach_labels
 from topicmill.operators.linear import LinearScorer, collect_classes, gather_by_term
-from topicmill.operators.words import StopList, to_documents, word_occurrences
+from topicmill.operators.words import WordList, to_documents, word_occurrences
 from topicmill.sources.scratch import Measured, measure, store
 
 # SQL for the sum over all classes of a row of counts.
@@ -135,12 +135,16 @@ def class_priors(model: NaiveBayes) -> DataFrame:
     return model.classes.selectExpr("*", "n_docs / n_instances AS prior")
 
 
+def likelihood_divisors(model: NaiveBayes) -> Column:
+    """A constant map from each class to the divisor of its likelihoods, *T* + *V* for add-one smoothing."""
+    classes = collect_classes(model.classes.selectExpr("label", f"n_tokens + double({model.alpha}) * vocab_size"))
+    return F.expr(f"CAST(map({', '.join(map(sql_list, classes))}) AS map<string, double>)")
+
+
 def _for_every_class(rows: DataFrame, model: NaiveBayes) -> DataFrame:
     """Unfold the ``counts`` of each row into a ``term_count`` and a smoothed ``prob`` for every class."""
-    classes = collect_classes(model.classes.selectExpr("label", f"n_tokens + double({model.alpha}) * vocab_size"))
-    entries = ", ".join(f"struct({sql_list(row)})" for row in classes)
     return (
-        rows.selectExpr("*", f"inline(CAST(array({entries}) AS array<struct<label: string, divisor: double>>))")
+        rows.select("*", F.explode(likelihood_divisors(model)).alias("label", "divisor"))
         .selectExpr("*", "coalesce(counts[label], 0) AS term_count")
         .selectExpr("*", f"try_divide(term_count + double({model.alpha}), divisor) AS prob")
         .drop("counts", "divisor")
@@ -161,7 +165,8 @@ def lookup_class_counts(postings: DataFrame, model: NaiveBayes) -> DataFrame:
 
 def scoring_postings(docs: DataFrame, min_length: int = MIN_SCORED_LENGTH) -> DataFrame:
     """The word occurrences of documents, with ``value`` 1 if long enough to be scored and else 0."""
-    return word_occurrences(docs, keep_wordless=True).selectExpr("*", f"if(length(term) >= {min_length}, 1, 0) AS value")
+    occurrences = word_occurrences(docs, keep_wordless=True)
+    return occurrences.selectExpr("*", f"if(length(term) >= {min_length}, 1, 0) AS value")
 
 
 def score_documents(docs: DataFrame, model: NaiveBayes, min_length: int = MIN_SCORED_LENGTH) -> DataFrame:
@@ -190,12 +195,13 @@ def predict(docs: DataFrame, model: NaiveBayes) -> DataFrame:
     return choose(score_documents(docs, model))
 
 
-def choose(scored: DataFrame) -> DataFrame:
-    """Turn scored documents into predictions, leaving out those that no model could score."""
-    return scored.where("size(scores) > 0").withColumn("prediction", best_label("scores")).drop("scores", "length")
+def choose(scored: DataFrame, **details: Column) -> DataFrame:
+    """Replace ``scores`` with the ``prediction`` and any ``details`` of them. Unscored documents drop out."""
+    columns = {"prediction": best_label("scores"), **details}
+    return scored.where("size(scores) > 0").withColumns(columns).drop("scores", "length")
 
 
-def classify(train: DataFrame, label_lists: DataFrame, test: DataFrame, stop_list: StopList | None = None) -> DataFrame:
+def classify(train: DataFrame, label_lists: DataFrame, test: DataFrame, stop_list: WordList | None = None) -> DataFrame:
     """Clean, train and predict: from raw ``(doc_id, text)`` and ``(doc_id, labels)`` to ``(doc_id, prediction)``."""
     model = fit(attach_labels(train, label_lists, stop_list))
     return predict(to_documents(test.select("doc_id", "text"), stop_list), model)

@@ -19,6 +19,7 @@ from topicmill.operators import bayes, holdout
 from topicmill.operators.bayes import NaiveBayes
 from topicmill.operators.evaluation import count_verdict, judge
 from topicmill.operators.experiments import with_fold
+from topicmill.session import concurrently
 
 MIN_CONFIDENCE, MAX_CONFIDENCE = 0.0001, 0.9999
 
@@ -79,5 +80,13 @@ def fit_calibrated(
 ) -> tuple[NaiveBayes, Calibrator]:
     """Train the classifier on all ``instances``, and its calibrator by cross-validation on the same ``docs``."""
     by_fold = bayes.fit(with_fold(instances, n_folds), ["fold"])
-    held_out = bayes.score_documents(with_fold(docs, n_folds), holdout.from_other_slices(by_fold))
-    return bayes.from_tally(bayes.class_term_counts(by_fold.tally, weight="term_count")), fit_calibrator(held_out, truth)
+
+    def train() -> NaiveBayes:
+        return bayes.from_tally(bayes.class_term_counts(by_fold.tally, weight="term_count"))
+
+    def calibrate() -> Calibrator:
+        held_out = bayes.score_documents(with_fold(docs, n_folds), holdout.from_other_slices(by_fold))
+        return fit_calibrator(held_out, truth)
+
+    model, calibrator = concurrently(docs.sparkSession, train, calibrate)
+    return model, calibrator

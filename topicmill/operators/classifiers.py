@@ -64,7 +64,8 @@ def predict_per_group(instances: DataFrame, docs: DataFrame, group: str, decimal
     """
     model_key = f"coalesce(concat('=', {group}), '') AS model_key"
     model = bayes.fit(instances.selectExpr("label", "words", model_key), ["model_key"])
-    sizes = store(model.table.frame.where("term IS NULL").selectExpr("model_key", f"{bayes.TOTAL_COUNT} AS n_instances"))
+    instance_rows = model.table.frame.where("term IS NULL")
+    sizes = store(instance_rows.selectExpr("model_key", f"{bayes.TOTAL_COUNT} AS n_instances"))
     scored = bayes.score_documents(docs.selectExpr("doc_id", "words", model_key), model)
     return lookup(scored, sizes, ["model_key"], "left").select(
         "doc_id",

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.expressions import let, sql_list, string_array
-from topicmill.functions.text import bag_of_words, document_length, tokenize
+from topicmill.functions.expressions import let, string_array
+from topicmill.functions.text import bag_of_words, document_length, retain_words, tokenize
 from topicmill.operators.joins import lookup
 from topicmill.operators.ordering import number_rows, top_rows
-from topicmill.operators.words import StopList, distinct_terms, document_term_counts, to_documents, word_occurrences
-from topicmill.sources.scratch import Measured, store
+from topicmill.operators.words import WordList, distinct_terms, document_term_counts, to_documents, word_occurrences
+from topicmill.sources.scratch import Measured
 
 
 def count_instances(rows: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def fit_zipf_law(counts: DataFrame) -> DataFrame:
     )
 
 
-def measure_lengths(texts: DataFrame, stop_list: StopList) -> DataFrame:
+def measure_lengths(texts: DataFrame, stop_list: WordList) -> DataFrame:
     """Replace ``text`` with its numbers of space-separated fields, raw tokens, cleaned words and distinct words."""
     raw = texts.withColumns({"n_fields": document_length("text"), "n_tokens": F.size(tokenize("text")).cast("bigint")})
     return (
@@ -93,15 +93,13 @@ def measure_lengths(texts: DataFrame, stop_list: StopList) -> DataFrame:
 
 def count_listed_terms(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """One posting per document and listed ``term`` that occurs in it, with its ``term_count``."""
-    hits = lookup(word_occurrences(docs), store(terms.select("term").distinct()), ["term"], "left_semi")
-    return hits.groupBy(*docs.drop("words").columns, "term").agg(F.count("*").alias("term_count"))
+    return document_term_counts(WordList(terms).retain_in(docs))
 
 
 def count_vectors(docs: DataFrame, features: Sequence[str]) -> DataFrame:
     """Replace ``words`` with ``counts``: how often each feature word occurs, zeros included."""
-    known = F.expr(f"filter(words, word -> word IN ({sql_list(features or [''])}))")
     counts = let(
-        F.map_from_entries(bag_of_words(known)),
+        F.map_from_entries(bag_of_words(retain_words("words", features))),
         lambda bag: F.transform(string_array(features), lambda term: F.coalesce(F.try_element_at(bag, term), F.lit(0))),
     )
     return docs.withColumn("counts", counts).drop("words")

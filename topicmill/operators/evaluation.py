@@ -5,12 +5,15 @@ A prediction is right if it is any one of them. Articles without a topic can't b
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.expressions import rounding_key
 from topicmill.functions.labels import RIGHT, SKIPPED, WRONG, prediction_verdict, topics
 from topicmill.operators.ordering import count_ordered_pairs
+from topicmill.sources.tables import frame_from_rows
 
 # Margins that agree to this many decimals are tied in a ranking.
 MARGIN_DECIMALS = 6
@@ -106,11 +109,11 @@ def reliability(judged: DataFrame, n_bins: int = 10) -> DataFrame:
     )
 
 
-def ranking_auc(aligned: DataFrame) -> DataFrame:
+def ranking_auc(aligned: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Per ``topic``, the exact chance that a document with it has a larger margin than one without.
 
     ``aligned`` has ``scores`` and ``true_topics``. A margin is the topic's score less the best other
-    score, and ties count half.
+    score, and ties count half. Each of the model's ``labels`` gets a row.
     """
     margins = (
         _without_skipped(aligned)
@@ -118,7 +121,6 @@ def ranking_auc(aligned: DataFrame) -> DataFrame:
         .selectExpr("true_topics", "top", "inline(scores) AS (topic, score)")
         .selectExpr(
             "topic",
-            "size(top) = 2 AS has_rival",
             "coalesce(score - get(top, if(score = top[0], 1, 0)), 0) AS margin",
             "int(array_contains(true_topics, topic)) AS high",
         )
@@ -126,18 +128,16 @@ def ranking_auc(aligned: DataFrame) -> DataFrame:
     events = margins.withColumns(
         {"low": 1 - F.col("high"), "position": rounding_key(F.col("margin"), MARGIN_DECIMALS).cast("bigint")}
     )
+    every_topic = frame_from_rows(aligned.sparkSession, zip(labels), "topic string")
+    auc = "try_divide(n_wins, double(n_positive) * n_negative)" if len(labels) > 1 else "double(NULL)"
     return (
-        count_ordered_pairs(events, ["topic", "has_rival"], span=10**MARGIN_DECIMALS)
-        .groupBy("topic", "has_rival")
+        count_ordered_pairs(events, ["topic"], span=10**MARGIN_DECIMALS)
+        .unionByName(every_topic, allowMissingColumns=True)
+        .groupBy("topic")
         .agg(
-            F.expr("sum(high) AS n_positive"),
-            F.expr("sum(low) AS n_negative"),
+            F.expr("coalesce(sum(high), 0) AS n_positive"),
+            F.expr("coalesce(sum(low), 0) AS n_negative"),
             F.expr("double(sum(n_ordered)) - double(sum(n_tied)) / 2 AS n_wins"),
         )
-        .selectExpr(
-            "topic",
-            "n_positive",
-            "n_negative",
-            "if(has_rival, try_divide(n_wins, double(n_positive) * n_negative), NULL) AS auc",
-        )
+        .selectExpr("topic", "n_positive", "n_negative", f"{auc} AS auc")
     )

@@ -142,7 +142,11 @@ def pruning_sweep(model: NaiveBayes, docs: DataFrame, truth: DataFrame, min_coun
 
 
 def preprocessing_ablation(
-    model: NaiveBayes, docs: DataFrame, truth: DataFrame, stop_lists: Mapping[str, DataFrame], min_lengths: Sequence[int]
+    model: NaiveBayes,
+    docs: DataFrame,
+    truth: DataFrame,
+    stop_lists: Mapping[str, DataFrame],
+    min_lengths: Sequence[int],
 ) -> DataFrame:
     """Accuracy for each ``stop_list`` and shortest scored word, ``min_length``.
 

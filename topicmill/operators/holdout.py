@@ -7,26 +7,39 @@ window is larger than the number of slices.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from topicmill.functions.expressions import sql_literal, string_array
+from topicmill.functions.expressions import string_array
 from topicmill.operators.bayes import NaiveBayes
 from topicmill.operators.linear import class_labels
 from topicmill.sources.scratch import materialize, store
 
-_ALL = "OVER (PARTITION BY {per} ORDER BY {key} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-_EARLIER = "OVER (PARTITION BY {per} ORDER BY {key} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+# Sums a value over the slices that a row's model is trained on, given a window of all slices in order.
+Pool = Callable[[Column, WindowSpec], Column]
+
+
+def _in_all(value: Column, slices: WindowSpec) -> Column:
+    return F.sum(value).over(slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+
+def _in_others(value: Column, slices: WindowSpec) -> Column:
+    return _in_all(value, slices) - F.coalesce(value, F.lit(0))
+
+
+def _in_earlier(value: Column, slices: WindowSpec) -> Column:
+    return F.sum(value).over(slices.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def from_other_slices(sliced: NaiveBayes) -> NaiveBayes:
     """Turn one model per slice into, for each slice, the model of all the others."""
-    return _pooled(
-        sliced,
-        sliced.classes.limit(0),
-        total=f"sum({{value}}) {_ALL} - coalesce({{value}}, 0)",
-        vocab_size=f"sum(n_first) {_ALL} - n_only",
-    )
+
+    def vocab_size(slices: WindowSpec) -> Column:
+        return _in_all(F.col("n_first"), slices) - F.col("n_unknown")
+
+    return _pooled(sliced, sliced.classes.limit(0), _in_others, vocab_size)
 
 
 def from_earlier_slices(sliced: NaiveBayes, slices: DataFrame) -> NaiveBayes:
@@ -34,48 +47,54 @@ def from_earlier_slices(sliced: NaiveBayes, slices: DataFrame) -> NaiveBayes:
 
     ``slices`` lists the slices wanted, which can include some without instances of their own.
     """
-    return _pooled(sliced, slices, total=f"sum({{value}}) {_EARLIER}", vocab_size=f"sum(n_first) {_EARLIER}")
+    return _pooled(sliced, slices, _in_earlier, lambda window: _in_earlier(F.col("n_first"), window))
 
 
-def _pooled(sliced: NaiveBayes, more_slices: DataFrame, total: str, vocab_size: str) -> NaiveBayes:
-    """Pool the slices by two SQL templates.
+def _pooled(
+    sliced: NaiveBayes, more_slices: DataFrame, pool: Pool, vocab_size: Callable[[WindowSpec], Column]
+) -> NaiveBayes:
+    """Pool the word counts and class totals of the slices.
 
-    ``total`` sums a value over a slice's training slices. ``vocab_size`` derives their vocabulary
-    from how many words each slice is the first to use (``n_first``) or the only one (``n_only``).
+    Vocabulary sizes don't add up, so ``vocab_size`` derives them from how many words each slice is
+    the first to use, ``n_first``, and how many of its words its model lacks, ``n_unknown``.
     """
     (key,) = sliced.keys
     labels = class_labels(sliced.tally.where("term IS NULL"))
     if not labels:
         return sliced
 
-    quoted = map(sql_literal, labels)
-    entries = ", ".join(f"{label}, {total.format(value=f'counts[{label}]', per='term', key=key)}" for label in quoted)
-    table = store(
-        sliced.table.frame.selectExpr(
-            key,
-            "term",
-            f"map({entries}) AS counts",
-            f"term IS NOT NULL AND count(1) {_EARLIER.format(per='term', key=key)} = 0 AS is_first",
-            f"term IS NOT NULL AND count(1) {_ALL.format(per='term', key=key)} = 1 AS is_only",
-        )
-    )
+    of_term = Window.partitionBy("term").orderBy(key)
+    counts = F.array(*(pool(F.col("counts")[label], of_term) for label in labels))
+    is_unknown = F.coalesce(pool(F.lit(1), of_term), F.lit(0)) == 0
+    pooled_columns = {
+        "counts": F.when(~is_unknown, F.map_from_arrays(string_array(labels), counts)),
+        "is_first": F.row_number().over(of_term) == 1,
+        "is_unknown": is_unknown,
+    }
+    table = store(sliced.table.frame.withColumns(pooled_columns))
 
-    novelty = table.frame.groupBy(key).agg(F.count_if("is_first").alias("n_first"), F.count_if("is_only").alias("n_only"))
-    own = (
+    novelty = (
+        table.frame.where("term IS NOT NULL")
+        .groupBy(key)
+        .agg(F.count_if("is_first").alias("n_first"), F.count_if("is_unknown").alias("n_unknown"))
+    )
+    own_totals = (
         novelty.unionByName(more_slices.select(key).distinct(), allowMissingColumns=True)
         .withColumn("label", F.explode(string_array(labels)))
         .unionByName(sliced.classes.select(key, "label", "n_docs", "n_tokens"), allowMissingColumns=True)
         .groupBy(key, "label")
-        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("n_docs", "n_tokens", "n_first", "n_only")))
+        .agg(*(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in ("n_docs", "n_tokens", "n_first", "n_unknown")))
     )
+    of_label = Window.partitionBy("label").orderBy(key)
     classes = (
-        own.selectExpr(
+        own_totals.select(
             key,
             "label",
-            *(f"{total.format(value=name, per='label', key=key)} AS {name}" for name in ("n_docs", "n_tokens")),
-            f"{vocab_size.format(per='label', key=key)} AS vocab_size",
+            pool(F.col("n_docs"), of_label).alias("n_docs"),
+            pool(F.col("n_tokens"), of_label).alias("n_tokens"),
+            vocab_size(of_label).alias("vocab_size"),
         )
         .where("n_docs > 0")
-        .selectExpr("*", f"sum(n_docs) OVER (PARTITION BY {key}) AS n_instances")
+        .withColumn("n_instances", F.sum("n_docs").over(Window.partitionBy(key)))
     )
-    return NaiveBayes(table.select(key, "term", "counts"), materialize(classes), sliced.keys)
+    return NaiveBayes(table.where("NOT is_unknown").select(key, "term", "counts"), materialize(classes), sliced.keys)

@@ -67,12 +67,12 @@ def explain_predictions(docs: DataFrame, model: NaiveBayes, k: int) -> DataFrame
         .select("doc_id", ranked("scores").alias("ranking"))
         .selectExpr("doc_id", "ranking[0].label AS prediction", "ranking[1].label AS runner_up")
     )
-    classes = store(model.classes.selectExpr("label AS prediction", "label AS runner_up", "n_tokens + vocab_size AS size"))
-    for role in ("prediction", "runner_up"):
-        top_two = lookup(top_two, classes.select(role, **{f"{role}_size": "size"}), [role])
+    roles = ("prediction", "runner_up")
+    divisors = bayes.likelihood_divisors(model)
+    top_two = top_two.withColumns({f"{role}_divisor": divisors[F.col(role)] for role in roles})
 
     scored_words = docs.join(top_two, "doc_id").withColumn("words", filter_scoring_tokens("words"))
-    first, second = (f"((coalesce(counts[{role}], 0) + 1) / {role}_size)" for role in ("prediction", "runner_up"))
+    first, second = (f"((coalesce(counts[{role}], 0) + 1) / {role}_divisor)" for role in roles)
     contributions = (
         lookup(document_term_counts(scored_words), model.words, ["term"], "left")
         .selectExpr("doc_id", "prediction", "runner_up", "term", f"term_count * ln({first} / {second}) AS contribution")

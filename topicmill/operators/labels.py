@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topicmill.functions.labels import NO_TOPICS_MARKER, split_labels
 from topicmill.functions.text import ascii_lower
 from topicmill.operators.joins import lookup
-from topicmill.operators.words import StopList, to_documents
+from topicmill.operators.words import WordList, to_documents
 from topicmill.sources.scratch import store
 
 
@@ -23,7 +23,7 @@ def explode_labels_outer(labelled: DataFrame) -> DataFrame:
     return pairs.withColumn("label", F.when(~F.col("label").contains(NO_TOPICS_MARKER), F.col("label")))
 
 
-def attach_labels(texts: DataFrame, label_lists: DataFrame, stop_list: StopList | None = None) -> DataFrame:
+def attach_labels(texts: DataFrame, label_lists: DataFrame, stop_list: WordList | None = None) -> DataFrame:
     """Make training instances ``(doc_id, words, label)``: one copy of an article for each of its ``labels``.
 
     Articles without labels and labels without an article drop out. The join comes first, because

@@ -15,7 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from topicmill.functions.expressions import sql_list, sql_literal
+from topicmill.functions.expressions import sql_list
 from topicmill.operators.joins import lookup
 from topicmill.sources.scratch import Measured, store
 
@@ -101,7 +101,7 @@ class LinearScorer:
         )
         # Every term keeps its first block, so that the postings matched there add up to the document's length.
         needed = blocks.where("block = 0 OR array_max(weights) IS NOT NULL")
-        return store(needed.selectExpr(*self._join_keys, "block", *(f"{sql} AS {name}" for name, sql in columns.items())))
+        return store(needed.selectExpr("*", *(f"{sql} AS {name}" for name, sql in columns.items())).drop("weights"))
 
     def score(
         self, postings: DataFrame, document: Sequence[str] | None = None, fan_out: FanOut | None = None

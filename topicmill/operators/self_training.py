@@ -9,35 +9,35 @@ from topicmill.functions.expressions import sql_literal
 from topicmill.functions.scores import posteriors
 from topicmill.functions.text import MIN_SCORED_LENGTH, bag_of_words
 from topicmill.operators.bayes import NaiveBayes, class_stats
-from topicmill.operators.words import cached_by_document
+from topicmill.operators.words import cached_postings
 from topicmill.sources.scratch import store
 
 
+def _postings(docs: DataFrame) -> DataFrame:
+    """Each word's ``term_count`` for training and its ``value`` for scoring. A null term is the instance itself."""
+    instance = F.expr("struct(string(NULL) AS term, 1L AS term_count)")
+    bags = docs.select("doc_id", F.inline(F.array_append(bag_of_words("words"), instance)))
+    return bags.selectExpr("*", f"if(length(term) >= {MIN_SCORED_LENGTH}, term_count, 0) AS value")
+
+
 def self_train(model: NaiveBayes, unlabelled: DataFrame, n_iterations: int) -> NaiveBayes:
     """Retrain on the model's instances plus each unlabelled document, shared out by its class probabilities.
 
     The labelled texts aren't read again, since their counts never change. Each new model is written
     down, so lineage doesn't grow with the iterations.
     """
-    labels = [sql_literal(label) for label in model.scorer.labels]
+    labels = dict(enumerate(map(sql_literal, model.scorer.labels)))
     if not labels:
         return model
-    columns = [f"count_{slot}" for slot in range(len(labels))]
-    labelled = model.table.frame.selectExpr(
-        "term", *(f"double(counts[{label}]) AS {column}" for label, column in zip(labels, columns))
-    )
-    counts = ", ".join(f"{label}, coalesce(sum({column}), 0)" for label, column in zip(labels, columns))
+    labelled = model.table.frame.selectExpr("term", *(f"double(counts[{labels[i]}]) AS count_{i}" for i in labels))
+    counts = F.expr(f"map({', '.join(f'{labels[i]}, coalesce(sum(count_{i}), 0)' for i in labels)}) AS counts")
 
-    # As in every tally, a null term stands for the instance itself.
-    instance = F.expr("struct(string(NULL) AS term, 1L AS term_count)")
-    bags = unlabelled.select("doc_id", F.inline(F.array_append(bag_of_words("words"), instance)))
-    scored_count = f"if(length(term) >= {MIN_SCORED_LENGTH}, term_count, 0) AS value"
-    with cached_by_document(bags.selectExpr("*", scored_count)) as postings:
+    with cached_postings(unlabelled, _postings) as postings:
         for _ in range(n_iterations):
             shares = model.scorer.score(postings, ["doc_id"]).select("doc_id", posteriors("scores").alias("shares"))
             fractional = postings.join(shares.hint("merge"), "doc_id").selectExpr(
-                "term", *(f"term_count * shares[{slot}]" for slot in range(len(labels)))
+                "term", *(f"term_count * shares[{i}] AS count_{i}" for i in labels)
             )
-            table = store(labelled.union(fractional).groupBy("term").agg(F.expr(f"map({counts}) AS counts")))
+            table = store(labelled.unionByName(fractional).groupBy("term").agg(counts))
             model = NaiveBayes(table, class_stats(table.frame))
     return model

@@ -1,4 +1,4 @@
-"""One-pass estimates whose memory and shuffle size don't grow with the vocabulary."""
+"""One-pass summaries whose memory and shuffle size don't grow with the vocabulary."""
 
 from __future__ import annotations
 
@@ -59,13 +59,21 @@ def frequent_words(docs: DataFrame, min_share: float, max_error: float) -> DataF
     )
 
 
-def length_quantiles(instances: DataFrame, quantiles: Sequence[float], rank_error: float) -> DataFrame:
-    """For each ``label`` and ``quantile``, a ``doc_len`` that occurs there, within ``rank_error`` of that rank."""
-    levels = f"array({sql_list(map(float, quantiles))})"
-    # Merging the tasks' summaries can add to their error, so each is kept ten times as fine as needed.
-    lengths = f"percentile_approx(bigint(size(words)), {levels}, {math.ceil(10 / rank_error)})"
+def length_quantiles(instances: DataFrame, quantiles: Sequence[float]) -> DataFrame:
+    """For each ``label`` and ``quantile``, the smallest ``doc_len`` that at least that share of instances don't exceed.
+
+    Lengths are small whole numbers, so their histogram is no larger than a quantile sketch would be,
+    and it makes no error. Only the histogram is shuffled and sorted.
+    """
+    histogram = instances.groupBy("label", F.expr("bigint(size(words)) AS doc_len")).count()
     return (
-        instances.groupBy("label")
-        .agg(F.expr(f"{lengths} AS lengths"), F.count("*").alias("n_docs"))
-        .selectExpr("label", f"inline(arrays_zip({levels}, lengths)) AS (quantile, doc_len)", "n_docs")
+        histogram.selectExpr(
+            "*",
+            "sum(count) OVER (PARTITION BY label ORDER BY doc_len) AS n_so_far",
+            "sum(count) OVER (PARTITION BY label) AS n_docs",
+        )
+        .selectExpr("*", f"explode(array({sql_list(map(float, quantiles))})) AS quantile")
+        .where("n_so_far / n_docs >= quantile")
+        .groupBy("label", "quantile")
+        .agg(F.min("doc_len").alias("doc_len"), F.min("n_docs").alias("n_docs"))
     )

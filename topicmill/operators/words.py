@@ -1,4 +1,4 @@
-"""From texts to words: stop lists, and the row shapes that the other operators work on.
+"""From texts to words: word lists, and the row shapes that the other operators work on.
 
 *Documents* have one row per text, with a ``words`` array. *Postings* have one row per document and
 word, with a ``term``. Any other columns are carried along.
@@ -6,24 +6,26 @@ word, with a ``term``. Any other columns are carried along.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.text import bag_of_words, clean_words, remove_stop_words
+from topicmill.functions.text import bag_of_words, clean_words, remove_stop_words, retain_words
 from topicmill.operators.joins import lookup
 from topicmill.sources.scratch import store
 
-# A stop list within these bounds becomes a set inside the query plan; a larger one is joined.
+# A word list within these bounds becomes a set inside the query plan; a larger one is joined.
 MAX_INLINE_ENTRIES = 10_000
 MAX_INLINE_ENTRY_BYTES = 256
 
+DOCS_PER_CACHED_PARTITION = 50_000
 
-class StopList:
-    """Words to leave out. Entries match exactly: they are neither trimmed nor lower-cased."""
+
+class WordList:
+    """Words to leave out or to look for. Entries match exactly: they are neither trimmed nor lower-cased."""
 
     def __init__(self, entries: DataFrame, max_inline_entries: int = MAX_INLINE_ENTRIES):
         self.entries = entries.select("term")
@@ -36,12 +38,21 @@ class StopList:
         return frozenset(terms) if len(terms) <= self._max_inline_entries and None not in terms else None
 
     def remove_from(self, docs: DataFrame, key: str = "doc_id") -> DataFrame:
-        """Drop the stop words from ``words``, keeping order and repeats. ``key`` identifies a row."""
-        if self._inline_terms is not None:
-            return docs.withColumn("words", remove_stop_words("words", self._inline_terms))
+        """Drop the listed words from ``words``, keeping order and repeats. ``key`` identifies a row."""
+        if self._inline_terms is None:
+            return self._filter_by_join(docs, key, "left_anti")
+        return docs.withColumn("words", remove_stop_words("words", self._inline_terms))
+
+    def retain_in(self, docs: DataFrame, key: str = "doc_id") -> DataFrame:
+        """Drop all but the listed words from ``words``, keeping order and repeats. ``key`` identifies a row."""
+        if self._inline_terms is None:
+            return self._filter_by_join(docs, key, "left_semi")
+        return docs.withColumn("words", retain_words("words", self._inline_terms))
+
+    def _filter_by_join(self, docs: DataFrame, key: str, how: str) -> DataFrame:
         occurrences = docs.select(key, F.posexplode_outer("words").alias("position", "term"))
         kept = (
-            lookup(occurrences, store(self.entries.distinct()), ["term"], "left_anti")
+            lookup(occurrences, store(self.entries.distinct()), ["term"], how)
             .where("term IS NOT NULL")
             .groupBy(key)
             .agg(F.expr("sort_array(collect_list(struct(position, term))).term AS words"))
@@ -50,14 +61,14 @@ class StopList:
 
 
 def to_documents(
-    texts: DataFrame, stop_list: StopList | None = None, join_hyphens: bool = False, key: str = "doc_id"
+    texts: DataFrame, stop_list: WordList | None = None, join_hyphens: bool = False, key: str = "doc_id"
 ) -> DataFrame:
     """Replace ``text`` with its cleaned ``words``, less any stop words. ``key`` identifies a row."""
     docs = texts.withColumn("words", clean_words("text", join_hyphens)).drop("text")
     return stop_list.remove_from(docs, key) if stop_list else docs
 
 
-def text_without_stop_words(texts: DataFrame, stop_list: StopList) -> DataFrame:
+def text_without_stop_words(texts: DataFrame, stop_list: WordList) -> DataFrame:
     """Replace ``text`` with ``clean_text``: its cleaned words, less stop words, joined by single spaces."""
     return to_documents(texts, stop_list).withColumn("clean_text", F.array_join("words", " ")).drop("words")
 
@@ -86,13 +97,16 @@ def term_counts_with_length(docs: DataFrame, keep_wordless: bool = False) -> Dat
 
 
 @contextmanager
-def cached_by_document(postings: DataFrame) -> Iterator[DataFrame]:
-    """Cache postings for an iterative job, laid out so that summing or joining by ``doc_id`` needs no shuffle.
+def cached_postings(docs: DataFrame, to_postings: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+    """Cache the postings of documents for an iterative job, so that summing or joining by ``doc_id`` needs no shuffle.
 
     The cache ends with the block, so results should be written before that. Spark rebuilds whatever
     a lost executor held.
     """
-    cached = postings.repartition("doc_id").sortWithinPartitions("doc_id").persist()
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    layout = (max(cores, docs.count() // DOCS_PER_CACHED_PARTITION), "doc_id")
+    # Documents are cheaper to move than postings. Spark skips the second shuffle if the first one still holds.
+    cached = to_postings(docs.repartition(*layout)).repartition(*layout).sortWithinPartitions("doc_id").persist()
     try:
         yield cached
     finally:

@@ -17,12 +17,9 @@ def _judged_saved(archive: Archive) -> DataFrame:
     return evaluation.judge(archive.table("test_labels"), archive.table("saved_predictions"))
 
 
-def _scored(archive: Archive) -> DataFrame:
-    return bayes.score_documents(archive.documents("test_docs"), archive.train())
-
-
 def _judged_new(archive: Archive) -> DataFrame:
-    predictions = bayes.choose(_scored(archive).withColumn("confidence", confidence("scores")))
+    scored = bayes.score_documents(archive.documents("test_docs"), archive.train())
+    predictions = bayes.choose(scored, confidence=confidence("scores"))
     return evaluation.judge(archive.table("test_labels"), predictions)
 
 
@@ -73,4 +70,7 @@ def confidence_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
 def topic_ranking_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well the scores rank each topic's articles above the others, as the area under the ROC curve."""
     archive = Archive(spark, tables_dir)
-    return evaluation.ranking_auc(evaluation.align_predictions(archive.table("test_labels"), _scored(archive)))
+    model = archive.train()
+    scored = bayes.score_documents(archive.documents("test_docs"), model)
+    aligned = evaluation.align_predictions(archive.table("test_labels"), scored)
+    return evaluation.ranking_auc(aligned, model.scorer.labels)

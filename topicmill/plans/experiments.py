@@ -80,7 +80,8 @@ def stop_list_tuning(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_retraining_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The accuracy on each day of the feed of a model trained on all earlier days."""
     archive = Archive(spark, tables_dir)
-    articles = current_articles(newest_versions(combine_feeds(archive.table("article_feed"), archive.table("label_feed"))))
+    messages = combine_feeds(archive.table("article_feed"), archive.table("label_feed"))
+    articles = current_articles(newest_versions(messages))
     dated = articles.where("published_at IS NOT NULL").select(
         "doc_id", utc_day("published_at").alias("publication_day"), "label_line", "text"
     )

@@ -13,7 +13,7 @@ from topicmill.session import concurrently
 from topicmill.sources.scratch import new_folder
 from topicmill.streaming.accuracy import LiveAccuracy, timed_messages
 from topicmill.streaming.corpus import Corpus, ModelUpdater, combine_feeds
-from topicmill.streaming.feeds import FeedJob, catch_up, distinct_messages, follow, replay_feed
+from topicmill.streaming.feeds import FeedJob, catch_up, distinct_messages, follow, replay_feed, tasks_per_batch
 from topicmill.streaming.monitors import LivePredictions, NewTerms, TopicVolume, WordCounts
 
 N_BATCHES = 3
@@ -31,8 +31,9 @@ def _labels(archive: Archive) -> DataFrame:
     return replay_feed(archive, "label_feed", new_folder(archive.spark, "labels"), N_BATCHES)
 
 
-def _run(stream: DataFrame, job: FeedJob) -> None:
-    follow(stream, job, new_folder(stream.sparkSession, "checkpoint")).awaitTermination()
+def _run(archive: Archive, stream: DataFrame, job: FeedJob) -> None:
+    n_partitions = tasks_per_batch(archive, "article_feed", N_BATCHES)
+    follow(stream, job, new_folder(archive.spark, "checkpoint"), n_partitions=n_partitions).awaitTermination()
 
 
 def corpus_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +56,8 @@ def stream_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic totals of a model that was trained continuously on the article and label streams."""
     archive, output = Archive(spark, tables_dir), new_folder(spark, "model")
     articles, labels = concurrently(spark, lambda: _articles(archive), lambda: _labels(archive))
-    _run(combine_feeds(articles, labels), ModelUpdater(spark, output, new_folder(spark, "corpus"), archive.stop_list))
+    updater = ModelUpdater(spark, output, new_folder(spark, "corpus"), archive.stop_list)
+    _run(archive, combine_feeds(articles, labels), updater)
     priors = bayes.class_priors(load_model(spark, output).model)
     return priors.selectExpr("label AS topic", "n_docs", "n_tokens", "n_terms", "prior", "vocab_size")
 
@@ -65,7 +67,7 @@ def stream_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive = Archive(spark, tables_dir)
     model, articles = concurrently(spark, lambda: train_and_reload(archive), lambda: _articles(archive))
     job = LivePredictions(spark, new_folder(spark, "predictions"), model)
-    _run(distinct_messages(articles), job)
+    _run(archive, distinct_messages(articles), job)
     return job.read()
 
 
@@ -74,7 +76,7 @@ def stream_topic_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive = Archive(spark, tables_dir)
     model, articles = concurrently(spark, lambda: train_and_reload(archive), lambda: _articles(archive))
     job = TopicVolume(spark, new_folder(spark, "volume"), model)
-    _run(distinct_messages(articles), job)
+    _run(archive, distinct_messages(articles), job)
     return job.read()
 
 
@@ -82,7 +84,7 @@ def stream_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running word counts and message frequencies over the article stream."""
     archive = Archive(spark, tables_dir)
     job = WordCounts(spark, new_folder(spark, "word-counts"), archive.stop_list)
-    _run(distinct_messages(_articles(archive)), job)
+    _run(archive, distinct_messages(_articles(archive)), job)
     return job.read()
 
 
@@ -93,7 +95,7 @@ def stream_new_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     job, articles = concurrently(
         spark, lambda: NewTerms(spark, new_folder(spark, "new-terms"), known), lambda: _articles(archive)
     )
-    _run(articles, job)
+    _run(archive, articles, job)
     return job.read()
 
 
@@ -104,5 +106,5 @@ def stream_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, lambda: train_and_reload(archive), lambda: _articles(archive), lambda: _labels(archive)
     )
     job = LiveAccuracy(spark, new_folder(spark, "accuracy"), model)
-    _run(timed_messages(articles, labels), job)
+    _run(archive, timed_messages(articles, labels), job)
     return job.read()

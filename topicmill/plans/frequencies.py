@@ -69,6 +69,6 @@ def approx_frequent_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_length_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated quantiles of the number of words in each topic's training instances."""
-    quantiles = sketches.length_quantiles(Archive(spark, tables_dir).instances(), LENGTH_QUANTILES, rank_error=0.005)
+    """Quantiles of the number of words in each topic's training instances."""
+    quantiles = sketches.length_quantiles(Archive(spark, tables_dir).instances(), LENGTH_QUANTILES)
     return quantiles.withColumnRenamed("label", "topic")

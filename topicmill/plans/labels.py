@@ -13,7 +13,7 @@ from topicmill.jobs.export import export_column
 from topicmill.jobs.tables import audit_inputs
 from topicmill.operators.labels import code_cooccurrence, explode_labels, join_label_pairs
 from topicmill.operators.stop_lists import merge_stop_words
-from topicmill.operators.words import StopList, text_without_stop_words
+from topicmill.operators.words import WordList, text_without_stop_words
 from topicmill.sources.lines import read_indexed_lines
 from topicmill.sources.scratch import new_folder
 
@@ -48,7 +48,7 @@ def label_pairs_with_unlabelled(spark: SparkSession, tables_dir: str) -> DataFra
 def prepare_training_instances(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each training article's cleaned text, without standard or custom stop words, once for each of its topics."""
     archive = Archive(spark, tables_dir)
-    stop_list = StopList(merge_stop_words(archive.table("stop_words"), archive.table("custom_stop_words")))
+    stop_list = WordList(merge_stop_words(archive.table("stop_words"), archive.table("custom_stop_words")))
     cleaned = text_without_stop_words(archive.texts("train_docs"), stop_list)
     instances = join_label_pairs(cleaned, explode_labels(archive.label_lists(topic_codes)))
     return instances.selectExpr("doc_id", "label AS topic", "clean_text")

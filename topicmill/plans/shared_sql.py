@@ -146,7 +146,8 @@ def classifier(
         WHERE vocab_size > 0 GROUP BY variant, doc_id, label, n_docs, n_instances
     ),
     ranking AS (
-        SELECT *, row_number() OVER (PARTITION BY variant, doc_id ORDER BY round(score, {decimals}) DESC, label) AS place
+        SELECT *,
+            row_number() OVER (PARTITION BY variant, doc_id ORDER BY round(score, {decimals}) DESC, label) AS place
         FROM scores
     ),
     predictions AS (SELECT variant, doc_id, label AS prediction, score FROM ranking WHERE place = 1)

@@ -39,4 +39,5 @@ def tfidf_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The best training articles for each saved search."""
     archive = Archive(spark, tables_dir)
     searches = archive.table("search_queries").withColumnRenamed("query_text", "text")
-    return tfidf.search(archive.documents("train_docs"), to_documents(searches, archive.stop_list, key="query_id"), N_HITS)
+    queries = to_documents(searches, archive.stop_list, key="query_id")
+    return tfidf.search(archive.documents("train_docs"), queries, N_HITS)

@@ -29,9 +29,9 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
+    """The size of all files at or below a path, which can be a glob. It is 0 if there are none."""
     system, location = locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in system.globStatus(location) or [])
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:

@@ -52,12 +52,10 @@ def _name_order(path: str) -> str:
     return re.sub(r"(?<=/part-)\d{5,}(?=-)", lambda number: number[0].zfill(12), path)
 
 
-def read_indexed_lines(spark: SparkSession, path: str, strip: bool = False) -> IndexedLines:
-    """Number lines from 0 in file order, without shuffling them.
+def read_lines_with_ids(spark: SparkSession, path: str) -> DataFrame:
+    """Each line's ``text`` with a unique ``scan_id``, and the ``file_path`` and byte range of its input split.
 
-    A first pass counts the lines of each input split. A line's number is then its position in its
-    split plus the lines of all earlier splits. Only those counts are collected and broadcast: one
-    row for each entry of the split list that Spark holds in memory anyway.
+    The ids rise by one within a split, and a line gets the same id every time the result is used.
     """
     lines = _scan(spark, path).select(
         "text",
@@ -66,18 +64,34 @@ def read_indexed_lines(spark: SparkSession, path: str, strip: bool = False) -> I
         "_metadata.file_block_start",
         "_metadata.file_block_length",
     )
-    split = ["file_path", "file_block_start"]
-    splits = lines.groupBy(*split, "file_block_length").agg(F.min("scan_id"), F.count("*")).collect()
+    # Spark cuts files anew for every action, by the cores it has at that moment, so losing an executor would
+    # change the ids. Going through the scan's RDD, inside the JVM, fixes the splits without copying the text.
+    return DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.toJavaRDD(), lines._jdf.schema()), spark)
+
+
+def read_indexed_lines(spark: SparkSession, path: str, strip: bool = False) -> IndexedLines:
+    """Number lines from 0 in file order, without shuffling them.
+
+    A first pass counts the lines of each input split. A line's number is then its position in its
+    split plus the lines of all earlier splits. Only those counts are collected, one for each entry of
+    the split list that Spark holds in memory anyway, and what is broadcast is three numbers per split.
+    """
+    lines = read_lines_with_ids(spark, path).withColumns(
+        {"task": F.expr(f"scan_id DIV {IDS_PER_PARTITION}"), "split": F.xxhash64("file_path", "file_block_start")}
+    )
+    splits = lines.groupBy(*lines.drop("text", "scan_id").columns).agg(
+        F.min("scan_id").alias("first_id"), F.count("*").alias("n_lines")
+    )
 
     shifts, n_lines, n_bytes = [], 0, 0
-    for file, start, length, first_id, count in sorted(splits, key=lambda row: (_name_order(row[0]), row[1])):
-        shifts.append((file, start, n_lines - first_id))
-        n_lines += count
-        n_bytes += length
-
-    shift_table = frame_from_rows(spark, shifts, "file_path string, file_block_start bigint, shift bigint")
-    numbered = lines.join(F.broadcast(shift_table), split).select(F.expr("scan_id + shift AS line_no"), _line(strip))
-    return IndexedLines(numbered, n_lines, n_bytes)
+    for split in sorted(splits.collect(), key=lambda row: (_name_order(row.file_path), row.file_block_start)):
+        shifts.append((split.task, split.split, n_lines - split.first_id))
+        n_lines += split.n_lines
+        n_bytes += split.file_block_length
+
+    shift_table = frame_from_rows(spark, shifts, "task bigint, split bigint, shift bigint")
+    shifted = lines.join(F.broadcast(shift_table), ["task", "split"])
+    return IndexedLines(shifted.select(F.expr("scan_id + shift AS line_no"), _line(strip)), n_lines, n_bytes)
 
 
 def read_stop_words(spark: SparkSession, path: str, trim: bool = False) -> DataFrame:

@@ -127,9 +127,9 @@ def _measured(frame: DataFrame, values: dict[str, Any]) -> Measured:
     return Measured(frame, n_rows, dict(zip(frame.columns, sizes)), values)
 
 
-def measure(frame: DataFrame) -> Measured:
-    """Measure a table that is stored or cached already."""
-    return _measured(frame, frame.agg(*_measurements(frame, {})).first().asDict())
+def measure(frame: DataFrame, **totals: str) -> Measured:
+    """Measure a table that is stored or cached already, and compute any SQL aggregates in the same pass."""
+    return _measured(frame, frame.agg(*_measurements(frame, totals)).first().asDict())
 
 
 def materialize(frame: DataFrame, path: str | None = None) -> DataFrame:

@@ -29,9 +29,10 @@ class MissingOutputError(FileNotFoundError):
     """An output that a job depends on was never written, or not completely."""
 
 
-def finished_versions(spark: SparkSession, output: str) -> dict[int, str]:
-    """The folder of each finished version, by number."""
-    matches = map(_MARKED_VERSION.fullmatch, filesystem.find(spark, output, f"v[0-9]*/{MARKER}"))
+def finished_versions(spark: SparkSession, output: str, *numbers: int) -> dict[int, str]:
+    """The folder of each finished version, or of those with the given ``numbers``, by number."""
+    wanted = "{" + ",".join(f"{number:06d}" for number in numbers) + "}" if numbers else "[0-9]*"
+    matches = map(_MARKED_VERSION.fullmatch, filesystem.find(spark, output, f"v{wanted}-*/{MARKER}"))
     return {int(match[2]): match[1] for match in matches if match}
 
 

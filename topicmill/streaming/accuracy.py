@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.labels import topics
 from topicmill.functions.scores import best_label
 from topicmill.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_day
 from topicmill.jobs.models import SavedModel
-from topicmill.operators.joins import lookup
 from topicmill.operators.ordering import count_ordered_pairs
-from topicmill.sources.scratch import measure
 from topicmill.streaming.running_table import RunningTable, summed_by
 
 # A message is a prediction made at `at`, or, if it has true_topics, a coding made then.
@@ -37,24 +35,35 @@ def tally_pairs(messages: DataFrame, window_hours: int) -> DataFrame:
     formed, since a much-corrected and much-recoded article has quadratically many. Instead, a coding
     opens an interval of publication times, and each prediction counts the intervals that are open.
     """
-    time, window = "unix_micros(at)", window_hours * MICROS_PER_HOUR
-    meets_on = f"""
-        CASE WHEN true_topics IS NULL THEN array('{_ANY_TOPIC}', '{_NO_TOPIC}', prediction)
-             WHEN size(true_topics) = 0 THEN array('{_NO_TOPIC}')
-             ELSE array_union(true_topics, array('{_ANY_TOPIC}')) END
-    """
-    event = "named_struct('position', {}, 'low', {}, 'high', {})".format
-    looks = f"array({event(time, 0, 1)})"
-    opens_and_closes = f"array({event(f'{time} - {window}', 1, 0)}, {event(f'{time} + 1', -1, 0)})"
-    events = messages.selectExpr("*", f"explode({meets_on}) AS topic").selectExpr(
-        "sign", "doc_id", "topic", f"inline(if(true_topics IS NULL, {looks}, {opens_and_closes}))"
+
+    def event(position: Column, opens: int = 0, looks: int = 0) -> Column:
+        return F.struct(position.alias("position"), F.lit(opens).alias("low"), F.lit(looks).alias("high"))
+
+    time, is_prediction = F.unix_micros("at"), F.col("true_topics").isNull()
+    interval = F.array(event(time - window_hours * MICROS_PER_HOUR, opens=1), event(time + 1, opens=-1))
+    meets_on = (
+        F.when(is_prediction, F.array(F.lit(_ANY_TOPIC), F.lit(_NO_TOPIC), "prediction"))
+        .when(F.size("true_topics") == 0, F.array(F.lit(_NO_TOPIC)))
+        .otherwise(F.array_union("true_topics", F.array(F.lit(_ANY_TOPIC))))
     )
-    pairs = count_ordered_pairs(events, ["sign", "doc_id", "topic"], span=MICROS_PER_MINUTE).where("n_ordered > 0")
-    count = "bigint(sum(if({}, sign * n_ordered, 0)))".format
-    n_true = count(f"topic NOT IN ('{_ANY_TOPIC}', '{_NO_TOPIC}')")
-    n_judged, n_skipped = (count(f"topic = '{topic}'") for topic in (_ANY_TOPIC, _NO_TOPIC))
-    return pairs.groupBy(utc_day(F.timestamp_micros("span_start")).alias("publication_day")).agg(
-        F.expr(f"{n_true} AS n_true"), F.expr(f"{n_judged} - {n_true} AS n_false"), F.expr(f"{n_skipped} AS n_skipped")
+    group = ["sign", "doc_id", "topic"]
+    events = messages.withColumn("topic", F.explode(meets_on)).select(
+        *group, F.inline(F.when(is_prediction, F.array(event(time, looks=1))).otherwise(interval))
+    )
+
+    def n_pairs(condition: str) -> Column:
+        return F.expr(f"bigint(sum(if({condition}, sign * n_ordered, 0)))")
+
+    n_true = n_pairs(f"topic NOT IN ('{_ANY_TOPIC}', '{_NO_TOPIC}')")
+    return (
+        count_ordered_pairs(events, group, span=MICROS_PER_MINUTE)
+        .where("n_ordered > 0")
+        .groupBy(utc_day(F.timestamp_micros("span_start")).alias("publication_day"))
+        .agg(
+            n_true.alias("n_true"),
+            (n_pairs(f"topic = '{_ANY_TOPIC}'") - n_true).alias("n_false"),
+            n_pairs(f"topic = '{_NO_TOPIC}'").alias("n_skipped"),
+        )
     )
 
 
@@ -73,14 +82,14 @@ class LiveAccuracy:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Add the pairs that a batch of :func:`timed_messages` completes."""
-        texts = batch.where("is_article").select("is_article", "message_id", "doc_id", "at", "text")
-        predictions = self._model.score(texts, "message_id").select("doc_id", "at", best_label("scores").alias("prediction"))
+        scored = self._model.score(batch.where("is_article").select("message_id", "doc_id", "at", "text"), "message_id")
+        predictions = scored.select("doc_id", "at", best_label("scores").alias("prediction"))
         codings = batch.where("NOT is_article").select("doc_id", "at", topics("label_line").alias("true_topics"))
         arrived = self._messages.apply(batch_id, predictions.unionByName(codings, allowMissingColumns=True))
 
         # The new pairs of the articles concerned are all their pairs, less those among earlier messages.
-        earlier = lookup(self._messages.read(batch_id), measure(arrived.select("doc_id")), ["doc_id"], "left_semi")
-        signed = arrived.selectExpr("*", "1 AS sign").unionByName(earlier.selectExpr("*", "explode(array(1, -1)) AS sign"))
+        earlier = self._messages.read_affected(batch_id, arrived).selectExpr("*", "explode(array(1, -1)) AS sign")
+        signed = arrived.frame.selectExpr("*", "1 AS sign").unionByName(earlier)
         self._tallies.apply(batch_id, tally_pairs(signed, self._window_hours))
 
     def read(self) -> DataFrame:

@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 from topicmill.functions.labels import training_topics
 from topicmill.jobs.models import load_version, save_model
 from topicmill.operators import bayes
-from topicmill.operators.joins import lookup
 from topicmill.operators.labels import explode_labels
-from topicmill.operators.words import StopList, to_documents
-from topicmill.sources.scratch import measure
+from topicmill.operators.words import WordList, to_documents
 from topicmill.sources.versions import finished_versions
 from topicmill.streaming.running_table import RunningTable
 
@@ -28,7 +26,7 @@ VERSIONS_SCHEMA = """
 
 
 def combine_feeds(articles: DataFrame, labels: DataFrame) -> DataFrame:
-    """Unite both feeds, stored or streaming, as ``(doc_id, received_at)`` with either an ``article`` or a ``coding``."""
+    """Unite both feeds, stored or streaming, as ``(doc_id, received_at)`` with an ``article`` or a ``coding``."""
     shared = ("doc_id", "received_at")
     return articles.selectExpr(*shared, "struct(published_at, message_id, bureau, text) AS article").unionByName(
         labels.selectExpr(*shared, "struct(coded_at, message_id, label_line) AS coding"), allowMissingColumns=True
@@ -36,7 +34,7 @@ def combine_feeds(articles: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def newest_versions(messages: DataFrame) -> DataFrame:
-    """The newest ``article`` and ``coding`` of each ``doc_id``. Each task reduces a much-corrected article on its own."""
+    """The newest ``article`` and ``coding`` of each ``doc_id``. Tasks reduce their messages before the shuffle."""
     return messages.groupBy("doc_id").agg(F.max("article").alias("article"), F.max("coding").alias("coding"))
 
 
@@ -60,11 +58,10 @@ class Corpus:
     def apply_and_compare(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """:meth:`apply` the batch, and return the ``old`` and the ``new`` state of each article that it changes."""
         arrived = self._table.apply(batch_id, newest_versions(batch))
-        touched = measure(arrived.select("doc_id"))
-        before = self._table.read(batch_id, narrow=lambda rows: lookup(rows, touched, ["doc_id"], "left_semi"))
+        before = self._table.read_affected(batch_id, arrived)
         newer = "struct(greatest(article, old.article) AS article, greatest(coding, old.coding) AS coding) AS new"
         return (
-            arrived.join(before.selectExpr("doc_id", "struct(article, coding) AS old"), "doc_id", "left")
+            arrived.frame.join(before.selectExpr("doc_id", "struct(article, coding) AS old"), "doc_id", "left")
             .selectExpr("doc_id", "old", newer)
             .where("NOT old <=> new")
         )
@@ -82,7 +79,7 @@ class ModelUpdater:
     Version 0 is the model to start from, such as the archive's; without one, the counts start at zero.
     """
 
-    def __init__(self, spark: SparkSession, model: str, corpus: str, stop_list: StopList):
+    def __init__(self, spark: SparkSession, model: str, corpus: str, stop_list: WordList):
         self._spark = spark
         self._model = model
         self._corpus = Corpus(spark, corpus)
@@ -90,7 +87,7 @@ class ModelUpdater:
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Save the next version of the model from a batch of :func:`combine_feeds`."""
-        saved = finished_versions(self._spark, self._model)
+        saved = finished_versions(self._spark, self._model, batch_id, batch_id + 1)
         if batch_id + 1 in saved:
             return
         states = (

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicmill.archive import Archive
+from topicmill.session import changed_settings, shuffle_partitions
 from topicmill.sources import filesystem
 from topicmill.sources.scratch import temporary_tables
 from topicmill.sources.tables import SCHEMAS
@@ -24,9 +25,8 @@ from topicmill.sources.versions import finished_versions, new_version
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# The files of a replayed feed are as many per batch as there are cores, within these sizes.
-MIN_REPLAY_FILE_BYTES = 2**19
-MAX_REPLAY_FILE_BYTES = 2**27
+MIN_TASK_BYTES = 2**18
+MAX_TASK_BYTES = 2**26
 
 
 class FeedJob(Protocol):
@@ -42,14 +42,19 @@ def read_feed(spark: SparkSession, feed: str, folder: str, files_per_batch: int
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def replay_feed(archive: Archive, feed: str, folder: str, n_batches: int) -> DataFrame:
-    """Stream an archived feed again in ``n_batches``, from files in a new ``folder`` that each hold a span of arrivals."""
-    spark = archive.spark
+def tasks_per_batch(archive: Archive, feed: str, n_batches: int) -> int:
+    """How many tasks a batch of an archived feed is worth: one per core, unless that leaves them tiny or huge."""
     batch_bytes = archive.stored_bytes(feed) / n_batches
-    per_core = min(spark.sparkContext.defaultParallelism, math.ceil(batch_bytes / MIN_REPLAY_FILE_BYTES))
-    files_per_batch = max(1, per_core, math.ceil(batch_bytes / MAX_REPLAY_FILE_BYTES))
-    archive.table(feed).repartitionByRange(n_batches * files_per_batch, "received_at", "message_id").write.parquet(folder)
-    return read_feed(spark, feed, folder, files_per_batch)
+    per_core = min(archive.spark.sparkContext.defaultParallelism, math.ceil(batch_bytes / MIN_TASK_BYTES))
+    return max(1, per_core, math.ceil(batch_bytes / MAX_TASK_BYTES))
+
+
+def replay_feed(archive: Archive, feed: str, folder: str, n_batches: int) -> DataFrame:
+    """Stream an archived feed again in ``n_batches``, from files in a new ``folder``, each a span of arrivals."""
+    files_per_batch = tasks_per_batch(archive, feed, n_batches)
+    n_files = n_batches * files_per_batch
+    archive.table(feed).repartitionByRange(n_files, "received_at", "message_id").write.parquet(folder)
+    return read_feed(archive.spark, feed, folder, files_per_batch)
 
 
 def distinct_messages(feed: DataFrame) -> DataFrame:
@@ -57,11 +62,14 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["message_id"])
 
 
-def follow(stream: DataFrame, job: FeedJob, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def follow(
+    stream: DataFrame, job: FeedJob, checkpoint: str, interval: str | None = None, n_partitions: int | None = None
+) -> StreamingQuery:
     """Start handing a stream's batches to ``job``, resuming from ``checkpoint`` if it has been used before.
 
     The query polls at the ``interval`` given, such as ``"1 minute"``. Without one, it ends once it has
-    caught up with what is there.
+    caught up with what is there. Spark never adapts the partitions of a stream's state, so
+    ``n_partitions`` can fit them to the feed when the query first starts.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -75,18 +83,14 @@ def follow(stream: DataFrame, job: FeedJob, checkpoint: str, interval: str | Non
 
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    return _with_state_on_disk(stream.sparkSession, writer.start)
-
-
-def _with_state_on_disk(spark: SparkSession, start: Callable[[], StreamingQuery]) -> StreamingQuery:
-    """Use RocksDB for this query unless the session names a store, since the state can outgrow the heap."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        return start()
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
-    try:
-        return start()
-    finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+    spark = stream.sparkSession
+    settings = {
+        # The state can outgrow the heap, so it goes to disk unless the session names another store.
+        STATE_STORE_SETTING: spark.conf.get(STATE_STORE_SETTING, ROCKSDB_STATE_STORE),
+        "spark.sql.shuffle.partitions": n_partitions or shuffle_partitions(spark),
+    }
+    with changed_settings(spark, settings):
+        return writer.start()
 
 
 def arrival_batches(messages: DataFrame, folder: str, n_batches: int) -> Iterator[tuple[int, DataFrame]]:

@@ -13,9 +13,9 @@ from topicmill.functions.times import MICROS_PER_HOUR, utc_hour
 from topicmill.jobs.models import SavedModel
 from topicmill.operators.counts import word_and_document_counts
 from topicmill.operators.joins import lookup
-from topicmill.operators.words import StopList, distinct_terms, to_documents
+from topicmill.operators.words import WordList, distinct_terms, to_documents
 from topicmill.session import concurrently
-from topicmill.sources.scratch import measure, store
+from topicmill.sources.scratch import store
 from topicmill.sources.tables import SCHEMAS
 from topicmill.streaming.running_table import RunningTable, summed_by
 
@@ -73,9 +73,10 @@ class TopicVolume:
 class WordCounts:
     """Keeps each word's occurrences and the number of messages that contain it. Hyphenated words stay whole."""
 
-    def __init__(self, spark: SparkSession, folder: str, stop_list: StopList):
+    def __init__(self, spark: SparkSession, folder: str, stop_list: WordList):
         self._stop_list = stop_list
-        self._table = RunningTable(spark, folder, "term string, term_count bigint, n_messages bigint", summed_by("term"))
+        schema = "term string, term_count bigint, n_messages bigint"
+        self._table = RunningTable(spark, folder, schema, summed_by("term"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Count the words of a batch of messages."""
@@ -115,9 +116,10 @@ class NewTerms:
         use = ["term", "doc_id"]
         uses = self._uses.apply(batch_id, unknown.groupBy(*use).agg(F.min("received_at").alias("first_seen")))
 
-        earlier = lookup(self._uses.read(batch_id), measure(uses.select(*use)), use, "left_semi")
-        repeats = earlier.select(*use, F.lit(0).alias("n_docs")).distinct()
-        sightings = uses.join(repeats, use, "left").fillna({"n_docs": 1}).withColumnRenamed("doc_id", "first_doc_id")
+        repeats = self._uses.read_affected(batch_id, uses).select(*use, F.lit(0).alias("n_docs")).distinct()
+        sightings = uses.frame.join(repeats, use, "left").selectExpr(
+            "term", "first_seen", "doc_id AS first_doc_id", "coalesce(n_docs, 1) AS n_docs"
+        )
         self._terms.apply(batch_id, _first_sightings(sightings))
 
     def read(self) -> DataFrame:

@@ -6,9 +6,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from topicmill.operators.joins import lookup
 from topicmill.sources import filesystem
-from topicmill.sources.scratch import materialize
+from topicmill.sources.scratch import Measured, measure, store
 from topicmill.sources.tables import frame_from_rows
 from topicmill.sources.versions import finished_versions, new_version
 
@@ -41,26 +43,34 @@ class RunningTable:
         self._snapshots = f"{folder}/snapshots"
         self._schema = schema
         self._merge = merge
+        has_ids = "doc_id" in StructType.fromDDL(schema).names
+        self._id_range = {"first_id": "min(doc_id)", "last_id": "max(doc_id)"} if has_ids else {}
 
-    def has(self, batch_id: int) -> bool:
-        """Whether this batch has been applied."""
-        return batch_id in finished_versions(self._spark, self._changes)
-
-    def apply(self, batch_id: int, changes: DataFrame) -> DataFrame:
+    def apply(self, batch_id: int, changes: DataFrame) -> Measured:
         """Record a batch's changes unless that has been done, and return them as they are stored."""
-        recorded = finished_versions(self._spark, self._changes)
-        if batch_id in recorded:
-            return self._scan([recorded[batch_id]])
+        recorded = finished_versions(self._spark, self._changes, batch_id)
+        if recorded:
+            return measure(self._scan([recorded[batch_id]]), **self._id_range)
         with new_version(self._spark, self._changes, batch_id) as folder:
-            stored = materialize(changes, folder)
-        if len(recorded) >= MIN_BATCHES_PER_SNAPSHOT - 1:
+            stored = store(changes, folder, **self._id_range)
+        if (batch_id + 1) % MIN_BATCHES_PER_SNAPSHOT == 0:
             self._snapshot_if_due(batch_id)
         return stored
 
-    def read(self, before: int | None = None, narrow: Transform = unchanged) -> DataFrame:
-        """The table now, or as it was ``before`` a batch. ``narrow`` can pick keys ahead of the merge."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table now, or as it was ``before`` a batch."""
         snapshot, changes = self._parts(before)
-        return self._merge(narrow(self._scan(snapshot + changes)))
+        return self._merge(self._scan(snapshot + changes))
+
+    def read_affected(self, batch_id: int, changes: Measured) -> DataFrame:
+        """The rows, as they were before a batch, of each ``doc_id`` among that batch's ``changes``.
+
+        Feeds number their articles roughly in order, so the range of ids lets Parquet skip most old data.
+        """
+        snapshot, earlier = self._parts(batch_id)
+        in_range = F.col("doc_id").between(changes.totals["first_id"], changes.totals["last_id"])
+        candidates = self._scan(snapshot + earlier).where(in_range)
+        return self._merge(lookup(candidates, changes.select("doc_id"), ["doc_id"], "left_semi"))
 
     def _parts(self, before: int | None) -> tuple[list[str], list[str]]:
         """The latest snapshot, if any, and the changes since."""
@@ -81,6 +91,6 @@ class RunningTable:
             return sum(filesystem.total_bytes(self._spark, path) for path in paths)
 
         snapshot, changes = self._parts(before=batch_id + 1)
-        if len(changes) % MIN_BATCHES_PER_SNAPSHOT == 0 and size(changes) >= size(snapshot):
+        if size(changes) >= size(snapshot):
             with new_version(self._spark, self._snapshots, batch_id) as folder:
                 self._merge(self._scan(snapshot + changes)).write.parquet(folder)
