@@ -8,7 +8,9 @@ import pytest
 
 from tests import archives, brute_force
 from tests.comparison import assert_rows
+from topicmill.archive import Archive
 from topicmill.operators.similarity import related_documents
+from topicmill.operators.sketches import estimate_vocabulary
 from topicmill.plans import classifiers, discovery, frequencies
 from topicmill.sources.tables import frame_from_rows
 
@@ -36,6 +38,12 @@ def test_vocabulary_sizes(spark, tables):
         assert abs(row.approx_terms - exact) <= max(0.05 * exact, 3)
 
 
+def test_repeating_and_reordering_documents_leaves_vocabulary_sizes_alone(spark, sample_dir):
+    docs = Archive(spark, sample_dir).documents("train_docs", "bureau")
+    once, twice = docs.coalesce(1), docs.union(docs).repartition(7)
+    assert_rows(*(estimate_vocabulary(corpus, "bureau").drop("n_words") for corpus in (once, twice)))
+
+
 def test_frequent_words(spark, tables):
     texts = [row["text"] for row in tables.rows("train_docs")]
     exact = Counter(word for text in texts for word in brute_force.words(text, tables.stop, join_hyphens=True))

@@ -31,10 +31,12 @@ def estimate_vocabulary(docs: DataFrame, group: str) -> DataFrame:
     )
     merged = [F.expr("coalesce(sum(n_words), 0) AS n_words"), F.hll_union_agg("sketch").alias("sketch")]
     per_group = partial.groupBy(group).agg(*merged)
+    # A sketch's estimate depends on the order of its input until it has been merged with a full one.
+    estimate = "hll_sketch_estimate(hll_union(sketch, sketch))"
     return (
         per_group.withColumn("is_total", F.lit(False))
         .unionByName(per_group.agg(*merged).withColumn("is_total", F.lit(True)), allowMissingColumns=True)
-        .selectExpr("is_total", group, "n_words", "if(n_words = 0, 0, hll_sketch_estimate(sketch)) AS approx_terms")
+        .selectExpr("is_total", group, "n_words", f"if(n_words = 0, 0, {estimate}) AS approx_terms")
     )
 
 
