@@ -21,6 +21,11 @@ def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def lines_on_disk(folder: Path) -> list[str]:
+    """The lines of a folder's part files, read without Spark."""
+    return "".join(part.read_text() for part in sorted(folder.glob("part-*"))).split("\n")[:-1]
+
+
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))

@@ -5,11 +5,11 @@ from math import log
 import pytest
 
 from tests import archives
-from tests.comparison import assert_rows
-from tests.test_jobs import TABLES
-from tests.test_lines import lines_on_disk
+from tests.archives import TINY_TABLES
+from tests.comparison import assert_rows, lines_on_disk
 from topicmill import cli
-from topicmill.streaming.monitors import LivePredictions
+from topicmill.archive import Archive
+from topicmill.jobs.models import save_model
 
 FILES = {
     "articles": "The oil-price, oil!\n\nThe vote\n",
@@ -36,6 +36,14 @@ def run(spark, tmp_path, monkeypatch, capsys):
     return invoke
 
 
+@pytest.fixture(scope="module")
+def saved_model(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("trained")
+    archive = Archive(spark, archives.write_archive(folder, TINY_TABLES))
+    save_model(archive.tally(), archive.stop_list, str(folder / "model"))
+    return folder / "model"
+
+
 def newest(output):
     return max(output.glob("v*"))
 
@@ -87,19 +95,47 @@ def test_merge_and_enrich_stop_lists(run, tmp_path):
     assert lines_on_disk(newest(tmp_path / "enriched")) == ["oil", "the", "vote"]
 
 
-def test_a_saved_model_serves_files_and_the_feed(spark, run, tmp_path):
-    archives.write_archive(tmp_path / "archive", TABLES)
+def test_the_standard_stop_list_defaults_to_english(run, tmp_path):
+    run("merge-stop-lists", custom="custom", output="merged")
+    assert {"and", "dont", "vote"} < set(lines_on_disk(newest(tmp_path / "merged")))
+
+
+@pytest.mark.parametrize(
+    ("command", "options", "shown"),
+    [
+        ("follow-predictions", ["model"], "mcat"),
+        ("follow-topic-volume", ["model"], "mcat"),
+        ("follow-new-terms", ["model"], "gusher"),
+        ("follow-word-counts", ["stop_words"], "gusher"),
+        ("follow-accuracy", ["labels", "model"], "2025-03-03"),
+        ("follow-corpus", ["labels"], "Oil gusher"),
+        ("follow-training", ["labels", "stop_words"], "ecat"),
+    ],
+)
+def test_following_the_feeds(run, tmp_path, saved_model, command, options, shown):
+    now = archives.START
+    archives.write_table(tmp_path / "feed" / "0.parquet", "article_feed", [(7, 8, None, now, now, "Oil gusher")])
+    archives.write_table(tmp_path / "codes" / "0.parquet", "label_feed", [(7, 8, now, now, "ECAT")])
+    paths = {"model": saved_model, "stop_words": "stop", "labels": "codes"}
+    assert shown in run(command, articles="feed", output="out", **{name: paths[name] for name in options})[1]
+
+
+def test_an_archive_can_be_exported_or_run_in_one_go(run, tmp_path):
+    archives.write_archive(tmp_path / "archive", TINY_TABLES)
+    run("export", archive="archive", output="files")
+    assert lines_on_disk(tmp_path / "files" / "train_labels") == ["MCAT", "GCAT", "GCAT"]
+    assert "accuracy 66.67%" in run("train-predict-evaluate", archive="archive", output="out")[1]
+
+
+def test_train_then_predict(run, tmp_path):
+    archives.write_archive(tmp_path / "archive", TINY_TABLES)
     run("train", archive="archive", output="model")
     run("predict", model="model", articles="test", output="out")
     assert lines_on_disk(newest(tmp_path / "out")) == ["gcat", "mcat", "gcat"]
 
-    archives.write_table(tmp_path / "feed" / "0.parquet", "article_feed", [(7, 8, None, None, archives.START, "Oil")])
-    run("follow-predictions", articles="feed", model="model", output="live")
-    assert_rows(LivePredictions(spark, str(tmp_path / "live"), model=None).read(), [(7, 8, "mcat")])
-
 
 def test_queries_by_name(run, tmp_path):
-    archives.write_archive(tmp_path / "archive", TABLES)
+    archives.write_archive(tmp_path / "archive", TINY_TABLES)
     assert "document_lengths" in run("list-queries")[1]
     assert "n_fields" in run("query", "--name=document_lengths", archive="archive")[1]
     with pytest.raises(SystemExit):

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import archives
+from tests.archives import TINY_TABLES
 from tests.comparison import assert_rows
 from topicmill.archive import Archive
 from topicmill.jobs import training_run
@@ -18,18 +19,10 @@ from topicmill.sources import versions
 from topicmill.sources.tables import SchemaError
 from topicmill.sources.versions import MissingOutputError
 
-TABLES = {
-    "train_docs": [(1, None, "the oil oil oil price"), (2, None, "the vote vote"), (3, None, "court")],
-    "train_labels": [(1, "MCAT"), (2, "GCAT"), (3, "GCAT")],
-    "test_docs": [(1, None, "oil"), (2, None, "the the the vote"), (3, None, "oil"), (4, None, "vote")],
-    "test_labels": [(1, "MCAT"), (2, "GCAT"), (3, "ECAT"), (4, "G15")],
-    "stop_words": [("the",)],
-}
-
 
 @pytest.fixture
 def archive(spark, tmp_path):
-    return Archive(spark, archives.write_archive(tmp_path / "archive", TABLES))
+    return Archive(spark, archives.write_archive(tmp_path / "archive", TINY_TABLES))
 
 
 def stop(*_):

@@ -5,15 +5,11 @@ import gzip
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, lines_on_disk
 from topicmill.sources import lines
 from topicmill.sources.tables import frame_from_rows
 
 
-def lines_on_disk(folder):
-    return "".join(part.read_text() for part in sorted(folder.glob("part-*"))).split("\n")[:-1]
-
-
 @pytest.mark.parametrize("split_bytes", [700, 2**20])
 def test_lines_are_numbered_in_file_order_however_they_are_split(spark, setting, tmp_path, split_bytes):
     expected = []

@@ -3,9 +3,8 @@
 import pytest
 
 from tests import archives
-from tests.archives import at
+from tests.archives import TINY_TABLES, at
 from tests.comparison import assert_matches_sql, assert_rows
-from tests.test_jobs import TABLES
 from topicmill.archive import Archive
 from topicmill.jobs.models import load_model, save_model
 from topicmill.operators.counts import vocabulary
@@ -36,7 +35,7 @@ LATER_LABELS = [FIRST_LABELS[0], (3, 20, at(hours=61), at(hours=92), "MCAT"), (4
 @pytest.fixture(scope="module")
 def archive(spark, tmp_path_factory):
     both = {"article_feed": FIRST_ARTICLES + LATER_ARTICLES, "label_feed": FIRST_LABELS + LATER_LABELS}
-    return Archive(spark, archives.write_archive(tmp_path_factory.mktemp("feeds"), TABLES | both))
+    return Archive(spark, archives.write_archive(tmp_path_factory.mktemp("feeds"), TINY_TABLES | both))
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +86,14 @@ def test_predictions(spark, archive, model, run_with_a_stop):
     assert_matches_sql(job.read(), feeds_sql.STREAM_CLASSIFY, archive.folder)
 
 
+def test_bounded_deduplication_keeps_late_messages(spark, archive, model, run_with_a_stop):
+    def once_within_a_month(articles, _):
+        return feeds.distinct_messages(articles, forget_after="30 days")
+
+    job = run_with_a_stop(once_within_a_month, lambda out: monitors.LivePredictions(spark, out, model), "changes")
+    assert_matches_sql(job.read(), feeds_sql.STREAM_CLASSIFY, archive.folder)
+
+
 def test_topic_volume(spark, archive, model, run_with_a_stop):
     job = run_with_a_stop(articles_once, lambda out: monitors.TopicVolume(spark, out, model), "set_aside")
     assert_matches_sql(job.read(), feeds_sql.STREAM_TOPIC_VOLUME, archive.folder)

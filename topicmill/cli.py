@@ -52,7 +52,7 @@ def _print_accuracy(report: DataFrame) -> None:
 
 def _follow(stream: DataFrame, job: FeedJob, output: str, interval: str | None) -> None:
     follow(stream, job, f"{output}/checkpoint", interval).awaitTermination()
-    print(f"{output} has caught up")
+    _deliver(job.read(), output=None)
 
 
 @command
@@ -103,8 +103,8 @@ def tfidf(spark: SparkSession, articles: str, output: str, stop_words: str | Non
 
 
 @command
-def merge_stop_lists(spark: SparkSession, standard: str, custom: str, output: str) -> None:
-    """Write the union of two stop list files."""
+def merge_stop_lists(spark: SparkSession, custom: str, output: str, standard: str | None = None) -> None:
+    """Write the union of a custom stop list and a standard one, by default Spark's English list."""
     line_files.merge_stop_files(spark, standard, custom, output)
     print(f"Wrote {current_version(spark, output)}")
 

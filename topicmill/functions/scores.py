@@ -37,6 +37,12 @@ def best_label(scores: ColumnOrName, decimals: int = TIE_DECIMALS) -> Column:
     return best(scores, decimals)["label"]
 
 
+def margin(scores: ColumnOrName) -> Column:
+    """How far the best score is ahead of the second; 0 if there is no second."""
+    descending = F.sort_array(F.transform(scores, lambda entry: entry["score"]), asc=False)
+    return let(descending, lambda values: F.coalesce(F.get(values, 0) - F.get(values, 1), F.lit(0.0)))
+
+
 def posteriors(scores: ColumnOrName) -> Column:
     """Turn log scores into an array of probabilities in the same order.
 

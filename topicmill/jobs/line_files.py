@@ -18,7 +18,7 @@ from topicmill.operators import bayes
 from topicmill.operators.counts import rank_words, word_counts
 from topicmill.operators.evaluation import judge
 from topicmill.operators.labels import explode_labels, explode_labels_outer
-from topicmill.operators.stop_lists import corpus_stop_words, merge_stop_words
+from topicmill.operators.stop_lists import corpus_stop_words, merge_stop_words, standard_stop_words
 from topicmill.operators.words import WordList, to_documents
 from topicmill.session import concurrently
 from topicmill.sources import filesystem, lines
@@ -138,9 +138,10 @@ def publish_word_list(terms: DataFrame, output: str) -> str:
     return folder
 
 
-def merge_stop_files(spark: SparkSession, standard: str, custom: str, output: str) -> DataFrame:
-    """Write the union of two stop lists, and return where each entry came from."""
-    merged = merge_stop_words(read_stop_words(spark, standard), read_stop_words(spark, custom))
+def merge_stop_files(spark: SparkSession, standard: str | None, custom: str, output: str) -> DataFrame:
+    """Write the union of two stop lists, by default with Spark's English one, and return each entry's origin."""
+    base = read_stop_words(spark, standard) if standard else standard_stop_words(spark)
+    merged = merge_stop_words(base, read_stop_words(spark, custom))
     publish_word_list(merged, output)
     return merged
 

@@ -21,7 +21,7 @@ from topicmill.functions.text import MIN_SCORED_LENGTH
 from topicmill.operators.joins import lookup
 from topicmill.operators.labels import attach_labels
 from topicmill.operators.linear import LinearScorer, collect_classes, gather_by_term
-from topicmill.operators.words import WordList, to_documents, word_occurrences
+from topicmill.operators.words import WordList, instance_postings, to_documents, word_occurrences
 from topicmill.sources.scratch import Measured, measure, store
 
 # SQL for the sum over all classes of a row of counts.
@@ -75,13 +75,8 @@ class NaiveBayes:
         return LinearScorer(self.words, f"ln(1 + counts[{{label}}] / {alpha})", offsets, self.keys)
 
 
-def instance_postings(instances: DataFrame) -> DataFrame:
-    """One posting per word of each instance, and one with a null ``term`` for the instance itself."""
-    return instances.withColumn("term", F.expr("explode(concat(words, array(NULL)))")).drop("words")
-
-
 def class_term_counts(postings: DataFrame, keys: Sequence[str] = (), weight: str | None = None) -> DataFrame:
-    """Tally :func:`instance_postings` as ``(label, term, term_count)``; a null term counts the instances.
+    """Tally instance postings as ``(label, term, term_count)``; a null term counts the instances.
 
     That one table determines the model, and the tallies of two corpora add up to that of both.
     Grouping by class and word spreads even a dominant class over all tasks.

@@ -12,9 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.functions.expressions import let
 from topicmill.functions.labels import RIGHT
-from topicmill.functions.scores import best_label
+from topicmill.functions.scores import best_label, margin
 from topicmill.operators import bayes, holdout
 from topicmill.operators.bayes import NaiveBayes
 from topicmill.operators.evaluation import count_verdict, judge
@@ -33,9 +32,7 @@ NEWTON_STEPS = 25
 
 def _evidence() -> list[Column]:
     """The logarithms of a scored document's winning margin and length."""
-    descending = F.sort_array("scores.score", asc=False)
-    margin = let(descending, lambda scores: F.coalesce(F.get(scores, 0) - F.get(scores, 1), F.lit(0.0)))
-    return [F.least(F.log1p(value), F.lit(GRID_END)) for value in (margin, F.col("length"))]
+    return [F.least(F.log1p(value), F.lit(GRID_END)) for value in (margin("scores"), F.col("length"))]
 
 
 @dataclass(frozen=True)
@@ -48,8 +45,8 @@ class Calibrator:
 
     def confidence(self) -> Column:
         """The chance, for rows with ``scores`` and ``length``."""
-        margin, length = _evidence()
-        chance = 1 / (1 + F.exp(-(self.intercept + self.margin_slope * margin + self.length_slope * length)))
+        log_margin, log_length = _evidence()
+        chance = 1 / (1 + F.exp(-(self.intercept + self.margin_slope * log_margin + self.length_slope * log_length)))
         return F.greatest(F.least(chance, F.lit(MAX_CONFIDENCE)), F.lit(MIN_CONFIDENCE))
 
 

@@ -12,7 +12,7 @@ from topicmill.operators.bayes import NaiveBayes
 from topicmill.operators.joins import lookup
 from topicmill.operators.labels import explode_labels
 from topicmill.operators.linear import LinearScorer, collect_classes, gather_by_term
-from topicmill.operators.words import word_occurrences
+from topicmill.operators.words import instance_postings, word_occurrences
 from topicmill.sources.scratch import Measured, store
 
 # The label of a class that holds every training document. No real label is empty.
@@ -49,6 +49,20 @@ def tag_documents(training_docs: DataFrame, docs: DataFrame) -> DataFrame:
     return odds.where(F.col("log_odds") > EVEN_ODDS)
 
 
+def score_by_complement(docs: DataFrame, model: NaiveBayes) -> DataFrame:
+    """Score each class by how badly the words fit all *other* classes (Rennie, Shih, Teevan and Karger, 2003).
+
+    The complements are of more even size than the classes, so a small class is estimated as well as a large one.
+    """
+    others = model.classes.agg(F.sum("n_tokens")).scalar() - F.col("n_tokens")
+    offsets = model.classes.where("vocab_size > 0").withColumns(
+        {"intercept": F.expr("ln(n_docs / n_instances)"), "per_word": F.log(others + F.col("vocab_size"))}
+    )
+    words = model.words.select("term", "counts", total=bayes.TOTAL_COUNT)
+    scorer = LinearScorer(words, "-ln(total - coalesce(counts[{label}], 0) + 1)", offsets)
+    return scorer.score(bayes.scoring_postings(docs))
+
+
 def suggest_labels(docs: DataFrame, model: NaiveBayes, k: int, decimals: int = 6) -> DataFrame:
     """Each document's ``k`` best classes as ``(doc_id, label_rank, label, score)``."""
     top = F.slice(ranked("scores", decimals), 1, k)
@@ -81,7 +95,7 @@ def _hashed(postings: DataFrame, n_buckets: int) -> DataFrame:
 
 def tally_hashed(instances: DataFrame, n_buckets: int) -> DataFrame:
     """Tally hash buckets of words, for a model that has no words and at most ``n_buckets`` counts per class."""
-    return bayes.class_term_counts(_hashed(bayes.instance_postings(instances), n_buckets))
+    return bayes.class_term_counts(_hashed(instance_postings(instances), n_buckets))
 
 
 def predict_hashed(docs: DataFrame, model: NaiveBayes, n_buckets: int) -> DataFrame:
@@ -95,7 +109,7 @@ def _with_word_share(docs: DataFrame) -> DataFrame:
 
 def fit_tfidf_weighted(instances: DataFrame, idf: Measured, alpha: float) -> NaiveBayes:
     """Train on TF-IDF weights instead of counts. The idf is applied to the sums, not to every posting."""
-    postings = bayes.instance_postings(_with_word_share(instances)).selectExpr("*", "if(term IS NULL, 1, share) AS tf")
+    postings = instance_postings(_with_word_share(instances)).selectExpr("*", "if(term IS NULL, 1, share) AS tf")
     tally = lookup(bayes.class_term_counts(postings, weight="tf"), idf.select("term", "idf"), ["term"], "left")
     return bayes.from_tally(tally.withColumn("term_count", F.expr("term_count * coalesce(idf, 1)")), alpha=alpha)
 

@@ -11,7 +11,14 @@ from topicmill.functions.expressions import let, string_array
 from topicmill.functions.text import bag_of_words, document_length, retain_words, tokenize
 from topicmill.operators.joins import lookup
 from topicmill.operators.ordering import number_rows, top_rows
-from topicmill.operators.words import WordList, distinct_terms, document_term_counts, to_documents, word_occurrences
+from topicmill.operators.words import (
+    WordList,
+    distinct_terms,
+    document_term_counts,
+    instance_postings,
+    to_documents,
+    word_occurrences,
+)
 from topicmill.sources.scratch import Measured
 
 
@@ -81,6 +88,27 @@ def fit_zipf_law(counts: DataFrame) -> DataFrame:
     )
 
 
+def vocabulary_growth(docs: DataFrame) -> DataFrame:
+    """The words and distinct words in each ``doc_percent`` of the documents, up to 100, which trace Heaps' law.
+
+    Documents are added by the last two digits of their id. One pass finds where each word first appears.
+    """
+    stepped = docs.selectExpr("int(pmod(doc_id, 100)) + 1 AS step", "size(words) AS doc_len", "words")
+    # A null term stands for the document itself; those rows are kept apart by step to add up its words.
+    firsts = (
+        instance_postings(stepped)
+        .groupBy("term", F.expr("if(term IS NULL, step, NULL)"))
+        .agg(F.min("step").alias("step"), F.expr("sum(if(term IS NULL, doc_len, 0)) AS n_words"))
+    )
+    return (
+        firsts.groupBy("step")
+        .agg(F.sum("n_words").alias("n_words"), F.count("term").alias("n_terms"))
+        .selectExpr("*", "explode(sequence(step, 100)) AS doc_percent")
+        .groupBy("doc_percent")
+        .agg(F.sum("n_words").alias("n_words"), F.sum("n_terms").alias("n_terms"))
+    )
+
+
 def measure_lengths(texts: DataFrame, stop_list: WordList) -> DataFrame:
     """Replace ``text`` with its numbers of space-separated fields, raw tokens, cleaned words and distinct words."""
     raw = texts.withColumns({"n_fields": document_length("text"), "n_tokens": F.size(tokenize("text")).cast("bigint")})

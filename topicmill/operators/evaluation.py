@@ -109,6 +109,21 @@ def reliability(judged: DataFrame, n_bins: int = 10) -> DataFrame:
     )
 
 
+def accuracy_above_margins(judged: DataFrame, min_margins: Sequence[float]) -> DataFrame:
+    """For each ``min_margin``, the ``coverage`` and accuracy of the predictions whose ``margin`` is at least that."""
+    reached = f"round(margin, {MARGIN_DECIMALS}) >= {{}}".format
+    rows = ", ".join(
+        f"double({limit}), count_if({reached(limit)}), count_if({reached(limit)} AND verdict = '{RIGHT}')"
+        for limit in min_margins
+    )
+    return (
+        _without_skipped(judged)
+        .selectExpr(f"stack({len(min_margins)}, {rows}) AS (min_margin, n_accepted, n_right)", "count(*) AS n_judged")
+        .selectExpr("*", "try_divide(n_accepted, n_judged) AS coverage", "try_divide(n_right, n_accepted) AS accuracy")
+        .drop("n_judged")
+    )
+
+
 def ranking_auc(aligned: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Per ``topic``, the exact chance that a document with it has a larger margin than one without.
 

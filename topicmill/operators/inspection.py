@@ -13,7 +13,7 @@ from topicmill.operators.bayes import NaiveBayes
 from topicmill.operators.classifiers import EVERY_DOCUMENT, fit_with_and_without
 from topicmill.operators.joins import lookup
 from topicmill.operators.ordering import top_per_group
-from topicmill.operators.words import document_term_counts
+from topicmill.operators.words import document_term_counts, instance_postings
 from topicmill.sources.scratch import Measured, store
 
 
@@ -83,7 +83,7 @@ def explain_predictions(docs: DataFrame, model: NaiveBayes, k: int) -> DataFrame
 
 def unseen_word_rates(docs: DataFrame, known: Measured, group: str) -> DataFrame:
     """Per ``group``: its documents, their scored words, and how many of those aren't a ``known`` term."""
-    postings = bayes.instance_postings(docs.select(group, filter_scoring_tokens("words").alias("words")))
+    postings = instance_postings(docs.select(group, filter_scoring_tokens("words").alias("words")))
     # The known words of a group fold into a single row here, so only the unseen ones are shuffled.
     by_unseen_term = (
         lookup(postings, known.select("term", is_known="1"), ["term"], "left")

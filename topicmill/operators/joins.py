@@ -8,18 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.sources.scratch import Measured, store
+from topicmill.sources.scratch import Measured, measure, store
 
 BROADCAST_BYTES_SETTING = "spark.topicmill.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 
+# By Zipf's law, about this many times fewer words reach a given share of a text than could.
+HOT_KEY_HEADROOM = 16
+
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The largest measured in-memory size, in bytes, of a table that may be sent to every executor."""
-    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return max(0, int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))))
 
 
 def lookup(rows: DataFrame, table: Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,32 +41,37 @@ def lookup(rows: DataFrame, table: Measured, keys: Sequence[str], how: str = "in
 def _split_join(rows: DataFrame, table: Measured, keys: list[str], how: str, limit: int) -> DataFrame:
     """Broadcast-join the hot keys and shuffle-join the others.
 
-    A key is hot if it has at least ``1 / capacity`` of the rows. So there are at most ``capacity``
-    hot keys, and no key in the shuffle can be larger than that share. Keys are told apart by their
-    hash, which covers null keys too; a collision merely makes another key hot.
+    Keys are told apart by their hash, which covers null keys too; a collision merely makes another key hot.
     """
     if rows.select(keys).dtypes != table.frame.select(keys).dtypes:
         raise TypeError(f"The join keys {keys} must have the same types on both sides.")
-    if rows.is_cached:
-        n_rows = rows.count()
-    else:
-        stored = store(rows)
-        rows, n_rows = stored.frame, stored.n_rows
-
+    # The rows are read three times, which is cheaper from a written copy than by tokenising again.
+    stored = measure(rows) if rows.is_cached else store(rows)
     key_hash = F.xxhash64(*keys)
+    hot_keys, hot_entries, all_are_hot = _hot_part(stored, table, key_hash, limit)
+    if all_are_hot:
+        return stored.frame.join(F.broadcast(hot_entries), keys, how)
+
     is_hot = key_hash == F.col("hot_key")
-    key_counts = rows.groupBy(key_hash.alias("hot_key")).count()
-    capacity = table.n_rows * limit // table.n_bytes
+    hot_rows, cold_rows = (stored.frame.join(hot_keys, is_hot, side) for side in ("left_semi", "left_anti"))
+    by_broadcast = hot_rows.join(F.broadcast(hot_entries), keys, how)
+    return by_broadcast.unionByName(cold_rows.join(table.frame.hint("merge"), keys, how))
+
+
+def _hot_part(rows: Measured, table: Measured, key_hash: Column, limit: int) -> tuple[DataFrame, DataFrame, bool]:
+    """The hashes of the most used keys whose entries fit in ``limit``, those entries, and whether that is all keys.
+
+    About ``capacity`` entries fit, and no more keys than that can each have ``1 / capacity`` of the
+    rows. So unless their entries are unusually large, no key above that share is left for the shuffle.
+    """
+    capacity = max(1, table.n_rows * limit // table.n_bytes)
+    min_uses = max(1, rows.n_rows // (capacity * HOT_KEY_HEADROOM))
+    uses = rows.frame.groupBy(key_hash.alias("hot_key")).count()
     while True:
-        hot = store(key_counts.where(F.col("count") * float(capacity) >= n_rows), n_covered="coalesce(sum(count), 0)")
-        hot_keys = F.broadcast(hot.frame.select("hot_key"))
-        hot_entries = store(table.frame.join(hot_keys, is_hot, "left_semi"))
-        if hot_entries.n_bytes <= limit:
-            break
-        capacity //= 4
-
-    if hot.totals["n_covered"] == n_rows:
-        return rows.join(F.broadcast(hot_entries.frame), keys, how)
-    hot_part = rows.join(hot_keys, is_hot, "left_semi").join(F.broadcast(hot_entries.frame), keys, how)
-    cold_part = rows.join(hot_keys, is_hot, "left_anti").join(table.frame.hint("merge"), keys, how)
-    return hot_part.unionByName(cold_part)
+        hot = store(uses.where(F.col("count") >= min_uses), n_covered="coalesce(sum(count), 0)")
+        if hot.n_rows <= capacity:
+            hot_keys = F.broadcast(hot.frame.select("hot_key"))
+            entries = store(table.frame.join(hot_keys, key_hash == F.col("hot_key"), "left_semi"))
+            if entries.n_bytes <= limit:
+                return hot_keys, entries.frame, hot.totals["n_covered"] == rows.n_rows
+        uses, min_uses = hot.frame, min_uses * 4

@@ -2,11 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.functions.text import canonical_text
 from topicmill.operators.counts import count_listed_terms, rank_words, word_and_document_counts
 from topicmill.sources.scratch import store
+from topicmill.sources.tables import WORD_LIST, frame_from_rows
+
+
+def standard_stop_words(spark: SparkSession, language: str = "english") -> DataFrame:
+    """The stop list that ships with Spark, cleaned like a text so that ``don't`` matches as ``dont``."""
+    entries = frame_from_rows(spark, zip(StopWordsRemover.loadDefaultStopWords(language)), WORD_LIST)
+    return entries.select(canonical_text("term").alias("term"))
 
 
 def merge_stop_words(standard: DataFrame, custom: DataFrame) -> DataFrame:

@@ -80,6 +80,11 @@ def word_occurrences(docs: DataFrame, keep_wordless: bool = False) -> DataFrame:
     return postings if keep_wordless else postings.where("term IS NOT NULL")
 
 
+def instance_postings(docs: DataFrame) -> DataFrame:
+    """One posting per word occurrence, and one with a null ``term`` by which the documents can be counted too."""
+    return docs.withColumn("term", F.expr("explode(concat(words, array(NULL)))")).drop("words")
+
+
 def distinct_terms(docs: DataFrame) -> DataFrame:
     """One posting per document and distinct word."""
     return word_occurrences(docs.withColumn("words", F.array_distinct("words")))

@@ -49,6 +49,23 @@ LEFT JOIN {SCORED_TEST_WORDS} USING (doc_id) LEFT JOIN counts USING (topic, term
 GROUP BY doc_id, topic, prior_odds HAVING log_odds > 1e-9
 """
 
+COMPLEMENT_CLASSIFIER = f"""{classifier()},
+complements AS (
+    SELECT classes.label, term, sum(n) AS m FROM classes JOIN class_counts ON classes.label != class_counts.label
+    GROUP BY ALL
+),
+divisors AS (SELECT *, sum(n_tokens) OVER () - n_tokens + vocab_size AS divisor FROM classes WHERE vocab_size > 0),
+complement_scores AS (
+    SELECT doc_id, label,
+        ln(n_docs / n_instances) - coalesce(sum(ln((coalesce(m, 0) + 1) / divisor)) FILTER (term NOTNULL), 0) AS score
+    FROM targets JOIN divisors USING (variant)
+    LEFT JOIN target_words USING (variant, doc_id) LEFT JOIN complements USING (label, term)
+    GROUP BY doc_id, label, n_docs, n_instances
+)
+SELECT doc_id, label AS prediction, score FROM complement_scores
+QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY round(score, 9) DESC, label) = 1
+"""
+
 _CODE_INSTANCES = f"""(
     SELECT doc_id, {lowered("code")} AS label
     FROM (SELECT doc_id, unnest(string_split({stripped("label_line")}, ',')) AS code FROM train_labels)

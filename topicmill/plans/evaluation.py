@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.archive import Archive
-from topicmill.functions.scores import confidence
+from topicmill.functions.scores import confidence, margin
 from topicmill.jobs.export import export_evaluation_files
 from topicmill.jobs.line_files import judge_files
 from topicmill.jobs.training_run import train_and_evaluate
 from topicmill.operators import bayes, evaluation
 from topicmill.sources.scratch import new_folder
 
+MIN_MARGINS = (0, 1, 2, 5, 10, 20, 50)
+
 
 def _judged_saved(archive: Archive) -> DataFrame:
     return evaluation.judge(archive.table("test_labels"), archive.table("saved_predictions"))
@@ -19,7 +21,7 @@ def _judged_saved(archive: Archive) -> DataFrame:
 
 def _judged_new(archive: Archive) -> DataFrame:
     scored = bayes.score_documents(archive.documents("test_docs"), archive.train())
-    predictions = bayes.choose(scored, confidence=confidence("scores"))
+    predictions = bayes.choose(scored, confidence=confidence("scores"), margin=margin("scores"))
     return evaluation.judge(archive.table("test_labels"), predictions)
 
 
@@ -67,6 +69,11 @@ def confidence_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.reliability(_judged_new(Archive(spark, tables_dir)))
 
 
+def automation_tradeoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What share of articles could be coded without an editor, and how accurately, by the lead a topic must have."""
+    return evaluation.accuracy_above_margins(_judged_new(Archive(spark, tables_dir)), MIN_MARGINS)
+
+
 def topic_ranking_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well the scores rank each topic's articles above the others, as the area under the ROC curve."""
     archive = Archive(spark, tables_dir)

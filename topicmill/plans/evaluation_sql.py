@@ -72,6 +72,17 @@ SELECT least(9, floor(10 * round(confidence, 9)))::INTEGER AS bin, count(*) AS n
 FROM confident GROUP BY 1
 """
 
+AUTOMATION_TRADEOFF = f"""{_JUDGED},
+leads AS (
+    SELECT verdict, round(coalesce(judged.score - ranking.score, 0), 6) AS margin
+    FROM judged LEFT JOIN ranking ON judged.doc_id = ranking.doc_id AND place = 2
+)
+SELECT min_margin, count(margin) AS n_accepted, count(*) FILTER (verdict = 'T') AS n_right,
+    n_accepted / nullif((SELECT count(*) FROM leads), 0) AS coverage, n_right / nullif(n_accepted, 0) AS accuracy
+FROM (SELECT unnest([0, 1, 2, 5, 10, 20, 50])::DOUBLE AS min_margin) LEFT JOIN leads ON margin >= min_margin
+GROUP BY min_margin
+"""
+
 TOPIC_RANKING_AUC = f"""{_JUDGED},
 margins AS (
     SELECT own.label AS topic, list_contains(true_topics, own.label) AS is_positive,

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.archive import Archive
 from topicmill.jobs.models import load_model, save_model
-from topicmill.operators import bayes
 from topicmill.operators.words import word_occurrences
 from topicmill.plans.model import train_and_reload
 from topicmill.session import concurrently
@@ -31,9 +30,10 @@ def _labels(archive: Archive) -> DataFrame:
     return replay_feed(archive, "label_feed", new_folder(archive.spark, "labels"), N_BATCHES)
 
 
-def _run(archive: Archive, stream: DataFrame, job: FeedJob) -> None:
+def _run(archive: Archive, stream: DataFrame, job: FeedJob) -> DataFrame:
     n_partitions = tasks_per_batch(archive, "article_feed", N_BATCHES)
     follow(stream, job, new_folder(archive.spark, "checkpoint"), n_partitions=n_partitions).awaitTermination()
+    return job.read()
 
 
 def corpus_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,8 +57,7 @@ def stream_model_training(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive, output = Archive(spark, tables_dir), new_folder(spark, "model")
     articles, labels = concurrently(spark, lambda: _articles(archive), lambda: _labels(archive))
     updater = ModelUpdater(spark, output, new_folder(spark, "corpus"), archive.stop_list)
-    _run(archive, combine_feeds(articles, labels), updater)
-    priors = bayes.class_priors(load_model(spark, output).model)
+    priors = _run(archive, combine_feeds(articles, labels), updater)
     return priors.selectExpr("label AS topic", "n_docs", "n_tokens", "n_terms", "prior", "vocab_size")
 
 
@@ -67,8 +66,7 @@ def stream_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive = Archive(spark, tables_dir)
     model, articles = concurrently(spark, lambda: train_and_reload(archive), lambda: _articles(archive))
     job = LivePredictions(spark, new_folder(spark, "predictions"), model)
-    _run(archive, distinct_messages(articles), job)
-    return job.read()
+    return _run(archive, distinct_messages(articles), job)
 
 
 def stream_topic_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,16 +74,14 @@ def stream_topic_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive = Archive(spark, tables_dir)
     model, articles = concurrently(spark, lambda: train_and_reload(archive), lambda: _articles(archive))
     job = TopicVolume(spark, new_folder(spark, "volume"), model)
-    _run(archive, distinct_messages(articles), job)
-    return job.read()
+    return _run(archive, distinct_messages(articles), job)
 
 
 def stream_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running word counts and message frequencies over the article stream."""
     archive = Archive(spark, tables_dir)
     job = WordCounts(spark, new_folder(spark, "word-counts"), archive.stop_list)
-    _run(archive, distinct_messages(_articles(archive)), job)
-    return job.read()
+    return _run(archive, distinct_messages(_articles(archive)), job)
 
 
 def stream_new_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,8 +91,7 @@ def stream_new_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     job, articles = concurrently(
         spark, lambda: NewTerms(spark, new_folder(spark, "new-terms"), known), lambda: _articles(archive)
     )
-    _run(archive, articles, job)
-    return job.read()
+    return _run(archive, articles, job)
 
 
 def stream_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,5 +101,4 @@ def stream_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, lambda: train_and_reload(archive), lambda: _articles(archive), lambda: _labels(archive)
     )
     job = LiveAccuracy(spark, new_folder(spark, "accuracy"), model)
-    _run(archive, timed_messages(articles, labels), job)
-    return job.read()
+    return _run(archive, timed_messages(articles, labels), job)

@@ -35,6 +35,11 @@ def zipf_law_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.fit_zipf_law(counts.word_counts(docs))
 
 
+def vocabulary_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the vocabulary grows with the share of training articles read, to forecast the size of a larger model."""
+    return counts.vocabulary_growth(Archive(spark, tables_dir).documents("train_docs"))
+
+
 def zipf_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most frequent words that the stop list lacks. The enriched list is written as well."""
     archive = Archive(spark, tables_dir)

@@ -17,6 +17,13 @@ SELECT coalesce(sum(n), 0)::BIGINT AS n_words, count(*) AS n_terms, count(*) FIL
 FROM (SELECT count(*) AS n, row_number() OVER (ORDER BY count(*) DESC) AS place FROM {_ALL_WORDS} GROUP BY term)
 """
 
+VOCABULARY_GROWTH = f"""
+SELECT doc_percent, count(term) AS n_words, count(DISTINCT term) AS n_terms
+FROM (SELECT unnest(range(1, 101))::INTEGER AS doc_percent) JOIN train_docs ON (doc_id % 100 + 100) % 100 < doc_percent
+LEFT JOIN {words("train_docs")} USING (doc_id)
+GROUP BY 1
+"""
+
 ZIPF_STOP_WORDS = f"""
 SELECT row_number() OVER (ORDER BY count(*) DESC, term) AS word_rank, term, count(*) AS term_count,
     count(*) / (SELECT count(*) FROM {_ALL_WORDS}) AS word_share, count(DISTINCT doc_id) AS doc_freq

@@ -10,6 +10,7 @@ from topicmill.functions.scores import best_label
 from topicmill.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, utc_day
 from topicmill.jobs.models import SavedModel
 from topicmill.operators.ordering import count_ordered_pairs
+from topicmill.streaming.feeds import distinct_messages
 from topicmill.streaming.running_table import RunningTable, summed_by
 
 # A message is a prediction made at `at`, or, if it has true_topics, a coding made then.
@@ -20,12 +21,13 @@ TALLIES_SCHEMA = "publication_day date, n_true bigint, n_false bigint, n_skipped
 _ANY_TOPIC, _NO_TOPIC = "ANY", "NONE"
 
 
-def timed_messages(articles: DataFrame, labels: DataFrame) -> DataFrame:
+def timed_messages(articles: DataFrame, labels: DataFrame, forget_after: str | None = None) -> DataFrame:
     """Unite both feeds as input for :class:`LiveAccuracy`, with each message once and undated articles left out."""
     shared = ("message_id", "doc_id")
     published = articles.selectExpr(*shared, "true AS is_article", "published_at AS at", "text").where("at IS NOT NULL")
     coded = labels.selectExpr(*shared, "false AS is_article", "coded_at AS at", "label_line")
-    return published.unionByName(coded, allowMissingColumns=True).dropDuplicates(["is_article", "message_id"])
+    both = published.unionByName(coded, allowMissingColumns=True)
+    return distinct_messages(both, ["is_article", "message_id"], forget_after)
 
 
 def tally_pairs(messages: DataFrame, window_hours: int) -> DataFrame:

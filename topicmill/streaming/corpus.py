@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.labels import training_topics
-from topicmill.jobs.models import load_version, save_model
+from topicmill.jobs.models import load_model, load_version, save_model
 from topicmill.operators import bayes
 from topicmill.operators.labels import explode_labels
-from topicmill.operators.words import WordList, to_documents
+from topicmill.operators.words import WordList, instance_postings, to_documents
 from topicmill.sources.versions import finished_versions
 from topicmill.streaming.running_table import RunningTable
 
@@ -102,8 +102,12 @@ class ModelUpdater:
             )
         )
         instances = explode_labels(to_documents(states, self._stop_list, key="state_id"))
-        amounts = bayes.instance_postings(instances).drop("state_id")
+        amounts = instance_postings(instances).drop("state_id")
         if batch_id > 0 or saved:
             amounts = amounts.unionByName(load_version(self._spark, saved[batch_id]).model.tally)
         tally = bayes.class_term_counts(amounts, weight="term_count").where("term_count != 0")
         save_model(tally, self._stop_list, self._model, batch_id + 1)
+
+    def read(self) -> DataFrame:
+        """The classes of the saved model, with their priors."""
+        return bayes.class_priors(load_model(self._spark, self._model).model)

@@ -1,14 +1,14 @@
 """Reading the article and label feeds as streams, and driving a job over them.
 
-Feeds redeliver messages, and deliver them late and out of order. No job here uses a watermark, since
-none may lose a message for being late; their results don't depend on order or batch boundaries.
+Feeds redeliver messages, and deliver them late and out of order. No job here puts a watermark on
+event time, since none may lose a late message; results don't depend on order or batch boundaries.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +35,9 @@ class FeedJob(Protocol):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Take one batch into account. Doing so again under the same number must change nothing."""
 
+    def read(self) -> DataFrame:
+        """The output as of the last batch."""
+
 
 def read_feed(spark: SparkSession, feed: str, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream the Parquet files that land in ``folder``, with the schema of ``article_feed`` or ``label_feed``."""
@@ -57,9 +60,18 @@ def replay_feed(archive: Archive, feed: str, folder: str, n_batches: int) -> Dat
     return read_feed(archive.spark, feed, folder, files_per_batch)
 
 
-def distinct_messages(feed: DataFrame) -> DataFrame:
-    """Let each message through once, however much later it is redelivered. The state is one id per message."""
-    return feed.dropDuplicates(["message_id"])
+def distinct_messages(
+    feed: DataFrame, keys: Sequence[str] = ("message_id",), forget_after: str | None = None
+) -> DataFrame:
+    """Let each message through once, however much later it is redelivered. The state is one id per message.
+
+    Where redeliveries are known to stop, ``forget_after``, such as ``"30 days"``, bounds the state. It
+    counts from when a message was first read, so a message is still never dropped for being late.
+    """
+    if forget_after is None:
+        return feed.dropDuplicates(list(keys))
+    stamped = feed.withColumn("read_at", F.current_timestamp()).withWatermark("read_at", forget_after)
+    return stamped.dropDuplicatesWithinWatermark(list(keys)).drop("read_at")
 
 
 def follow(
