@@ -184,6 +184,17 @@ def test_the_best_of_many_filled_in_templates_are_found(spark):
     assert_rows(matches.select("query_id", "doc_id"), [(1, 0), (1, 1), (1, 2), (2, 20)])
 
 
+def test_a_crowded_word_is_split_without_losing_the_best_matches(spark):
+    # A third of the archive is dominated by one word.
+    crowd = [(n, ["storm"] * (10 + n) + [f"town{n}"]) for n in range(40)]
+    others = [(n, [f"other{n}"]) for n in range(40, 120)]
+    schema = "doc_id bigint, words array<string>"
+    archive = frame_from_rows(spark, crowd + others, schema)
+    queries = frame_from_rows(spark, [(1, ["storm"]), (2, ["storm"] * 12 + ["town3"])], schema)
+    matches = related_documents(archive, queries, k=2, min_similarity=0.5, crowd_size=5)
+    assert_rows(matches.select("query_id", "doc_id"), [(1, 39), (1, 38), (2, 3), (2, 39)])
+
+
 def test_themes(spark, tables):
     rows = discovery.latent_themes(spark, tables.folder).collect()
     themes = [row for row in rows if row.kind == "theme"]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cache, cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -13,7 +13,7 @@ from topicmill.operators.bayes import NaiveBayes
 from topicmill.operators.labels import attach_labels
 from topicmill.operators.words import WordList, to_documents
 from topicmill.sources import filesystem
-from topicmill.sources.tables import read_table, spread_if_small, table_path
+from topicmill.sources.tables import count_busy_tasks, read_table, spread_over_cores, table_path
 
 LabelParser = Callable[[str], Column]
 
@@ -24,6 +24,7 @@ class Archive:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._busy_tasks = cache(partial(count_busy_tasks, spark, folder))
 
     def table(self, name: str) -> DataFrame:
         """A table as it is stored."""
@@ -40,7 +41,7 @@ class Archive:
 
     def texts(self, name: str, *columns: str) -> DataFrame:
         """``(doc_id, text)`` and any further columns of an article table, ready to be tokenised."""
-        return spread_if_small(self.table(name).select("doc_id", *columns, "text"), self.stored_bytes(name))
+        return spread_over_cores(self.table(name).select("doc_id", *columns, "text"), self._busy_tasks(name))
 
     def documents(self, name: str, *columns: str) -> DataFrame:
         """``(doc_id, words)`` and any further columns of an article table, without the standard stop words."""

@@ -21,10 +21,10 @@ from topicmill.operators.labels import explode_labels, explode_labels_outer
 from topicmill.operators.stop_lists import corpus_stop_words, merge_stop_words, standard_stop_words
 from topicmill.operators.words import WordList, to_documents
 from topicmill.session import concurrently
-from topicmill.sources import filesystem, lines
+from topicmill.sources import lines
 from topicmill.sources.lines import IndexedLines, read_indexed_lines, read_stop_words
 from topicmill.sources.scratch import materialize
-from topicmill.sources.tables import spread_if_small
+from topicmill.sources.tables import spread_over_cores
 from topicmill.sources.versions import new_version, resolve
 
 WORD_REPORT_SCHEMA = "word_rank bigint, term string, term_count bigint"
@@ -43,7 +43,7 @@ class WrittenLines:
 
 
 def _articles(file: IndexedLines) -> DataFrame:
-    return spread_if_small(file.frame.toDF("doc_id", "text"), file.n_bytes)
+    return spread_over_cores(file.frame.toDF("doc_id", "text"), file.n_tasks)
 
 
 def _read_all(spark: SparkSession, *paths: str) -> list[IndexedLines]:
@@ -114,7 +114,7 @@ def read_cleaned_label_pairs(spark: SparkSession, cleaned_labels: str) -> DataFr
 def _unnumbered_articles(spark: SparkSession, path: str) -> DataFrame:
     """Articles with ids that are unique but not line numbers, which saves counting the lines first."""
     texts = lines.read_lines_with_ids(spark, path).selectExpr("scan_id AS doc_id", "text")
-    return spread_if_small(texts, filesystem.total_bytes(spark, resolve(spark, path)))
+    return spread_over_cores(texts, texts.rdd.getNumPartitions())
 
 
 def report_word_frequencies(spark: SparkSession, articles: str, stop_words: str, output: str) -> str:

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from topicmill.functions.expressions import sql_literal
 from topicmill.functions.scores import posteriors
 from topicmill.functions.text import MIN_SCORED_LENGTH, bag_of_words
-from topicmill.operators.bayes import NaiveBayes, class_stats
+from topicmill.operators.bayes import NaiveBayes, class_stats, score_documents
 from topicmill.operators.words import cached_postings
-from topicmill.sources.scratch import store
+from topicmill.sources.scratch import materialize, store
 
 
 def _postings(docs: DataFrame) -> DataFrame:
@@ -20,24 +20,39 @@ def _postings(docs: DataFrame) -> DataFrame:
     return bags.selectExpr("*", f"if(length(term) >= {MIN_SCORED_LENGTH}, term_count, 0) AS value")
 
 
-def self_train(model: NaiveBayes, unlabelled: DataFrame, n_iterations: int) -> NaiveBayes:
-    """Retrain on the model's instances plus each unlabelled document, shared out by its class probabilities.
+def _labelled_counts(model: NaiveBayes, postings: DataFrame, labels: dict[int, str]) -> tuple[DataFrame, int]:
+    """The model's counts as ``count_i``, and the rows saved by folding together the words not in ``postings``.
 
-    The labelled texts aren't read again, since their counts never change. Each new model is written
-    down, so lineage doesn't grow with the iterations.
+    Those words are never looked up and only add to the class totals, so one row with an empty term does for all.
+    """
+    used = postings.selectExpr("term", "true AS is_used").distinct()
+    folded = store(
+        model.table.frame.join(used, "term", "left")
+        .groupBy(F.expr("if(is_used OR term IS NULL, term, '') AS term"))
+        .agg(*(F.expr(f"double(sum(counts[{label}])) AS count_{i}") for i, label in labels.items()))
+    )
+    return folded.frame, model.table.n_rows - folded.n_rows
+
+
+def self_train(model: NaiveBayes, unlabelled: DataFrame, n_iterations: int) -> DataFrame:
+    """Score unlabelled documents after the model has been retrained on them ``n_iterations`` times.
+
+    Each time, a document is added to the original instances as a fraction of every class, by its
+    probabilities under the previous model. The labelled texts aren't read again, since their counts
+    never change, and each model is written down, so lineage doesn't grow with the iterations.
     """
     labels = dict(enumerate(map(sql_literal, model.scorer.labels)))
     if not labels:
-        return model
-    labelled = model.table.frame.selectExpr("term", *(f"double(counts[{labels[i]}]) AS count_{i}" for i in labels))
+        return score_documents(unlabelled, model)
     counts = F.expr(f"map({', '.join(f'{labels[i]}, coalesce(sum(count_{i}), 0)' for i in labels)}) AS counts")
 
     with cached_postings(unlabelled, _postings) as postings:
+        labelled, n_folded = _labelled_counts(model, postings, labels)
         for _ in range(n_iterations):
             shares = model.scorer.score(postings, ["doc_id"]).select("doc_id", posteriors("scores").alias("shares"))
             fractional = postings.join(shares.hint("merge"), "doc_id").selectExpr(
                 "term", *(f"term_count * shares[{i}] AS count_{i}" for i in labels)
             )
             table = store(labelled.unionByName(fractional).groupBy("term").agg(counts))
-            model = NaiveBayes(table, class_stats(table.frame))
-    return model
+            model = NaiveBayes(table, class_stats(table.frame).withColumn("vocab_size", F.col("vocab_size") + n_folded))
+        return materialize(model.scorer.score(postings, ["doc_id"]))

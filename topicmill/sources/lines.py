@@ -27,11 +27,11 @@ IDS_PER_PARTITION = 2**33
 
 @dataclass(frozen=True)
 class IndexedLines:
-    """The lines of a file as ``(line_no, text)``, with their number and the file's size."""
+    """The lines of a file as ``(line_no, text)``, with their number and that of the tasks that read them."""
 
     frame: DataFrame
     n_lines: int
-    n_bytes: int
+    n_tasks: int
 
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
@@ -53,7 +53,7 @@ def _name_order(path: str) -> str:
 
 
 def read_lines_with_ids(spark: SparkSession, path: str) -> DataFrame:
-    """Each line's ``text`` with a unique ``scan_id``, and the ``file_path`` and byte range of its input split.
+    """Each line's ``text`` with a unique ``scan_id``, and the ``file_path`` and start of its input split.
 
     The ids rise by one within a split, and a line gets the same id every time the result is used.
     """
@@ -62,7 +62,6 @@ def read_lines_with_ids(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("scan_id"),
         "_metadata.file_path",
         "_metadata.file_block_start",
-        "_metadata.file_block_length",
     )
     # Spark cuts files anew for every action, by the cores it has at that moment, so losing an executor would
     # change the ids. Going through the scan's RDD, inside the JVM, fixes the splits without copying the text.
@@ -83,15 +82,15 @@ def read_indexed_lines(spark: SparkSession, path: str, strip: bool = False) -> I
         F.min("scan_id").alias("first_id"), F.count("*").alias("n_lines")
     )
 
-    shifts, n_lines, n_bytes = [], 0, 0
+    shifts, n_lines = [], 0
     for split in sorted(splits.collect(), key=lambda row: (_name_order(row.file_path), row.file_block_start)):
         shifts.append((split.task, split.split, n_lines - split.first_id))
         n_lines += split.n_lines
-        n_bytes += split.file_block_length
 
     shift_table = frame_from_rows(spark, shifts, "task bigint, split bigint, shift bigint")
     shifted = lines.join(F.broadcast(shift_table), ["task", "split"])
-    return IndexedLines(shifted.select(F.expr("scan_id + shift AS line_no"), _line(strip)), n_lines, n_bytes)
+    numbered = shifted.select(F.expr("scan_id + shift AS line_no"), _line(strip))
+    return IndexedLines(numbered, n_lines, len({task for task, _, _ in shifts}))
 
 
 def read_stop_words(spark: SparkSession, path: str, trim: bool = False) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,8 +33,9 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string",
 }
 
-# Below this many stored bytes per core, a scan has too few splits to keep the cluster busy.
-SMALL_INPUT_BYTES_PER_CORE = 4 * 2**20
+# Stored bytes per core: a smaller table never has a split for each core, and a larger one always has.
+SMALL_TABLE_BYTES = 4 * 2**20
+LARGE_TABLE_BYTES = 2**30
 
 
 class SchemaError(ValueError):
@@ -67,10 +69,21 @@ def check_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> None
         raise SchemaError("; ".join(problems))
 
 
-def spread_if_small(texts: DataFrame, stored_bytes: int, key: str = "doc_id") -> DataFrame:
-    """Deal a small input out to all cores before it is tokenised. A large one is never shuffled for this."""
+def count_busy_tasks(spark: SparkSession, folder: str, name: str) -> int:
+    """Roughly how many tasks of a table's scan get any rows. A Parquet row group goes to one task, however large."""
+    cores = spark.sparkContext.defaultParallelism
+    bytes_per_core = filesystem.total_bytes(spark, table_path(folder, name)) / cores
+    if bytes_per_core < SMALL_TABLE_BYTES:
+        return 1
+    if bytes_per_core > LARGE_TABLE_BYTES:
+        return cores
+    return read_table(spark, folder, name).select(F.spark_partition_id()).distinct().count()
+
+
+def spread_over_cores(texts: DataFrame, n_busy_tasks: int) -> DataFrame:
+    """Deal texts out by ``doc_id`` before they are tokenised, but only if their scan would leave many cores idle."""
     cores = texts.sparkSession.sparkContext.defaultParallelism
-    return texts.repartition(cores, key) if stored_bytes < cores * SMALL_INPUT_BYTES_PER_CORE else texts
+    return texts.repartition(cores, "doc_id") if n_busy_tasks < 0.75 * cores else texts
 
 
 def frame_from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
