@@ -45,6 +45,21 @@ WITH_LOOKUPS = [
 ]
 
 
+def test_only_approximate_and_iterative_queries_lack_sql():
+    assert QUERIES.keys() - SQL.keys() == {
+        "approx_frequent_words",
+        "approx_length_quantiles",
+        "approx_vocabulary_size",
+        "article_clusters",
+        "calibrated_confidence",
+        "discriminative_topic_classifier",
+        "hashed_feature_classifier",
+        "latent_themes",
+        "related_articles",
+        "semi_supervised_classifier",
+    }
+
+
 @pytest.mark.parametrize("name", SQL)
 def test_on_awkward_rows(spark, awkward_dir, checked_writes, name):
     result = QUERIES[name](spark, awkward_dir)

@@ -33,6 +33,8 @@ FROM classes JOIN (SELECT DISTINCT variant, term FROM class_counts) USING (varia
 LEFT JOIN class_counts USING (variant, label, term)
 """
 
+SCORE_WITH_SAVED_MODEL = f"{classifier()} SELECT doc_id, label AS topic, score FROM scores"
+
 _EVIDENCE = """
 SELECT doc_id, label AS topic, term, term_count, coalesce(n, 0) AS class_count,
     (coalesce(n, 0) + 1) / nullif(n_tokens + vocab_size, 0) AS prob
