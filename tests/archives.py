@@ -146,3 +146,46 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "search_queries": list(enumerate(searches)),
         "documents": [(doc_id, text, rng.choice(["en", "de", "", None])) for doc_id, _, text in train_docs],
     }
+
+
+def cramped_tables(seed: int) -> dict[str, list[tuple]]:
+    """A random archive with so few words, codes and instants that ties and empty groups abound."""
+    rng = random.Random(seed)
+    words = rng.sample(["aaa", "bbb", "ccc", "dd", "the", "e-f", "g'hh", "null", "nan", "\0", '"q"', "ß"], 3 + seed % 9)
+    codes = rng.sample(["ACAT", "BCAT", "CAT", "acat", "aCAT", " ACAT", "X1", "x1", "", "{x}CAT", "éCAT"], 4 + seed % 7)
+    extremes = [-(2**63), 2**63 - 1]
+    first_day = rng.choice([0, (datetime(1970, 1, 1, tzinfo=timezone.utc) - START).days])
+
+    def maybe(value):
+        return None if rng.random() < 0.12 else value
+
+    def text():
+        return maybe(rng.choice([" ", "  ", ", "]).join(rng.choices(words, k=rng.randint(0, 4))))
+
+    def line():
+        return maybe(",".join(rng.choices(codes, k=rng.randint(0, 3))))
+
+    def instant():
+        return at(days=first_day + rng.randint(-2, 3), microseconds=rng.choice([0, 0, -1, 1]))
+
+    def ids():
+        return rng.sample([*range(-6, 14), *extremes], rng.randint(8, 22))
+
+    def articles():
+        return [(doc_id, rng.choice(["a", "=a", "", None]), text()) for doc_id in ids()]
+
+    feed_ids = [1, 1, 2, 3, 4, 5, *extremes]
+    return {
+        "train_docs": articles(),
+        "test_docs": articles(),
+        "train_labels": [(doc_id, line()) for doc_id in ids()],
+        "test_labels": [(doc_id, line()) for doc_id in ids()],
+        "saved_predictions": [(doc_id, maybe(rng.choice(["acat", "bcat"]))) for doc_id in ids()],
+        "article_feed": [(key, rng.choice(feed_ids), None, maybe(instant()), instant(), text()) for key in ids()] * 2,
+        "label_feed": [(key, rng.choice(feed_ids), instant(), instant(), line()) for key in ids()] * 2,
+        "stop_words": [("the",)] * (seed % 3),
+        "custom_stop_words": [("aaa",)],
+        "watch_terms": [("aaa",), ("",)],
+        "search_queries": [(query_id, text()) for query_id in ids()],
+        "documents": [(doc_id, text(), maybe(rng.choice(["en", "EN"]))) for doc_id in ids()],
+    }

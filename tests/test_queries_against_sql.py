@@ -85,3 +85,21 @@ def test_without_any_training_words(spark, tmp_path, name):
     tables["train_docs"] = [(doc_id, bureau, "the 42") for doc_id, bureau, _ in tables["train_docs"]]
     folder = archives.write_archive(tmp_path, tables)
     assert_matches_sql(QUERIES[name](spark, folder), SQL[name], folder)
+
+
+@pytest.mark.parametrize(
+    ("seed", "name"),
+    list(enumerate(["daily_retraining_backtest", "topic_ranking_auc", "prediction_explanations", "stream_accuracy"])),
+)
+def test_with_ties_and_extreme_ids(spark, tmp_path, seed, name):
+    folder = archives.write_archive(tmp_path, archives.cramped_tables(seed))
+    assert_matches_sql(QUERIES[name](spark, folder), SQL[name], folder)
+
+
+def test_a_fold_of_wordless_articles_is_predicted_by_the_other_folds_priors(spark, tmp_path):
+    tables = {
+        "train_docs": [(0, None, "42"), (1, None, "oil"), (2, None, "oil"), (3, None, "vote")],
+        "train_labels": [(0, "GCAT"), (1, "MCAT"), (2, "MCAT"), (3, "GCAT")],
+    }
+    folder = archives.write_archive(tmp_path, tables)
+    assert_matches_sql(QUERIES["cross_validation"](spark, folder), SQL["cross_validation"], folder)

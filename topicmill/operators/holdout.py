@@ -73,10 +73,10 @@ def _pooled(
     }
     table = store(sliced.table.frame.withColumns(pooled_columns))
 
-    novelty = (
-        table.frame.where("term IS NOT NULL")
-        .groupBy(key)
-        .agg(F.count_if("is_first").alias("n_first"), F.count_if("is_unknown").alias("n_unknown"))
+    # The instance rows stay in, so that a slice with only wordless instances still gets its classes.
+    novelty = table.frame.groupBy(key).agg(
+        F.expr("count_if(is_first AND term IS NOT NULL) AS n_first"),
+        F.expr("count_if(is_unknown AND term IS NOT NULL) AS n_unknown"),
     )
     own_totals = (
         novelty.unionByName(more_slices.select(key).distinct(), allowMissingColumns=True)
