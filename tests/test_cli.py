@@ -66,6 +66,11 @@ def test_files_of_unequal_length_are_reported(run, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_a_missing_input_is_reported(run):
+    status, message = run("evaluate", labels="nowhere", predictions="truth")
+    assert status == 1 and "nowhere" in message
+
+
 def test_count_words(run, tmp_path):
     run("count-words", articles="articles", stop_words="custom", output="out")
     assert lines_on_disk(newest(tmp_path / "out")) == ["1\toil\t1", "2\toilprice\t1"]

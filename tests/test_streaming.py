@@ -120,7 +120,7 @@ def test_accuracy(spark, archive, model, run_with_a_stop):
 def test_model_updates_leave_no_trace_of_superseded_messages(spark, archive, run_with_a_stop, tmp_path):
     saved = str(tmp_path / "out" / "model")
     save_model(archive.tally(), archive.stop_list, saved)
-    run_with_a_stop(combine_feeds, lambda out: ModelUpdater(spark, saved, f"{out}/corpus", archive.stop_list), "model")
+    run_with_a_stop(combine_feeds, lambda out: ModelUpdater(spark, saved, f"{out}/corpus"), "model")
     updated = load_model(spark, saved).model
     counts = updated.term_counts.withColumnRenamed("label", "topic")
     assert_matches_sql(counts, feeds_sql.INCREMENTAL_MODEL_UPDATE, archive.folder)
@@ -130,6 +130,13 @@ def test_model_updates_leave_no_trace_of_superseded_messages(spark, archive, run
     )
 
 
+def test_a_model_version_from_elsewhere_is_not_taken_for_a_finished_batch(spark, archive, tmp_path):
+    save_model(archive.tally(), archive.stop_list, str(tmp_path / "model"), number=1)
+    updater = ModelUpdater(spark, str(tmp_path / "model"), str(tmp_path / "corpus"))
+    with pytest.raises(ValueError, match="another job"):
+        updater.apply(combine_feeds(archive.table("article_feed"), archive.table("label_feed")), 0)
+
+
 def test_stored_feeds_resume_at_the_first_unfinished_batch_and_can_grow(spark, archive, tmp_path):
     messages = combine_feeds(archive.table("article_feed"), archive.table("label_feed"))
     corpus, cuts = Corpus(spark, str(tmp_path / "corpus")), str(tmp_path / "cuts")

@@ -7,6 +7,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.archive import Archive
@@ -207,10 +208,16 @@ def follow_corpus(spark: SparkSession, articles: str, labels: str, output: str,
 
 @command
 def follow_training(
-    spark: SparkSession, articles: str, labels: str, stop_words: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    articles: str,
+    labels: str,
+    output: str,
+    stop_words: str | None = None,
+    interval: str | None = None,
 ) -> None:
     """Keep the model in OUTPUT/model trained on both feeds. It starts from any model that was saved there first."""
-    job = ModelUpdater(spark, f"{output}/model", f"{output}/corpus", WordList(read_stop_words(spark, stop_words)))
+    stop_list = WordList(read_stop_words(spark, stop_words)) if stop_words else None
+    job = ModelUpdater(spark, f"{output}/model", f"{output}/corpus", stop_list)
     _follow(combine_feeds(*_both_feeds(spark, articles, labels)), job, output, interval)
 
 
@@ -248,7 +255,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(f"there is no query named {options['name']}")
     try:
         COMMANDS[name](build_session(master), **options)
-    except (line_files.MisalignedFilesError, MissingOutputError, SchemaError) as error:
+    except (line_files.MisalignedFilesError, MissingOutputError, SchemaError, AnalysisException) as error:
         print(f"topicmill: {error}", file=sys.stderr)
         return 1
     return 0

@@ -23,7 +23,7 @@ from topicmill.operators.words import WordList, to_documents
 from topicmill.session import concurrently
 from topicmill.sources import lines
 from topicmill.sources.lines import IndexedLines, read_indexed_lines, read_stop_words
-from topicmill.sources.scratch import materialize
+from topicmill.sources.scratch import materialize, store
 from topicmill.sources.tables import spread_over_cores
 from topicmill.sources.versions import new_version, resolve
 
@@ -36,7 +36,7 @@ class MisalignedFilesError(ValueError):
 
 @dataclass(frozen=True)
 class WrittenLines:
-    """Where a job put its lines, and how many input lines it read."""
+    """Where a job put its lines, and how many there are."""
 
     folder: str
     n_lines: int
@@ -63,20 +63,21 @@ def classify_files(
     label_lists = labels.frame.select(F.col("line_no").alias("doc_id"), training_topics("text").alias("labels"))
     stop_list = WordList(read_stop_words(spark, stop_words))
     predictions = bayes.classify(_articles(train), label_lists, _articles(test), stop_list)
-    return WrittenLines(_publish_predictions(predictions, output), test.n_lines)
+    return _publish_predictions(predictions, output)
 
 
 def predict_file(spark: SparkSession, model: str, articles: str, output: str) -> WrittenLines:
     """Write one topic per line of an article file, according to a saved model."""
     saved, file = load_model(spark, model), read_indexed_lines(spark, articles)
-    return WrittenLines(_publish_predictions(saved.predict(_articles(file)), output), file.n_lines)
+    return _publish_predictions(saved.predict(_articles(file)), output)
 
 
-def _publish_predictions(predictions: DataFrame, output: str) -> str:
+def _publish_predictions(predictions: DataFrame, output: str) -> WrittenLines:
+    # Sorting samples its input first, which would score every article twice.
+    stored = store(predictions)
     with new_version(predictions.sparkSession, output) as folder:
-        # Sorting samples its input first, which would score every article twice.
-        lines.write_predictions(materialize(predictions), folder)
-    return folder
+        lines.write_predictions(stored.frame, folder)
+    return WrittenLines(folder, stored.n_rows)
 
 
 def read_documents(spark: SparkSession, articles: str, stop_words: str | None = None) -> DataFrame:

@@ -47,7 +47,7 @@ def incremental_model_update(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The word counts of the archive's saved model, after the coded feed articles have been merged into it."""
     archive, output = Archive(spark, tables_dir), new_folder(spark, "model")
     save_model(archive.tally(), archive.stop_list, output)
-    updater = ModelUpdater(spark, output, new_folder(spark, "corpus"), archive.stop_list)
+    updater = ModelUpdater(spark, output, new_folder(spark, "corpus"))
     catch_up(_stored_feeds(archive), updater, new_folder(spark, "batches"), N_BATCHES)
     return load_model(spark, output).model.term_counts.withColumnRenamed("label", "topic")
 

@@ -51,6 +51,10 @@ class Corpus:
     def __init__(self, spark: SparkSession, folder: str):
         self._table = RunningTable(spark, folder, VERSIONS_SCHEMA, newest_versions)
 
+    def has(self, batch_id: int) -> bool:
+        """Whether this batch has been applied."""
+        return self._table.has(batch_id)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Insert new articles and update corrected or recoded ones. An older version never replaces a newer one."""
         self._table.apply(batch_id, newest_versions(batch))
@@ -76,19 +80,23 @@ class ModelUpdater:
 
     A changed article is counted out in its old state and counted in with its new one, so a batch
     tokenises only what it changes. Batch *n* turns version *n* of the model into version *n* + 1.
-    Version 0 is the model to start from, such as the archive's; without one, the counts start at zero.
+    Version 0 is the model to start from, such as the archive's, and its stop list stays in force.
+    Without one, the counts start at zero and ``stop_list`` applies.
     """
 
-    def __init__(self, spark: SparkSession, model: str, corpus: str, stop_list: WordList):
+    def __init__(self, spark: SparkSession, model: str, corpus: str, stop_list: WordList | None = None):
         self._spark = spark
         self._model = model
         self._corpus = Corpus(spark, corpus)
-        self._stop_list = stop_list
+        start = finished_versions(spark, model, 0)
+        self._stop_list = load_version(spark, start[0]).stop_list if start else stop_list
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Save the next version of the model from a batch of :func:`combine_feeds`."""
         saved = finished_versions(self._spark, self._model, batch_id, batch_id + 1)
         if batch_id + 1 in saved:
+            if not self._corpus.has(batch_id):
+                raise ValueError(f"{saved[batch_id + 1]} was saved by another job; give this one a folder of its own.")
             return
         states = (
             self._corpus.apply_and_compare(batch, batch_id)

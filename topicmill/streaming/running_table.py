@@ -46,6 +46,10 @@ class RunningTable:
         has_ids = "doc_id" in StructType.fromDDL(schema).names
         self._id_range = {"first_id": "min(doc_id)", "last_id": "max(doc_id)"} if has_ids else {}
 
+    def has(self, batch_id: int) -> bool:
+        """Whether this batch has been applied."""
+        return bool(finished_versions(self._spark, self._changes, batch_id))
+
     def apply(self, batch_id: int, changes: DataFrame) -> Measured:
         """Record a batch's changes unless that has been done, and return them as they are stored."""
         recorded = finished_versions(self._spark, self._changes, batch_id)
