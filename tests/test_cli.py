@@ -1,6 +1,7 @@
 """The commands, from files on disk to files on disk."""
 
 from math import log
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,7 @@ from tests.comparison import assert_rows, lines_on_disk
 from topicmill import cli
 from topicmill.archive import Archive
 from topicmill.jobs.models import save_model
+from topicmill.plans.catalog import all_queries
 
 FILES = {
     "articles": "The oil-price, oil!\n\nThe vote\n",
@@ -139,6 +141,11 @@ def test_train_then_predict(run, tmp_path):
     assert lines_on_disk(newest(tmp_path / "out")) == ["gcat", "mcat", "gcat"]
 
 
+def test_the_readme_lists_every_command_and_query():
+    readme = (Path(__file__).parent.parent / "README.md").read_text()
+    assert [name for name in [*cli.COMMANDS, *all_queries()] if f"`{name}`" not in readme] == []
+
+
 def test_queries_by_name(run, tmp_path):
     archives.write_archive(tmp_path / "archive", TINY_TABLES)
     assert "document_lengths" in run("list-queries")[1]
