@@ -192,8 +192,9 @@ def predict(docs: DataFrame, model: NaiveBayes) -> DataFrame:
 
 def choose(scored: DataFrame, **details: Column) -> DataFrame:
     """Replace ``scores`` with the ``prediction`` and any ``details`` of them. Unscored documents drop out."""
-    columns = {"prediction": best_label("scores"), **details}
-    return scored.where("size(scores) > 0").withColumns(columns).drop("scores", "length")
+    # Exploding at most one label drops those rows; a filter would make Spark compute the scores twice.
+    prediction = F.explode(F.array_compact(F.array(best_label("scores"))))
+    return scored.withColumn("prediction", prediction).withColumns(details).drop("scores", "length")
 
 
 def classify(train: DataFrame, label_lists: DataFrame, test: DataFrame, stop_list: WordList | None = None) -> DataFrame:

@@ -12,10 +12,10 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from topicmill.functions.expressions import sql_list
+from topicmill.functions.expressions import let, sql_list
 from topicmill.operators.joins import lookup
 from topicmill.sources.scratch import Measured, store
 
@@ -117,35 +117,38 @@ class LinearScorer:
         matched = lookup(postings, self._weights, self._join_keys, "left")
         matched = fan_out(matched) if fan_out else matched
         document = list(document or matched.drop("term", "value", "block", *self._slots).columns)
-
-        position = f"int(array_position(array({sql_list(self.labels or [''])}), class.label) - 1)"
-        slot = position if self._keys else "slot"
-        weight_sum = f"try_element_at(sums, int({slot} DIV {self._width}))[{slot} % {self._width}]"
-        score = f"class.intercept + class.per_word * length + coalesce({weight_sum}, 0)"
-        return self._with_offsets(self._sum_weights(matched, document)).selectExpr(
-            *document, "length", f"transform(offsets, (class, slot) -> struct(class.label, {score} AS score)) AS scores"
-        )
+        return self._with_scores(self._sum_weights(matched, document)).select(*document, "length", "scores")
 
     def _sum_weights(self, matched: DataFrame, document: list[str]) -> DataFrame:
-        """Per document, its ``length`` and ``sums``, a map from block to that block's weight sums."""
+        """Per document, its ``length`` and the ``sums`` of its weights, in label order."""
         length = F.expr("double(coalesce(sum(value), 0)) AS length")
         sums = ", ".join(f"sum(value * {self._adjusted.format(weight=slot)})" for slot in self._slots)
         if self._n_blocks == 1:
-            return matched.groupBy(*document).agg(length, F.expr(f"map(0, array({sums})) AS sums"))
+            return matched.groupBy(*document).agg(length, F.expr(f"array({sums}) AS sums"))
+
+        def end_to_end(blocks: Column) -> Column:
+            no_weights = F.array_repeat(F.lit(0.0), self._width)
+            numbers = F.sequence(F.lit(0), F.lit(self._n_blocks - 1))
+            return F.flatten(F.transform(numbers, lambda block: F.coalesce(blocks[block], no_weights)))
+
         return (
             matched.groupBy(*document, F.expr("coalesce(block, 0) AS block"))
             .agg(length, F.expr(f"array({sums}) AS sums"))
             .groupBy(*document)
-            .agg(
-                F.expr("min_by(length, block) AS length"),
-                F.expr("map_from_entries(collect_list(struct(block, sums))) AS sums"),
-            )
+            .agg(F.expr("min_by(length, block) AS length"), F.expr("collect_list(struct(block, sums)) AS sums"))
+            .withColumn("sums", let(F.map_from_entries("sums"), end_to_end))
         )
 
-    def _with_offsets(self, docs: DataFrame) -> DataFrame:
+    def _with_scores(self, docs: DataFrame) -> DataFrame:
+        """Add each class's offsets to the document's sum for it."""
+        entry = "struct(class.label, class.intercept + class.per_word * length + coalesce({}, 0) AS score)".format
+        sums = f"slice(sums, 1, {len(self.labels)})"
         if self._keys:
-            return lookup(docs, self._offsets, self._keys, "left")
+            by_label = f"map_from_arrays(CAST(array({sql_list(self.labels)}) AS array<string>), {sums})"
+            scores = f"transform(array({by_label}), sums -> transform(offsets, class -> {entry('sums[class.label]')}))"
+            return lookup(docs, self._offsets, self._keys, "left").selectExpr("*", f"{scores}[0] AS scores")
+
         label_type = "int" if self.labels and isinstance(self.labels[0], int) else "string"
-        entries = ", ".join(f"struct({sql_list(offset)})" for offset in self._offsets)
         kind = f"array<struct<label: {label_type}, intercept: double, per_word: double>>"
-        return docs.selectExpr("*", f"CAST(array({entries}) AS {kind}) AS offsets")
+        offsets = f"CAST(array({', '.join(f'struct({sql_list(offset)})' for offset in self._offsets)}) AS {kind})"
+        return docs.selectExpr("*", f"zip_with({offsets}, {sums}, (class, total) -> {entry('total')}) AS scores")
