@@ -8,8 +8,7 @@ from pyspark.sql import DataFrameWriter
 
 from tests import archives
 from tests.plan_checks import assert_scalable
-from topicmill.operators.joins import BROADCAST_BYTES_SETTING
-from topicmill.session import build_session, changed_settings
+from topicmill.session import BROADCAST_BYTES_SETTING, build_session, changed_settings
 
 
 @pytest.fixture(scope="session")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, lines_on_disk
+from tests.plan_checks import plan_of
 from topicmill.sources import lines
 from topicmill.sources.tables import frame_from_rows
 
@@ -35,6 +36,15 @@ def test_line_numbers_hold_when_the_cluster_changes_size_between_passes(spark, s
             assert_rows(file.frame, enumerate(expected))
 
 
+def test_more_splits_than_can_be_broadcast(spark, setting, tight_memory, tmp_path):
+    expected = [f"line {number}" for number in range(500)]
+    (tmp_path / "a.txt").write_text("\n".join(expected))
+    with setting("spark.sql.files.maxPartitionBytes", 100):
+        numbered = lines.read_indexed_lines(spark, str(tmp_path)).frame
+    assert "Broadcast" not in plan_of(numbered)
+    assert_rows(numbered, enumerate(expected))
+
+
 def test_windows_line_ends_compression_and_a_missing_last_line_end(spark, tmp_path):
     (tmp_path / "1.txt").write_bytes(b" a\t\r\n\r\nb")
     (tmp_path / "2.txt.gz").write_bytes(gzip.compress(b"c\n"))

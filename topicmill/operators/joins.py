@@ -8,23 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.session import broadcast_limit
 from topicmill.sources.scratch import Measured, measure, store
 
-BROADCAST_BYTES_SETTING = "spark.topicmill.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 128 * 2**20
-
 # By Zipf's law, about this many times fewer words reach a given share of a text than could.
 HOT_KEY_HEADROOM = 16
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The largest measured in-memory size, in bytes, of a table that may be sent to every executor."""
-    return max(0, int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))))
-
-
 def lookup(rows: DataFrame, table: Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Equi-join ``rows`` to ``table``; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
 

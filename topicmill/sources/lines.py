@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from topicmill.functions.expressions import ColumnOrName
 from topicmill.functions.labels import format_labels
 from topicmill.functions.text import ascii_lower, single_line, strip_whitespace
+from topicmill.session import broadcast_limit
 from topicmill.sources import versions
+from topicmill.sources.scratch import ROW_OVERHEAD
 from topicmill.sources.tables import frame_from_rows
 
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
@@ -73,7 +75,7 @@ def read_indexed_lines(spark: SparkSession, path: str, strip: bool = False) -> I
 
     A first pass counts the lines of each input split. A line's number is then its position in its
     split plus the lines of all earlier splits. Only those counts are collected, one for each entry of
-    the split list that Spark holds in memory anyway, and what is broadcast is three numbers per split.
+    the split list that Spark holds in memory anyway.
     """
     lines = read_lines_with_ids(spark, path).withColumns(
         {"task": F.expr(f"scan_id DIV {IDS_PER_PARTITION}"), "split": F.xxhash64("file_path", "file_block_start")}
@@ -88,7 +90,8 @@ def read_indexed_lines(spark: SparkSession, path: str, strip: bool = False) -> I
         n_lines += split.n_lines
 
     shift_table = frame_from_rows(spark, shifts, "task bigint, split bigint, shift bigint")
-    shifted = lines.join(F.broadcast(shift_table), ["task", "split"])
+    fits = len(shifts) * (ROW_OVERHEAD + 8 * len(shift_table.columns)) <= broadcast_limit(spark)
+    shifted = lines.join(F.broadcast(shift_table) if fits else shift_table, ["task", "split"])
     numbered = shifted.select(F.expr("scan_id + shift AS line_no"), _line(strip))
     return IndexedLines(numbered, n_lines, len({task for task, _, _ in shifts}))
 
