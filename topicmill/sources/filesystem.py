@@ -41,12 +41,12 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{status.getPath()} {status.getModificationTime()} {summary.getFileCount()} {summary.getLength()}"
 
 
-def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+def write_note(spark: SparkSession, path: str, content: str | bytes = "") -> None:
     """Create a small file of job metadata. It is an error if the file exists."""
     system, location = locate(spark, path)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content.encode() if isinstance(content, str) else content)
     finally:
         stream.close()
 

@@ -40,7 +40,8 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """The scratch folder that lasts as long as the application."""
     root = shared_root(spark)
     key = (spark.sparkContext.applicationId, root)
     if key not in _application_folders:
@@ -54,7 +55,7 @@ def _application_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused scratch path."""
-    return f"{_temporary_folder.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{_temporary_folder.get() or application_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 @contextmanager
