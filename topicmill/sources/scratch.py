@@ -58,17 +58,51 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_temporary_folder.get() or application_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+class _StepFolder:
+    """A new folder that takes all scratch tables made inside a ``with`` block."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._path = new_folder(spark, "step")
+
+    def __enter__(self) -> None:
+        self._token = _temporary_folder.set(self._path)
+
+    def __exit__(self, *error: object) -> None:
+        _temporary_folder.reset(self._token)
+
+    def remove(self) -> None:
+        system, location = filesystem.locate(self._spark, self._path)
+        system.delete(location, True)
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends, so that long runs don't pile them up."""
-    folder = new_folder(spark, "step")
-    token = _temporary_folder.set(folder)
+    folder = _StepFolder(spark)
     try:
-        yield
+        with folder:
+            yield
     finally:
-        _temporary_folder.reset(token)
-        system, location = filesystem.locate(spark, folder)
-        system.delete(location, True)
+        folder.remove()
+
+
+class Steps:
+    """Scratch space for a loop in which each step reads only the tables of the step before."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._previous: _StepFolder | None = None
+
+    @contextmanager
+    def step(self) -> Iterator[None]:
+        """Once this block has succeeded, the tables made in the previous one are removed."""
+        folder = _StepFolder(self._spark)
+        with folder:
+            yield
+        if self._previous:
+            self._previous.remove()
+        self._previous = folder
 
 
 @dataclass(frozen=True)
