@@ -1,0 +1,51 @@
+"""Connected components of a graph whose nodes are whole numbers."""
+
+from __future__ import annotations
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from topicmill.operators.joins import lookup
+from topicmill.sources.scratch import Measured, Steps, store
+
+
+def connected_components(edges: DataFrame) -> Measured:
+    """``(node, root)`` for each node of ``edges (high, low)`` but the least of its component, which is the root.
+
+    Each edge must have ``high > low``. In every pass a node takes its least neighbour as its parent.
+    The edge to the parent moves on to the grandparent, and any other edge moves to the parents of
+    its two ends. Paths halve, edges never multiply, and a hub's edges are never gathered in one task.
+    The passes end when every component is a star.
+    """
+    steps = Steps(edges.sparkSession)
+    with steps.step():
+        current = store(edges.distinct())
+    while True:
+        with steps.step():
+            parents = store(current.frame.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("root")))
+            following = store(_move_edges(current.frame, parents), n_jumped="count_if(jumped)")
+        if current.n_rows == parents.n_rows and not following.totals["n_jumped"]:
+            return parents
+        current = following
+
+
+def _move_edges(edges: DataFrame, parents: Measured) -> DataFrame:
+    linked = lookup(edges, parents.select(high="node", parent="root"), ["high"])
+    linked = lookup(linked, parents.select(low="node", low_parent="root"), ["low"], "left")
+    ends = "IF(low = parent, high, parent), coalesce(low_parent, low)"
+    moved = linked.selectExpr(f"greatest({ends}) AS high", f"least({ends}) AS low", "low_parent IS NOT NULL AS jumped")
+    return moved.where("high > low").groupBy("high", "low").agg(F.bool_or("jumped").alias("jumped"))
+
+
+def spanning_stars(edges: np.ndarray) -> np.ndarray:
+    """Fewer edges that connect the same nodes: two rows, of each node and the least that it reaches by ``edges``."""
+    nodes, ends = np.unique(edges, return_inverse=True)
+    ends = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while ((above := root[root]) != root).any():
+            root = above
+        ends = root[ends]
+    return np.stack([nodes, nodes[root]])[:, nodes != nodes[root]]

@@ -1,6 +1,6 @@
 """Ready-made reports that apply each operator to the whole table ``documents`` of a folder.
 
-They return digests in place of texts and ids, so that two runs can be compared cheaply.
+They return digests in place of token ids, so that two runs can be compared cheaply.
 """
 
 from __future__ import annotations
@@ -8,7 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.llm import byte_pairs, exact_dedup, packing, sharding, token_files
+from topicmill.llm import (
+    byte_pairs,
+    exact_dedup,
+    language_id,
+    packing,
+    pii,
+    quality,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+)
 from topicmill.llm.batches import text_bytes
 from topicmill.llm.tokens import ID, vocabulary_file
 from topicmill.sources.scratch import new_folder
@@ -22,6 +33,9 @@ FILE_END_ID = 2
 N_SHARDS = 24
 # What a record takes in a shard besides its text.
 RECORD_OVERHEAD = 8
+SHINGLE_WORDS = 3
+MAX_BIT_DISTANCE = 3
+SURROGATE_SECRET_SETTING = "spark.topicmill.surrogateSecret"
 
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,6 +44,16 @@ def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread_over_cores(docs, count_busy_tasks(spark, tables_dir, "documents"))
 
 
+def surrogate_secret(spark: SparkSession) -> str | None:
+    """The secret behind the surrogates for personal data, if the session has one."""
+    return spark.conf.get(SURROGATE_SECRET_SETTING, None)
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """Whether a document is held out from training. One without an id never is."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
 def pack_documents(docs: DataFrame) -> DataFrame:
     """The pieces of the documents in sequences of 1,024 tokens, with a checksum of their ids and lastly the ids."""
     pieces = packing.pack(docs, vocabulary_file(TOKENIZER), SEQUENCE_TOKENS, SEQUENCE_END_ID)
@@ -42,6 +66,13 @@ def packed_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pack_documents(read_documents(spark, tables_dir)).drop("ids")
 
 
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's quality counts, and whether it passes the thresholds of its language and source."""
+    leading = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    judged = quality.judge(read_documents(spark, tables_dir))
+    return judged.select(*leading, F.array_join("broken_rules", ",").alias("broken_rules"))
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of texts that differ in white space at most; the longest of a group stays."""
 
@@ -65,6 +96,19 @@ def balanced_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sharded.drop("text_hash").withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's language according to a model that never saw the held-out third."""
+    docs, held_out = read_documents(spark, tables_dir), _in_fold(1, 3)
+    predictions = language_id.identify(docs, language_id.train(docs.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def near_copy_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the smallest id that a chain of close fingerprints leads to."""
+    found = simhash.find_near_copies(read_documents(spark, tables_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0")).drop("row_key")
+
+
 def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's position and checksum, as read back from freshly written files of token ids."""
     output = new_folder(spark, "tokens")
@@ -73,6 +117,20 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's probability of being toxic, according to a model that never saw the held-out fifth."""
+    docs, held_out = read_documents(spark, tables_dir), _in_fold(0, 5)
+    labels = spark.read.parquet(table_path(tables_dir, "labels")).where(~held_out)
+    scores = toxicity.score(docs, toxicity.train(docs, labels))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's text with surrogates in place of personal data, and where those lie."""
+    return pii.replace_entities(read_documents(spark, tables_dir).select("doc_id", "text"), surrogate_secret(spark))
+
+
 def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number and digest of each document's byte-level BPE ids, and the digest of what they decode to."""
     ranks_file = vocabulary_file(TOKEN_RANKS)
