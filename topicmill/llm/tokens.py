@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,11 +23,11 @@ from topicmill.llm.batches import flatten, offsets_of, spans, unflatten
 
 ID = np.dtype("<u4")
 
-CACHE_BYTES = 96 * 2**20
+GENERATION_BYTES = 64 * 2**20
 # What Python spends on a dictionary entry of two byte strings besides their contents.
 CACHE_ENTRY_OVERHEAD = 140
 # Tokenizers need some hundred times the size of their input, so they get it in small portions.
-PORTION_BYTES = 2**16
+PORTION_BYTES = 2**14
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -48,17 +49,19 @@ def id_array(ids: ColumnOrName) -> Column:
 
 
 def word_offsets(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut UTF-8 texts before each space or line feed that follows something other than white space.
+    """Cut UTF-8 texts where a run of letters surely ends, and before a space that follows no white space.
 
     The byte-level split pattern never matches across such a place and never looks behind, so the
-    parts can be encoded apart. Where the character before might be a Unicode space, whose lead byte
-    is C2 or E1 to E3, there is simply no cut.
+    parts can be encoded apart. Where the character before a space might be a Unicode space, whose
+    lead byte is C2 or E1 to E3, there is simply no cut.
     """
-    blanks = np.flatnonzero((content == 0x20) | (content == 0x0A))
-    last, second_last, third_last = (content[np.maximum(blanks - back, 0)] for back in (1, 2, 3))
-    maybe_space = (last >= 0x80) & ((second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3)))
+    is_letter = (content | 0x20) - ord("a") < 26
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[blanks[(last > 0x20) & ~maybe_space]] = True
+    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (content[1:] < 0x80)
+    spaces = np.flatnonzero((content == 0x20) & ~is_cut[:-1])
+    last, second_last, third_last = (content[np.maximum(spaces - back, 0)] for back in (1, 2, 3))
+    maybe_space = (last >= 0x80) & ((second_last == 0xC2) | ((third_last >= 0xE1) & (third_last <= 0xE3)))
+    is_cut[spaces[(last > 0x20) & ~maybe_space]] = True
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 
@@ -66,14 +69,15 @@ def word_offsets(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class CachingEncoder:
     """Encodes columns of texts through ``encode_parts``, which only gets the parts that aren't remembered.
 
-    The parts are words if ``by_words`` is set, and else whole texts. The memory is emptied whenever
-    it passes :data:`CACHE_BYTES`, which costs time but changes no id.
+    The parts are words if ``by_words`` is set, and else whole texts. The memory has two generations
+    of bounded size, and forgets a part that a whole generation didn't use. That costs time but changes no id.
     """
 
     def __init__(self, encode_parts: Callable[[list[str]], list[bytes]], by_words: bool):
         self._encode_parts = encode_parts
         self._by_words = by_words
-        self._known: dict[bytes, bytes] = {}
+        self._recent: dict[bytes, bytes] = {}
+        self._older: dict[bytes, bytes] = {}
         self._n_bytes = 0
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -81,24 +85,25 @@ class CachingEncoder:
         content, offsets = flatten(texts)
         cuts = word_offsets(content, offsets) if self._by_words else np.unique(offsets)
         parts = unflatten(content, cuts).dictionary_encode()
-        distinct = self._ids_of(parts.dictionary.to_numpy(zero_copy_only=False).tolist())
+        distinct = self._ids_of(parts.dictionary.to_numpy(zero_copy_only=False))
         ids, part_offsets = flatten(pa.array(distinct, pa.large_binary()).take(parts.indices), ID)
         offsets = part_offsets[np.searchsorted(cuts, offsets)]
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _ids_of(self, parts: list[bytes]) -> list[bytes]:
-        if self._n_bytes > CACHE_BYTES:
-            self._known, self._n_bytes = {}, 0
-        found = list(map(self._known.get, parts))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for first, end in spans(offsets_of([len(parts[index]) for index in missing]), PORTION_BYTES):
-            portion = missing[first:end]
-            encoded = self._encode_parts([parts[index].decode(errors="replace") for index in portion])
-            for index, ids in zip(portion, encoded):
-                found[index] = self._known[parts[index]] = ids
-                self._n_bytes += len(parts[index]) + len(ids) + CACHE_ENTRY_OVERHEAD
+    def _ids_of(self, parts: np.ndarray) -> np.ndarray:
+        if self._n_bytes > GENERATION_BYTES:
+            self._recent, self._older, self._n_bytes = {}, self._recent, 0
+        found = np.array(list(map(self._recent.get, parts)), object)
+        missed = np.flatnonzero(np.equal(found, None))
+        found[missed] = list(map(self._older.get, parts[missed]))
+        unknown = missed[np.equal(found[missed], None)]
+        for first, end in spans(offsets_of(list(map(len, parts[unknown]))), PORTION_BYTES):
+            portion = unknown[first:end]
+            found[portion] = self._encode_parts([part.decode(errors="replace") for part in parts[portion]])
+        self._recent.update(zip(parts[missed], found[missed]))
+        self._n_bytes += sum(map(len, chain(parts[missed], found[missed]))) + CACHE_ENTRY_OVERHEAD * len(missed)
         return found
 
 
@@ -110,6 +115,8 @@ def read_tokenizer(path: str) -> str:
 @lru_cache(maxsize=1)
 def tokenizer_encoder(definition: str) -> CachingEncoder:
     """This process's encoder for a ``tokenizers`` definition. Special tokens in a text count as ordinary text."""
+    # Spark runs a task on each core already.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
@@ -123,7 +130,20 @@ def tokenizer_encoder(definition: str) -> CachingEncoder:
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
 
-    def encode_parts(parts: list[str]) -> list[bytes]:
+    def one_by_one(parts: list[str]) -> list[bytes]:
         return [np.array(tokenizer.encode(part, add_special_tokens=False).ids, ID).tobytes() for part in parts]
 
-    return CachingEncoder(encode_parts, by_words)
+    if not by_words:
+        return CachingEncoder(one_by_one, by_words)
+    # A byte-level token is spelt with one character per byte.
+    token_bytes = np.array([len(tokenizer.id_to_token(n) or "") for n in range(max(tokenizer.get_vocab().values()) + 1)])
+
+    def in_one_call(parts: list[str]) -> list[bytes]:
+        (encoding,) = tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, ID)
+        token_offsets, part_offsets = offsets_of(token_bytes[ids]), offsets_of([len(part.encode()) for part in parts])
+        if token_offsets[-1] != part_offsets[-1]:
+            return one_by_one(parts)
+        return unflatten(ids, np.searchsorted(token_offsets, part_offsets)).to_numpy(zero_copy_only=False).tolist()
+
+    return CachingEncoder(in_one_call, by_words)
