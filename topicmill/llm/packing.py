@@ -15,7 +15,7 @@ from topicmill.llm.batches import Batches, map_batches, offsets_of, slices, text
 from topicmill.llm.packing_plan import plan_runs
 from topicmill.llm.rows import unit_hash, with_sum_before
 from topicmill.llm.tokens import ID, read_tokenizer, tokenizer_encoder
-from topicmill.session import shuffle_partitions
+from topicmill.session import changed_settings, shuffle_partitions
 from topicmill.sources.scratch import materialize
 from topicmill.sources.tables import frame_from_rows
 
@@ -40,7 +40,10 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int, end_id: int, max_pad
     """
     if window < 1:
         raise ValueError("A sequence must hold at least one token.")
-    return place_pieces(materialize(cut_into_pieces(docs, tokenizer_file, window, end_id)), window, max_padding)
+    # Ids repeat too irregularly for Snappy, which has no entropy coder.
+    with changed_settings(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
+        pieces = materialize(cut_into_pieces(docs, tokenizer_file, window, end_id))
+    return place_pieces(pieces, window, max_padding)
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, window: int, end_id: int) -> DataFrame:
