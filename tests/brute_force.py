@@ -45,10 +45,18 @@ class Tables:
         return pq.read_table(f"{self.folder}/{table}.parquet").to_pylist()
 
     def unit_vectors(self, bags: dict[int, Counter]) -> dict[int, dict[str, float]]:
-        frequency = Counter(word for bag in self.train.values() for word in bag)
-        idf = {word: math.log(len(self.train) / count) for word, count in frequency.items()}
-        weighted = {key: {word: n * idf[word] for word, n in bag.items() if idf.get(word)} for key, bag in bags.items()}
-        return {key: unit(vector) for key, vector in weighted.items() if vector}
+        return unit_vectors(bags, self.train)
+
+
+def idf(corpus: dict[int, Counter]) -> dict[str, float]:
+    frequency = Counter(word for bag in corpus.values() for word in bag)
+    return {word: math.log(len(corpus) / count) for word, count in frequency.items()}
+
+
+def unit_vectors(bags: dict[int, Counter], corpus: dict[int, Counter]) -> dict[int, dict[str, float]]:
+    weights = idf(corpus)
+    weighted = {key: {word: n * weights[word] for word, n in bag.items() if weights.get(word)} for key, bag in bags.items()}
+    return {key: unit(vector) for key, vector in weighted.items() if vector}
 
 
 def unit(vector: dict[str, float]) -> dict[str, float]:
@@ -60,6 +68,15 @@ def dot(left: dict[str, float], right: dict[str, float]) -> float:
     return sum(left[word] * right[word] for word in left.keys() & right.keys())
 
 
+def components(pairs) -> dict:
+    """The least node that each node of the pairs is connected to."""
+    members = {}
+    for left, right in pairs:
+        united = members.get(left, {left}) | members.get(right, {right})
+        members.update(dict.fromkeys(united, united))
+    return {node: min(component) for node, component in members.items()}
+
+
 class Bayes:
     """Add-one multinomial naive Bayes over ``(label, word counts, weight)`` instances."""
 

@@ -114,7 +114,9 @@ def test_a_tie_goes_to_the_smallest_label(spark):
     assert_rows(predictions, [(1, "ccat"), (2, "ccat")])
 
 
-def test_more_classes_than_fit_in_one_block(spark):
+@pytest.mark.parametrize("max_inline_classes", [linear.MAX_INLINE_CLASSES, 30])
+def test_more_classes_than_fit_in_one_block_or_in_a_plan(spark, monkeypatch, max_inline_classes):
+    monkeypatch.setattr(linear, "MAX_INLINE_CLASSES", max_inline_classes)
     training = [(n, f"shared word{n} word{n // 2} word{n}", f"class{n:02d}") for n in range(2 * linear.BLOCK_WIDTH + 5)]
     unseen = [(1, "word3 shared word50 other"), (2, "word52"), (3, "")]
     plain = brute_force.Bayes((label, Counter(text.split()), 1) for _, text, label in training)
@@ -122,6 +124,6 @@ def test_more_classes_than_fit_in_one_block(spark):
     assert_rows(scores_of(spark, bayes.fit(documents(spark, training)), unseen), expected)
 
 
-def test_a_column_with_endless_classes_is_refused(spark):
+def test_operators_with_a_column_per_class_refuse_endless_classes(spark):
     with pytest.raises(ValueError, match="at most"):
-        linear.class_labels(spark.range(linear.MAX_CLASSES + 1).toDF("label"))
+        linear.class_labels(spark.range(linear.MAX_INLINE_CLASSES + 1).toDF("label"))

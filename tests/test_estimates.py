@@ -171,7 +171,7 @@ def test_related_articles(spark, tables):
     assert min(row.similarity for row in result) >= 0.5
     assert max(Counter(row.test_doc_id for row in result).values()) <= 5
     n_good = sum(row.similarity >= exact[row.test_doc_id][0] - 1e-9 for row in result)
-    assert n_good >= 0.97 * sum(map(len, exact.values()))
+    assert n_good == sum(map(len, exact.values()))
 
 
 def test_the_best_of_many_filled_in_templates_are_found(spark):
@@ -184,14 +184,14 @@ def test_the_best_of_many_filled_in_templates_are_found(spark):
     assert_rows(matches.select("query_id", "doc_id"), [(1, 0), (1, 1), (1, 2), (2, 20)])
 
 
-def test_a_crowded_word_is_split_without_losing_the_best_matches(spark):
+def test_a_crowded_word_is_split_without_losing_the_best_matches(spark, tight_memory):
     # A third of the archive is dominated by one word.
     crowd = [(n, ["storm"] * (10 + n) + [f"town{n}"]) for n in range(40)]
     others = [(n, [f"other{n}"]) for n in range(40, 120)]
     schema = "doc_id bigint, words array<string>"
     archive = frame_from_rows(spark, crowd + others, schema)
     queries = frame_from_rows(spark, [(1, ["storm"]), (2, ["storm"] * 12 + ["town3"])], schema)
-    matches = related_documents(archive, queries, k=2, min_similarity=0.5, crowd_size=5)
+    matches = related_documents(archive, queries, k=2, min_similarity=0.5)
     assert_rows(matches.select("query_id", "doc_id"), [(1, 39), (1, 38), (2, 3), (2, 39)])
 
 

@@ -1,14 +1,17 @@
 """The building blocks that keep jobs distributed: lookups, ranks and pair counts."""
 
 import random
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests import brute_force
 from tests.comparison import assert_rows
 from tests.plan_checks import plan_of
 from topicmill.operators import joins
+from topicmill.operators.components import connected_components
 from topicmill.operators.ordering import count_ordered_pairs, number_rows, top_per_group
 from topicmill.plans.evaluation import accuracy_by_bureau
 from topicmill.sources import filesystem, scratch
@@ -35,25 +38,64 @@ def broadcasts(monkeypatch):
     return seen
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_in_a_large_table_equals_a_plain_join(skewed_rows, large_table, tight_memory, how):
-    assert_rows(joins.lookup(skewed_rows, large_table, ["term"], how), skewed_rows.join(large_table.frame, "term", how))
+@pytest.fixture
+def demand(skewed_rows):
+    return scratch.Demand(skewed_rows.groupBy("term").agg(F.count("*").alias("uses")))
 
 
-def test_only_the_hot_entries_of_a_large_table_are_broadcast(skewed_rows, large_table, tight_memory, broadcasts):
-    joins.lookup(skewed_rows, large_table, ["term"], "left")
+@pytest.fixture
+def written_rows(monkeypatch):
+    """The sizes of the tables that lookups write."""
+    sizes = []
+    monkeypatch.setattr(joins, "store", lambda frame: sizes.append((stored := scratch.store(frame)).n_rows) or stored)
+    return sizes
+
+
+@pytest.mark.parametrize("in_small_batches", [None, False, True])
+def test_a_lookup_in_a_large_table_equals_a_plain_join(skewed_rows, large_table, demand, tight_memory, in_small_batches):
+    if in_small_batches is not None:
+        large_table = large_table.in_demand(replace(demand, in_small_batches=in_small_batches))
+    prepared = joins.Lookup(large_table, ["term"])
+    for how in ["inner", "left", "left_semi", "left_anti"]:
+        assert_rows(prepared.join(skewed_rows, how), skewed_rows.join(large_table.frame, "term", how))
+
+
+def test_only_hot_entries_are_broadcast_and_the_rows_are_not_copied(
+    skewed_rows, large_table, demand, tight_memory, broadcasts, written_rows
+):
+    joins.lookup(skewed_rows, large_table.in_demand(demand), ["term"], "left")
     hot_keys, hot_entries = broadcasts
     assert hot_keys.count() == 2
     assert_rows(hot_entries, [("k7", 7), ("k7", 407)])
+    assert max(written_rows) == 2
 
 
-def test_even_hot_entries_are_not_broadcast_if_they_are_too_large(spark, skewed_rows, tight_memory, broadcasts):
+def test_a_hot_key_too_large_to_broadcast_is_split_over_tasks(spark, skewed_rows, demand, tight_memory, setting, broadcasts):
     note = "repeat('x', if(id = 7, 5000, 1)) AS note"
     table = scratch.store(spark.range(400).selectExpr("concat('k', id) AS term", note))
-    assert_rows(joins.lookup(skewed_rows, table, ["term"]), skewed_rows.join(table.frame, "term"))
+    with setting("spark.sql.shuffle.partitions", 16), setting("spark.sql.adaptive.enabled", False):
+        joined = joins.lookup(skewed_rows, table.in_demand(demand), ["term"])
+        assert_rows(joined, skewed_rows.join(table.frame, "term"))
+        assert joined.where("term = 'k7'").select(F.spark_partition_id()).distinct().count() > 4
     assert all(scratch.measure(frame).n_bytes <= joins.broadcast_limit(spark) for frame in broadcasts)
 
 
+def test_a_small_batch_fetches_its_own_entries_and_shuffles_no_table(skewed_rows, large_table, demand, tight_memory):
+    prepared = joins.Lookup(large_table.in_demand(replace(demand, in_small_batches=True)), ["term"])
+    joined = prepared.join(skewed_rows.where("id IN (2, 3)"))
+    assert "SortMergeJoin" not in plan_of(joined)
+    assert_rows(joined, [("k2", 2, 2), ("k2", 2, 402), ("k7", 3, 7), ("k7", 3, 407)])
+
+
+def test_components_of_a_long_path_a_hub_and_a_random_graph(spark):
+    rng = random.Random(2)
+    path = rng.sample(range(-100, 0), 100)
+    pairs = [*zip(path, path[1:]), *((500, n) for n in range(400, 500)), *(rng.sample(range(300), 2) for _ in range(170))]
+    edges = frame_from_rows(spark, [(max(pair), min(pair)) for pair in pairs], "high bigint, low bigint")
+    roots = brute_force.components(pairs)
+    assert_rows(connected_components(edges).frame, [(node, root) for node, root in roots.items() if node != root])
+
+
 def test_measured_sizes_cover_nested_values(spark):
     nested = spark.range(10).selectExpr("map(repeat('k', 100), array(struct(repeat('v', 1000), id))) AS nested")
     stored = scratch.store(nested, n_maps="count(nested)")
@@ -109,3 +151,13 @@ def test_temporary_tables_go_and_others_stay(spark):
         (temporary,) = scratch.materialize(spark.range(1).coalesce(1)).inputFiles()
     assert filesystem.exists(spark, lasting)
     assert not filesystem.exists(spark, temporary)
+
+
+def test_a_loop_keeps_only_the_tables_of_its_last_step(spark):
+    steps, table, files = scratch.Steps(spark), spark.range(1).coalesce(1), []
+    for _ in range(3):
+        with steps.step():
+            table = scratch.materialize(table.selectExpr("id + 1 AS id"))
+        files += table.inputFiles()
+    assert [filesystem.exists(spark, file) for file in files] == [False, False, True]
+    assert_rows(table, [(3,)])

@@ -13,18 +13,20 @@ ColumnOrName = Column | str
 _PLAIN_TEXT = re.compile(r"[A-Za-z0-9 _]*")
 
 
-def sql_literal(value: str | int | float) -> str:
+def sql_literal(value: str | int | float | None) -> str:
     """Spell a value as Spark SQL.
 
     Long lists are far quicker to send to the JVM as one SQL string than as one ``lit`` each.
     Anything but plain text goes as hex, so no value can break out of its quotes.
     """
+    if value is None:
+        return "NULL"
     if isinstance(value, str):
         return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"CAST(X'{value.encode().hex()}' AS STRING)"
     return f"{value!r}D" if isinstance(value, float) else str(value)
 
 
-def sql_list(values: Iterable[str | int | float]) -> str:
+def sql_list(values: Iterable[str | int | float | None]) -> str:
     """Spell values as a comma-separated SQL list."""
     return ", ".join(map(sql_literal, values))
 

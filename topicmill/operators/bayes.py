@@ -12,20 +12,20 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicmill.functions.expressions import sql_list
 from topicmill.functions.scores import best_label
-from topicmill.functions.text import MIN_SCORED_LENGTH
+from topicmill.functions.text import MIN_SCORED_LENGTH, filter_scoring_tokens
 from topicmill.operators.joins import lookup
 from topicmill.operators.labels import attach_labels
-from topicmill.operators.linear import LinearScorer, collect_classes, gather_by_term
-from topicmill.operators.words import WordList, instance_postings, to_documents, word_occurrences
+from topicmill.operators.linear import LinearScorer, gather_by_term
+from topicmill.operators.words import WordList, document_term_counts, instance_postings, to_documents
 from topicmill.sources.scratch import Measured, measure, store
 
 # SQL for the sum over all classes of a row of counts.
 TOTAL_COUNT = "aggregate(map_values(counts), 0L, (total, n) -> total + n)"
+_TOTAL_WEIGHT = "aggregate(map_values(counts), 0D, (total, n) -> total + coalesce(n, 0))"
 
 
 @dataclass(frozen=True)
@@ -37,23 +37,25 @@ class NaiveBayes:
     :param classes: one row per ``label`` with its instances ``n_docs``, their words ``n_tokens``,
         and the model's ``n_instances`` and ``vocab_size``.
     :param alpha: the smoothing strength, or the name of the key column that holds it.
+    :param needs_words: whether a model without any vocabulary scores nothing. If not, it gives documents
+        without scored words their log priors, and all others null scores.
     """
 
     table: Measured
     classes: DataFrame
     keys: Sequence[str] = ()
     alpha: float | str = 1.0
+    needs_words: bool = True
 
     @property
     def words(self) -> Measured:
-        """The vocabulary rows of the table."""
-        return self.table.where("term IS NOT NULL")
+        """The vocabulary rows of the table. Words that were frequent in training will be looked up most."""
+        return self.table.in_demand(self.table.demand or _TOTAL_WEIGHT).where("term IS NOT NULL")
 
     @property
     def tally(self) -> DataFrame:
         """The model in the additive form of :func:`class_term_counts`."""
-        unfolded = self.table.frame.selectExpr(*self.keys, "term", "explode(counts) AS (label, term_count)")
-        return unfolded.select(*self.keys, "label", "term", "term_count")
+        return unfold_counts(self.table.frame, self.keys)
 
     @property
     def term_counts(self) -> DataFrame:
@@ -62,19 +64,25 @@ class NaiveBayes:
 
     @cached_property
     def scorer(self) -> LinearScorer:
-        """The model as weights. One without a vocabulary has no likelihoods and scores nothing."""
+        """The model as weights."""
         alpha = f"double({self.alpha})"
-        offsets = self.classes.where("vocab_size > 0").selectExpr(
+        offsets = self.classes.where("vocab_size > 0" if self.needs_words else "true").selectExpr(
             *self.keys,
             "label",
             "ln(n_docs / n_instances) AS intercept",
-            f"ln({alpha} / (n_tokens + {alpha} * vocab_size)) AS per_word",
+            f"ln(try_divide({alpha}, n_tokens + {alpha} * vocab_size)) AS per_word",
         )
         if isinstance(self.alpha, str):
             return LinearScorer(self.words, "counts[{label}]", offsets, self.keys, f"ln(1 + {{weight}} / {alpha})")
         return LinearScorer(self.words, f"ln(1 + counts[{{label}}] / {alpha})", offsets, self.keys)
 
 
+def unfold_counts(counts_by_term: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Turn rows of a ``term`` and its ``counts`` back into a tally."""
+    unfolded = counts_by_term.selectExpr(*keys, "term", "explode(counts) AS (label, term_count)")
+    return unfolded.select(*keys, "label", "term", "term_count")
+
+
 def class_term_counts(postings: DataFrame, keys: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Tally instance postings as ``(label, term, term_count)``; a null term counts the instances.
 
@@ -98,15 +106,40 @@ def class_stats(counts_by_term: DataFrame, keys: Sequence[str] = ()) -> DataFram
             F.expr("count_if(is_word AND position = 0) AS n_credited"),
         )
     )
-    return (
-        per_class.groupBy(*keys)
-        .agg(
-            F.expr("collect_list(struct(label, n_docs, n_tokens, n_terms)) AS classes"),
-            F.expr("sum(n_docs) AS n_instances"),
-            F.expr("sum(n_credited) AS vocab_size"),
+    return with_model_sizes(per_class, keys)
+
+
+def with_model_sizes(per_class: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``n_instances``, and replace ``n_credited``, a class's part of the vocabulary, by its sum ``vocab_size``."""
+    # No label is null; naming a partition just keeps Spark from warning about this small window.
+    whole_model = Window.partitionBy(*keys, F.isnull("label"))
+    sizes = {"n_instances": F.sum("n_docs").over(whole_model), "vocab_size": F.sum("n_credited").over(whole_model)}
+    return per_class.withColumns(sizes).drop("n_credited")
+
+
+def classes_after(classes: DataFrame, touched: DataFrame, changes: DataFrame) -> DataFrame:
+    """A model's ``classes`` once a tally of signed ``changes`` is added; ``touched`` is its tally of the changed words."""
+    amounts = touched.selectExpr("label", "term", "term_count AS before", "0L AS change").union(
+        changes.selectExpr("label", "term", "0L", "term_count")
+    )
+    of_word = "OVER (PARTITION BY term)"
+    in_vocabulary = f"int(sum(before + change) {of_word} > 0) - int(sum(before) {of_word} > 0)"
+    differences = (
+        amounts.repartition("term")
+        .groupBy("term", "label")
+        .agg(F.sum("before").alias("before"), F.sum("change").alias("change"))
+        .selectExpr(
+            "label",
+            "if(term IS NULL, change, 0) AS n_docs",
+            "if(term IS NULL, 0, change) AS n_tokens",
+            "if(term IS NULL, 0, int(before + change > 0) - int(before > 0)) AS n_terms",
+            f"if(term IS NOT NULL AND label = min(label) {of_word}, {in_vocabulary}, 0) AS n_credited",
         )
-        .selectExpr(*keys, "inline(classes)", "n_instances", "vocab_size")
     )
+    is_first = "label = min(label) OVER (PARTITION BY isnull(label))"
+    so_far = classes.selectExpr("*", f"if({is_first}, vocab_size, 0) AS n_credited").select(differences.columns)
+    totals = so_far.union(differences).groupBy("label").agg(*(F.sum(n).alias(n) for n in differences.columns[1:]))
+    return with_model_sizes(totals).where("n_docs > 0")
 
 
 def tally_instances(instances: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -132,17 +165,18 @@ def class_priors(model: NaiveBayes) -> DataFrame:
 
 def likelihood_divisors(model: NaiveBayes) -> Column:
     """A constant map from each class to the divisor of its likelihoods, *T* + *V* for add-one smoothing."""
-    classes = collect_classes(model.classes.selectExpr("label", f"n_tokens + double({model.alpha}) * vocab_size"))
-    return F.expr(f"CAST(map({', '.join(map(sql_list, classes))}) AS map<string, double>)")
+    entry = f"struct(label, n_tokens + double({model.alpha}) * vocab_size)"
+    return model.classes.selectExpr(f"map_from_entries(collect_list({entry}))").scalar()
 
 
 def _for_every_class(rows: DataFrame, model: NaiveBayes) -> DataFrame:
     """Unfold the ``counts`` of each row into a ``term_count`` and a smoothed ``prob`` for every class."""
     return (
-        rows.select("*", F.explode(likelihood_divisors(model)).alias("label", "divisor"))
+        rows.withColumn("divisors", likelihood_divisors(model))
+        .selectExpr("*", "explode(divisors) AS (label, divisor)")
         .selectExpr("*", "coalesce(counts[label], 0) AS term_count")
         .selectExpr("*", f"try_divide(term_count + double({model.alpha}), divisor) AS prob")
-        .drop("counts", "divisor")
+        .drop("counts", "divisors", "divisor")
     )
 
 
@@ -159,9 +193,12 @@ def lookup_class_counts(postings: DataFrame, model: NaiveBayes) -> DataFrame:
 
 
 def scoring_postings(docs: DataFrame, min_length: int = MIN_SCORED_LENGTH) -> DataFrame:
-    """The word occurrences of documents, with ``value`` 1 if long enough to be scored and else 0."""
-    occurrences = word_occurrences(docs, keep_wordless=True)
-    return occurrences.selectExpr("*", f"if(length(term) >= {min_length}, 1, 0) AS value")
+    """Each document's distinct words that are long enough to be scored, with their count as ``value``.
+
+    A document without any keeps one posting, with a null term.
+    """
+    scored = docs.withColumn("words", filter_scoring_tokens("words", min_length))
+    return document_term_counts(scored, keep_wordless=True).withColumnRenamed("term_count", "value")
 
 
 def score_documents(docs: DataFrame, model: NaiveBayes, min_length: int = MIN_SCORED_LENGTH) -> DataFrame:

@@ -22,17 +22,16 @@ from topicmill.session import concurrently
 
 MIN_CONFIDENCE, MAX_CONFIDENCE = 0.0001, 0.9999
 
-# The evidence is logarithmic and is counted on a grid of this step, up to this value. That makes
-# at most 201 x 201 cells to collect, however many articles there are.
+# The evidence is logarithmic and is counted on a grid of this step. No text has 2^31 words, so that
+# makes fewer than 260 x 220 cells to collect, however many articles there are.
 GRID_STEP = 0.1
-GRID_END = 20.0
 
 NEWTON_STEPS = 25
 
 
 def _evidence() -> list[Column]:
     """The logarithms of a scored document's winning margin and length."""
-    return [F.least(F.log1p(value), F.lit(GRID_END)) for value in (margin("scores"), F.col("length"))]
+    return [F.log1p(margin("scores")), F.log1p("length")]
 
 
 @dataclass(frozen=True)

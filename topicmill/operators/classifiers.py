@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from topicmill.operators.bayes import NaiveBayes
 from topicmill.operators.joins import lookup
 from topicmill.operators.labels import explode_labels
 from topicmill.operators.linear import LinearScorer, collect_classes, gather_by_term
-from topicmill.operators.words import instance_postings, word_occurrences
+from topicmill.operators.words import document_term_counts, instance_postings
 from topicmill.sources.scratch import Measured, store
 
 # The label of a class that holds every training document. No real label is empty.
@@ -38,10 +40,10 @@ def fit_with_and_without(docs: DataFrame) -> tuple[NaiveBayes, DataFrame]:
 def tag_documents(training_docs: DataFrame, docs: DataFrame) -> DataFrame:
     """Decide each label on its own, against the documents that lack it: ``(doc_id, label, log_odds)`` for each yes."""
     model, classes = fit_with_and_without(training_docs)
-    offsets = classes.where("n_docs < all_docs AND vocab_size > 0").selectExpr(
+    offsets = classes.where("n_docs < all_docs").selectExpr(
         "label",
         "ln(n_docs / (all_docs - n_docs)) AS intercept",
-        "ln((all_tokens - n_tokens + vocab_size) / (n_tokens + vocab_size)) AS per_word",
+        "ln(try_divide(all_tokens - n_tokens + vocab_size, n_tokens + vocab_size)) AS per_word",
     )
     inside = "coalesce(counts[{label}], 0)"
     scorer = LinearScorer(model.words, f"ln(({inside} + 1) / (counts['{EVERY_DOCUMENT}'] - {inside} + 1))", offsets)
@@ -66,7 +68,8 @@ def score_by_complement(docs: DataFrame, model: NaiveBayes) -> DataFrame:
 def suggest_labels(docs: DataFrame, model: NaiveBayes, k: int, decimals: int = 6) -> DataFrame:
     """Each document's ``k`` best classes as ``(doc_id, label_rank, label, score)``."""
     top = F.slice(ranked("scores", decimals), 1, k)
-    entries = bayes.score_documents(docs, model).select("doc_id", F.posexplode(top).alias("position", "entry"))
+    scored = bayes.score_documents(docs, replace(model, needs_words=False))
+    entries = scored.select("doc_id", F.posexplode(top).alias("position", "entry"))
     return entries.selectExpr("doc_id", "position + 1 AS label_rank", "entry.label", "entry.score")
 
 
@@ -89,20 +92,6 @@ def predict_per_group(instances: DataFrame, docs: DataFrame, group: str, decimal
     )
 
 
-def _hashed(postings: DataFrame, n_buckets: int) -> DataFrame:
-    return postings.withColumn("term", F.expr(f"if(term IS NULL, NULL, pmod(xxhash64(term), {n_buckets}))"))
-
-
-def tally_hashed(instances: DataFrame, n_buckets: int) -> DataFrame:
-    """Tally hash buckets of words, for a model that has no words and at most ``n_buckets`` counts per class."""
-    return bayes.class_term_counts(_hashed(instance_postings(instances), n_buckets))
-
-
-def predict_hashed(docs: DataFrame, model: NaiveBayes, n_buckets: int) -> DataFrame:
-    """Predict with the model of a :func:`tally_hashed`."""
-    return bayes.choose(model.scorer.score(_hashed(bayes.scoring_postings(docs), n_buckets)))
-
-
 def _with_word_share(docs: DataFrame) -> DataFrame:
     return docs.selectExpr("*", "1 / greatest(size(words), 1) AS share")
 
@@ -116,9 +105,10 @@ def fit_tfidf_weighted(instances: DataFrame, idf: Measured, alpha: float) -> Nai
 
 def score_tfidf_weighted(docs: DataFrame, model: NaiveBayes, idf: Measured) -> DataFrame:
     """Score documents with a :func:`fit_tfidf_weighted` model. Words of any length count; unknown ones weigh 0."""
-    occurrences = word_occurrences(_with_word_share(docs), keep_wordless=True)
-    postings = lookup(occurrences, idf.select("term", "idf"), ["term"], "left")
-    return model.scorer.score(postings.selectExpr("*", "share * idf AS value").drop("share", "idf"))
+    counted = document_term_counts(_with_word_share(docs), keep_wordless=True)
+    postings = lookup(counted, tfidf.idf_by_term(idf), ["term"], "left")
+    weighted = postings.selectExpr("*", "term_count * share * idf AS value").drop("term_count", "share", "idf")
+    return replace(model, needs_words=False).scorer.score(weighted)
 
 
 def predict_nearest_centroid(corpus: DataFrame, label_lists: DataFrame, docs: DataFrame) -> DataFrame:

@@ -13,8 +13,8 @@ from topicmill.operators.bayes import NaiveBayes
 from topicmill.operators.classifiers import EVERY_DOCUMENT, fit_with_and_without
 from topicmill.operators.joins import lookup
 from topicmill.operators.ordering import top_per_group
-from topicmill.operators.words import document_term_counts, instance_postings
-from topicmill.sources.scratch import Measured, store
+from topicmill.operators.words import instance_postings
+from topicmill.sources.scratch import Measured, materialize, store
 
 
 def _best_words(rows: DataFrame, per: str, by: str, decimals: int, k: int) -> DataFrame:
@@ -61,8 +61,9 @@ def explain_predictions(docs: DataFrame, model: NaiveBayes, k: int) -> DataFrame
 
     A word's ``contribution`` is its count times the log ratio of its likelihoods in the two classes.
     """
+    postings = materialize(bayes.scoring_postings(docs.select("doc_id", "words")))
     top_two = (
-        bayes.score_documents(docs, model)
+        model.scorer.score(postings)
         .where("size(scores) > 1")
         .select("doc_id", ranked("scores").alias("ranking"))
         .selectExpr("doc_id", "ranking[0].label AS prediction", "ranking[1].label AS runner_up")
@@ -71,11 +72,10 @@ def explain_predictions(docs: DataFrame, model: NaiveBayes, k: int) -> DataFrame
     divisors = bayes.likelihood_divisors(model)
     top_two = top_two.withColumns({f"{role}_divisor": divisors[F.col(role)] for role in roles})
 
-    scored_words = docs.join(top_two, "doc_id").withColumn("words", filter_scoring_tokens("words"))
     first, second = (f"((coalesce(counts[{role}], 0) + 1) / {role}_divisor)" for role in roles)
     contributions = (
-        lookup(document_term_counts(scored_words), model.words, ["term"], "left")
-        .selectExpr("doc_id", "prediction", "runner_up", "term", f"term_count * ln({first} / {second}) AS contribution")
+        lookup(postings.join(materialize(top_two), "doc_id"), model.words, ["term"], "left")
+        .selectExpr("doc_id", "prediction", "runner_up", "term", f"value * ln({first} / {second}) AS contribution")
         .where("contribution > 0")
     )
     return _best_words(contributions, "doc_id", "contribution", decimals=9, k=k)

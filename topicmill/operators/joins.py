@@ -1,70 +1,106 @@
 """Joining many rows to a lookup table that may or may not fit in memory.
 
 Word frequencies are so uneven that a plain shuffle join on the word sends a large share of the
-corpus to a few tasks, and vocabularies grow too far to be broadcast blindly.
+corpus to a few tasks, and vocabularies grow too far to be broadcast blindly. Keys are told apart
+by their hash here, which covers null keys too; a collision merely treats another key as frequent.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.session import broadcast_limit
-from topicmill.sources.scratch import Measured, measure, store
+from topicmill.session import broadcast_limit, shuffle_partitions
+from topicmill.sources.scratch import ROW_OVERHEAD, Measured, store
 
-# By Zipf's law, about this many times fewer words reach a given share of a text than could.
-HOT_KEY_HEADROOM = 16
+# A key is split over several tasks if it has more than this share of an average task's rows.
+CROWDED_SHARE = 0.5
 
 
 def lookup(rows: DataFrame, table: Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join ``rows`` to ``table``; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-
-    A table within :func:`broadcast_limit` is broadcast. Of a larger one, only the entries for the
-    keys that ``rows`` use most are broadcast, and the remaining rows are joined by shuffle. The
-    result is the same either way.
-    """
-    limit = broadcast_limit(rows.sparkSession)
-    if table.n_bytes <= limit:
-        return rows.join(F.broadcast(table.frame), list(keys), how)
-    return _split_join(rows, table, list(keys), how, limit)
+    """Equi-join ``rows`` to ``table``; ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
+    return Lookup(table, keys).join(rows, how)
 
 
-def _split_join(rows: DataFrame, table: Measured, keys: list[str], how: str, limit: int) -> DataFrame:
-    """Broadcast-join the hot keys and shuffle-join the others.
+class Lookup:
+    """A table to be joined to rows. The plan follows its measured size, the result is always the same.
 
-    Keys are told apart by their hash, which covers null keys too; a collision merely makes another key hot.
+    A table within :func:`broadcast_limit` is broadcast. A larger one is joined by shuffle, with each
+    crowded key split over several tasks. If it knows its :class:`~topicmill.sources.scratch.Demand`,
+    as a model does from its own counts, the most used entries are broadcast and only the other rows
+    are shuffled; that choice is made once. If not, the rows' keys are counted. The rows are never
+    copied, so they are computed twice and must be deterministic.
     """
-    if rows.select(keys).dtypes != table.frame.select(keys).dtypes:
-        raise TypeError(f"The join keys {keys} must have the same types on both sides.")
-    # The rows are read three times, which is cheaper from a written copy than by tokenising again.
-    stored = measure(rows) if rows.is_cached else store(rows)
-    key_hash = F.xxhash64(*keys)
-    hot_keys, hot_entries, all_are_hot = _hot_part(stored, table, key_hash, limit)
-    if all_are_hot:
-        return stored.frame.join(F.broadcast(hot_entries), keys, how)
-
-    is_hot = key_hash == F.col("hot_key")
-    hot_rows, cold_rows = (stored.frame.join(hot_keys, is_hot, side) for side in ("left_semi", "left_anti"))
-    by_broadcast = hot_rows.join(F.broadcast(hot_entries), keys, how)
-    return by_broadcast.unionByName(cold_rows.join(table.frame.hint("merge"), keys, how))
-
-
-def _hot_part(rows: Measured, table: Measured, key_hash: Column, limit: int) -> tuple[DataFrame, DataFrame, bool]:
-    """The hashes of the most used keys whose entries fit in ``limit``, those entries, and whether that is all keys.
-
-    About ``capacity`` entries fit, and no more keys than that can each have ``1 / capacity`` of the
-    rows. So unless their entries are unusually large, no key above that share is left for the shuffle.
-    """
-    capacity = max(1, table.n_rows * limit // table.n_bytes)
-    min_uses = max(1, rows.n_rows // (capacity * HOT_KEY_HEADROOM))
-    uses = rows.frame.groupBy(key_hash.alias("hot_key")).count()
-    while True:
-        hot = store(uses.where(F.col("count") >= min_uses), n_covered="coalesce(sum(count), 0)")
-        if hot.n_rows <= capacity:
-            hot_keys = F.broadcast(hot.frame.select("hot_key"))
-            entries = store(table.frame.join(hot_keys, key_hash == F.col("hot_key"), "left_semi"))
-            if entries.n_bytes <= limit:
-                return hot_keys, entries.frame, hot.totals["n_covered"] == rows.n_rows
-        uses, min_uses = hot.frame, min_uses * 4
+
+    def __init__(self, table: Measured, keys: Sequence[str]):
+        self._table = table
+        self._keys = list(keys)
+        self._key_hash = F.xxhash64(*keys)
+        self._limit = broadcast_limit(table.frame.sparkSession)
+        self._demand = table.demand if table.demand and set(keys) <= set(table.demand.uses.columns) else None
+        if self._demand and table.n_bytes > self._limit:
+            uses = self._demand.uses.select(self._key_hash.alias("key_hash"), "uses")
+            self._hot_keys, self._hot_entries, self._crowded = self._prepare(uses)
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join ``rows`` to the table, as in :func:`lookup`."""
+        table, keys = self._table.frame, self._keys
+        if self._table.n_bytes <= self._limit:
+            return rows.join(F.broadcast(table), keys, how)
+        if rows.select(keys).dtypes != table.select(keys).dtypes:
+            raise TypeError(f"The join keys {keys} must have the same types on both sides.")
+        if not self._demand:
+            uses = rows.groupBy(self._key_hash.alias("key_hash")).agg(F.count("*").alias("uses"))
+            return self._shuffle_join(rows, how, _crowded_keys(uses))
+
+        is_hot = self._key_hash == F.col("key_hash")
+        hot_rows, cold_rows = (rows.join(self._hot_keys, is_hot, side) for side in ("left_semi", "left_anti"))
+        return hot_rows.join(self._hot_entries, keys, how).unionByName(self._join_cold(cold_rows, how))
+
+    def _prepare(self, uses: DataFrame) -> tuple[DataFrame, DataFrame, Measured]:
+        """The most used keys whose entries fit the limit, those entries, and the crowded ones among the other keys."""
+        table = self._table
+        uses = uses.withColumn("level", F.expr("floor(4 * log2(1 + uses))"))
+        # There are four levels for each doubling, so a few hundred at most.
+        levels = sorted(uses.where("level IS NOT NULL").groupBy("level").count().collect(), reverse=True)
+        n_keys_from = dict(zip((level for level, _ in levels), accumulate(n_keys for _, n_keys in levels)))
+        capacity = self._limit / (table.n_bytes / table.n_rows + ROW_OVERHEAD + 8)
+        while True:
+            lowest = min((level for level, n_keys in n_keys_from.items() if n_keys <= capacity), default=None)
+            is_hot = F.lit(False) if lowest is None else F.col("level") >= lowest
+            hot_keys = F.broadcast(store(uses.where(is_hot).select("key_hash")).frame)
+            entries = store(table.frame.join(hot_keys, self._key_hash == F.col("key_hash"), "left_semi"))
+            if entries.n_bytes <= self._limit:
+                return hot_keys, F.broadcast(entries.frame), _crowded_keys(uses.where(~is_hot))
+            capacity = n_keys_from[lowest] / 2
+
+    def _join_cold(self, rows: DataFrame, how: str) -> DataFrame:
+        """For a small batch, cut the table down to the batch's keys, so that the table is never shuffled."""
+        if self._demand.in_small_batches and (asked := store(rows.select(self._keys).distinct())).n_bytes <= self._limit:
+            entries = store(self._table.frame.join(F.broadcast(asked.frame), self._keys, "left_semi"))
+            return lookup(rows, entries, self._keys, how)
+        return self._shuffle_join(rows, how, self._crowded)
+
+    def _shuffle_join(self, rows: DataFrame, how: str, crowded: Measured) -> DataFrame:
+        """Deal the rows of a crowded key into parts by their own values, and give each part the key's entries."""
+        if not crowded.n_rows:
+            return rows.join(self._table.frame.hint("merge"), self._keys, how)
+
+        def with_part(side: DataFrame, part: str) -> DataFrame:
+            marked = side.join(F.broadcast(crowded.frame), self._key_hash == F.col("key_hash"), "left")
+            return marked.withColumn("key_part", F.expr(part)).drop("key_hash", "key_parts")
+
+        hashable = ", ".join(f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind)
+        dealt = with_part(rows, f"pmod(xxhash64({hashable}), coalesce(key_parts, 1))")
+        repeated = with_part(self._table.frame, "explode(sequence(0L, coalesce(key_parts, 1) - 1))")
+        return dealt.join(repeated.hint("merge"), [*self._keys, "key_part"], how).drop("key_part")
+
+
+def _crowded_keys(uses: DataFrame) -> Measured:
+    """Each ``key_hash`` that needs several ``key_parts``. There can't be more than two per shuffle partition."""
+    rows_per_part = uses.agg(F.sum("uses")).scalar() * CROWDED_SHARE / shuffle_partitions(uses.sparkSession)
+    key_parts = F.ceil(F.try_divide("uses", rows_per_part)).alias("key_parts")
+    return store(uses.select("key_hash", key_parts).where("key_parts > 1"))

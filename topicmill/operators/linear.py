@@ -11,16 +11,17 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from topicmill.functions.expressions import let, sql_list
-from topicmill.operators.joins import lookup
-from topicmill.sources.scratch import Measured, store
+from topicmill.operators.joins import Lookup, lookup
+from topicmill.sources.scratch import Measured, materialize, store
 
-# Every document is scored for every class, so a column with more values than this is no class column.
-MAX_CLASSES = 10_000
+# Up to this many classes are spelt out in a query plan. The scorer reads more from a table.
+MAX_INLINE_CLASSES = 10_000
 
 # More classes than this are laid out as several rows per term, which keeps generated code small.
 BLOCK_WIDTH = 24
@@ -31,13 +32,17 @@ FanOut = Callable[[DataFrame], DataFrame]
 
 
 def collect_classes(classes: DataFrame) -> list[Row]:
-    """The rows of a table with one row per class, sorted, after checking that there aren't too many."""
-    rows = classes.orderBy(classes.columns[0]).take(MAX_CLASSES + 1)
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"A model can have at most {MAX_CLASSES} classes; check the label column.")
+    """The rows of a table with one row per class, sorted, for the operators that need a column for each."""
+    rows = _first_classes(classes)
+    if len(rows) > MAX_INLINE_CLASSES:
+        raise ValueError(f"This operator takes at most {MAX_INLINE_CLASSES} classes; check the label column.")
     return rows
 
 
+def _first_classes(classes: DataFrame) -> list[Row]:
+    return classes.orderBy(classes.columns[0]).take(MAX_INLINE_CLASSES + 1)
+
+
 def class_labels(classes: DataFrame) -> list[Label]:
     """The distinct values of ``label``, sorted."""
     return [row.label for row in collect_classes(classes.select("label").distinct())]
@@ -72,25 +77,45 @@ class LinearScorer:
         self._keys = list(keys)
         self._adjusted = adjusted
         self._join_keys = [*(key for key in keys if key in table.frame.columns), "term"]
+        in_label_order = F.expr("sort_array(collect_list(struct(label, intercept, per_word))) AS offsets")
         if keys:
-            per_model = F.expr("sort_array(collect_list(struct(label, intercept, per_word))) AS offsets")
-            self._offsets = store(offsets.groupBy(*keys).agg(per_model))
-            self.labels = class_labels(self._offsets.frame.selectExpr("explode(offsets.label) AS label"))
+            self._offsets = store(offsets.groupBy(*keys).agg(in_label_order))
+            offsets = self._offsets.frame.selectExpr("explode(offsets.label) AS label").distinct()
+        elif isinstance(offsets, DataFrame):
+            offsets = offsets.select("label", "intercept", "per_word")
+        self._classes = _first_classes(offsets) if isinstance(offsets, DataFrame) else offsets
+
+        if len(self._classes) > MAX_INLINE_CLASSES and isinstance(offsets, DataFrame):
+            self._classes = materialize(offsets)
+            self._n_labels = self._classes.count()
+            self._label_array = self._classes.selectExpr("sort_array(collect_list(label))").scalar()
+            self._offset_array = None if keys else self._classes.select(in_label_order).scalar()
         else:
-            is_table = isinstance(offsets, DataFrame)
-            self._offsets = collect_classes(offsets.select("label", "intercept", "per_word")) if is_table else offsets
-            self.labels = [label for label, _, _ in self._offsets]
-        self._n_blocks = max(1, math.ceil(len(self.labels) / BLOCK_WIDTH))
-        self._width = max(1, math.ceil(len(self.labels) / self._n_blocks))
+            self._n_labels = len(self._classes)
+            label_type = "int" if self.labels and isinstance(self.labels[0], int) else "string"
+            entries = ", ".join(f"struct({sql_list(offset)})" for offset in self._classes)
+            kind = f"array<struct<label: {label_type}, intercept: double, per_word: double>>"
+            self._label_array = F.expr(f"CAST(array({sql_list(self.labels)}) AS array<{label_type}>)")
+            self._offset_array = None if keys else F.expr(f"CAST(array({entries}) AS {kind})")
+
+        self._n_blocks = max(1, math.ceil(self._n_labels / BLOCK_WIDTH))
+        self._width = max(1, math.ceil(self._n_labels / self._n_blocks))
         self._slots = [f"w{slot}" for slot in range(self._width)]
-        self._weights = self._lay_out(table, weight)
+        self._weights = Lookup(self._lay_out(table, weight), self._join_keys)
+
+    @property
+    def labels(self) -> list[Label]:
+        """The classes in the order of the scores."""
+        if isinstance(self._classes, DataFrame):
+            return class_labels(self._classes)
+        return [entry[0] for entry in self._classes]
 
     def _lay_out(self, table: Measured, weight: str) -> Measured:
         """Give each class a column ``w0``, ``w1`` and so on, in as many blocks as the classes need."""
-        in_class = f"label -> double({weight.format(label='label')})"
-        weights = f"transform(array({sql_list(self.labels)}), {in_class})" if self.labels else "array(0D)"
+        weights = f"transform(labels, label -> double({weight.format(label='label')}))" if self._n_labels else "array(0D)"
         columns = {name: f"get(weights, {slot})" for slot, name in enumerate(self._slots)}
-        as_array = table.select(*self._join_keys, weights=weights)
+        with_labels = replace(table, frame=table.frame.withColumn("labels", self._label_array))
+        as_array = with_labels.select(*self._join_keys, weights=weights)
         if self._n_blocks == 1:
             return as_array.select(*self._join_keys, **columns)
 
@@ -101,7 +126,8 @@ class LinearScorer:
         )
         # Every term keeps its first block, so that the postings matched there add up to the document's length.
         needed = blocks.where("block = 0 OR array_max(weights) IS NOT NULL")
-        return store(needed.selectExpr("*", *(f"{sql} AS {name}" for name, sql in columns.items())).drop("weights"))
+        in_columns = needed.selectExpr("*", *(f"{sql} AS {name}" for name, sql in columns.items())).drop("weights")
+        return replace(store(in_columns), demand=table.demand)
 
     def score(
         self, postings: DataFrame, document: Sequence[str] | None = None, fan_out: FanOut | None = None
@@ -114,7 +140,7 @@ class LinearScorer:
         To score each document with several models that share the table, let ``fan_out`` repeat the
         postings for each of them. It runs after the join, so a posting is still looked up only once.
         """
-        matched = lookup(postings, self._weights, self._join_keys, "left")
+        matched = self._weights.join(postings, "left")
         matched = fan_out(matched) if fan_out else matched
         document = list(document or matched.drop("term", "value", "block", *self._slots).columns)
         return self._with_scores(self._sum_weights(matched, document)).select(*document, "length", "scores")
@@ -140,15 +166,14 @@ class LinearScorer:
         )
 
     def _with_scores(self, docs: DataFrame) -> DataFrame:
-        """Add each class's offsets to the document's sum for it."""
-        entry = "struct(class.label, class.intercept + class.per_word * length + coalesce({}, 0) AS score)".format
-        sums = f"slice(sums, 1, {len(self.labels)})"
+        """Add each class's offsets to the document's sum for it. A null ``per_word`` only matters if there are words."""
+        offset = "class.intercept + if(length = 0, 0, class.per_word * length)"
+        entry = f"struct(class.label, {offset} + coalesce({{}}, 0) AS score)".format
+        sums = f"slice(sums, 1, {self._n_labels})"
         if self._keys:
-            by_label = f"map_from_arrays(CAST(array({sql_list(self.labels)}) AS array<string>), {sums})"
+            by_label = f"map_from_arrays(all_labels, {sums})"
             scores = f"transform(array({by_label}), sums -> transform(offsets, class -> {entry('sums[class.label]')}))"
-            return lookup(docs, self._offsets, self._keys, "left").selectExpr("*", f"{scores}[0] AS scores")
-
-        label_type = "int" if self.labels and isinstance(self.labels[0], int) else "string"
-        kind = f"array<struct<label: {label_type}, intercept: double, per_word: double>>"
-        offsets = f"CAST(array({', '.join(f'struct({sql_list(offset)})' for offset in self._offsets)}) AS {kind})"
-        return docs.selectExpr("*", f"zip_with({offsets}, {sums}, (class, total) -> {entry('total')}) AS scores")
+            with_offsets = lookup(docs, self._offsets, self._keys, "left").withColumn("all_labels", self._label_array)
+            return with_offsets.selectExpr("*", f"{scores}[0] AS scores")
+        scores = f"zip_with(offsets, {sums}, (class, total) -> {entry('total')}) AS scores"
+        return docs.withColumn("offsets", self._offset_array).selectExpr("*", scores)

@@ -10,7 +10,7 @@ from topicmill.functions.scores import posteriors
 from topicmill.functions.text import MIN_SCORED_LENGTH, bag_of_words
 from topicmill.operators.bayes import NaiveBayes, class_stats, score_documents
 from topicmill.operators.words import cached_postings
-from topicmill.sources.scratch import materialize, store
+from topicmill.sources.scratch import Steps, materialize, store
 
 
 def _postings(docs: DataFrame) -> DataFrame:
@@ -46,13 +46,15 @@ def self_train(model: NaiveBayes, unlabelled: DataFrame, n_iterations: int) -> D
         return score_documents(unlabelled, model)
     counts = F.expr(f"map({', '.join(f'{labels[i]}, coalesce(sum(count_{i}), 0)' for i in labels)}) AS counts")
 
-    with cached_postings(unlabelled, _postings) as postings:
+    steps = Steps(unlabelled.sparkSession)
+    with cached_postings(unlabelled, _postings, unlabelled.count()) as postings:
         labelled, n_folded = _labelled_counts(model, postings, labels)
         for _ in range(n_iterations):
-            shares = model.scorer.score(postings, ["doc_id"]).select("doc_id", posteriors("scores").alias("shares"))
-            fractional = postings.join(shares.hint("merge"), "doc_id").selectExpr(
-                "term", *(f"term_count * shares[{i}] AS count_{i}" for i in labels)
-            )
-            table = store(labelled.unionByName(fractional).groupBy("term").agg(counts))
+            with steps.step():
+                shares = model.scorer.score(postings, ["doc_id"]).select("doc_id", posteriors("scores").alias("shares"))
+                fractional = postings.join(shares.hint("merge"), "doc_id").selectExpr(
+                    "term", *(f"term_count * shares[{i}] AS count_{i}" for i in labels)
+                )
+                table = store(labelled.unionByName(fractional).groupBy("term").agg(counts))
             model = NaiveBayes(table, class_stats(table.frame).withColumn("vocab_size", F.col("vocab_size") + n_folded))
         return materialize(model.scorer.score(postings, ["doc_id"]))

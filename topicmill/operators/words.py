@@ -102,14 +102,14 @@ def term_counts_with_length(docs: DataFrame, keep_wordless: bool = False) -> Dat
 
 
 @contextmanager
-def cached_postings(docs: DataFrame, to_postings: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+def cached_postings(docs: DataFrame, to_postings: Callable[[DataFrame], DataFrame], n_docs: int) -> Iterator[DataFrame]:
     """Cache the postings of documents for an iterative job, so that summing or joining by ``doc_id`` needs no shuffle.
 
     The cache ends with the block, so results should be written before that. Spark rebuilds whatever
     a lost executor held.
     """
     cores = docs.sparkSession.sparkContext.defaultParallelism
-    layout = (max(cores, docs.count() // DOCS_PER_CACHED_PARTITION), "doc_id")
+    layout = (max(cores, n_docs // DOCS_PER_CACHED_PARTITION), "doc_id")
     # Documents are cheaper to move than postings. Spark skips the second shuffle if the first one still holds.
     cached = to_postings(docs.repartition(*layout)).repartition(*layout).sortWithinPartitions("doc_id").persist()
     try:

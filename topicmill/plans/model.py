@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import astuple
+from dataclasses import astuple, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,9 +75,13 @@ def term_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_with_saved_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every test article's log score for every topic, from a saved model and its own stop list."""
+    """Every test article's log score for every topic, from a saved model and its own stop list.
+
+    If the model has no words at all, the scores of an article with scored words are null.
+    """
     archive = Archive(spark, tables_dir)
-    scored = train_and_reload(archive).score(archive.texts("test_docs"))
+    saved = train_and_reload(archive)
+    scored = replace(saved, model=replace(saved.model, needs_words=False)).score(archive.texts("test_docs"))
     return scored.selectExpr("doc_id", "inline(scores) AS (topic, score)")
 
 

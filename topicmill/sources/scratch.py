@@ -58,6 +58,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_temporary_folder.get() or application_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """An unused path in the shared folder for a result that should outlast the application."""
+    return f"{shared_root(spark)}/topicmill-outputs/{name}-{uuid.uuid4().hex[:12]}"
+
+
 class _StepFolder:
     """A new folder that takes all scratch tables made inside a ``with`` block."""
 
@@ -105,6 +110,18 @@ class Steps:
         self._previous = folder
 
 
+@dataclass(frozen=True)
+class Demand:
+    """What is known in advance about the rows that will be joined to a table. It only shapes the plan.
+
+    :param uses: the key columns, and as ``uses`` roughly how often each key will be asked for.
+    :param in_small_batches: whether the rows will come a few at a time, again and again.
+    """
+
+    uses: DataFrame
+    in_small_batches: bool = False
+
+
 @dataclass(frozen=True)
 class Measured:
     """A table that is cheap to read again, with upper bounds on its size in memory."""
@@ -113,12 +130,19 @@ class Measured:
     n_rows: int
     column_bytes: Mapping[str, int]
     totals: Mapping[str, Any]
+    demand: Demand | None = None
 
     @property
     def n_bytes(self) -> int:
         """The memory that the table needs as the hashed side of a join."""
         return self.n_rows * ROW_OVERHEAD + sum(self.column_bytes.values())
 
+    def in_demand(self, demand: Demand | str) -> Measured:
+        """The table with a known demand, which can be given as SQL for the uses of each row's key."""
+        if isinstance(demand, str):
+            demand = Demand(self.frame.selectExpr("*", f"{demand} AS uses"))
+        return replace(self, demand=demand)
+
     def where(self, condition: Column | str) -> Measured:
         """Some of the rows. The bounds still hold."""
         return replace(self, frame=self.frame.where(condition))
