@@ -6,7 +6,9 @@ from tests import archives
 from tests.archives import TINY_TABLES, at
 from tests.comparison import assert_matches_sql, assert_rows
 from topicmill.archive import Archive
+from topicmill.jobs import models
 from topicmill.jobs.models import load_model, save_model
+from topicmill.operators import bayes
 from topicmill.operators.counts import vocabulary
 from topicmill.operators.words import to_documents
 from topicmill.plans import feeds_sql
@@ -130,6 +132,43 @@ def test_model_updates_leave_no_trace_of_superseded_messages(spark, archive, run
     )
 
 
+def test_a_batch_of_one_message_writes_only_its_own_words_and_the_totals(spark, archive, tmp_path):
+    save_model(archive.tally(), archive.stop_list, str(tmp_path / "model"))
+    messages = combine_feeds(archive.table("article_feed"), archive.table("label_feed"))
+    ModelUpdater(spark, str(tmp_path / "model"), str(tmp_path / "corpus")).apply(messages.where("doc_id = 40"), 0)
+    (version,) = (tmp_path / "model").glob("v000001-*")
+    assert {path.name for path in version.iterdir() if path.is_dir()} == {"counts", "classes"}
+    written = spark.read.parquet(str(version / "counts"))
+    assert_rows(bayes.unfold_counts(written), [("ecat", None, 2), ("ecat", "gusher", 2)])
+
+
+def test_changes_to_a_model_are_folded_together_and_equal_training_from_scratch(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(models, "MAX_PARTS", 3)
+    schema = "label string, term string, term_count bigint"
+    start = [("a", None, 1), *(("a", f"word{n}", 1) for n in range(30))]
+    changes = [
+        [("b", None, 1), ("b", "word0", 2), ("b", "rare", 1)],
+        [("a", "word1", -1), ("a", "word0", -1), ("c", None, 1)],
+        [("b", None, -1), ("b", "word0", -2), ("b", "rare", -1), ("c", "rare", 4)],
+    ]
+    version = save_model(frame_from_rows(spark, start, schema), None, str(tmp_path))
+    for change in changes:
+        version = models.update_model(version, frame_from_rows(spark, change, schema))
+    everything = bayes.class_term_counts(frame_from_rows(spark, sum(changes, start), schema), weight="term_count")
+    expected, updated = bayes.from_tally(everything.where("term_count > 0")), load_model(spark, str(tmp_path)).model
+    assert_rows(updated.tally, expected.tally)
+    assert_rows(updated.classes, expected.classes)
+    assert len({path.split("/")[-3] for path in updated.tally.inputFiles()}) == 2
+
+
+def test_a_correction_to_an_old_article_does_not_read_all_articles_since(spark, tmp_path):
+    table = running_table.RunningTable(spark, str(tmp_path), "doc_id bigint")
+    table.apply(0, spark.range(1000).toDF("doc_id"))
+    changes = table.apply(1, frame_from_rows(spark, [(3,), (998,), (1001,)], "doc_id bigint"))
+    assert table.read(before=1).where(running_table._in_id_ranges(changes)).count() == 2
+    assert_rows(table.read_affected(1, changes), [(3,), (998,)])
+
+
 def test_a_model_version_from_elsewhere_is_not_taken_for_a_finished_batch(spark, archive, tmp_path):
     save_model(archive.tally(), archive.stop_list, str(tmp_path / "model"), number=1)
     updater = ModelUpdater(spark, str(tmp_path / "model"), str(tmp_path / "corpus"))

@@ -77,7 +77,7 @@ class LiveAccuracy:
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: SavedModel, window_hours: int = 72):
-        self._model = model
+        self._model = model.for_small_batches()
         self._window_hours = window_hours
         self._messages = RunningTable(spark, f"{folder}/messages", MESSAGES_SCHEMA)
         self._tallies = RunningTable(spark, f"{folder}/daily", TALLIES_SCHEMA, summed_by("publication_day"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.labels import training_topics
-from topicmill.jobs.models import load_model, load_version, save_model
+from topicmill.jobs.models import load_model, load_version, save_model, update_model
 from topicmill.operators import bayes
 from topicmill.operators.labels import explode_labels
 from topicmill.operators.words import WordList, instance_postings, to_documents
@@ -38,6 +38,12 @@ def newest_versions(messages: DataFrame) -> DataFrame:
     return messages.groupBy("doc_id").agg(F.max("article").alias("article"), F.max("coding").alias("coding"))
 
 
+def newest_articles(articles: DataFrame) -> DataFrame:
+    """``(doc_id, published_at, text)`` of each article's current message in a stored article feed."""
+    newest = articles.groupBy("doc_id").agg(F.expr("max(struct(published_at, message_id, text)) AS article"))
+    return newest.select("doc_id", "article.published_at", "article.text")
+
+
 def current_articles(newest: DataFrame) -> DataFrame:
     """Flatten :func:`newest_versions`. Codes that are still waiting for their article give no row."""
     return newest.where("article IS NOT NULL").select(
@@ -79,7 +85,7 @@ class ModelUpdater:
     """Keeps a saved model equal to what training from scratch on the current articles would give.
 
     A changed article is counted out in its old state and counted in with its new one, so a batch
-    tokenises only what it changes. Batch *n* turns version *n* of the model into version *n* + 1.
+    tokenises and writes only what it changes. Batch *n* turns version *n* of the model into version *n* + 1.
     Version 0 is the model to start from, such as the archive's, and its stop list stays in force.
     Without one, the counts start at zero and ``stop_list`` applies.
     """
@@ -88,12 +94,12 @@ class ModelUpdater:
         self._spark = spark
         self._model = model
         self._corpus = Corpus(spark, corpus)
-        start = finished_versions(spark, model, 0)
-        self._stop_list = load_version(spark, start[0]).stop_list if start else stop_list
+        self._saved = finished_versions(spark, model)
+        self._stop_list = load_version(spark, self._saved[max(self._saved)]).stop_list if self._saved else stop_list
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Save the next version of the model from a batch of :func:`combine_feeds`."""
-        saved = finished_versions(self._spark, self._model, batch_id, batch_id + 1)
+        saved = self._saved
         if batch_id + 1 in saved:
             if not self._corpus.has(batch_id):
                 raise ValueError(f"{saved[batch_id + 1]} was saved by another job; give this one a folder of its own.")
@@ -111,10 +117,10 @@ class ModelUpdater:
         )
         instances = explode_labels(to_documents(states, self._stop_list, key="state_id"))
         amounts = instance_postings(instances).drop("state_id")
-        if batch_id > 0 or saved:
-            amounts = amounts.unionByName(load_version(self._spark, saved[batch_id]).model.tally)
-        tally = bayes.class_term_counts(amounts, weight="term_count").where("term_count != 0")
-        save_model(tally, self._stop_list, self._model, batch_id + 1)
+        if batch_id > 0 or batch_id in saved:
+            saved[batch_id + 1] = update_model(saved[batch_id], amounts, batch_id + 1)
+        else:
+            saved[1] = save_model(bayes.class_term_counts(amounts, weight="term_count"), self._stop_list, self._model, 1)
 
     def read(self) -> DataFrame:
         """The classes of the saved model, with their priors."""

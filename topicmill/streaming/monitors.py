@@ -12,10 +12,10 @@ from topicmill.functions.text import MIN_SCORED_LENGTH
 from topicmill.functions.times import MICROS_PER_HOUR, utc_hour
 from topicmill.jobs.models import SavedModel
 from topicmill.operators.counts import word_and_document_counts
-from topicmill.operators.joins import lookup
+from topicmill.operators.joins import Lookup
 from topicmill.operators.words import WordList, distinct_terms, to_documents
 from topicmill.session import concurrently
-from topicmill.sources.scratch import store
+from topicmill.sources.scratch import Demand, store
 from topicmill.sources.tables import SCHEMAS
 from topicmill.streaming.running_table import RunningTable, summed_by
 
@@ -24,7 +24,7 @@ class LivePredictions:
     """Appends ``(message_id, doc_id, prediction)`` for every message, corrections included."""
 
     def __init__(self, spark: SparkSession, folder: str, model: SavedModel):
-        self._model = model
+        self._model = model.for_small_batches()
         self._table = RunningTable(spark, folder, "message_id bigint, doc_id bigint, prediction string")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -44,7 +44,7 @@ class TopicVolume:
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: SavedModel, max_delay_hours: int = 24):
-        self._model = model
+        self._model = model.for_small_batches()
         self._max_delay = max_delay_hours * MICROS_PER_HOUR
         schema = "hour_start timestamp, prediction string, n_messages bigint"
         self._counts = RunningTable(spark, f"{folder}/hourly", schema, summed_by("hour_start", "prediction"))
@@ -103,7 +103,8 @@ class NewTerms:
     """
 
     def __init__(self, spark: SparkSession, folder: str, known: DataFrame):
-        self._known = store(known.select("term").distinct())
+        known = store(known.groupBy("term").agg(F.count("*").alias("uses")))
+        self._known = Lookup(known.in_demand(Demand(known.frame, in_small_batches=True)).select("term"), ["term"])
         self._uses = RunningTable(spark, f"{folder}/uses", "term string, doc_id bigint, first_seen timestamp")
         schema = "term string, first_seen timestamp, first_doc_id bigint, n_docs bigint"
         self._terms = RunningTable(spark, f"{folder}/terms", schema, _first_sightings)
@@ -112,7 +113,7 @@ class NewTerms:
         """Look for new words in a batch of messages."""
         docs = to_documents(batch.select("doc_id", "received_at", "text"))
         long_words = distinct_terms(docs).where(f"length(term) >= {MIN_SCORED_LENGTH}")
-        unknown = lookup(long_words, self._known, ["term"], "left_anti")
+        unknown = self._known.join(long_words, "left_anti")
         use = ["term", "doc_id"]
         uses = self._uses.apply(batch_id, unknown.groupBy(*use).agg(F.min("received_at").alias("first_seen")))
 

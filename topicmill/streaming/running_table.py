@@ -34,53 +34,52 @@ class RunningTable:
 
     A batch writes only its own changes, under its own number, so repeating it has no effect. Once the
     changes outweigh the last snapshot, they are folded into a new one; that keeps reads short and the
-    total rewriting proportional to the input.
+    total rewriting proportional to the input. The one job that writes lists the folders only when it starts.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, merge: Transform = unchanged):
         self._spark = spark
-        self._changes = f"{folder}/changes"
-        self._snapshots = f"{folder}/snapshots"
+        self._folder = folder
         self._schema = schema
         self._merge = merge
-        has_ids = "doc_id" in StructType.fromDDL(schema).names
-        self._id_range = {"first_id": "min(doc_id)", "last_id": "max(doc_id)"} if has_ids else {}
+        self._has_ids = "doc_id" in StructType.fromDDL(schema).names
+        self._changes = finished_versions(self._spark, f"{self._folder}/changes")
+        self._snapshots = finished_versions(self._spark, f"{self._folder}/snapshots")
 
     def has(self, batch_id: int) -> bool:
         """Whether this batch has been applied."""
-        return bool(finished_versions(self._spark, self._changes, batch_id))
+        return batch_id in self._changes
 
     def apply(self, batch_id: int, changes: DataFrame) -> Measured:
         """Record a batch's changes unless that has been done, and return them as they are stored."""
-        recorded = finished_versions(self._spark, self._changes, batch_id)
-        if recorded:
-            return measure(self._scan([recorded[batch_id]]), **self._id_range)
-        with new_version(self._spark, self._changes, batch_id) as folder:
-            stored = store(changes, folder, **self._id_range)
+        totals = {"last_id": "max(doc_id)"} if self._has_ids else {}
+        if self.has(batch_id):
+            return measure(self._scan([self._changes[batch_id]]), **totals)
+        with new_version(self._spark, f"{self._folder}/changes", batch_id) as folder:
+            stored = store(changes, folder, **totals)
+        self._changes[batch_id] = folder
         if (batch_id + 1) % MIN_BATCHES_PER_SNAPSHOT == 0:
             self._snapshot_if_due(batch_id)
         return stored
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was ``before`` a batch."""
-        snapshot, changes = self._parts(before)
+        """The table now, or as it was ``before`` a batch. Another job may be the one that writes it."""
+        snapshot, changes = RunningTable(self._spark, self._folder, self._schema)._parts(before)
         return self._merge(self._scan(snapshot + changes))
 
     def read_affected(self, batch_id: int, changes: Measured) -> DataFrame:
-        """The rows, as they were before a batch, of each ``doc_id`` among that batch's ``changes``.
-
-        Feeds number their articles roughly in order, so the range of ids lets Parquet skip most old data.
-        """
+        """The rows, as they were before a batch, of each ``doc_id`` among that batch's ``changes``."""
         snapshot, earlier = self._parts(batch_id)
-        in_range = F.col("doc_id").between(changes.totals["first_id"], changes.totals["last_id"])
-        candidates = self._scan(snapshot + earlier).where(in_range)
+        candidates = self._scan(snapshot + earlier)
+        if snapshot or earlier:
+            candidates = candidates.where(_in_id_ranges(changes))
         return self._merge(lookup(candidates, changes.select("doc_id"), ["doc_id"], "left_semi"))
 
     def _parts(self, before: int | None) -> tuple[list[str], list[str]]:
         """The latest snapshot, if any, and the changes since."""
         snapshots, changes = (
-            {n: path for n, path in finished_versions(self._spark, folder).items() if before is None or n < before}
-            for folder in (self._snapshots, self._changes)
+            {n: path for n, path in versions.items() if before is None or n < before}
+            for versions in (self._snapshots, self._changes)
         )
         latest = max(snapshots, default=-1)
         return [snapshots[latest]] if snapshots else [], [path for n, path in changes.items() if n > latest]
@@ -96,5 +95,20 @@ class RunningTable:
 
         snapshot, changes = self._parts(before=batch_id + 1)
         if size(changes) >= size(snapshot):
-            with new_version(self._spark, self._snapshots, batch_id) as folder:
-                self._merge(self._scan(snapshot + changes)).write.parquet(folder)
+            merged = self._merge(self._scan(snapshot + changes))
+            if self._has_ids:
+                merged = merged.repartitionByRange("doc_id", F.xxhash64(*merged.columns)).sortWithinPartitions("doc_id")
+            with new_version(self._spark, f"{self._folder}/snapshots", batch_id) as folder:
+                merged.write.parquet(folder)
+            self._snapshots[batch_id] = folder
+
+
+def _in_id_ranges(changes: Measured) -> str:
+    """SQL for at most 65 ranges that cover the ids of ``changes``, by which Parquet can skip most old data.
+
+    Feeds number their articles roughly in order. Grouping ids by the order of magnitude of their distance
+    from the newest keeps a correction to an old article from pulling in everything since.
+    """
+    age = F.floor(F.log2(F.lit(changes.totals["last_id"]) - F.col("doc_id").cast("decimal(20)") + 1))
+    ranges = changes.frame.groupBy(age).agg(F.min("doc_id"), F.max("doc_id")).collect()
+    return " OR ".join(["false", *(f"(doc_id >= {first} AND doc_id <= {last})" for _, first, last in ranges)])
