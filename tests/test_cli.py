@@ -95,6 +95,31 @@ def test_tfidf(spark, run, tmp_path):
     assert_rows(weights, [("the", log(3 / 2) / 2), ("vote", log(3) / 2)])
 
 
+def test_tfidf_of_raw_tokens(spark, run, tmp_path):
+    run("raw-tfidf", articles="articles", output="out")
+    weights = spark.read.parquet(str(newest(tmp_path / "out") / "weights")).where("doc_id = 0").select("term", "tfidf")
+    assert_rows(weights, [("The", log(3 / 2) / 3), ("oil-price,", log(3) / 3), ("oil!", log(3) / 3)])
+
+
+def test_write_likelihood_tables_then_classify_by_them(spark, run, tmp_path):
+    run("likelihood-tables", articles="articles", labels="labels", output="tables")
+    run("classify-by-likelihoods", likelihoods="tables", articles="articles", output="out")
+    assert_rows(
+        spark.read.parquet(str(newest(tmp_path / "out"))),
+        [(0, "mcat", log(1 / 3 * (2 / 7) ** 3)), (1, "ecat", log(1 / 3)), (2, "ecat", log(1 / 3 * (2 / 6) ** 2))],
+    )
+
+
+def test_a_backlog_is_followed_in_several_batches(run, tmp_path):
+    for number in range(2):
+        message = (7, 8, None, archives.START, archives.START, "Oil")
+        archives.write_table(tmp_path / "feed" / f"{number}.parquet", "article_feed", [message])
+    options = ["--files-per-batch=1", "--forget-after=30 days"]
+    _, shown = run("follow-word-counts", *options, articles="feed", stop_words="stop", output="out")
+    assert "|oil|1|1|" in shown.replace(" ", "")
+    assert len(list((tmp_path / "out" / "changes").glob("v*"))) >= 2
+
+
 def test_merge_and_enrich_stop_lists(run, tmp_path):
     run("merge-stop-lists", standard="stop", custom="custom", output="merged")
     assert lines_on_disk(newest(tmp_path / "merged")) == ["the", "vote"]

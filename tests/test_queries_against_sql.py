@@ -42,11 +42,14 @@ WITH_LOOKUPS = [
     "label_cooccurrence",
     "unseen_word_rates",
     "stream_new_terms",
+    "stream_classify",
+    "tfidf_weights",
 ]
 
 
 def test_only_approximate_and_iterative_queries_lack_sql():
     assert QUERIES.keys() - SQL.keys() == {
+        "active_learning_rounds",
         "approx_frequent_words",
         "approx_length_quantiles",
         "approx_vocabulary_size",
@@ -57,6 +60,7 @@ def test_only_approximate_and_iterative_queries_lack_sql():
         "latent_themes",
         "related_articles",
         "semi_supervised_classifier",
+        "story_threads",
     }
 
 

@@ -27,6 +27,9 @@ from topicmill.streaming.accuracy import LiveAccuracy, timed_messages
 from topicmill.streaming.corpus import Corpus, ModelUpdater, combine_feeds
 from topicmill.streaming.feeds import FeedJob, distinct_messages, follow, read_feed
 
+# A backlog is worked off in batches of this many files per feed.
+FILES_PER_BATCH = 1000
+
 COMMANDS: dict[str, Callable[..., None]] = {}
 
 
@@ -56,6 +59,14 @@ def _follow(stream: DataFrame, job: FeedJob, output: str, interval: str | None)
     _deliver(job.read(), output=None)
 
 
+def _messages(spark: SparkSession, articles: str, files_per_batch: int, forget_after: str | None) -> DataFrame:
+    return distinct_messages(read_feed(spark, "article_feed", articles, files_per_batch), forget_after=forget_after)
+
+
+def _both_feeds(spark: SparkSession, articles: str, labels: str, files_per_batch: int) -> list[DataFrame]:
+    return [read_feed(spark, *feed, files_per_batch) for feed in (("article_feed", articles), ("label_feed", labels))]
+
+
 @command
 def classify(
     spark: SparkSession, train_articles: str, train_labels: str, test_articles: str, stop_words: str, output: str
@@ -103,6 +114,27 @@ def tfidf(spark: SparkSession, articles: str, output: str, stop_words: str | Non
     print(f"Wrote {current_version(spark, output)}")
 
 
+@command
+def raw_tfidf(spark: SparkSession, articles: str, output: str) -> None:
+    """Write the TF-IDF tables of an article file as it stands, keeping case, figures and punctuation."""
+    tables.write_tfidf(line_files.read_articles(spark, articles), output, raw_tokens=True)
+    print(f"Wrote {current_version(spark, output)}")
+
+
+@command
+def likelihood_tables(spark: SparkSession, articles: str, labels: str, output: str) -> None:
+    """Write the priors and word likelihoods of uncleaned article and label files."""
+    training = line_files.read_labelled_articles(spark, articles, labels)
+    print(f"Wrote {tables.write_likelihood_tables(spark, training, output)}")
+
+
+@command
+def classify_by_likelihoods(spark: SparkSession, likelihoods: str, articles: str, output: str | None = None) -> None:
+    """Give each line of an uncleaned article file its topic and score, from the output of likelihood-tables."""
+    predictions = tables.classify_with_likelihood_tables(spark, line_files.read_articles(spark, articles), likelihoods)
+    _deliver(predictions.withColumnRenamed("doc_id", "line_no"), output)
+
+
 @command
 def merge_stop_lists(spark: SparkSession, custom: str, output: str, standard: str | None = None) -> None:
     """Write the union of a custom stop list and a standard one, by default Spark's English list."""
@@ -154,56 +186,92 @@ def query(spark: SparkSession, name: str, archive: str, output: str | None = Non
 
 @command
 def follow_predictions(
-    spark: SparkSession, articles: str, model: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    articles: str,
+    model: str,
+    output: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    forget_after: str | None = None,
 ) -> None:
     """Classify each message of the article feed."""
     job = monitors.LivePredictions(spark, output, load_model(spark, model))
-    _follow(distinct_messages(read_feed(spark, "article_feed", articles)), job, output, interval)
+    _follow(_messages(spark, articles, files_per_batch, forget_after), job, output, interval)
 
 
 @command
 def follow_topic_volume(
-    spark: SparkSession, articles: str, model: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    articles: str,
+    model: str,
+    output: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    forget_after: str | None = None,
 ) -> None:
     """Count the article feed's messages per hour and predicted topic."""
     job = monitors.TopicVolume(spark, output, load_model(spark, model))
-    _follow(distinct_messages(read_feed(spark, "article_feed", articles)), job, output, interval)
+    _follow(_messages(spark, articles, files_per_batch, forget_after), job, output, interval)
 
 
 @command
 def follow_word_counts(
-    spark: SparkSession, articles: str, stop_words: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    articles: str,
+    stop_words: str,
+    output: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    forget_after: str | None = None,
 ) -> None:
     """Keep running word counts over the article feed."""
     job = monitors.WordCounts(spark, output, WordList(read_stop_words(spark, stop_words)))
-    _follow(distinct_messages(read_feed(spark, "article_feed", articles)), job, output, interval)
+    _follow(_messages(spark, articles, files_per_batch, forget_after), job, output, interval)
 
 
 @command
-def follow_new_terms(spark: SparkSession, articles: str, model: str, output: str, interval: str | None = None) -> None:
+def follow_new_terms(
+    spark: SparkSession,
+    articles: str,
+    model: str,
+    output: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> None:
     """Watch the article feed for words that a saved model doesn't know."""
     saved = load_model(spark, model)
     job = monitors.NewTerms(spark, output, saved.model.words.frame.select("term").union(saved.stop_list.entries))
-    _follow(read_feed(spark, "article_feed", articles), job, output, interval)
-
-
-def _both_feeds(spark: SparkSession, articles: str, labels: str) -> tuple[DataFrame, DataFrame]:
-    return read_feed(spark, "article_feed", articles), read_feed(spark, "label_feed", labels)
+    _follow(read_feed(spark, "article_feed", articles, files_per_batch), job, output, interval)
 
 
 @command
 def follow_accuracy(
-    spark: SparkSession, articles: str, labels: str, model: str, output: str, interval: str | None = None
+    spark: SparkSession,
+    articles: str,
+    labels: str,
+    model: str,
+    output: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    forget_after: str | None = None,
 ) -> None:
     """Keep daily tallies of live predictions against the label feed."""
     job = LiveAccuracy(spark, output, load_model(spark, model))
-    _follow(timed_messages(*_both_feeds(spark, articles, labels)), job, output, interval)
+    _follow(timed_messages(*_both_feeds(spark, articles, labels, files_per_batch), forget_after), job, output, interval)
 
 
 @command
-def follow_corpus(spark: SparkSession, articles: str, labels: str, output: str, interval: str | None = None) -> None:
+def follow_corpus(
+    spark: SparkSession,
+    articles: str,
+    labels: str,
+    output: str,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> None:
     """Keep a table of the current version and codes of each feed article."""
-    _follow(combine_feeds(*_both_feeds(spark, articles, labels)), Corpus(spark, output), output, interval)
+    messages = combine_feeds(*_both_feeds(spark, articles, labels, files_per_batch))
+    _follow(messages, Corpus(spark, output), output, interval)
 
 
 @command
@@ -214,11 +282,12 @@ def follow_training(
     output: str,
     stop_words: str | None = None,
     interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> None:
     """Keep the model in OUTPUT/model trained on both feeds. It starts from any model that was saved there first."""
     stop_list = WordList(read_stop_words(spark, stop_words)) if stop_words else None
     job = ModelUpdater(spark, f"{output}/model", f"{output}/corpus", stop_list)
-    _follow(combine_feeds(*_both_feeds(spark, articles, labels)), job, output, interval)
+    _follow(combine_feeds(*_both_feeds(spark, articles, labels, files_per_batch)), job, output, interval)
 
 
 def _summary(function: Callable) -> str:

@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.functions.labels import split_labels, topic_codes, training_topics
+from topicmill.functions.labels import split_labels, topic_codes, topics, training_topics
 from topicmill.jobs.models import load_model
 from topicmill.operators import bayes
 from topicmill.operators.counts import rank_words, word_counts
@@ -50,17 +50,35 @@ def _read_all(spark: SparkSession, *paths: str) -> list[IndexedLines]:
     return concurrently(spark, *(partial(read_indexed_lines, spark, path) for path in paths))
 
 
+def _label_lines(labels: IndexedLines, articles: IndexedLines, labels_path: str, articles_path: str) -> DataFrame:
+    """``(doc_id, label_line)`` of a label file, after checking that it is as long as its article file."""
+    if articles.n_lines != labels.n_lines:
+        raise MisalignedFilesError(
+            f"{articles_path} has {articles.n_lines} lines but {labels_path} has {labels.n_lines}; "
+            "articles would be trained under the wrong topics"
+        )
+    return labels.frame.toDF("doc_id", "label_line")
+
+
+def read_articles(spark: SparkSession, articles: str) -> DataFrame:
+    """An article file as ``(doc_id, text)``, where the id is the line number."""
+    return _articles(read_indexed_lines(spark, articles))
+
+
+def read_labelled_articles(spark: SparkSession, articles: str, labels: str) -> DataFrame:
+    """An article file and its label file as ``(doc_id, text, label)``, once for each topic."""
+    texts, codes = _read_all(spark, articles, labels)
+    label_lists = _label_lines(codes, texts, labels, articles).select("doc_id", topics("label_line").alias("labels"))
+    return explode_labels(_articles(texts).join(label_lists, "doc_id"))
+
+
 def classify_files(
     spark: SparkSession, train_articles: str, train_labels: str, test_articles: str, stop_words: str, output: str
 ) -> WrittenLines:
     """Train on an article file and its label file, then write one topic per line of the test file."""
     train, labels, test = _read_all(spark, train_articles, train_labels, test_articles)
-    if train.n_lines != labels.n_lines:
-        raise MisalignedFilesError(
-            f"{train_articles} has {train.n_lines} lines but {train_labels} has {labels.n_lines}; "
-            "articles would be trained under the wrong topics"
-        )
-    label_lists = labels.frame.select(F.col("line_no").alias("doc_id"), training_topics("text").alias("labels"))
+    label_lines = _label_lines(labels, train, train_labels, train_articles)
+    label_lists = label_lines.select("doc_id", training_topics("label_line").alias("labels"))
     stop_list = WordList(read_stop_words(spark, stop_words))
     predictions = bayes.classify(_articles(train), label_lists, _articles(test), stop_list)
     return _publish_predictions(predictions, output)
@@ -83,7 +101,7 @@ def _publish_predictions(predictions: DataFrame, output: str) -> WrittenLines:
 def read_documents(spark: SparkSession, articles: str, stop_words: str | None = None) -> DataFrame:
     """An article file as ``(doc_id, words)``, where the id is the line number."""
     stop_list = WordList(read_stop_words(spark, stop_words)) if stop_words else None
-    return to_documents(_articles(read_indexed_lines(spark, articles)), stop_list)
+    return to_documents(read_articles(spark, articles), stop_list)
 
 
 def judge_files(spark: SparkSession, labels: str, predictions: str) -> DataFrame:

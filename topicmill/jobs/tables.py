@@ -30,13 +30,15 @@ def publish_table(rows: DataFrame, output: str) -> DataFrame:
         return materialize(rows, folder)
 
 
-def write_tfidf(docs: DataFrame, output: str) -> DataFrame:
+def write_tfidf(docs: DataFrame, output: str, raw_tokens: bool = False) -> DataFrame:
     """Write the tables ``term_frequencies``, ``idf`` and ``weights`` of ``(doc_id, words)``, and return the last.
 
-    Each is computed from the one before, so the texts are tokenised once.
+    Each is computed from the one before, so the texts are tokenised once. With ``raw_tokens``, the
+    documents are ``(doc_id, text)`` and are weighed as they stand, with case, figures and punctuation.
     """
+    postings = tfidf.raw_term_frequency(docs) if raw_tokens else tfidf.term_frequency(docs)
     with new_version(docs.sparkSession, output) as folder:
-        frequencies = materialize(tfidf.term_frequency(docs), f"{folder}/term_frequencies")
+        frequencies = materialize(postings, f"{folder}/term_frequencies")
         idf = store(tfidf.idf_of_postings(frequencies, docs), f"{folder}/idf")
         weights = tfidf.join_tf_idf(frequencies, idf).select("term", "doc_id", "tf", "idf", "tfidf")
         return materialize(weights, f"{folder}/weights")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.expressions import sql_list, string_array
-from topicmill.functions.labels import RIGHT, SKIPPED, training_topics
+from topicmill.functions.labels import RIGHT, SKIPPED, TOPIC_MARKER, training_topics
 from topicmill.operators import bayes, holdout
 from topicmill.operators.bayes import NaiveBayes
 from topicmill.operators.counts import rank_words
@@ -51,11 +51,16 @@ def with_fold(rows: DataFrame, n_folds: int) -> DataFrame:
     return rows.selectExpr("*", f"int(pmod(doc_id, {n_folds})) AS fold")
 
 
-def cross_validate(instances: DataFrame, docs: DataFrame, truth: DataFrame, n_folds: int) -> DataFrame:
-    """Accuracy on each ``fold`` of the training documents, with the model of the other folds."""
-    model = holdout.from_other_slices(bayes.fit(with_fold(instances, n_folds), ["fold"]))
-    scored = bayes.score_documents(with_fold(docs, n_folds), model)
-    return _report(scored, truth, _variants(docs, "fold int", range(n_folds)))
+def _instances(docs: DataFrame, *columns: str) -> DataFrame:
+    return docs.select(*columns, "words", F.explode(training_topics("label_line")).alias("label"))
+
+
+def cross_validate(docs: DataFrame, n_folds: int) -> DataFrame:
+    """Accuracy on each ``fold`` of ``(doc_id, words, label_line)``, with the model of the other folds."""
+    docs = materialize(with_fold(docs.where(F.col("label_line").contains(TOPIC_MARKER)), n_folds))
+    model = holdout.from_other_slices(bayes.fit(_instances(docs, "fold"), ["fold"]))
+    scored = bayes.score_documents(docs.drop("label_line"), model)
+    return _report(scored, docs, _variants(docs, "fold int", range(n_folds)))
 
 
 def backtest(docs: DataFrame, period: str) -> DataFrame:
@@ -64,8 +69,7 @@ def backtest(docs: DataFrame, period: str) -> DataFrame:
     Periods before the first training word have no row.
     """
     docs = materialize(docs)
-    instances = docs.select(period, "words", F.explode(training_topics("label_line")).alias("label"))
-    model = holdout.from_earlier_slices(bayes.fit(instances, [period]), docs)
+    model = holdout.from_earlier_slices(bayes.fit(_instances(docs, period), [period]), docs)
     sizes = model.classes.where("vocab_size > 0").select(period, "n_instances")
     scored = bayes.score_documents(docs.select("doc_id", period, "words"), model)
     return _report(scored, docs, sizes.select(period), sizes)
@@ -73,16 +77,18 @@ def backtest(docs: DataFrame, period: str) -> DataFrame:
 
 def learning_curve(instances: DataFrame, docs: DataFrame, truth: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Accuracy with each ``train_percent`` of the training documents, picked by the last two digits of their id."""
-    steps = f"array({sql_list(percents)})"
-    tiered = instances.selectExpr("*", f"array_min(filter({steps}, p -> pmod(doc_id, 100) < p)) AS first_percent")
-    by_tier = bayes.tally_instances(tiered, ["first_percent"])
-    repeated = by_tier.selectExpr("*", f"explode(filter({steps}, p -> p >= first_percent)) AS train_percent")
-    keys = ["train_percent"]
-    model = bayes.from_tally(bayes.class_term_counts(repeated, keys, weight="term_count"), keys)
-
-    scored = bayes.score_documents(docs.selectExpr("*", f"explode({steps}) AS train_percent"), model)
-    sizes = model.classes.select("train_percent", "n_instances")
-    return _report(scored, truth, _variants(docs, "train_percent int", percents), sizes)
+    first = f"array_min(filter(array({sql_list(percents)}), p -> pmod(doc_id, 100) < p)) AS step"
+    return growing_training_set(instances.selectExpr("*", first), docs, truth, percents).withColumnRenamed("step", "train_percent")
+
+
+def growing_training_set(instances: DataFrame, docs: DataFrame, truth: DataFrame, steps: Sequence[int]) -> DataFrame:
+    """``n_instances`` and accuracy at each ``step``, where an instance counts from its own ``step`` on."""
+    all_steps = f"array({sql_list(steps)})"
+    by_first_step = bayes.tally_instances(instances, ["step"])
+    repeated = by_first_step.withColumn("step", F.expr(f"explode(filter({all_steps}, later -> later >= step))"))
+    model = bayes.from_tally(bayes.class_term_counts(repeated, ["step"], weight="term_count"), ["step"])
+    scored = bayes.score_documents(docs.selectExpr("*", f"explode({all_steps}) AS step"), model)
+    return _report(scored, truth, _variants(docs, "step int", steps), model.classes.select("step", "n_instances"))
 
 
 def smoothing_sweep(model: NaiveBayes, docs: DataFrame, truth: DataFrame, alphas: Sequence[float]) -> DataFrame:

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from topicmill.archive import Archive
 from topicmill.functions.times import utc_day
 from topicmill.jobs.line_files import publish_word_list
+from topicmill.jobs.tables import publish_table
 from topicmill.operators import bayes, experiments
-from topicmill.operators.labels import attach_labels
+from topicmill.operators.label_review import pick_by_uncertainty
+from topicmill.operators.labels import attach_labels, explode_labels
 from topicmill.operators.words import to_documents
-from topicmill.sources.scratch import new_folder
+from topicmill.sources.scratch import materialize, new_folder, output_folder
 from topicmill.streaming.corpus import combine_feeds, current_articles, newest_versions
 
 N_FOLDS = 5
@@ -19,6 +21,10 @@ SMOOTHING_STRENGTHS = (0.01, 0.1, 0.5, 1.0, 2.0, 10.0)
 MIN_WORD_LENGTHS = (1, 3)
 MIN_WORD_COUNTS = (1, 2, 5, 20, 100)
 
+# Active learning: the number of batches, each of one in so many articles.
+N_CODING_BATCHES = 5
+CODE_ONE_IN = 20
+
 # Stop list tuning: the words stopped per step, the most steps, and the share of right predictions to keep.
 WORDS_PER_STEP = 20
 MAX_STEPS = 10
@@ -32,9 +38,8 @@ def _test_set(archive: Archive) -> tuple[DataFrame, DataFrame]:
 def cross_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The accuracy on each fifth of the training articles of a model trained on the other four."""
     archive = Archive(spark, tables_dir)
-    return experiments.cross_validate(
-        archive.instances(), archive.documents("train_docs"), archive.table("train_labels"), N_FOLDS
-    )
+    coded = archive.texts("train_docs").join(archive.table("train_labels"), "doc_id")
+    return experiments.cross_validate(to_documents(coded, archive.stop_list), N_FOLDS)
 
 
 def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,6 +48,19 @@ def learning_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     return experiments.learning_curve(archive.instances(), *_test_set(archive), TRAIN_PERCENTS)
 
 
+def active_learning_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The test accuracy as editors code, batch by batch, the articles that the model is least sure of.
+
+    The articles picked for each batch are written as well.
+    """
+    archive = Archive(spark, tables_dir)
+    docs = materialize(to_documents(archive.texts("train_docs").join(archive.label_lists(), "doc_id", "left"), archive.stop_list))
+    picked = pick_by_uncertainty(docs, N_CODING_BATCHES, CODE_ONE_IN)
+    publish_table(picked.selectExpr("step AS round_no", "doc_id"), output_folder(spark, "picked-articles"))
+    steps = experiments.growing_training_set(explode_labels(picked), *_test_set(archive), range(1, N_CODING_BATCHES + 1))
+    return steps.selectExpr("step AS round_no", "n_instances", "n_judged", "n_right")
+
+
 def smoothing_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The test accuracy under several smoothing strengths."""
     archive = Archive(spark, tables_dir)

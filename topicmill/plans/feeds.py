@@ -5,17 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.archive import Archive
+from topicmill.functions.times import MICROS_PER_HOUR, utc_day
 from topicmill.jobs.models import load_model, save_model
-from topicmill.operators.words import word_occurrences
+from topicmill.operators import similarity, usage
+from topicmill.operators.words import to_documents, word_occurrences
 from topicmill.plans.model import train_and_reload
-from topicmill.session import concurrently
+from topicmill.session import concurrently, shuffle_partitions
 from topicmill.sources.scratch import new_folder
 from topicmill.streaming.accuracy import LiveAccuracy, timed_messages
-from topicmill.streaming.corpus import Corpus, ModelUpdater, combine_feeds
+from topicmill.streaming.corpus import Corpus, ModelUpdater, combine_feeds, newest_articles
 from topicmill.streaming.feeds import FeedJob, catch_up, distinct_messages, follow, replay_feed, tasks_per_batch
 from topicmill.streaming.monitors import LivePredictions, NewTerms, TopicVolume, WordCounts
 
 N_BATCHES = 3
+N_RISING_TERMS = 10
+
+# Two articles continue a story if they are this similar and no further apart.
+STORY_SIMILARITY = 0.5
+STORY_GAP_HOURS = 72
 
 
 def _stored_feeds(archive: Archive) -> DataFrame:
@@ -36,6 +43,25 @@ def _run(archive: Archive, stream: DataFrame, job: FeedJob) -> DataFrame:
     return job.read()
 
 
+def _current_documents(archive: Archive) -> DataFrame:
+    current = newest_articles(archive.table("article_feed")).repartition(shuffle_partitions(archive.spark), "doc_id")
+    return to_documents(current, archive.stop_list)
+
+
+def feed_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each day's words have moved from the training articles', and the rising words behind that."""
+    archive = Archive(spark, tables_dir)
+    dated = _current_documents(archive).where("published_at IS NOT NULL")
+    by_day = dated.withColumn("publication_day", utc_day("published_at"))
+    return usage.drift(by_day, archive.documents("train_docs"), "publication_day", N_RISING_TERMS)
+
+
+def story_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feed article's thread, the chain of articles that are close in subject and time of publication."""
+    docs = _current_documents(Archive(spark, tables_dir)).selectExpr("doc_id", "unix_micros(published_at) AS at", "words")
+    return similarity.threads(docs, STORY_SIMILARITY, STORY_GAP_HOURS * MICROS_PER_HOUR)
+
+
 def corpus_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored table of current articles and their current codes, after both feeds have been applied."""
     corpus = Corpus(spark, new_folder(spark, "corpus"))

@@ -68,3 +68,28 @@ FROM (
     WHERE epoch_us(coded_at) - epoch_us(published_at) BETWEEN 0 AND 72 * 3600000000
 ) GROUP BY publication_day
 """
+
+_DATED = f"(SELECT {PUBLICATION_DAY} AS publication_day, text FROM {CURRENT_ARTICLES} WHERE published_at IS NOT NULL)"
+FEED_DRIFT_REPORT = f"""
+WITH usual AS (SELECT term, count(*) / sum(count(*)) OVER () AS q FROM {TRAIN_WORDS} GROUP BY term),
+daily AS (
+    SELECT publication_day, term, count(*) AS n, count(*) / sum(count(*)) OVER (PARTITION BY publication_day) AS p
+    FROM {words(_DATED, "publication_day")} GROUP BY publication_day, term
+),
+contributions AS (
+    SELECT *, (if(p = 0, 0, p * log2(2 * p / (p + q))) + if(q = 0, 0, q * log2(2 * q / (p + q)))) / 2 AS contribution
+    FROM (
+        SELECT publication_day, term, coalesce(p, 0) AS p, coalesce(q, 0) AS q
+        FROM (SELECT * FROM usual, (SELECT DISTINCT publication_day FROM daily))
+        FULL JOIN daily USING (publication_day, term) WHERE EXISTS (SELECT * FROM usual)
+    )
+)
+SELECT publication_day, n_docs, coalesce(n_words, 0) AS n_words, divergence, coalesce(rising, [])[:10] AS rising_terms
+FROM (SELECT publication_day, count(*) AS n_docs FROM {_DATED} GROUP BY ALL)
+LEFT JOIN (SELECT publication_day, sum(n)::BIGINT AS n_words FROM daily GROUP BY ALL) USING (publication_day)
+LEFT JOIN (
+    SELECT publication_day, sum(contribution) AS divergence,
+        list(term ORDER BY round(contribution, 9) DESC, term) FILTER (p > q) AS rising
+    FROM contributions GROUP BY ALL
+) USING (publication_day)
+"""

@@ -7,13 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from topicmill.archive import Archive
 from topicmill.jobs import line_files
 from topicmill.jobs.export import export_column, export_word_list
-from topicmill.operators import counts, sketches
+from topicmill.operators import counts, sketches, usage
 from topicmill.operators.stop_lists import audit_stop_list
 from topicmill.operators.words import to_documents
 from topicmill.session import concurrently
 from topicmill.sources.scratch import new_folder
 
 N_PROPOSED_STOP_WORDS = 100
+MIN_PAIR_COUNT = 5
 LENGTH_QUANTILES = (0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
@@ -40,6 +41,12 @@ def vocabulary_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.vocabulary_growth(Archive(spark, tables_dir).documents("train_docs"))
 
 
+def word_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The two-word phrases of the training articles that are more frequent than chance, as candidates for features."""
+    archive = Archive(spark, tables_dir)
+    return usage.collocations(to_documents(archive.texts("train_docs")), archive.table("stop_words"), MIN_PAIR_COUNT)
+
+
 def zipf_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The most frequent words that the stop list lacks. The enriched list is written as well."""
     archive = Archive(spark, tables_dir)

@@ -44,3 +44,18 @@ FROM (SELECT term, count(*) AS n_lines FROM stop_words GROUP BY term)
 LEFT JOIN {words("train_docs", stop=NO_STOP_WORDS)} USING (term)
 GROUP BY term, n_lines
 """
+
+WORD_COLLOCATIONS = f"""
+WITH occurrences AS (
+    SELECT doc_id, term AS first_term, lead(term) OVER (PARTITION BY doc_id ORDER BY position) AS second_term
+    FROM {words("train_docs", stop=NO_STOP_WORDS)} QUALIFY second_term IS NOT NULL
+),
+pairs AS (
+    SELECT first_term, second_term, count(*) AS n, count(DISTINCT doc_id) AS n_docs, sum(count(*)) OVER () AS total,
+        sum(count(*)) OVER (PARTITION BY first_term) * sum(count(*)) OVER (PARTITION BY second_term) AS by_chance
+    FROM occurrences GROUP BY first_term, second_term
+)
+SELECT first_term, second_term, n AS pair_count, n_docs, ln(n * total / by_chance) / ln(total / n) AS npmi FROM pairs
+WHERE n >= 5 AND n * total > by_chance
+    AND first_term NOT IN (SELECT term FROM stop_words) AND second_term NOT IN (SELECT term FROM stop_words)
+"""

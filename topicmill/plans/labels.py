@@ -10,12 +10,15 @@ from topicmill.archive import Archive
 from topicmill.functions.labels import topic_codes
 from topicmill.jobs import line_files
 from topicmill.jobs.export import export_column
-from topicmill.jobs.tables import audit_inputs
+from topicmill.jobs.tables import audit_inputs, publish_table
+from topicmill.operators import label_review
 from topicmill.operators.labels import code_cooccurrence, explode_labels, join_label_pairs
 from topicmill.operators.stop_lists import merge_stop_words
 from topicmill.operators.words import WordList, text_without_stop_words
 from topicmill.sources.lines import read_indexed_lines
-from topicmill.sources.scratch import new_folder
+from topicmill.sources.scratch import new_folder, output_folder
+
+MIN_CONTRADICTION = 0.99
 
 logger = logging.getLogger(__name__)
 
@@ -59,6 +62,13 @@ def label_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return code_cooccurrence(Archive(spark, tables_dir).table("train_labels"))
 
 
+def doubtful_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training articles whose topics a model trained without them confidently contradicts, written out for recoding."""
+    doubtful = label_review.doubtful_labels(Archive(spark, tables_dir).labelled_documents(), MIN_CONTRADICTION)
+    for_editors = doubtful.selectExpr("doc_id", "labels AS topics", "prediction AS suggested_topic", "confidence")
+    return publish_table(for_editors, output_folder(spark, "doubtful-labels"))
+
+
 def input_alignment_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each training or test id that is unpaired, wordless or oddly coded, with its problem."""
     return audit_inputs(Archive(spark, tables_dir), new_folder(spark, "audit"))

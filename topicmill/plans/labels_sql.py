@@ -1,6 +1,17 @@
 """What the queries in :mod:`topicmill.plans.labels` return, in DuckDB's SQL."""
 
-from topicmill.plans.shared_sql import MERGED_STOP_WORDS, one_line, stripped, topic_codes, topics, word_list, words
+from topicmill.plans.shared_sql import (
+    INSTANCES,
+    MERGED_STOP_WORDS,
+    TRAIN_WORDS,
+    classifier,
+    one_line,
+    stripped,
+    topic_codes,
+    topics,
+    word_list,
+    words,
+)
 
 _LABEL_FILE = f"""(
     SELECT row_number() OVER (ORDER BY doc_id) - 1 AS line_no, {topic_codes(one_line("label_line"))} AS codes
@@ -54,3 +65,29 @@ def _findings(corpus: str) -> str:
 
 
 INPUT_ALIGNMENT_AUDIT = f"SELECT * FROM ({_findings('train')} UNION ALL {_findings('test')}) WHERE problem IS NOT NULL"
+
+DOUBTFUL_LABELS = f"""{classifier()},
+coded AS (SELECT doc_id, list(label) AS labels FROM {INSTANCES} GROUP BY doc_id),
+own_words AS (
+    SELECT doc_id, term, count(*) AS k, count(*) OVER (PARTITION BY term) = 1 AS is_unique
+    FROM coded JOIN {TRAIN_WORDS} USING (doc_id) GROUP BY doc_id, term
+),
+remaining AS (
+    SELECT doc_id, labels, label, len(list_filter(labels, lambda one: one = label)) AS own,
+        (n_docs - own) / (n_instances - len(labels)) AS prior, vocab_size - coalesce(n_unique, 0) AS vocabulary,
+        n_tokens - own * coalesce(n_words, 0) + vocabulary AS divisor
+    FROM (SELECT * FROM coded, classes) LEFT JOIN (
+        SELECT doc_id, sum(k) AS n_words, count(*) FILTER (is_unique) AS n_unique FROM own_words GROUP BY doc_id
+    ) USING (doc_id)
+),
+left_out AS (
+    SELECT doc_id, labels, label,
+        ln(prior) + coalesce(sum(k * ln((coalesce(n, 0) - own * k + 1) / divisor)) FILTER (length(term) >= 3), 0) AS score
+    FROM (SELECT * FROM remaining WHERE vocabulary > 0 AND prior > 0)
+    LEFT JOIN own_words USING (doc_id) LEFT JOIN class_counts USING (label, term) GROUP BY doc_id, labels, label, prior
+)
+SELECT doc_id, list_sort(list_distinct(labels)) AS topics,
+    first(label ORDER BY round(score, 9) DESC, label) AS suggested_topic, 1 / sum(exp(score - top)) AS confidence
+FROM (SELECT *, max(score) OVER (PARTITION BY doc_id) AS top FROM left_out) GROUP BY doc_id, labels
+HAVING NOT list_contains(labels, suggested_topic) AND round(confidence, 9) >= 0.99
+"""

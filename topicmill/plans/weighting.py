@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.archive import Archive
+from topicmill.jobs.export import export_column
+from topicmill.jobs.line_files import read_articles
 from topicmill.jobs.tables import write_tfidf
 from topicmill.operators import tfidf
 from topicmill.operators.words import to_documents
-from topicmill.sources.scratch import new_folder
+from topicmill.sources.scratch import new_folder, output_folder
 
 N_KEYWORDS = 5
 N_HITS = 10
@@ -29,6 +31,13 @@ def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_tfidf(Archive(spark, tables_dir).documents("train_docs"), new_folder(spark, "tfidf"))
 
 
+def raw_token_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The TF-IDF weights of the training article file as it stands, with case, figures and punctuation."""
+    articles = export_column(Archive(spark, tables_dir), "train_docs", "text", new_folder(spark, "articles"))
+    weights = write_tfidf(read_articles(spark, articles), output_folder(spark, "raw-tfidf"), raw_tokens=True)
+    return weights.withColumnRenamed("doc_id", "line_no")
+
+
 def document_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keywords for each test article, weighted by the training articles' document frequencies."""
     archive = Archive(spark, tables_dir)

@@ -1,6 +1,6 @@
 """What the queries in :mod:`topicmill.plans.weighting` return, in DuckDB's SQL."""
 
-from topicmill.plans.shared_sql import IDF, NO_STOP_WORDS, TEST_WORDS, TRAIN_WORDS, words
+from topicmill.plans.shared_sql import IDF, NO_STOP_WORDS, RAW_TOKENS, TEST_WORDS, TRAIN_WORDS, one_line, words
 
 
 def term_frequencies(occurrences: str) -> str:
@@ -47,3 +47,13 @@ SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY round(score,
     doc_id, score
 FROM scores WHERE score > 0 QUALIFY hit_rank <= 10
 """
+
+RAW_TOKEN_TFIDF = f"""
+WITH lines AS (SELECT row_number() OVER (ORDER BY doc_id) - 1 AS line_no, {one_line("text")} AS text FROM train_docs)
+SELECT *, tf * idf AS tfidf FROM (
+    SELECT term, line_no, count(*) / n_fields AS tf,
+        ln((SELECT count(*) FROM lines) / count(*) OVER (PARTITION BY term)) AS idf
+    FROM (SELECT line_no, len(string_split(text, ' ')) AS n_fields, unnest({RAW_TOKENS}) AS term FROM lines)
+    GROUP BY term, line_no, n_fields
+)
+"""
