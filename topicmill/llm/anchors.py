@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.expressions import sql_list
 from topicmill.llm.batches import Batches, map_batches, offsets_of, spans
-from topicmill.llm.components import spanning_stars
 from topicmill.operators.joins import lookup
 from topicmill.sources.scratch import Measured, store
 
@@ -106,7 +105,7 @@ def _compare_tiles(batches: Batches, max_distance: int) -> Batches:
         edges = np.zeros((2, 0), np.int64)
         for pairs in _pairs(fingerprint[resident], fingerprint[~resident], first, end - first):
             close = np.bitwise_count((pairs[0] ^ pairs[1]).view(np.uint64)) <= max_distance
-            edges = spanning_stars(np.hstack([edges, pairs[:, close & (pairs[0] < pairs[1])]]))
+            edges = _spanning_stars(np.hstack([edges, pairs[:, close & (pairs[0] < pairs[1])]]))
         if edges.size:
             yield pa.record_batch(list(edges), ["high", "low"])
 
@@ -130,3 +129,16 @@ def _pairs(residents: np.ndarray, visitors: np.ndarray, first: np.ndarray, count
         resident = np.repeat(np.arange(start, stop), counts[start:stop])
         visitor = np.arange(offsets[start], offsets[stop]) - offsets[resident] + first[resident]
         yield np.stack([residents[resident], visitors[visitor]])
+
+
+def _spanning_stars(edges: np.ndarray) -> np.ndarray:
+    """Fewer edges that connect the same nodes: two rows, of each node and the least that it reaches by ``edges``."""
+    nodes, ends = np.unique(edges, return_inverse=True)
+    ends = ends.reshape(2, -1)
+    root = np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while ((above := root[root]) != root).any():
+            root = above
+        ends = root[ends]
+    return np.stack([nodes, nodes[root]])[:, nodes != nodes[root]]
