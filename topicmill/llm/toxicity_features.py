@@ -33,13 +33,13 @@ STEM_MARK = "~"
 # Learnt terms are counted in tiers, from these weights up.
 TIERS = (0.0, 1.0, 2.0)
 NEARBY_WORDS = 4
-# Added to a text's length in densities, so that one word doesn't make a very short text extreme.
-EXTRA_WORDS = 20
+# Added to a text's length in densities, so that one word doesn't make a very short text extreme. The
+# damped density is close to a count in short texts, but unlike a count doesn't grow with a long one.
+EXTRA_WORDS = {"density": 20, "damped_density": 200}
 
 FEATURES = (
     "log_words",
-    *(f"{kind}_{measure}" for kind in ("insult", "weak", "medium", "strong", "evidence") for measure in ("sum", "density")),
-    "greatest_weight",
+    *(f"{kind}_{measure}" for kind in ("insult", "weak", "medium", "strong", "evidence") for measure in EXTRA_WORDS),
     "second_person_density",
     "addressed_share",
     "address_proximity",
@@ -97,15 +97,14 @@ class FeatureReader:
         """The features of a whole text."""
         profiles = np.frombuffer(b"".join(map(self._profile, text.lower().split())), "<f4")
         insult, weight, second_person, emphatic, disguised = profiles.reshape(-1, 5).T.astype(float)
-        length = len(weight) + EXTRA_WORDS
+        length = len(weight) + EXTRA_WORDS["density"]
         weight = np.maximum(weight, insult * (TIERS[-1] + 1))
         sums = [insult.sum(), *(np.count_nonzero(weight > tier) for tier in TIERS), weight.sum()]
         distances = _distances(np.flatnonzero(weight > TIERS[1]), np.flatnonzero(second_person))
         characters = code_points(text)
         return [
             np.log1p(len(weight)),
-            *(value for total in sums for value in (total, total / length)),
-            weight.max(initial=0),
+            *(total / (len(weight) + extra) for total in sums for extra in EXTRA_WORDS.values()),
             second_person.sum() / length,
             np.count_nonzero(distances <= NEARBY_WORDS) / max(1, len(distances)),
             1 / (1 + distances.min(initial=np.inf)),
