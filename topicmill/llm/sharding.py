@@ -46,9 +46,9 @@ def assign_shards(records: DataFrame, n_shards: int, key: Column, size: Column)
         raise ValueError("There must be at least one shard.")
     keyed = records.select(
         F.struct("*").alias("record"),
-        _sortable(records, key).alias("key"),
+        F.concat(_sortable(records, key), F.lit(SEPARATOR), F.hex(F.xxhash64("doc_id"))).alias("place"),
         F.greatest(size.cast("bigint"), F.lit(1)).alias("size"),
-    ).withColumn("place", F.concat("key", F.lit(SEPARATOR), F.hex(F.xxhash64("record.doc_id"))))
+    )
     places = store(
         keyed.groupBy("place").agg(F.sum("size").alias("size"), F.count("*").alias("n_records")),
         total="coalesce(sum(size), 0)",
@@ -123,33 +123,36 @@ def _quantile_boundaries(sample: Sequence[tuple[str, float]], range_size: float)
 
 
 def _deal(keyed: DataFrame, places: DataFrame, splitters: list[str], ranges: list[Row], n_shards: int) -> DataFrame:
-    """Fill the shards with the ranges in order. A range that reaches over a shard's end is cut between two keys."""
+    """Fill the shards with the ranges in order. A range that reaches over a shard's end is cut there."""
     sizes, n_records = ([0] * (len(splitters) + 1) for _ in range(2))
     for row in ranges:
         sizes[row.range], n_records[row.range] = row.size, row.n_records
     size_before, records_before = (list(accumulate(values, initial=0)) for values in (sizes, n_records))
     total = max(1, size_before[-1])
 
-    by_key = Window.partitionBy("range").orderBy("key")
-    by_place = Window.partitionBy("range").orderBy("key", "place").rowsBetween(Window.unboundedPreceding, 0)
-    key_end = _constant(size_before, "bigint")[F.col("range")] + F.sum("size").over(by_key)
-    key_middle = key_end - F.sum("size").over(by_key.rangeBetween(0, 0)) / 2
+    # What can't be parted: all records of a key, or where the splitters cut within the key, those of one place.
+    hot_keys = sorted({splitter.partition(SEPARATOR)[0] for splitter in splitters if not splitter.endswith(SEPARATOR)})
+    key = F.substring_index("place", SEPARATOR, 1)
+    located = {"range": range_of(splitters), "unit": F.when(key.isin(hot_keys), F.col("place")).otherwise(key)}
+    by_unit = Window.partitionBy("range").orderBy("unit")
+    by_place = Window.partitionBy("range").orderBy("unit", "place").rowsBetween(Window.unboundedPreceding, 0)
+    unit_end = _constant(size_before, "bigint")[F.col("range")] + F.sum("size").over(by_unit)
+    unit_middle = unit_end - F.sum("size").over(by_unit.rangeBetween(0, 0)) / 2
     rank = _constant(records_before, "bigint")[F.col("range")] + F.sum("n_records").over(by_place) - F.col("n_records")
-    position = {"shard": F.floor(key_middle * n_shards / total).cast("int"), "rank": rank}
+    position = {"shard": F.floor(unit_middle * n_shards / total).cast("int"), "rank": rank}
 
     def shard_at(offset: int) -> int:
         return offset * n_shards // total
 
     cut = {row.range for row in ranges if shard_at(size_before[row.range]) != shard_at(size_before[row.range + 1])}
-    in_cut_ranges = places.withColumns({"range": range_of(splitters), "key": F.substring_index("place", SEPARATOR, 1)})
-    in_cut_ranges = in_cut_ranges.where(F.col("range").isin(sorted(cut))).withColumns(position)
+    in_cut_ranges = places.withColumns(located).where(F.col("range").isin(sorted(cut))).withColumns(position)
     shard_records = Counter(dict(in_cut_ranges.groupBy("shard").sum("n_records").collect()))
     for row in ranges:
         if row.range not in cut:
             shard_records[shard_at(size_before[row.range])] += row.n_records
     first_ranks = _constant(accumulate((shard_records[shard] for shard in range(n_shards)), initial=0), "bigint")
 
-    dealt = keyed.withColumns({"range": range_of(splitters), "n_records": F.lit(1)}).withColumns(position)
+    dealt = keyed.withColumns(located | {"n_records": F.lit(1)}).withColumns(position)
     names = [name for name in keyed.schema["record"].dataType.names if name.lower() not in ("shard", "slot")]
     slot = (F.col("rank") - first_ranks[F.col("shard")]).alias("slot")
     return dealt.select(*(F.col("record")[name].alias(name) for name in names), "shard", slot)
