@@ -14,9 +14,13 @@ WITH split AS (
         list_filter(string_split(text, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
 ),
+windows AS (
+    SELECT row_no, generate_subscripts(words, 1) AS start,
+        unnest(words) AS first, unnest(words[2:]) AS second, unnest(words[3:]) AS third
+    FROM split
+),
 repeated AS (
-    SELECT row_no, start FROM (SELECT row_no, words, unnest(range(1, len(words) - 1)) AS start FROM split)
-    QUALIFY count(*) OVER (PARTITION BY row_no, words[start], words[start + 1], words[start + 2]) > 1
+    SELECT * FROM windows WHERE third IS NOT NULL QUALIFY count(*) OVER (PARTITION BY row_no, first, second, third) > 1
 ),
 covered AS (
     SELECT row_no, count(DISTINCT position) AS n_covered
