@@ -1,9 +1,9 @@
 """A naive Bayes model of fixed maximum size, which stores no words.
 
-Words become 64-bit fingerprints. The most frequent keep a counter of their own, and only the rare
-ones share. A shared counter holds the mean of its words, not their sum, and the class totals and
-vocabulary size stay those of the full model. So sharing blurs the evidence of rare words but never
-outweighs that of frequent ones, however large the vocabulary grows.
+Words become 64-bit fingerprints. Those that tell the classes apart best keep a counter of their own,
+and only the others share. A shared counter holds the mean of its words, not their sum, and the class
+totals and vocabulary size stay those of the full model. So sharing blurs weak evidence but never
+outweighs strong evidence, however large the vocabulary grows.
 """
 
 from __future__ import annotations
@@ -13,10 +13,11 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.functions.expressions import rounding_key
 from topicmill.operators import bayes
 from topicmill.operators.bayes import NaiveBayes
-from topicmill.operators.counts import rank_words
 from topicmill.operators.joins import lookup
+from topicmill.operators.ordering import number_rows
 from topicmill.operators.tfidf import fingerprinted
 from topicmill.sources.scratch import store
 
@@ -39,7 +40,7 @@ def fit_hashed(instances: DataFrame, n_counters: int) -> HashedModel:
         return HashedModel(full, 0)
 
     n_shared = max(1, n_counters // SHARED_EVERY)
-    ranked = rank_words(full.words.frame.selectExpr("*", f"{bayes.TOTAL_COUNT} AS term_count"))
+    ranked = number_rows(_with_information(full), [F.desc("information"), "term"], "word_rank", start=1)
     has_own_counter = F.col("word_rank") < n_counters - n_shared
     shared = (
         ranked.where(~has_own_counter)
@@ -55,10 +56,24 @@ def fit_hashed(instances: DataFrame, n_counters: int) -> HashedModel:
     return HashedModel(NaiveBayes(counters, full.classes), n_shared)
 
 
+def _with_information(model: NaiveBayes) -> DataFrame:
+    """The model's words with their G statistic: how far their counts are from being spread like the classes' words."""
+    surprise = "class.value * ln(class.value / total / (divisors[class.key] / all_divisors))"
+    information = F.expr(f"aggregate(map_entries(counts), 0D, (so_far, class) -> so_far + {surprise})")
+    sizes = {
+        "total": F.expr(bayes.TOTAL_COUNT),
+        "divisors": bayes.likelihood_divisors(model),
+        "all_divisors": F.lit(model.classes.selectExpr("sum(n_tokens + vocab_size)").first()[0]),
+    }
+    rounded = rounding_key(information, 6).alias("information")
+    return model.words.frame.withColumns(sizes).select("term", "counts", rounded)
+
+
 def predict_hashed(docs: DataFrame, model: HashedModel) -> DataFrame:
     """Replace each document's ``words`` with its ``prediction``."""
     postings = bayes.scoring_postings(docs).withColumn("term", F.expr("if(term IS NULL, NULL, xxhash64(term))"))
     if model.n_shared:
         marked = lookup(postings, model.counters.words.select("term", is_own="1"), ["term"], "left")
-        postings = marked.withColumn("term", F.expr(f"if(is_own = 1, term, pmod(term, {model.n_shared}))")).drop("is_own")
+        counter = F.expr(f"if(is_own = 1, term, pmod(term, {model.n_shared}))")
+        postings = marked.withColumn("term", counter).drop("is_own")
     return bayes.choose(replace(model.counters, needs_words=False).scorer.score(postings))
