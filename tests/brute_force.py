@@ -55,7 +55,7 @@ def idf(corpus: dict[int, Counter]) -> dict[str, float]:
 
 def unit_vectors(bags: dict[int, Counter], corpus: dict[int, Counter]) -> dict[int, dict[str, float]]:
     weights = idf(corpus)
-    weighted = {key: {word: n * weights[word] for word, n in bag.items() if weights.get(word)} for key, bag in bags.items()}
+    weighted = {key: {w: n * weights[w] for w, n in bag.items() if weights.get(w)} for key, bag in bags.items()}
     return {key: unit(vector) for key, vector in weighted.items() if vector}
 
 

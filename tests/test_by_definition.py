@@ -39,6 +39,7 @@ def for_test_articles(oil, vote):
     return [(doc_id, *(oil if doc_id % 2 else vote)) for doc_id in range(1, 5)]
 
 
+FIRST_DAY_DRIFT = jensen_shannon((2 / 4, 3 / 7), (1 / 4, 2 / 7), (1 / 4, 0), (0, 2 / 7))
 BY_HAND = {
     "confusion_matrix": [("mcat", "mcat", 1, 0), ("gcat", "gcat", 1, 0), ("ecat", "mcat", 1, 1)],
     "topic_keywords": [
@@ -76,7 +77,7 @@ BY_HAND = {
     "learning_curve": [(1, 0, 0, 0, None), *((percent, 3, 3, 2, 2 / 3) for percent in (10, 50, 100))],
     "daily_retraining_backtest": [(at(days=1).date(), 2, 1, 1, 1.0)],
     "feed_drift_report": [
-        (at(days=0).date(), 2, 4, jensen_shannon((2 / 4, 3 / 7), (1 / 4, 2 / 7), (1 / 4, 0), (0, 2 / 7)), ["gusher", "oil"]),
+        (at(days=0).date(), 2, 4, FIRST_DAY_DRIFT, ["gusher", "oil"]),
         (at(days=1).date(), 1, 1, jensen_shannon((1, 3 / 7), (0, 4 / 7)), ["oil"]),
     ],
 }
@@ -94,7 +95,7 @@ def test_on_the_tiny_archive(spark, tiny_dir, name):
 
 WITHOUT_TRAINING_WORDS = {
     "score_with_saved_model": [(1, "gcat", log(1 / 3)), (1, "mcat", log(2 / 3)), (2, "gcat", None), (2, "mcat", None)],
-    "fine_code_suggestions": [(1, 1, "m1", log(2 / 3)), (1, 2, "g1", log(1 / 3)), (2, 1, "g1", None), (2, 2, "m1", None)],
+    "fine_code_suggestions": [(1, 1, "m1", log(2 / 3)), (1, 2, "g1", -log(3)), (2, 1, "g1", None), (2, 2, "m1", None)],
     "tfidf_weighted_classifier": [(1, "mcat", log(2 / 3)), (2, "mcat", log(2 / 3))],
     "multi_topic_tagging": [(1, "mcat", log(2))],
     "hashed_feature_classifier": [(1, "mcat"), (2, "gcat")],

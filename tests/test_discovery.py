@@ -43,8 +43,9 @@ def test_the_search_is_exact_among_many_close_documents(spark):
     rng = random.Random(3)
     texts = [rng.choices(names("word", 14), range(14, 0, -1), k=rng.randint(0, 6)) for _ in range(460)]
     bags = dict(enumerate(map(Counter, texts[:400])))
-    archive, queries = (brute_force.unit_vectors(dict(enumerate(map(Counter, part))), bags) for part in (texts[:400], texts[400:]))
-    cosines = {key: sorted(brute_force.dot(query, other) for other in archive.values()) for key, query in queries.items()}
+    archive = brute_force.unit_vectors(bags, bags)
+    queries = brute_force.unit_vectors(dict(enumerate(map(Counter, texts[400:]))), bags)
+    cosines = {key: sorted(brute_force.dot(new, old) for old in archive.values()) for key, new in queries.items()}
     matches = similarity.related_documents(documents(spark, texts[:400]), documents(spark, texts[400:]), 3, 0.5)
     found = [(row.query_id, round(row.similarity, 9)) for row in matches.collect()]
     assert_rows(found, [(key, round(cosine, 9)) for key in cosines for cosine in cosines[key][-3:] if cosine >= 0.5])
@@ -72,7 +73,8 @@ def test_story_threads(spark, sample_dir):
         gap = abs(current[one]["published_at"] - current[other]["published_at"]).total_seconds()
         return gap <= 72 * 3600 and round(brute_force.dot(vectors[one], vectors[other]), 9) >= 0.5
 
-    roots = {key: key for key in current} | brute_force.components(p for p in combinations(vectors, 2) if are_linked(*p))
+    links = (pair for pair in combinations(vectors, 2) if are_linked(*pair))
+    roots = {key: key for key in current} | brute_force.components(links)
     sizes = Counter(roots.values())
     assert len(sizes) < len(roots)
     assert_rows(feeds.story_threads(spark, sample_dir), [(key, root, sizes[root]) for key, root in roots.items()])
@@ -81,7 +83,8 @@ def test_story_threads(spark, sample_dir):
 def test_a_thread_follows_a_chain_of_copies_until_a_gap(spark):
     times = [*range(0, 400, 5), 495, 596, 597, None]
     rows = [(n, at, ["storm", "coast"]) for n, at in enumerate(times)] + [(100, 0, ["vote"]), (101, 0, [])]
-    threads = similarity.threads(frame_from_rows(spark, rows, "doc_id bigint, at bigint, words array<string>"), 0.5, 100)
+    docs = frame_from_rows(spark, rows, "doc_id bigint, at bigint, words array<string>")
+    threads = similarity.threads(docs, 0.5, max_gap=100)
     alone = [(key, key, 1) for key in (83, 100, 101)]
     assert_rows(threads, [*((n, 0, 81) for n in range(81)), (81, 81, 2), (82, 81, 2), *alone])
 

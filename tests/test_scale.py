@@ -52,7 +52,7 @@ def written_rows(monkeypatch):
 
 
 @pytest.mark.parametrize("in_small_batches", [None, False, True])
-def test_a_lookup_in_a_large_table_equals_a_plain_join(skewed_rows, large_table, demand, tight_memory, in_small_batches):
+def test_a_large_lookup_equals_a_plain_join(skewed_rows, large_table, demand, tight_memory, in_small_batches):
     if in_small_batches is not None:
         large_table = large_table.in_demand(replace(demand, in_small_batches=in_small_batches))
     prepared = joins.Lookup(large_table, ["term"])
@@ -70,7 +70,7 @@ def test_only_hot_entries_are_broadcast_and_the_rows_are_not_copied(
     assert max(written_rows) == 2
 
 
-def test_a_hot_key_too_large_to_broadcast_is_split_over_tasks(spark, skewed_rows, demand, tight_memory, setting, broadcasts):
+def test_a_hot_key_too_large_to_broadcast_is_split(spark, skewed_rows, demand, tight_memory, setting, broadcasts):
     note = "repeat('x', if(id = 7, 5000, 1)) AS note"
     table = scratch.store(spark.range(400).selectExpr("concat('k', id) AS term", note))
     with setting("spark.sql.shuffle.partitions", 16), setting("spark.sql.adaptive.enabled", False):
@@ -90,7 +90,8 @@ def test_a_small_batch_fetches_its_own_entries_and_shuffles_no_table(skewed_rows
 def test_components_of_a_long_path_a_hub_and_a_random_graph(spark):
     rng = random.Random(2)
     path = rng.sample(range(-100, 0), 100)
-    pairs = [*zip(path, path[1:]), *((500, n) for n in range(400, 500)), *(rng.sample(range(300), 2) for _ in range(170))]
+    pairs = [*zip(path, path[1:]), *((500, n) for n in range(400, 500))]
+    pairs += [rng.sample(range(300), 2) for _ in range(170)]
     edges = frame_from_rows(spark, [(max(pair), min(pair)) for pair in pairs], "high bigint, low bigint")
     roots = brute_force.components(pairs)
     assert_rows(connected_components(edges).frame, [(node, root) for node, root in roots.items() if node != root])

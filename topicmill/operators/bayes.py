@@ -118,7 +118,7 @@ def with_model_sizes(per_class: DataFrame, keys: Sequence[str] = ()) -> DataFram
 
 
 def classes_after(classes: DataFrame, touched: DataFrame, changes: DataFrame) -> DataFrame:
-    """A model's ``classes`` once a tally of signed ``changes`` is added; ``touched`` is its tally of the changed words."""
+    """A model's ``classes`` once a tally of signed ``changes`` is added; ``touched`` is its tally of those words."""
     amounts = touched.selectExpr("label", "term", "term_count AS before", "0L AS change").union(
         changes.selectExpr("label", "term", "0L", "term_count")
     )

@@ -78,7 +78,8 @@ def backtest(docs: DataFrame, period: str) -> DataFrame:
 def learning_curve(instances: DataFrame, docs: DataFrame, truth: DataFrame, percents: Sequence[int]) -> DataFrame:
     """Accuracy with each ``train_percent`` of the training documents, picked by the last two digits of their id."""
     first = f"array_min(filter(array({sql_list(percents)}), p -> pmod(doc_id, 100) < p)) AS step"
-    return growing_training_set(instances.selectExpr("*", first), docs, truth, percents).withColumnRenamed("step", "train_percent")
+    report = growing_training_set(instances.selectExpr("*", first), docs, truth, percents)
+    return report.withColumnRenamed("step", "train_percent")
 
 
 def growing_training_set(instances: DataFrame, docs: DataFrame, truth: DataFrame, steps: Sequence[int]) -> DataFrame:

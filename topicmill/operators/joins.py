@@ -79,7 +79,8 @@ class Lookup:
 
     def _join_cold(self, rows: DataFrame, how: str) -> DataFrame:
         """For a small batch, cut the table down to the batch's keys, so that the table is never shuffled."""
-        if self._demand.in_small_batches and (asked := store(rows.select(self._keys).distinct())).n_bytes <= self._limit:
+        asked = store(rows.select(self._keys).distinct()) if self._demand.in_small_batches else None
+        if asked and asked.n_bytes <= self._limit:
             entries = store(self._table.frame.join(F.broadcast(asked.frame), self._keys, "left_semi"))
             return lookup(rows, entries, self._keys, how)
         return self._shuffle_join(rows, how, self._crowded)

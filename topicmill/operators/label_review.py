@@ -1,4 +1,4 @@
-"""Choosing the articles that editors should look at: those that seem miscoded, and those a model would learn most from."""
+"""Choosing articles for editors: those that seem miscoded, and those that a model would learn most from."""
 
 from __future__ import annotations
 
@@ -55,7 +55,7 @@ def score_leaving_out(docs: DataFrame, model: NaiveBayes) -> DataFrame:
         - length * ln(class.n_tokens - {own} * n_words + {vocabulary})"""
     remaining = f"filter(classes, class -> class.n_docs > {own} AND {vocabulary} > 0)"
     return per_document.withColumn("classes", model.classes.selectExpr("collect_list(struct(*))").scalar()).selectExpr(
-        "doc_id", "labels", "length", f"transform({remaining}, class -> struct(class.label, {score} AS score)) AS scores"
+        "doc_id", "labels", "length", f"transform({remaining}, class -> struct(class.label, {score} AS score)) scores"
     )
 
 
@@ -72,7 +72,7 @@ def doubtful_labels(docs: DataFrame, min_confidence: float) -> DataFrame:
 
 
 def pick_by_uncertainty(docs: DataFrame, n_steps: int, one_in: int) -> DataFrame:
-    """The stored ``(doc_id, labels, words)`` that active learning would have had coded, with the ``step`` that picks each.
+    """The stored ``(doc_id, labels, words)`` that active learning picks for coding, each with its ``step``.
 
     Every step picks one in ``one_in`` of all documents: those whose two best scores are closest under
     the model of the earlier picks, and then the smallest ids. Labels are only seen once picked.

@@ -112,7 +112,8 @@ class LinearScorer:
 
     def _lay_out(self, table: Measured, weight: str) -> Measured:
         """Give each class a column ``w0``, ``w1`` and so on, in as many blocks as the classes need."""
-        weights = f"transform(labels, label -> double({weight.format(label='label')}))" if self._n_labels else "array(0D)"
+        in_class = f"label -> double({weight.format(label='label')})"
+        weights = f"transform(labels, {in_class})" if self._n_labels else "array(0D)"
         columns = {name: f"get(weights, {slot})" for slot, name in enumerate(self._slots)}
         with_labels = replace(table, frame=table.frame.withColumn("labels", self._label_array))
         as_array = with_labels.select(*self._join_keys, weights=weights)
@@ -166,7 +167,7 @@ class LinearScorer:
         )
 
     def _with_scores(self, docs: DataFrame) -> DataFrame:
-        """Add each class's offsets to the document's sum for it. A null ``per_word`` only matters if there are words."""
+        """Add each class's offsets to the document's sum for it. A null ``per_word`` only counts if there are words."""
         offset = "class.intercept + if(length = 0, 0, class.per_word * length)"
         entry = f"struct(class.label, {offset} + coalesce({{}}, 0) AS score)".format
         sums = f"slice(sums, 1, {self._n_labels})"

@@ -22,7 +22,7 @@ def _product(left: str, right: str | int) -> str:
 
 
 def collocations(docs: DataFrame, stop_words: DataFrame, min_count: int) -> DataFrame:
-    """Pairs of consecutive words that are more frequent than chance: ``first_term, second_term, pair_count, n_docs, npmi``.
+    """Consecutive words that are more frequent than chance: ``first_term, second_term, pair_count, n_docs, npmi``.
 
     ``docs`` must still have their stop words. Pairs with one count towards the totals but aren't listed.
     ``npmi`` is the normalised pointwise mutual information (Bouma, 2009).
@@ -53,7 +53,7 @@ def collocations(docs: DataFrame, stop_words: DataFrame, min_count: int) -> Data
 
 
 def drift(docs: DataFrame, baseline: DataFrame, period: str, k: int) -> DataFrame:
-    """Per ``period`` of ``docs``: ``n_docs, n_words``, the ``divergence`` from the baseline's words, and ``k`` ``rising_terms``.
+    """Per ``period``: ``n_docs, n_words``, the ``divergence`` from the baseline's words, and ``k`` ``rising_terms``.
 
     The divergence is Jensen and Shannon's, in bits; it is null if either side has no words. A word that
     a period lacks contributes half its baseline share, so only the period's own words are joined.

@@ -54,10 +54,12 @@ def active_learning_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     The articles picked for each batch are written as well.
     """
     archive = Archive(spark, tables_dir)
-    docs = materialize(to_documents(archive.texts("train_docs").join(archive.label_lists(), "doc_id", "left"), archive.stop_list))
+    articles = archive.texts("train_docs").join(archive.label_lists(), "doc_id", "left")
+    docs = materialize(to_documents(articles, archive.stop_list))
     picked = pick_by_uncertainty(docs, N_CODING_BATCHES, CODE_ONE_IN)
     publish_table(picked.selectExpr("step AS round_no", "doc_id"), output_folder(spark, "picked-articles"))
-    steps = experiments.growing_training_set(explode_labels(picked), *_test_set(archive), range(1, N_CODING_BATCHES + 1))
+    batches = range(1, N_CODING_BATCHES + 1)
+    steps = experiments.growing_training_set(explode_labels(picked), *_test_set(archive), batches)
     return steps.selectExpr("step AS round_no", "n_instances", "n_judged", "n_right")
 
 

@@ -58,7 +58,8 @@ def feed_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def story_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed article's thread, the chain of articles that are close in subject and time of publication."""
-    docs = _current_documents(Archive(spark, tables_dir)).selectExpr("doc_id", "unix_micros(published_at) AS at", "words")
+    current = _current_documents(Archive(spark, tables_dir))
+    docs = current.selectExpr("doc_id", "unix_micros(published_at) AS at", "words")
     return similarity.threads(docs, STORY_SIMILARITY, STORY_GAP_HOURS * MICROS_PER_HOUR)
 
 

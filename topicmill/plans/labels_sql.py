@@ -82,7 +82,8 @@ remaining AS (
 ),
 left_out AS (
     SELECT doc_id, labels, label,
-        ln(prior) + coalesce(sum(k * ln((coalesce(n, 0) - own * k + 1) / divisor)) FILTER (length(term) >= 3), 0) AS score
+        ln(prior)
+        + coalesce(sum(k * ln((coalesce(n, 0) - own * k + 1) / divisor)) FILTER (length(term) >= 3), 0) AS score
     FROM (SELECT * FROM remaining WHERE vocabulary > 0 AND prior > 0)
     LEFT JOIN own_words USING (doc_id) LEFT JOIN class_counts USING (label, term) GROUP BY doc_id, labels, label, prior
 )

@@ -120,7 +120,8 @@ class ModelUpdater:
         if batch_id > 0 or batch_id in saved:
             saved[batch_id + 1] = update_model(saved[batch_id], amounts, batch_id + 1)
         else:
-            saved[1] = save_model(bayes.class_term_counts(amounts, weight="term_count"), self._stop_list, self._model, 1)
+            tally = bayes.class_term_counts(amounts, weight="term_count")
+            saved[1] = save_model(tally, self._stop_list, self._model, 1)
 
     def read(self) -> DataFrame:
         """The classes of the saved model, with their priors."""
