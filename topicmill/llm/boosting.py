@@ -68,7 +68,7 @@ def _bin_borders(values: np.ndarray) -> np.ndarray:
 def _grow(
     bins: np.ndarray, borders: np.ndarray, pull: np.ndarray, curvature: np.ndarray, depth: int, penalty: float
 ) -> Tree:
-    """Grow a tree level by level. ``pull`` and ``curvature`` are the loss's negative slope and its second derivative."""
+    """Grow a tree level by level. ``pull`` and ``curvature`` are the loss's negative slope and second derivative."""
     n_features = bins.shape[1]
     node = np.zeros(len(bins), np.int64)
     features, thresholds = [], []
@@ -102,7 +102,7 @@ class Calibration:
 
 
 def fit_isotonic(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> Calibration:
-    """Pool adjacent violators: merge neighbouring scores until the weighted share of label 1 rises from pool to pool."""
+    """Pool adjacent violators: merge neighbouring scores until the weighted share of label 1 only rises."""
     _, tie = np.unique(scores, return_inverse=True)
     pools: list[np.ndarray] = []
     for pool in np.column_stack([np.bincount(tie, weights * values) for values in (1, labels, scores)]):

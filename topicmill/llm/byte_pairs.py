@@ -158,7 +158,8 @@ class Merger:
         lengths = np.fromiter(map(len, pieces), np.int64)
         columns = np.arange(lengths.max() + 2)
         tokens = np.full((len(pieces), len(columns)), NOTHING, np.int32)
-        tokens[(columns > 0) & (columns <= lengths[:, None])] = self._byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
+        is_filled = (columns > 0) & (columns <= lengths[:, None])
+        tokens[is_filled] = self._byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
         return tokens
 
     def _merge_matrix(self, tokens: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

@@ -97,7 +97,8 @@ def _colliding_hashes(contents: DataFrame, content_hash: OfText) -> Measured:
 def _separate(hashed: DataFrame, collisions: Measured) -> DataFrame:
     """Group the rows of colliding hashes by their bytes as well."""
     marked = lookup(hashed, collisions, ["group"], "left")
-    return marked.withColumn("group", F.expr("IF(n_variants IS NULL, group, concat(group, content))")).drop("n_variants")
+    group = F.expr("IF(n_variants IS NULL, group, concat(group, content))")
+    return marked.withColumn("group", group).drop("n_variants")
 
 
 def drop_copies(docs: DataFrame, normalize: OfText = as_written, prefer: OfText | None = None) -> DataFrame:

@@ -77,7 +77,8 @@ def place_pieces(pieces: DataFrame, window: int, max_padding: float) -> DataFram
         .join(F.broadcast(plan), "length")
         .withColumn("run", F.expr("element_at(filter(runs, run -> run.first_rank <= rank), -1)"))
         .withColumn("nth", F.expr("rank - run.first_rank"))
-        .withColumn("at", F.expr(f"run.position + nth DIV run.per_sequence * {window} + nth % run.per_sequence * length"))
+        .withColumn("in_run", F.expr(f"nth DIV run.per_sequence * {window} + nth % run.per_sequence * length"))
+        .withColumn("at", F.expr("run.position + in_run"))
         .withColumn("head", F.expr(f"least(length, {window} - at % {window})"))
         .withColumn("skip", F.expr("explode(IF(head < length, array(0L, head), array(0L)))"))
         .withColumn("length", F.expr("IF(skip = 0, head, length - head)"))

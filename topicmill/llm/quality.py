@@ -106,7 +106,8 @@ def thresholds(sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float
     def fence(rule: Rule) -> Column:
         margin = reach * F.greatest(F.col("upper") - F.col("lower"), F.lit(rule.least_spread))
         low = F.col("lower") - margin if rule.also_too_low else F.lit(0.0)
-        return F.max(F.when(F.col("rule") == rule.name, F.struct(low.alias("low"), (F.col("upper") + margin).alias("high"))))
+        ends = F.struct(low.alias("low"), (F.col("upper") + margin).alias("high"))
+        return F.max(F.when(F.col("rule") == rule.name, ends))
 
     by_rule = F.create_map(*(part for rule in rules for part in (F.lit(rule.name), fence(rule))))
     of_pools = quartiles.groupBy("pool").agg(F.max("n").alias("n_docs"), by_rule.alias("fences"))

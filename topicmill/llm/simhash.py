@@ -59,7 +59,8 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
     roots = connected_components(links(distinct, max_distance)).select("root", fingerprint="node")
     rooted = lookup(distinct, roots, ["fingerprint"], "left").withColumn("root", F.coalesce("root", "fingerprint"))
     totals = rooted.groupBy("root").agg(F.min("keeper").alias("keeper"), F.sum("size").alias("size"))
-    components = store(totals.where("size > 1").selectExpr("root", "size", "keeper.doc_id AS id", "keeper.row_no AS keep"))
+    shared = totals.where("size > 1")
+    components = store(shared.selectExpr("root", "size", "keeper.doc_id AS id", "keeper.row_no AS keep"))
     members = store(lookup(rooted.select("fingerprint", "root"), components, ["root"]).drop("root"))
     return lookup(rows, members, ["fingerprint"], "left").selectExpr(
         "doc_id",

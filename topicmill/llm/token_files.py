@@ -78,7 +78,7 @@ def write_token_files(
                 columns = [np.int32([task]), np.int32([number]), [name], [n_docs], [n_tokens]]
                 yield pa.record_batch(columns, ["task", "number", "file", "n_docs", "n_tokens"])
 
-        files = materialize(map_batches(in_order, write, FILES)).withColumn("block", F.expr(f"task DIV {TASKS_PER_BLOCK}"))
+        files = materialize(map_batches(in_order, write, FILES)).selectExpr("*", f"task DIV {TASKS_PER_BLOCK} AS block")
         manifest = with_sum_before(files, "start", F.col("n_tokens"), [], "block", ["task", "number"])
         manifest.select("file", "start", "n_docs", "n_tokens").write.parquet(f"{version}/manifest")
 

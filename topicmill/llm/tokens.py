@@ -136,7 +136,8 @@ def tokenizer_encoder(definition: str) -> CachingEncoder:
     if not by_words:
         return CachingEncoder(one_by_one, by_words)
     # A byte-level token is spelt with one character per byte.
-    token_bytes = np.array([len(tokenizer.id_to_token(n) or "") for n in range(max(tokenizer.get_vocab().values()) + 1)])
+    n_ids = max(tokenizer.get_vocab().values()) + 1
+    token_bytes = np.array([len(tokenizer.id_to_token(number) or "") for number in range(n_ids)])
 
     def in_one_call(parts: list[str]) -> list[bytes]:
         (encoding,) = tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)

@@ -102,7 +102,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
 
     Otherwise every rare word of a much-copied toxic text would pass for an insult.
     """
-    known = labels.where("doc_id IS NOT NULL").select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("toxic"))
+    known = labels.where("doc_id IS NOT NULL").selectExpr("doc_id", "int(int(toxic) > 0) AS toxic")
     sample = sample_per_class(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "toxic", max_rows)
     labelled = docs.select("doc_id", text_bytes()).join(F.broadcast(sample), "doc_id")
     texts = labelled.groupBy("doc_id", "toxic", "weight").agg(F.min("text").alias("text"))
