@@ -58,9 +58,9 @@ def replace_entities(docs: DataFrame, secret: str | None = None) -> DataFrame:
 
 def _pattern(names: str) -> Column:
     """The pattern of all entities of a document, given the column of its name words."""
-    before, after = patterns.any_entity("\0").split("\0")
-    with_names = F.concat(F.lit(before), F.array_join(names, "|"), F.lit(after))
-    return F.when(F.size(names) > 0, with_names).otherwise(patterns.any_entity())
+    before, after = patterns.AROUND_NAMES
+    with_names = F.concat(F.lit(f"{patterns.ANY_ENTITY}|{before}"), F.array_join(names, "|"), F.lit(after))
+    return F.when(F.size(names) > 0, with_names).otherwise(patterns.ANY_ENTITY)
 
 
 def detect(docs: DataFrame) -> DataFrame:

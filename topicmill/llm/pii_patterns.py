@@ -27,7 +27,10 @@ TITLE = rf"(?:{FEMALE_TITLE}|{MALE_TITLE}|(?:Dr|Prof)\.?)"
 NAME_WORD = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?!\p{L})"
 _LISTED = "|".join(name.capitalize() for name in LISTED_NAMES)
 # Titles or a listed given name, followed by capitalised words.
-PERSON = rf"(?=[\p{{Lu}}г])(?<![\p{{L}}\p{{N}}])(?:(?:{TITLE} ){{1,3}}+|(?:{_LISTED})[ -]){NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}}"
+PERSON = (
+    rf"(?=[\p{{Lu}}г])(?<![\p{{L}}\p{{N}}])(?:(?:{TITLE} ){{1,3}}+|(?:{_LISTED})[ -])"
+    rf"{NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}}"
+)
 
 # The public prefixes by which providers mark their access keys, and that of a JSON web token.
 KEY_PREFIX = r"(?:A[KS]IA|AIza|gh[pousr]_|xox[abprs]-|sk_live_|sk-|eyJ)"
@@ -50,8 +53,10 @@ ENTITIES = {
         rf"|(?=[A-Za-z+/_-]{{0,64}}+\d){_ASSIGNED}[\w+/-]{{8,}}+"
     ),
 }
+# All of them reach a digit, an at sign or a colon within their first word, or have a key's prefix.
+# Testing that first spares ordinary words the other patterns.
+_PROMISING = rf"(?=[\p{{L}}._%+/(-]{{0,128}}+[\p{{N}}@:]|{KEY_PREFIX})"
+ANY_ENTITY = rf"(?<!\w){_PROMISING}(?:{'|'.join(ENTITIES.values())})(?!\w)"
 
-
-def any_entity(names: str = "(?!)") -> str:
-    """The pattern of every kind of entity, and of the alternatives ``names`` as whole words."""
-    return rf"(?<!\w)(?=\S)(?:(?:{'|'.join(ENTITIES.values())})(?!\w)|(?=\p{{Lu}})(?<!\p{{L}})(?:{names})(?!\p{{L}}))"
+# What goes before and after a document's own name words, to find them as whole words.
+AROUND_NAMES = (r"(?=\p{Lu})(?<![\w\p{L}])(?:", r")(?!\p{L})")
