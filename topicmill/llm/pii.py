@@ -20,13 +20,12 @@ from topicmill.operators.joins import lookup
 from topicmill.sources.scratch import Measured, materialize, new_folder, store, temporary_tables
 
 SPANS = "array<struct<kind: string, start: bigint, length: int>>"
-ADDED_COLUMNS = ("n_entities", "entities")
 # Formats grow when they fill up, so only a corpus with over two billion IPv4 addresses can get this far.
 MAX_ATTEMPTS = 200
 
 
-def replace_entities(docs: DataFrame, secret: str | None = None) -> DataFrame:
-    """``docs`` with surrogates in ``text``, plus ``n_entities`` and the ``entities (kind, start, length)``.
+def replace_entities(docs: DataFrame, secret: str | None = None, with_spans: bool = True) -> DataFrame:
+    """``docs`` with surrogates in ``text``; ``with_spans`` adds ``n_entities`` and ``entities (kind, start, length)``.
 
     Spans count characters of the new text from 0. Detected are e-mail, IP and MAC addresses, phone,
     card, bank and social security numbers, access keys and names. A name needs a title or a listed
@@ -48,12 +47,11 @@ def replace_entities(docs: DataFrame, secret: str | None = None) -> DataFrame:
     text = F.col("doc.text")
     parts = F.zip_with(F.split(text, _pattern("names")), "replacements", lambda gap, new: F.concat_ws("", gap, new))
     new_text = F.when(F.col("replacements").isNull(), text).otherwise(F.array_join(parts, ""))
-    kept = [name for name in docs.columns if name.lower() not in ADDED_COLUMNS]
-    return join_by_row(docs, row_key(), edits, "left").select(
-        *((new_text if name.lower() == "text" else F.col("doc")[name]).alias(name) for name in kept),
-        F.expr("CAST(coalesce(array_size(spans), 0) AS bigint) AS n_entities"),
-        F.coalesce("spans", F.array().cast(SPANS)).alias("entities"),
-    )
+    spans = F.coalesce("spans", F.array().cast(SPANS))
+    added = {"n_entities": F.size(spans).cast("bigint"), "entities": spans} if with_spans else {}
+    own = {name: F.col("doc")[name] for name in docs.columns if name.lower() not in added}
+    columns = own | {"text": new_text} | added
+    return join_by_row(docs, row_key(), edits, "left").select(*(value.alias(name) for name, value in columns.items()))
 
 
 def _pattern(names: str) -> Column:
@@ -64,7 +62,7 @@ def _pattern(names: str) -> Column:
 
 
 def detect(docs: DataFrame) -> DataFrame:
-    """Each distinct row with entities: its ``people``, their words ``names``, all ``mentions``, and the ``gaps`` before."""
+    """Each distinct row with entities: its ``people``, all ``mentions``, and the lengths of the ``gaps`` between."""
 
     def words(person: Column) -> Column:
         untitled = F.regexp_replace(person, f"^(?:{patterns.TITLE} )+", "")
@@ -79,7 +77,7 @@ def detect(docs: DataFrame) -> DataFrame:
     mentions = F.array(F.regexp_extract_all("text", _pattern("names"), 0))
     if_any = F.explode(F.filter(mentions, lambda found: F.size(found) > 0)).alias("mentions")
     gaps = F.transform(F.split("text", _pattern("names")), F.length).alias("gaps")
-    return scanned.select("*", if_any).select("row_key", "people", "names", "mentions", gaps).distinct()
+    return scanned.select("*", if_any).select("row_key", "people", "mentions", gaps).distinct()
 
 
 def _mentions(found: DataFrame) -> DataFrame:
