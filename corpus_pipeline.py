@@ -29,10 +29,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put surrogates in place of personal data, and keep ``n_chars`` true to the new text."""
-    replaced = pii.replace_entities(docs, queries.surrogate_secret(spark))
+    replaced = pii.replace_entities(docs, queries.surrogate_secret(spark), with_spans=False)
     if "n_chars" not in docs.columns:
         return replaced
-    return replaced.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+    n_chars = F.expr("if(text IS NULL OR n_chars IS NULL, n_chars, length(text))")
+    return replaced.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
