@@ -45,7 +45,8 @@ def replace_entities(docs: DataFrame, secret: str | None = None, with_spans: boo
         edits = store(_edits(found, assign_surrogates(_entities(found), secret)), output)
 
     text = F.col("doc.text")
-    parts = F.zip_with(F.split(text, _pattern("names")), "replacements", lambda gap, new: F.concat_ws("", gap, new))
+    pattern = _pattern(F.array_contains("spans.kind", "name"), _people(text))
+    parts = F.zip_with(F.split(text, pattern), "replacements", lambda gap, new: F.concat_ws("", gap, new))
     new_text = F.when(F.col("replacements").isNull(), text).otherwise(F.array_join(parts, ""))
     spans = F.coalesce("spans", F.array().cast(SPANS))
     added = {"n_entities": F.size(spans).cast("bigint"), "entities": spans} if with_spans else {}
@@ -54,29 +55,31 @@ def replace_entities(docs: DataFrame, secret: str | None = None, with_spans: boo
     return join_by_row(docs, row_key(), edits, "left").select(*(value.alias(name) for name, value in columns.items()))
 
 
-def _pattern(names: str) -> Column:
-    """The pattern of all entities of a document, given the column of its name words."""
-    before, after = patterns.AROUND_NAMES
-    with_names = F.concat(F.lit(f"{patterns.ANY_ENTITY}|{before}"), F.array_join(names, "|"), F.lit(after))
-    return F.when(F.size(names) > 0, with_names).otherwise(patterns.ANY_ENTITY)
+def _people(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(patterns.PERSON), 0))
 
 
-def detect(docs: DataFrame) -> DataFrame:
-    """Each distinct row with entities: its ``people``, all ``mentions``, and the lengths of the ``gaps`` between."""
+def _pattern(has_people: Column, people: Column) -> Column:
+    """The pattern of all entities of a document, which includes each word of the names of its people."""
 
     def words(person: Column) -> Column:
         untitled = F.regexp_replace(person, f"^(?:{patterns.TITLE} )+", "")
         return F.regexp_extract_all(untitled, F.lit(patterns.NAME_WORD), 0)
 
-    scanned = (
-        docs.select(row_key(), "text")
-        .withColumn("people", F.array_distinct(F.regexp_extract_all("text", F.lit(patterns.PERSON), 0)))
-        .withColumn("names", F.array_distinct(F.flatten(F.transform("people", words))))
-    )
+    names = F.array_join(F.array_distinct(F.flatten(F.transform(people, words))), "|")
+    before, after = patterns.AROUND_NAMES
+    with_names = F.concat(F.lit(f"{patterns.ANY_ENTITY}|{before}"), names, F.lit(after))
+    return F.when(has_people, with_names).otherwise(patterns.ANY_ENTITY)
+
+
+def detect(docs: DataFrame) -> DataFrame:
+    """Each distinct row with entities: its ``people``, all ``mentions``, and the lengths of the ``gaps`` between."""
+    scanned = docs.select(row_key(), "text", _people(F.col("text")).alias("people"))
+    pattern = _pattern(F.size("people") > 0, F.col("people"))
     # A plain filter would be pushed below the projection, and search each text twice.
-    mentions = F.array(F.regexp_extract_all("text", _pattern("names"), 0))
+    mentions = F.array(F.regexp_extract_all("text", pattern, 0))
     if_any = F.explode(F.filter(mentions, lambda found: F.size(found) > 0)).alias("mentions")
-    gaps = F.transform(F.split("text", _pattern("names")), F.length).alias("gaps")
+    gaps = F.transform(F.split("text", pattern), F.length).alias("gaps")
     return scanned.select("*", if_any).select("row_key", "people", "mentions", gaps).distinct()
 
 
