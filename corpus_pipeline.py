@@ -1,15 +1,24 @@
 """From a raw corpus to packed training sequences: filter, deduplicate twice, replace personal data, pack.
 
 Each stage takes a session, the documents that the stage before kept, and the folder of tables.
+As a script, it writes the sequences::
+
+    spark-submit corpus_pipeline.py --tables hdfs:///corpus --output hdfs:///corpus/sequences
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.llm import exact_dedup, pii, quality, queries, simhash
+from topicmill.jobs.tables import publish_table
+from topicmill.llm import exact_dedup, packing, pii, quality, queries, simhash
+from topicmill.session import build_session
 from topicmill.sources.scratch import Steps, materialize
+from topicmill.sources.versions import current_version
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +70,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with steps.step():
             docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline, and write the padded sequences as a new version of the output."""
+    parser = argparse.ArgumentParser(description="Turn a table of documents into packed training sequences.")
+    parser.add_argument("--tables", required=True, help="the folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="the folder that receives the sequences")
+    options, spark = parser.parse_args(argv), build_session()
+    pieces = run(spark, options.tables)
+    publish_table(packing.assemble_sequences(pieces, queries.SEQUENCE_TOKENS, queries.SEQUENCE_END_ID), options.output)
+    print(f"Wrote {current_version(spark, options.output)}")
+
+
+if __name__ == "__main__":
+    main()
