@@ -67,5 +67,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, plain_ids, mo
     assert sum(4 * row.length for row in pieces) == sum(len(plain_ids(row.text, 0)) for row in inputs[4])
 
 
-def test_an_empty_corpus_passes_through_every_stage(spark, tmp_path):
-    assert_rows(corpus_pipeline.run(spark, write_documents(spark, tmp_path, [])), [])
+def test_an_empty_corpus_passes_through_every_stage_of_the_script(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    corpus_pipeline.main(["--tables", write_documents(spark, tmp_path, []), "--output", str(tmp_path / "out")])
+    assert_rows(spark.read.parquet(str(next((tmp_path / "out").glob("v*")))), [])
