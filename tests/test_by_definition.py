@@ -1,7 +1,6 @@
 """Exact queries against rows worked out by hand or in plain Python, independently of their SQL."""
 
 import math
-from collections import Counter
 from math import log
 
 import pytest
@@ -42,6 +41,33 @@ def for_test_articles(oil, vote):
 FIRST_DAY_DRIFT = jensen_shannon((2 / 4, 3 / 7), (1 / 4, 2 / 7), (1 / 4, 0), (0, 2 / 7))
 BY_HAND = {
     "confusion_matrix": [("mcat", "mcat", 1, 0), ("gcat", "gcat", 1, 0), ("ecat", "mcat", 1, 1)],
+    "topic_precision_recall": [
+        ("mcat", 1, 2, 1, 0.5, 1.0, 2 / 3),
+        ("gcat", 1, 1, 1, 1.0, 1.0, 1.0),
+        ("ecat", 1, 0, 0, None, 0.0, 0.0),
+    ],
+    "compare_with_saved_predictions": [(1, 1, 1, 0, 0.0)],
+    "topic_ranking_auc": [("mcat", 1, 2, 0.75), ("gcat", 1, 2, 1.0)],
+    # The winner's odds are 7 to 4 for oil and 48 to 7 for vote.
+    "confidence_calibration": [(6, 2, 1, 0.5, 7 / 11), (8, 1, 1, 1.0, 48 / 55)],
+    "automation_tradeoff": [
+        (0.0, 3, 2, 1.0, 2 / 3),
+        (1.0, 1, 1, 1 / 3, 1.0),
+        *((lead, 0, 0, 0.0, None) for lead in (2.0, 5.0, 10.0, 20.0, 50.0)),
+    ],
+    "preprocessing_ablation": [
+        (stop_list, min_length, vocab_size, 3, 2, 2 / 3)
+        for stop_list, vocab_size in [("none", 5), ("standard", 4), ("merged", 4)]
+        for min_length in (1, 3)
+    ],
+    "stop_list_tuning": [(0, [], 3, 2), (1, ["oil", "vote", "court", "price"], 0, 0)],
+    "dense_count_vectors": [(1, "mcat", [3, 0, 0, 1]), (2, "gcat", [0, 2, 0, 0]), (3, "gcat", [0, 0, 1, 0])],
+    "document_term_counts": [(1, "oil", 3, 4), (1, "price", 1, 4), (2, "vote", 2, 2), (3, "court", 1, 1)],
+    "vocabulary_growth": [(2, 4, 2), (3, 6, 3), *((percent, 7, 4) for percent in range(4, 101))],
+    "lookup_class_counts": [
+        *for_test_articles(("mcat", "oil", 1, 3, 4 / 8), ("mcat", "vote", 1, 0, 1 / 8)),
+        *for_test_articles(("gcat", "oil", 1, 0, 1 / 7), ("gcat", "vote", 1, 2, 3 / 7)),
+    ],
     "topic_keywords": [
         ("mcat", 1, "oil", 3, OIL_ODDS),
         ("mcat", 2, "price", 1, log((2 / 8) / (1 / 7))),

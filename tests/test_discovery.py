@@ -99,9 +99,20 @@ def test_equal_texts_share_a_cluster(spark, tight_memory):
     assert all(clusters[n] == clusters[n + 120] for n in range(120))
 
 
-def test_many_clusters_are_used_when_all_texts_share_their_first_word(spark):
-    first = spark.range(100_000).select(F.min_by(F.expr("string(id)"), F.expr("xxhash64(string(id))"))).first()[0]
-    texts = [[first, *words] for words in subjects(25, 1200)] + [[]]
+@pytest.fixture(scope="module")
+def first_word(spark):
+    """A word with a smaller fingerprint than any other in these tests."""
+    return spark.range(1_000_000).select(F.min_by(F.expr("string(id)"), F.expr("xxhash64(string(id))"))).first()[0]
+
+
+def test_all_themes_are_used_when_all_texts_share_their_first_word(spark, first_word, tight_memory):
+    docs = documents(spark, [[first_word, *words] for words in subjects(3, 60)] + [[]])
+    mixes = learn_themes(docs, 3, 5, tolerance=0.2).mixes.dropna().collect()
+    assert {shares.index(max(shares)) for _, shares in mixes} == {0, 1, 2}
+
+
+def test_many_clusters_are_used_when_all_texts_share_their_first_word(spark, first_word):
+    texts = [[first_word, *words] for words in subjects(25, 1200)] + [[]]
     assert cluster_documents(documents(spark, texts), 20).select("cluster_id").dropna().distinct().count() >= 15
 
 
