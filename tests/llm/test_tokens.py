@@ -42,11 +42,17 @@ def test_encoding_by_words_equals_encoding_whole_texts(tokenizer_file, plain_ids
 
 
 def test_forgetting_words_changes_no_id(tokenizer_file, plain_ids, monkeypatch):
-    monkeypatch.setattr(tokens, "GENERATION_BYTES", 20_000)
-    encoder = tokens.tokenizer_encoder(tokens.read_tokenizer(tokenizer_file))
+    monkeypatch.setattr(tokens, "CACHE_SLOT_BITS", 5)
+    encoder = tokens.tokenizer_encoder.__wrapped__(tokens.read_tokenizer(tokenizer_file))
     assert all(encoded(encoder, [prose(seed % 7)]) == [plain_ids(prose(seed % 7))] for seed in range(20))
 
 
+def test_long_words_with_one_beginning_are_not_confused(tokenizer_file, plain_ids):
+    encoder = tokens.tokenizer_encoder(tokens.read_tokenizer(tokenizer_file))
+    for text in (start * length + end for start in "a\0" for length in range(20, 27) for end in ("", "b", "c")):
+        assert encoded(encoder, [text]) == [plain_ids(text)]
+
+
 def test_a_tokenizer_that_is_not_byte_level_gets_whole_texts():
     path, text = tokens.vocabulary_file("word_bpe_49k.json"), "It's  TWO words."
     expected = packed(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids)

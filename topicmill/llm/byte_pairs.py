@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.llm.batches import flatten, map_column, text_bytes, unflatten
-from topicmill.llm.tokens import ID, CachingEncoder
+from topicmill.llm.tokens import HASH_MULTIPLIER, ID, CachingEncoder
 
 # The public split pattern of the 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -81,10 +81,10 @@ def _tokens_by_id(definition: bytes) -> pa.Array:
 def _encoder(definition: bytes, pattern: str) -> CachingEncoder:
     merger, splitter = Merger(parse_ranks(definition)), regex.compile(pattern)
 
-    def encode_parts(parts: list[str]) -> list[bytes]:
+    def encode_parts(parts: list[str]) -> pa.Array:
         pieces = [[match[0].encode() for match in splitter.finditer(part) if match[0]] for part in parts]
         ids = merger.encode(list(set(chain.from_iterable(pieces))))
-        return [b"".join(map(ids.__getitem__, of_part)) for of_part in pieces]
+        return pa.array([b"".join(map(ids.__getitem__, of_part)) for of_part in pieces])
 
     return CachingEncoder(encode_parts, by_words=pattern == SPLIT_PATTERN)
 
@@ -93,8 +93,6 @@ class PairTable:
     """An open-addressing hash table from two neighbouring tokens to the rank of the token they form."""
 
     EMPTY = -1
-    # 2^64 divided by the golden ratio, for multiplicative hashing.
-    MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
     def __init__(self, ranks: dict[bytes, int]):
         merges = [
@@ -117,7 +115,7 @@ class PairTable:
 
     def _locate(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys = (left.astype(np.int64) << 32 | right).ravel()
-        return keys, (keys.view(np.uint64) * self.MULTIPLIER >> np.uint64(64 - self._bits)).astype(np.int64)
+        return keys, (keys.view(np.uint64) * HASH_MULTIPLIER >> np.uint64(64 - self._bits)).astype(np.int64)
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The rank of each pair, or :data:`NOTHING`."""

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from functools import lru_cache
-from itertools import chain
+from functools import lru_cache, reduce
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
@@ -23,9 +24,12 @@ from topicmill.llm.batches import flatten, offsets_of, spans, unflatten
 
 ID = np.dtype("<u4")
 
-GENERATION_BYTES = 64 * 2**20
-# What Python spends on a dictionary entry of two byte strings besides their contents.
-CACHE_ENTRY_OVERHEAD = 140
+# The cache takes 120 MB once it is full. A key is a part's bytes and then their number.
+CACHE_SLOT_BITS = 21
+CACHE_KEY_BYTES = 24
+CACHE_IDS = 8
+# 2^64 divided by the golden ratio, for multiplicative hashing.
+HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Tokenizers need some hundred times the size of their input, so they get it in small portions.
 PORTION_BYTES = 2**14
 
@@ -66,45 +70,73 @@ def word_offsets(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
+def _leading(content: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """The first ``width`` numbers of each item as a row, padded with zeros."""
+    rows = sliding_window_view(np.pad(content, (0, width)), width)[offsets[:-1]]
+    return rows * (np.arange(width) < np.diff(offsets)[:, None])
+
+
 class CachingEncoder:
     """Encodes columns of texts through ``encode_parts``, which only gets the parts that aren't remembered.
 
-    The parts are words if ``by_words`` is set, and else whole texts. The memory has two generations
-    of bounded size, and forgets a part that a whole generation didn't use. That costs time but changes no id.
+    The parts are words if ``by_words`` is set, and else whole texts. Each short part has one slot in a
+    table of fixed size, and takes it over from whatever was there. That costs time but changes no id.
     """
 
-    def __init__(self, encode_parts: Callable[[list[str]], list[bytes]], by_words: bool):
+    def __init__(self, encode_parts: Callable[[list[str]], pa.Array], by_words: bool):
         self._encode_parts = encode_parts
         self._by_words = by_words
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
-        self._n_bytes = 0
+        self._slot_shift = np.uint64(64 - CACHE_SLOT_BITS)
+        self._keys = np.zeros((2**CACHE_SLOT_BITS, CACHE_KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((2**CACHE_SLOT_BITS, CACHE_IDS), ID)
+        self._n_ids = np.zeros(2**CACHE_SLOT_BITS, np.uint8)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a binary array of texts, each followed by ``end_id`` if given, and the texts' offsets in them."""
         content, offsets = flatten(texts)
         cuts = word_offsets(content, offsets) if self._by_words else np.unique(offsets)
         parts = unflatten(content, cuts).dictionary_encode()
-        distinct = self._ids_of(parts.dictionary.to_numpy(zero_copy_only=False))
-        ids, part_offsets = flatten(pa.array(distinct, pa.large_binary()).take(parts.indices), ID)
+        ids, part_offsets = flatten(self._ids_of(parts.dictionary).take(parts.indices), ID)
         offsets = part_offsets[np.searchsorted(cuts, offsets)]
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
-    def _ids_of(self, parts: np.ndarray) -> np.ndarray:
-        if self._n_bytes > GENERATION_BYTES:
-            self._recent, self._older, self._n_bytes = {}, self._recent, 0
-        found = np.array(list(map(self._recent.get, parts)), object)
-        missed = np.flatnonzero(np.equal(found, None))
-        found[missed] = list(map(self._older.get, parts[missed]))
-        unknown = missed[np.equal(found[missed], None)]
-        for first, end in spans(offsets_of(list(map(len, parts[unknown]))), PORTION_BYTES):
-            portion = unknown[first:end]
-            found[portion] = self._encode_parts([part.decode(errors="replace") for part in parts[portion]])
-        self._recent.update(zip(parts[missed], found[missed]))
-        self._n_bytes += sum(map(len, chain(parts[missed], found[missed]))) + CACHE_ENTRY_OVERHEAD * len(missed)
-        return found
+    def _ids_of(self, parts: pa.Array) -> pa.Array:
+        """The packed ids of each of some distinct, non-empty parts."""
+        content, offsets = flatten(parts)
+        keys = _leading(content, offsets, CACHE_KEY_BYTES)
+        keys[:, -1] = lengths = np.minimum(np.diff(offsets), CACHE_KEY_BYTES)
+        keys = keys.view(np.uint64)
+        slots = reduce(lambda mixed, word: (mixed ^ word) * HASH_MULTIPLIER, keys.T, np.uint64(0)) >> self._slot_shift
+        is_known = (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        n_ids = self._n_ids.take(slots[is_known])
+        known = self._ids.take(slots[is_known], axis=0)[np.arange(CACHE_IDS) < n_ids[:, None]]
+
+        unknown = np.flatnonzero(~is_known)
+        encoded = self._in_portions(parts.take(unknown))
+        self._remember(slots[unknown], keys[unknown], encoded, lengths[unknown] < CACHE_KEY_BYTES)
+        place = np.where(is_known, np.cumsum(is_known), len(n_ids) + np.cumsum(~is_known)) - 1
+        return pa.concat_arrays([unflatten(known, offsets_of(n_ids)), encoded]).take(place)
+
+    def _in_portions(self, parts: pa.Array) -> pa.Array:
+        texts = [part.decode(errors="replace") for part in parts.to_numpy(zero_copy_only=False)]
+        portions = [self._encode_parts(texts[first:end]) for first, end in spans(flatten(parts)[1], PORTION_BYTES)]
+        return pa.chunked_array(portions, pa.binary()).combine_chunks()
+
+    def _remember(self, slots: np.ndarray, keys: np.ndarray, encoded: pa.Array, is_short: np.ndarray) -> None:
+        ids, offsets = flatten(encoded, ID)
+        fitting = np.flatnonzero(is_short & (np.diff(offsets) <= CACHE_IDS))
+        slots, first = np.unique(slots[fitting], return_index=True)
+        chosen = fitting[first]
+        self._keys[slots], self._n_ids[slots] = keys[chosen], np.diff(offsets)[chosen]
+        self._ids[slots] = _leading(ids, offsets, CACHE_IDS)[chosen]
+
+
+def _joined(parts: list[str]) -> list[str]:
+    """The parts in fewer strings, which a tokenizer takes faster. They are joined only where it will cut again."""
+    apart = (n for n in range(1, len(parts)) if parts[n][0] != " " or parts[n - 1][-1].isspace())
+    return ["".join(parts[first:end]) for first, end in pairwise([0, *apart, len(parts)])]
 
 
 def read_tokenizer(path: str) -> str:
@@ -130,8 +162,8 @@ def tokenizer_encoder(definition: str) -> CachingEncoder:
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
 
-    def one_by_one(parts: list[str]) -> list[bytes]:
-        return [np.array(tokenizer.encode(part, add_special_tokens=False).ids, ID).tobytes() for part in parts]
+    def one_by_one(parts: list[str]) -> pa.Array:
+        return pa.array(np.array(tokenizer.encode(part, add_special_tokens=False).ids, ID).tobytes() for part in parts)
 
     if not by_words:
         return CachingEncoder(one_by_one, by_words)
@@ -139,12 +171,12 @@ def tokenizer_encoder(definition: str) -> CachingEncoder:
     n_ids = max(tokenizer.get_vocab().values()) + 1
     token_bytes = np.array([len(tokenizer.id_to_token(number) or "") for number in range(n_ids)])
 
-    def in_one_call(parts: list[str]) -> list[bytes]:
-        (encoding,) = tokenizer.encode_batch_fast([parts], is_pretokenized=True, add_special_tokens=False)
+    def in_one_call(parts: list[str]) -> pa.Array:
+        (encoding,) = tokenizer.encode_batch_fast([_joined(parts)], is_pretokenized=True, add_special_tokens=False)
         ids = np.array(encoding.ids, ID)
         token_offsets, part_offsets = offsets_of(token_bytes[ids]), offsets_of([len(part.encode()) for part in parts])
         if token_offsets[-1] != part_offsets[-1]:
             return one_by_one(parts)
-        return unflatten(ids, np.searchsorted(token_offsets, part_offsets)).to_numpy(zero_copy_only=False).tolist()
+        return unflatten(ids, np.searchsorted(token_offsets, part_offsets))
 
     return CachingEncoder(in_one_call, by_words)
