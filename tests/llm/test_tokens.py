@@ -83,6 +83,7 @@ def test_odd_rows_are_encoded_like_tiktoken_and_decoded_again(spark, name, patte
     public = public_encoding(byte_pairs.parse_ranks(Path(path).read_bytes()), pattern)
     expected = [(key, packed(public.encode_ordinary(text or "")), (text or "").encode()) for key, text, *_ in rows]
     assert_rows(byte_pairs.decode(byte_pairs.encode(documents(spark, rows), path, pattern), path), expected)
+    assert_rows(byte_pairs.encode(documents(spark, rows), path, pattern, and_decode=True), expected)
 
 
 def test_no_rows_null_ids_and_unknown_ids(spark):

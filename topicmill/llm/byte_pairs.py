@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
 
@@ -24,25 +24,31 @@ from topicmill.llm.tokens import HASH_MULTIPLIER, ID, CachingEncoder
 # The public split pattern of the 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+ENCODED = "ids binary"
+DECODED = "ids binary, decoded binary"
+
 # Pads rows, and is the rank of a pair that forms no token.
 NOTHING = np.iinfo(np.int32).max
 # A longer piece is merged alone, several steps at a time.
 MAX_MATRIX_WIDTH = 512
 
 
-def encode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN, and_decode: bool = False) -> DataFrame:
     """``doc_id, ids`` for each row of ``docs (doc_id, text)``, with ids as in :mod:`topicmill.llm.tokens`.
 
-    Each match of ``pattern`` is encoded on its own, and there are no special tokens. A null or empty
-    text has no ids. Rows are independent, so repeated rows and null ids pass through; other columns
-    are ignored. Nothing is shuffled.
+    Each match of ``pattern`` is encoded on its own, and there are no special tokens. ``and_decode`` adds
+    what :func:`decode` would, without a second Python process for each task.
+
+    A null or empty text has no ids. Rows are independent, so repeated rows and null ids pass through;
+    other columns are ignored. Nothing is shuffled.
     """
     definition = Path(ranks_file).read_bytes()
 
     def encode_slice(texts: pa.Array) -> list[pa.Array]:
-        return [unflatten(*_encoder(definition, pattern).encode(texts))]
+        packed = unflatten(*_encoder(definition, pattern).encode(texts))
+        return _with_decoded(packed, definition) if and_decode else [packed]
 
-    return map_column(docs.select("doc_id", text_bytes()), "text", encode_slice, "ids binary")
+    return map_column(docs.select("doc_id", text_bytes()), "text", encode_slice, DECODED if and_decode else ENCODED)
 
 
 def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
@@ -51,18 +57,17 @@ def decode(encoded: DataFrame, ranks_file: str) -> DataFrame:
     They are bytes because a part of a text's ids can end within a character. Null ids give no bytes,
     and an id that the vocabulary lacks is an error.
     """
-    definition = Path(ranks_file).read_bytes()
+    rows = encoded.drop("decoded").withColumn("ids", F.coalesce("ids", F.lit(b"")))
+    return map_column(rows, "ids", partial(_with_decoded, definition=Path(ranks_file).read_bytes()), DECODED)
 
-    def decode_slice(packed: pa.Array) -> list[pa.Array]:
-        ids, offsets = flatten(packed, ID)
-        tokens = _tokens_by_id(definition).take(ids)
-        if tokens.null_count:
-            raise IndexError("An id lies in a gap of the vocabulary.")
-        content, token_offsets = flatten(tokens)
-        return [packed, unflatten(content, token_offsets[offsets])]
 
-    rows = encoded.drop("decoded").withColumn("ids", F.coalesce("ids", F.lit(b"")))
-    return map_column(rows, "ids", decode_slice, "ids binary, decoded binary")
+def _with_decoded(packed: pa.Array, definition: bytes) -> list[pa.Array]:
+    ids, offsets = flatten(packed, ID)
+    tokens = _tokens_by_id(definition).take(ids)
+    if tokens.null_count:
+        raise IndexError("An id lies in a gap of the vocabulary.")
+    content, token_offsets = flatten(tokens)
+    return [packed, unflatten(content, token_offsets[offsets])]
 
 
 def parse_ranks(definition: bytes) -> dict[bytes, int]:

@@ -133,8 +133,7 @@ def surrogate_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The number and digest of each document's byte-level BPE ids, and the digest of what they decode to."""
-    ranks_file = vocabulary_file(TOKEN_RANKS)
-    decoded = byte_pairs.decode(byte_pairs.encode(read_documents(spark, tables_dir), ranks_file), ranks_file)
+    decoded = byte_pairs.encode(read_documents(spark, tables_dir), vocabulary_file(TOKEN_RANKS), and_decode=True)
     return decoded.selectExpr(
         "doc_id",
         f"octet_length(ids) DIV {ID.itemsize} AS n_tokens",
