@@ -84,10 +84,10 @@ def detect(docs: DataFrame) -> DataFrame:
 
 
 def _mentions(found: DataFrame) -> DataFrame:
-    """One row per mention. Alone, a name and an assigned secret match no pattern, but only the secret has a digit."""
+    """One row per mention. Without their context, a name and an assigned secret are told apart by their shape."""
     mention = F.col("mention")
     by_pattern = (F.when(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in patterns.ENTITIES.items())
-    kind = F.coalesce(*by_pattern, F.when(mention.rlike(r"\d"), "secret").otherwise("name"))
+    kind = F.coalesce(*by_pattern, F.when(mention.rlike(f"^{patterns.NAME_WORD}$"), "name").otherwise("secret"))
     pairs = F.arrays_zip("mentions", F.slice("gaps", 1, F.size("mentions")).alias("gaps"))
     return (
         found.select("row_key", F.posexplode(pairs).alias("position", "pair"))

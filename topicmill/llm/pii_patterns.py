@@ -34,7 +34,8 @@ PERSON = (
 
 # The public prefixes by which providers mark their access keys, and that of a JSON web token.
 KEY_PREFIX = r"(?:A[KS]IA|AIza|gh[pousr]_|xox[abprs]-|sk_live_|sk-|eyJ)"
-_ASSIGNED = r"""(?<=(?i:token|secret|password|passwd|key)["']? ?[:=] ?["']?)"""
+_ASSIGNED_TO = r"""(?<=(?i:{})["']? ?[:=] ?["']?)""".format
+_STARTS_VALUE = r"""(?<=[="'])"""
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]"
 
@@ -50,12 +51,13 @@ ENTITIES = {
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){9,14}(?!\.\d)",
     "secret": (
         rf"{KEY_PREFIX}(?=[a-z_-]{{0,64}}+[A-Z0-9])[\w-]{{16,}}+(?:\.[\w-]{{8,}}+){{0,2}}"
-        rf"|(?=[A-Za-z+/_-]{{0,64}}+\d){_ASSIGNED}[\w+/-]{{8,}}+"
+        rf"""|{_STARTS_VALUE}{_ASSIGNED_TO("password|passwd")}[^\s"'&;,]{{5,127}}\w"""
+        rf"|(?=[A-Za-z+/_-]{{0,64}}+\d){_ASSIGNED_TO('token|secret|password|passwd|key')}[\w+/-]{{8,}}+"
     ),
 }
-# All of them reach a digit, an at sign or a colon within their first word, or have a key's prefix.
-# Testing that first spares ordinary words the other patterns.
-_PROMISING = rf"(?=[\p{{L}}._%+/(-]{{0,128}}+[\p{{N}}@:]|{KEY_PREFIX})"
+# All of them reach a digit, an at sign or a colon within their first word, have a key's prefix or start a
+# value. Testing that first spares ordinary words the other patterns.
+_PROMISING = rf"(?=[\p{{L}}._%+/(-]{{0,128}}+[\p{{N}}@:]|{KEY_PREFIX}|{_STARTS_VALUE})"
 ANY_ENTITY = rf"(?<!\w){_PROMISING}(?:{'|'.join(ENTITIES.values())})(?!\w)"
 
 # What goes before and after a document's own name words, to find them as whole words.
