@@ -50,6 +50,7 @@ FEATURES = (
 )
 
 _CORE = re.compile(r"(?:[$@](?=[^\W\d_]))?[^\W_](?:.*[^\W_])?")
+_TRIPLED = re.compile(r"(.)\1\1")
 _STRETCHED = re.compile(r"([^\W\d_])\1{2,}")
 _SPELLED_OUT = re.compile(r"(?:\w[._-]){2,}\w")
 _PUNCTUATION_RUN = re.compile(r"[!?][!?]")
@@ -61,6 +62,9 @@ def read_word(token: str, insults: Collection[str]) -> tuple[str, bool]:
 
     The disguises are those of ``1d10t``, ``i.d.i.o.t``, ``idiooot`` and ``id*ot``.
     """
+    plain = token.rstrip(".,")
+    if plain.isalpha() and not _TRIPLED.search(plain):
+        return plain, False
     core = _CORE.search(token)
     word = written = core[0] if core else ""
     if _SPELLED_OUT.fullmatch(word):
@@ -77,17 +81,20 @@ def read_word(token: str, insults: Collection[str]) -> tuple[str, bool]:
 
 def terms_of(word: str) -> list[str]:
     """The lexicon entries that a word can match: itself and its stems."""
-    return [word, *(word[:length] + STEM_MARK for length in STEM_LENGTHS if length <= len(word))]
+    return [word] + [word[:length] + STEM_MARK for length in STEM_LENGTHS if length <= len(word)]
 
 
 class FeatureReader:
     """Computes the :data:`FEATURES` of texts, given fixed ``insults`` and a learnt ``lexicon`` of weighted terms."""
 
     def __init__(self, insults: Collection[str], lexicon: Mapping[str, float]):
+        beginnings = {term[: STEM_LENGTHS[0]] for term in lexicon}
+
         @lru_cache(maxsize=2**18)
         def profile(token: str) -> bytes:
             word, disguised = read_word(token, insults)
-            weight = max(lexicon.get(term, 0.0) for term in terms_of(word))
+            may_be_listed = word[: STEM_LENGTHS[0]] in beginnings
+            weight = max([lexicon.get(term, 0.0) for term in terms_of(word)]) if may_be_listed else 0.0
             emphatic = _PUNCTUATION_RUN.search(token) is not None
             return _PROFILE.pack(word in insults, weight, word in SECOND_PERSON, emphatic, disguised)
 
