@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.llm.rows import unit_hash
-from topicmill.operators.ordering import top_per_group
 from topicmill.sources.scratch import materialize, store
 
 
@@ -25,7 +24,7 @@ def sample_per_class(rows: DataFrame, label: str, max_rows: int) -> DataFrame:
     drawn = rows.withColumn("draw", unit_hash(*rows.columns)).join(F.broadcast(classes.frame), label)
     with_reserve = quota + 5 * quota**0.5
     drawn = materialize(drawn.where(F.col("draw") * F.col("class_size") < with_reserve).distinct())
-    chosen = top_per_group(drawn.select(label, "draw"), [label], ["draw"], quota, "rank")
-    cutoffs = chosen.groupBy(label).agg(F.max("draw").alias("cutoff"), F.count("*").alias("n_chosen"))
+    chosen = F.slice(F.sort_array(F.collect_list("draw")), 1, quota)
+    cutoffs = drawn.groupBy(label).agg(F.array_max(chosen).alias("cutoff"), F.size(chosen).alias("n_chosen"))
     sample = drawn.join(F.broadcast(cutoffs), label).where("draw <= cutoff")
     return sample.select(*rows.columns, F.expr("class_size / n_chosen").alias("weight"))
