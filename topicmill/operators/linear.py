@@ -26,6 +26,8 @@ MAX_INLINE_CLASSES = 10_000
 # More classes than this are laid out as several rows per term, which keeps generated code small.
 BLOCK_WIDTH = 24
 
+_OFFSETS_IN_ORDER = "sort_array(collect_list(struct(label, intercept, per_word))) AS offsets"
+
 Label = str | int
 Offsets = Sequence[tuple[Label, float, float]]
 FanOut = Callable[[DataFrame], DataFrame]
@@ -77,32 +79,35 @@ class LinearScorer:
         self._keys = list(keys)
         self._adjusted = adjusted
         self._join_keys = [*(key for key in keys if key in table.frame.columns), "term"]
-        in_label_order = F.expr("sort_array(collect_list(struct(label, intercept, per_word))) AS offsets")
         if keys:
-            self._offsets = store(offsets.groupBy(*keys).agg(in_label_order))
+            self._offsets = store(offsets.groupBy(*keys).agg(F.expr(_OFFSETS_IN_ORDER)))
             offsets = self._offsets.frame.selectExpr("explode(offsets.label) AS label").distinct()
         elif isinstance(offsets, DataFrame):
             offsets = offsets.select("label", "intercept", "per_word")
         self._classes = _first_classes(offsets) if isinstance(offsets, DataFrame) else offsets
-
-        if len(self._classes) > MAX_INLINE_CLASSES and isinstance(offsets, DataFrame):
-            self._classes = materialize(offsets)
-            self._n_labels = self._classes.count()
-            self._label_array = self._classes.selectExpr("sort_array(collect_list(label))").scalar()
-            self._offset_array = None if keys else self._classes.select(in_label_order).scalar()
+        if isinstance(offsets, DataFrame) and len(self._classes) > MAX_INLINE_CLASSES:
+            self._read_classes_from(materialize(offsets))
         else:
-            self._n_labels = len(self._classes)
-            label_type = "int" if self.labels and isinstance(self.labels[0], int) else "string"
-            entries = ", ".join(f"struct({sql_list(offset)})" for offset in self._classes)
-            kind = f"array<struct<label: {label_type}, intercept: double, per_word: double>>"
-            self._label_array = F.expr(f"CAST(array({sql_list(self.labels)}) AS array<{label_type}>)")
-            self._offset_array = None if keys else F.expr(f"CAST(array({entries}) AS {kind})")
-
+            self._spell_out_classes()
         self._n_blocks = max(1, math.ceil(self._n_labels / BLOCK_WIDTH))
         self._width = max(1, math.ceil(self._n_labels / self._n_blocks))
         self._slots = [f"w{slot}" for slot in range(self._width)]
         self._weights = Lookup(self._lay_out(table, weight), self._join_keys)
 
+    def _spell_out_classes(self) -> None:
+        label_type = "int" if self.labels and isinstance(self.labels[0], int) else "string"
+        entries = ", ".join(f"struct({sql_list(offset)})" for offset in self._classes)
+        kind = f"array<struct<label: {label_type}, intercept: double, per_word: double>>"
+        self._n_labels = len(self._classes)
+        self._label_array = F.expr(f"CAST(array({sql_list(self.labels)}) AS array<{label_type}>)")
+        self._offset_array = None if self._keys else F.expr(f"CAST(array({entries}) AS {kind})")
+
+    def _read_classes_from(self, table: DataFrame) -> None:
+        self._classes = table
+        self._n_labels = table.count()
+        self._label_array = table.selectExpr("sort_array(collect_list(label))").scalar()
+        self._offset_array = None if self._keys else table.selectExpr(_OFFSETS_IN_ORDER).scalar()
+
     @property
     def labels(self) -> list[Label]:
         """The classes in the order of the scores."""
