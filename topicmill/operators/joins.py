@@ -7,14 +7,14 @@ by their hash here, which covers null keys too; a collision merely treats anothe
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.session import broadcast_limit, shuffle_partitions
-from topicmill.sources.scratch import ROW_OVERHEAD, Measured, store
+from topicmill.sources.scratch import ROW_OVERHEAD, Measured, materialize, store
 
 # A key is split over several tasks if it has more than this share of an average task's rows.
 CROWDED_SHARE = 0.5
@@ -60,6 +60,20 @@ class Lookup:
         hot_rows, cold_rows = (rows.join(self._hot_keys, is_hot, side) for side in ("left_semi", "left_anti"))
         return hot_rows.join(self._hot_entries, keys, how).unionByName(self._join_cold(cold_rows, how))
 
+    def join_condensed(self, rows: DataFrame, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """A left join for rows that are about to be summed up, which computes them only once.
+
+        If the table is split, ``condense`` gets all rows with ``is_hot`` and the hot entries, and may
+        merge the hot ones. What remains is small; it is stored, and its other rows are then joined.
+        """
+        if not self._demand or self._table.n_bytes <= self._limit:
+            return self.join(rows, "left")
+        marked = rows.join(self._hot_keys, self._key_hash == F.col("key_hash"), "left")
+        marked = marked.withColumn("is_hot", F.isnotnull("key_hash")).drop("key_hash")
+        condensed = materialize(condense(marked.join(self._hot_entries, self._keys, "left")))
+        cold_rows = condensed.where("NOT is_hot").select(*(name for name in condensed.columns if name in rows.columns))
+        return condensed.where("is_hot").drop("is_hot").unionByName(self._join_cold(cold_rows, "left"))
+
     def _prepare(self, uses: DataFrame) -> tuple[DataFrame, DataFrame, Measured]:
         """The most used keys whose entries fit the limit, those entries, and the crowded ones among the other keys."""
         table = self._table

@@ -146,11 +146,22 @@ class LinearScorer:
         To score each document with several models that share the table, let ``fan_out`` repeat the
         postings for each of them. It runs after the join, so a posting is still looked up only once.
         """
-        matched = self._weights.join(postings, "left")
-        matched = fan_out(matched) if fan_out else matched
+        if fan_out or self._adjusted != "{weight}":
+            matched = self._weights.join(postings, "left")
+            matched = fan_out(matched) if fan_out else matched
+        else:
+            own_columns = postings.select(*document, "term", "value") if document else postings
+            matched = self._weights.join_condensed(own_columns, self._merge_hot_postings)
         document = list(document or matched.drop("term", "value", "block", *self._slots).columns)
         return self._with_scores(self._sum_weights(matched, document)).select(*document, "length", "scores")
 
+    def _merge_hot_postings(self, postings: DataFrame) -> DataFrame:
+        """Make one posting of all of a document's that have their weights already, with the mean of those."""
+        means = (F.expr(f"try_divide(sum(value * {slot}), sum(value)) AS {slot}") for slot in self._slots)
+        anonymous = postings.withColumn("term", F.expr("if(is_hot, NULL, term)"))
+        others = postings.drop("value", *self._slots).columns
+        return anonymous.groupBy(others).agg(*means, F.expr("sum(value) AS value"))
+
     def _sum_weights(self, matched: DataFrame, document: list[str]) -> DataFrame:
         """Per document, its ``length`` and the ``sums`` of its weights, in label order."""
         length = F.expr("double(coalesce(sum(value), 0)) AS length")
