@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicmill.functions.expressions import string_array
+from topicmill.functions.expressions import let, string_array
 from topicmill.llm import pii_patterns as patterns
 from topicmill.llm import surrogates
 from topicmill.llm.rows import join_by_row, row_key
@@ -28,8 +28,9 @@ def replace_entities(docs: DataFrame, secret: str | None = None, with_spans: boo
     """``docs`` with surrogates in ``text``; ``with_spans`` adds ``n_entities`` and ``entities (kind, start, length)``.
 
     Spans count characters of the new text from 0. Detected are e-mail, IP and MAC addresses, phone,
-    card, bank and social security numbers, access keys and names. A name needs a title or a listed
-    given name once; then each of its words is replaced wherever that document has it.
+    card, bank and social security numbers, access keys, street addresses, dates of birth and names.
+    A name needs a title, an introduction or a listed given name once; then each of its words is
+    replaced wherever that document has it, in capitals too. A date of birth keeps its year.
 
     Surrogates follow from ``secret``, so runs with one secret agree except where they had to avoid a
     collision. Without one, the key is a digest of the corpus's own entities. Keep plans and event logs
@@ -67,6 +68,7 @@ def _pattern(has_people: Column, people: Column) -> Column:
         return F.regexp_extract_all(untitled, F.lit(patterns.NAME_WORD), 0)
 
     names = F.array_join(F.array_distinct(F.flatten(F.transform(people, words))), "|")
+    names = let(names, lambda as_written: F.concat_ws("|", as_written, F.upper(as_written)))
     before, after = patterns.AROUND_NAMES
     with_names = F.concat(F.lit(f"{patterns.ANY_ENTITY}|{before}"), names, F.lit(after))
     return F.when(has_people, with_names).otherwise(patterns.ANY_ENTITY)
@@ -87,7 +89,7 @@ def _mentions(found: DataFrame) -> DataFrame:
     """One row per mention. Without their context, a name and an assigned secret are told apart by their shape."""
     mention = F.col("mention")
     by_pattern = (F.when(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in patterns.ENTITIES.items())
-    kind = F.coalesce(*by_pattern, F.when(mention.rlike(f"^{patterns.NAME_WORD}$"), "name").otherwise("secret"))
+    kind = F.coalesce(*by_pattern, F.when(mention.rlike(f"^{patterns.NAME_MENTION}$"), "name").otherwise("secret"))
     pairs = F.arrays_zip("mentions", F.slice("gaps", 1, F.size("mentions")).alias("gaps"))
     return (
         found.select("row_key", F.posexplode(pairs).alias("position", "pair"))
@@ -101,8 +103,9 @@ def _entities(found: DataFrame) -> DataFrame:
     """The distinct ``(kind, value)``, with the ``gender`` that most of the titles before a given name imply."""
     votes = _mentions(found).select("kind", "value", F.lit(0).alias("vote"))
     people = found.select(F.explode("people").alias("person"))
+    first_word = f"({patterns.CAPITALISED_WORD}(?= )|{patterns.UNCASED_WORD})"
     for title, vote in ((patterns.FEMALE_TITLE, 1), (patterns.MALE_TITLE, -1)):
-        given_name = F.regexp_extract("person", f"^{title} (?:{patterns.TITLE} )*+({patterns.NAME_WORD}) ", 1)
+        given_name = F.regexp_extract("person", f"^{title} (?:{patterns.TITLE} )*+{first_word}", 1)
         titled = people.select(F.lit("name"), F.lower(given_name).alias("value"), F.lit(vote))
         votes = votes.union(titled.where("value != ''"))
     gender = F.when(F.sum("vote") > 0, "female").when(F.sum("vote") < 0, "male")
@@ -113,13 +116,14 @@ def assign_surrogates(entities: DataFrame, secret: str | None) -> Measured:
     """``(kind, value, surrogate)`` for the distinct ``entities (kind, value, gender)``, one to one within a kind.
 
     A proposal fails if it is a real value of the corpus or another entity's surrogate; of equal
-    proposals, the least value's stands. The rest try again. Listed given names are swapped among
-    themselves, so they alone can be replaced by a value that occurs.
+    proposals, the least value's stands. The rest try again. Listed given names and the days of a year
+    are few enough to all occur, so they are swapped among themselves instead.
     """
     originals = store(entities, digest="array(bit_xor(xxhash64(kind, value)), bit_xor(xxhash64(value, kind)))")
     key = hashlib.sha256(str(originals.totals["digest"] if secret is None else secret).encode()).digest()
     kind, value, attempt = F.col("kind"), F.col("value"), F.col("attempt")
     swapped = F.when(kind == "name", surrogates.listed_name_surrogate(key, value))
+    swapped = swapped.when(kind == "birth_date", surrogates.date_surrogate(key, value))
     proposal = F.coalesce("swapped", surrogates.propose(kind, value, F.col("gender"), F.col("seed"), attempt))
     is_free = F.col("taken").isNull() & ~F.array_contains(string_array(patterns.LISTED_NAMES), F.col("surrogate"))
     is_first = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy("value")) == 1

@@ -16,20 +16,59 @@ GIVEN_NAMES = {
     ("Cyrillic", "male"): "александр алексей андрей владимир дмитрий иван михаил николай павел сергей".split(),
     ("Greek", "female"): "αικατερίνη βασιλική γεωργία ελένη μαρία σοφία".split(),
     ("Greek", "male"): "γιάννης γιώργος δημήτρης κώστας νίκος παναγιώτης".split(),
+    ("Arabic", "female"): "خديجة زينب سارة عائشة فاطمة مريم".split(),
+    ("Arabic", "male"): "أحمد إبراهيم خالد محمد مصطفى يوسف".split(),
+    ("Hebrew", "female"): "אסתר לאה מרים רבקה רחל שרה".split(),
+    ("Hebrew", "male"): "אברהם דוד יוסף יעקב יצחק משה".split(),
+    ("Devanagari", "female"): "अनीता गीता नेहा प्रिया सीता सुनीता".split(),
+    ("Devanagari", "male"): "अमित अनिल राजेश राहुल संजय सुरेश".split(),
 }
 LISTED_NAMES = list(chain.from_iterable(GIVEN_NAMES.values()))
 
 # Forms of address, by the gender that they imply.
-FEMALE_TITLE = r"(?:(?:Mrs|Ms|Mme|Sra)\.?|Miss|Frau|Madame|Señora|[Гг]оспожа)"
-MALE_TITLE = r"(?:(?:Mr|Sr)\.?|Herr|Monsieur|Señor|[Гг]осподин)"
+FEMALE_TITLE = r"(?:(?:Mrs|Ms|Mme|Sra)\.?|Miss|Frau|Madame|Señora|[Гг]оспожа|[Κκ]υρία|السيدة|גברת|श्रीमती)"
+MALE_TITLE = r"(?:(?:Mr|Sr)\.?|Herr|Monsieur|Señor|[Гг]осподин|[Κκ]ύριος|السيد|מר|श्री)"
 TITLE = rf"(?:{FEMALE_TITLE}|{MALE_TITLE}|(?:Dr|Prof)\.?)"
 
-NAME_WORD = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?!\p{L})"
+# The phrases with which people introduce themselves.
+_INTRODUCED = "(?<=(?iu:my name is|mein name ist|ich heiße|je m['’]appelle|me llamo|меня зовут) )"
+
+# The letters and marks of Hebrew, Arabic and Devanagari, which have no capitals.
+_UNCASED = r"\u05D0-\u05EA\u0621-\u0652\u0900-\u0963"
+UNCASED_WORD = rf"[{_UNCASED}]{{2,30}}+(?!\p{{L}})"
+CAPITALISED_WORD = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?!\p{L})"
+NAME_WORD = f"(?:{CAPITALISED_WORD}|{UNCASED_WORD})"
+NAME_MENTION = rf"(?:{NAME_WORD}|[\p{{Lu}}']+)"
 _LISTED = "|".join(name.capitalize() for name in LISTED_NAMES)
-# Titles or a listed given name, followed by capitalised words.
+# Capitalised words after titles, a listed given name or an introduction. Without capitals nothing shows where
+# a name ends, so it is the word after a title, and one more if that is a listed given name.
 PERSON = (
-    rf"(?=[\p{{Lu}}г])(?<![\p{{L}}\p{{N}}])(?:(?:{TITLE} ){{1,3}}+|(?:{_LISTED})[ -])"
-    rf"{NAME_WORD}(?:[ -]{NAME_WORD}){{0,2}}"
+    rf"(?=[\p{{Lu}}гκاגמश])(?<![\p{{L}}\p{{M}}\p{{N}}])"
+    rf"(?:(?:(?:{TITLE} ){{1,3}}+|(?:{_LISTED})[ -]|{_INTRODUCED}){CAPITALISED_WORD}(?:[ -]{CAPITALISED_WORD}){{0,2}}"
+    rf"|(?!\p{{Lu}}){TITLE} (?:(?:{_LISTED}) )?{UNCASED_WORD})"
+)
+
+# The words for kinds of streets that follow the name, that precede it, and that are joined to it.
+_STREET_AFTER = "Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Terrace"
+_STREET_BEFORE = "[Rr]ue|[Aa]venue|[Bb]oulevard|Calle|Avenida"
+_STREET_JOINED = "straße|strasse|gasse|allee|weg"
+_STREET_NAME = rf"{CAPITALISED_WORD}(?:[ -]{CAPITALISED_WORD}){{0,2}}"
+_NAMED_STREET = rf"(?:{_STREET_BEFORE}) (?:(?:de la|del|des|de|du) )?{_STREET_NAME}"
+_HOUSE = r"[1-9]\d{0,4}[A-Za-z]?"
+# What identifies an address: its number, and its words but for the kind of street.
+ADDRESS_PART = (
+    rf"\d+|(?!(?:{_STREET_AFTER})$|^(?:{_STREET_BEFORE}) |(?<=[\d,] )(?:{_STREET_BEFORE}) )"
+    rf"\p{{Lu}}[\p{{L}}']+?(?=(?:{_STREET_JOINED})?(?![\p{{L}}']))"
+)
+
+# The phrases that announce a date of birth. Other dates aren't personal.
+_BORN = r"(?<=\b(?iu:born|born on|date of birth|birth date|dob|geboren am|née? le|nacid[oa] el):? )"
+_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)[a-z]{0,6}+"
+_YEAR = r"(?:19|20)\d\d"
+# The ways of writing a date, as Spark patterns. The first that fits counts.
+DATE_FORMATS = (
+    *("yyyy-MM-dd", "MM/dd/yyyy", "M/d/yyyy", "dd/MM/yyyy", "d/M/yyyy", "dd.MM.yyyy", "d.M.yyyy"),
+    *("MMMM d, yyyy", "MMM d, yyyy", "d MMMM yyyy", "d MMM yyyy"),
 )
 
 # The public prefixes by which providers mark their access keys, and that of a JSON web token.
@@ -49,16 +88,25 @@ ENTITIES = {
     "ipv6": rf"(?:{_HEX}{{1,4}}:){{7}}{_HEX}{{1,4}}|(?:{_HEX}{{1,4}}:){{2,6}}(?::{_HEX}{{1,4}}){{1,5}}",
     "mac": rf"(?:{_HEX}{{2}}:){{5}}{_HEX}{{2}}",
     "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){9,14}(?!\.\d)",
+    "address": (
+        rf"{_HOUSE}(?: {_STREET_NAME} (?:{_STREET_AFTER})|,? {_NAMED_STREET})"
+        rf"|(?:\p{{Lu}}\p{{Ll}}{{2,30}}(?:{_STREET_JOINED})|(?=Calle|Avenida){_NAMED_STREET},?) {_HOUSE}"
+        r"(?![ .-]?\d|[\w.+-]{0,128}+@)"
+    ),
+    "birth_date": rf"{_YEAR}-\d\d-\d\d|(?:\d\d?[./]\d\d?[./]|{_MONTH} \d\d?, |\d\d? {_MONTH} ){_YEAR}",
     "secret": (
         rf"{KEY_PREFIX}(?=[a-z_-]{{0,64}}+[A-Z0-9])[\w-]{{16,}}+(?:\.[\w-]{{8,}}+){{0,2}}"
         rf"""|{_STARTS_VALUE}{_ASSIGNED_TO("password|passwd")}[^\s"'&;,]{{5,127}}\w"""
         rf"|(?=[A-Za-z+/_-]{{0,64}}+\d){_ASSIGNED_TO('token|secret|password|passwd|key')}[\w+/-]{{8,}}+"
     ),
 }
-# All of them reach a digit, an at sign or a colon within their first word, have a key's prefix or start a
-# value. Testing that first spares ordinary words the other patterns.
-_PROMISING = rf"(?=[\p{{L}}._%+/(-]{{0,128}}+[\p{{N}}@:]|{KEY_PREFIX}|{_STARTS_VALUE})"
-ANY_ENTITY = rf"(?<!\w){_PROMISING}(?:{'|'.join(ENTITIES.values())})(?!\w)"
+# What must come before a match for it to be an entity.
+_CONTEXTS = {"birth_date": _BORN}
+# All of them reach a digit, an at sign or a colon within or just after their first word, have a known prefix
+# or start a value. Testing that first spares ordinary words the other patterns.
+_PROMISING = rf"(?=[\p{{L}}._%+/(-]{{0,128}}+(?:[\p{{N}}@:]| \d)|{KEY_PREFIX}|Calle|Avenida|{_STARTS_VALUE})"
+_IN_CONTEXT = "|".join(f"{_CONTEXTS.get(kind, '')}(?:{pattern})" for kind, pattern in ENTITIES.items())
+ANY_ENTITY = rf"(?<!\w){_PROMISING}(?:{_IN_CONTEXT})(?!\w)"
 
 # What goes before and after a document's own name words, to find them as whole words.
-AROUND_NAMES = (r"(?=\p{Lu})(?<![\w\p{L}])(?:", r")(?!\p{L})")
+AROUND_NAMES = (rf"(?=[\p{{Lu}}{_UNCASED}])(?<![\w\p{{L}}\p{{M}}])(?:", r")(?![\p{L}\u0900-\u0963])")

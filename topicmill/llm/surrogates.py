@@ -9,12 +9,13 @@ from __future__ import annotations
 import hashlib
 import hmac
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from topicmill.functions.expressions import let, string_array
-from topicmill.llm.pii_patterns import GIVEN_NAMES, KEY_PREFIX
+from topicmill.llm.pii_patterns import ADDRESS_PART, DATE_FORMATS, GIVEN_NAMES, KEY_PREFIX
 
 # The digits at the end of a phone number that identify it with or without a country or trunk prefix.
 PHONE_DIGITS = 9
@@ -28,6 +29,9 @@ CASELESS_KINDS = ("email", "ipv6", "mac")
 SOUNDS = {
     "Cyrillic": ("бвгдзклмнпрст", "аеиоу", "а", "н"),
     "Greek": ("βγδκλμνπρτ", "αειο", "α", "ος"),
+    "Arabic": ("بتجدرزسفكلمن", "اوي", "ة", "ان"),
+    "Hebrew": ("בגדזלסקרשת", "וי", "ה", "אל"),
+    "Devanagari": ("कगजतदनपबमरलवस", "ािीुेो", "ा", "ेश"),
     "Latin": ("bdfghklmnprstv", "aeiou", "a", "o"),
 }
 # Endings that show the gender of Russian, Polish and Greek family names.
@@ -54,10 +58,17 @@ def canonical(kind: Column, mention: Column) -> Column:
         F.when(kind == "phone", F.right(symbols, F.lit(PHONE_DIGITS)))
         .when(kind.isin(*GROUPED_KINDS), symbols)
         .when(kind.isin("name", *CASELESS_KINDS), F.lower(mention))
+        .when(kind == "birth_date", F.coalesce(_by_date_format(mention, lambda day, _: day.cast("string")), mention))
         .otherwise(mention)
     )
 
 
+def _by_date_format(mention: Column, result: Callable[[Column, str], Column]) -> Column:
+    """The ``result`` for a mention's day and the first format that spells it so, or null if it is no real day."""
+    days = {form: F.try_to_date(mention, form) for form in DATE_FORMATS}
+    return F.coalesce(*(F.when(F.date_format(day, form) == mention, result(day, form)) for form, day in days.items()))
+
+
 def render(kind: Column, mention: Column, surrogate: Column) -> Column:
     """A canonical surrogate with the separators, capitals and dialling prefix of a mention."""
     digits = F.regexp_replace(mention, r"\D", "")
@@ -69,10 +80,12 @@ def render(kind: Column, mention: Column, surrogate: Column) -> Column:
         return F.when(model != F.lower(model), F.upper(letter)).otherwise(letter)
 
     cased = F.zip_with(F.split(mention, ""), F.split(surrogate, ""), in_case_of)
+    date = _by_date_format(mention, lambda _, form: F.date_format(surrogate.try_cast("date"), form))
     return (
         F.when(kind.isin(*GROUPED_KINDS), F.array_join(grouped, ""))
         .when(kind.isin(*CASELESS_KINDS), F.array_join(cased, ""))
-        .when(kind == "name", F.initcap(surrogate))
+        .when(kind == "name", F.when(mention == F.upper(mention), F.upper(surrogate)).otherwise(F.initcap(surrogate)))
+        .when(kind == "birth_date", F.coalesce(date, surrogate))
         .otherwise(surrogate)
     )
 
@@ -96,6 +109,25 @@ def listed_name_surrogate(key: bytes, value: Column) -> Column:
     return F.try_element_at(F.map_from_arrays(string_array(swaps), string_array(swaps.values())), value)
 
 
+def date_surrogate(key: bytes, value: Column) -> Column:
+    """Another day of the same year, or null for what is no real day.
+
+    The year's days are put in a keyed order and a day takes its successor, so no two share a surrogate.
+    """
+    day = F.try_to_date(value, DATE_FORMATS[0])
+    new_year = F.trunc(day, "year")
+    others = F.array_remove(F.sequence(new_year, F.date_sub(F.add_months(new_year, 12), 1)), day)
+
+    def successor(seed: Column) -> Column:
+        def turn(other: Column) -> Column:
+            place = F.xxhash64(seed, other)
+            return F.struct((place < F.xxhash64(seed, day)).alias("wraps"), place.alias("place"), other.alias("day"))
+
+        return F.array_min(F.transform(others, turn))["day"]
+
+    return let(keyed_seed(key, F.lit("birth_date"), F.year(day)), successor).cast("string")
+
+
 def propose(kind: Column, value: Column, gender: Column, seed: Column, attempt: Column) -> Column:
     """A canonical surrogate drawn from ``seed``, which may still collide with another value."""
     extra = (attempt / ATTEMPTS_PER_LENGTH).cast("int")
@@ -113,7 +145,8 @@ def propose(kind: Column, value: Column, gender: Column, seed: Column, attempt:
 
     return (
         F.when(kind == "name", _invent_name(value, gender, seed, extra))
-        .when(kind == "ipv4", _invent_address(value, seed, extra > 0))
+        .when(kind == "ipv4", _invent_ipv4(value, seed, extra > 0))
+        .when(kind == "address", _invent_address(value, seed, extra))
         .otherwise(let(scrambled, with_check_digits))
     )
 
@@ -162,7 +195,7 @@ def _as_iban(country: Column, account: Column) -> Column:
     return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)
 
 
-def _invent_address(value: Column, seed: Column, any_length: Column) -> Column:
+def _invent_ipv4(value: Column, seed: Column, any_length: Column) -> Column:
     """An IPv4 address whose numbers have as many digits as the original's, unless those have run out."""
 
     def number(written: Column, position: Column) -> Column:
@@ -176,6 +209,19 @@ def _invent_address(value: Column, seed: Column, any_length: Column) -> Column:
     return F.array_join(F.transform(F.split(value, r"\."), number), ".")
 
 
+def _invent_address(value: Column, seed: Column, extra: Column) -> Column:
+    """The same kind of street under an invented name, with a house number of as many digits."""
+
+    def replace(part: Column, position: Column) -> Column:
+        least = F.pow(10, F.length(part) - 1).cast("int")
+        name = _invent_name(F.lower(part), F.lit(None).cast("string"), F.concat_ws(" ", seed, position), extra)
+        number = (least + _draw(seed, position, 9 * least)).cast("string")
+        return F.when(part.rlike(r"^\d"), number).otherwise(F.initcap(name))
+
+    parts = F.transform(F.regexp_extract_all(value, F.lit(ADDRESS_PART), 0), replace)
+    return F.array_join(F.zip_with(F.split(value, ADDRESS_PART), parts, lambda gap, new: F.concat_ws("", gap, new)), "")
+
+
 def _invent_name(value: Column, gender: Column, seed: Column, extra: Column) -> Column:
     """A pronounceable name in the original's script, of about its length, with an ending for its gender."""
     script_sounds = (F.when(value.rlike(rf"^\p{{Is{script}}}"), string_array(SOUNDS[script])) for script in SOUNDS)
