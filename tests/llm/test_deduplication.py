@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -87,6 +88,17 @@ def test_anchors_miss_no_link_even_when_crowded_ones_are_tiled(spark, monkeypatc
     assert brute_force.components(edges) == plain_components(values, max_distance)
 
 
+def test_a_full_anchor_compares_few_of_its_pairs_and_all_close_ones():
+    rng = np.random.default_rng(0)
+    residents = rng.integers(2**32, size=1000)
+    neighbours = residents ^ np.bitwise_or.reduce(1 << rng.integers(63, size=(3, 1000)))
+    fingerprints = np.concatenate([residents, neighbours, rng.integers(2**32, size=7000)])
+    found = anchors.candidate_pairs(np.ones(9000, int), fingerprints, np.arange(9000) < 1000, 3)
+    pairs = np.hstack(list(found))
+    assert set(zip(residents, neighbours)) <= set(zip(*pairs))
+    assert pairs.shape[1] < 1000 * 8000 / 50
+
+
 def test_one_row_of_each_component_stays(spark):
     rows = [(2, prose(1)), (2, prose(1)), (3, prose(1).upper()), (None, prose(1)), (None, prose(2))]
     assert_rows(simhash.drop_near_copies(documents(spark, rows)), with_clashing_columns([rows[0], rows[-1]]))

@@ -8,6 +8,9 @@ One code over all 64 bits would take some ten thousand copies of each fingerprin
 fingerprints within 3 bits, one half differs in at most 1. So each half is covered on its own, with
 half the threshold, by the Hamming code of length 31 and radius 1. That makes 2^27 anchors and about
 31 copies, and still misses no pair.
+
+Tens of billions of fingerprints bring thousands to every anchor. There they aren't all paired: two
+within 3 bits agree on one of four interleaved sets of bits, and only those that do are compared.
 """
 
 from __future__ import annotations
@@ -40,6 +43,8 @@ TILE_VISITORS = 8192
 # the others can bring an anchor no more than 1,024 residents and 16,000 visitors.
 COMMON_HALF = 32
 COMPARISONS_AT_ONCE = 2**20
+# 2^64 divided by the golden ratio, for multiplicative hashing.
+HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
@@ -100,10 +105,8 @@ def _tile(copies: DataFrame, crowded: Measured) -> DataFrame:
 def _compare_tiles(batches: Batches, max_distance: int) -> Batches:
     for anchor, tile, fingerprint, resident in _whole_tiles(batches):
         group = np.cumsum((np.diff(anchor, prepend=-1) != 0) | (np.diff(tile, prepend=-1) != 0))
-        resident = resident.astype(bool)
-        first, end = (np.searchsorted(group[~resident], group[resident], side) for side in ("left", "right"))
         edges = np.zeros((2, 0), np.int64)
-        for pairs in _pairs(fingerprint[resident], fingerprint[~resident], first, end - first):
+        for pairs in candidate_pairs(group, fingerprint, resident.astype(bool), max_distance):
             close = np.bitwise_count((pairs[0] ^ pairs[1]).view(np.uint64)) <= max_distance
             edges = _spanning_stars(np.hstack([edges, pairs[:, close & (pairs[0] < pairs[1])]]))
         if edges.size:
@@ -122,6 +125,22 @@ def _whole_tiles(batches: Batches) -> Iterator[np.ndarray]:
     yield waiting
 
 
+def candidate_pairs(
+    tile: np.ndarray, fingerprint: np.ndarray, resident: np.ndarray, max_distance: int
+) -> Iterator[np.ndarray]:
+    """Each resident beside the visitors of its tile that agree with it on one of ``max_distance + 1`` sets of bits.
+
+    Tile and bits are hashed into one key. A collision only adds a comparison.
+    """
+    visitor = ~resident & np.isin(tile, tile[resident])
+    for first_bit in range(max_distance + 1):
+        bits = np.uint64(sum(1 << bit for bit in range(first_bit, 64, max_distance + 1)))
+        key = tile.astype(np.uint64) * HASH_MULTIPLIER ^ (fingerprint.view(np.uint64) & bits)
+        residents, visitors = (np.flatnonzero(side)[key[side].argsort()] for side in (resident, visitor))
+        first, end = (np.searchsorted(key[visitors], key[residents], side) for side in ("left", "right"))
+        yield from _pairs(fingerprint[residents], fingerprint[visitors], first, end - first)
+
+
 def _pairs(residents: np.ndarray, visitors: np.ndarray, first: np.ndarray, counts: np.ndarray) -> Iterator[np.ndarray]:
     """Each resident beside the ``counts`` visitors from its ``first``, a bounded number at a time."""
     offsets = offsets_of(counts)
