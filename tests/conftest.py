@@ -21,7 +21,8 @@ def spark():
         # An offset of five and a half hours exposes any day or hour that isn't taken in UTC.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }
-    session = build_session("local[4]", settings)
+    # A task gets a second attempt, as on a cluster.
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

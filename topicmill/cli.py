@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -294,13 +294,11 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands."""
-    parser = argparse.ArgumentParser(prog="topicmill", description="Topic classification and word statistics on Spark.")
+def add_commands(parser: argparse.ArgumentParser, commands: Mapping[str, Callable]) -> argparse.Action:
+    """Give the parser ``--master`` and a subcommand for each function, with an option for each of its parameters."""
     parser.add_argument("--master", help="the Spark master, unless spark-submit or the Spark defaults name one")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    subparsers.add_parser("list-queries", help="List the ready-made queries.")
-    for name, function in COMMANDS.items():
+    for name, function in commands.items():
         subparser = subparsers.add_parser(name, help=_summary(function), description=_summary(function))
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
             subparser.add_argument(
@@ -309,11 +307,28 @@ def build_parser() -> argparse.ArgumentParser:
                 default=parameter.default,
                 type=int if parameter.annotation == "int" else str,
             )
+    return subparsers
+
+
+def run_command(function: Callable, master: str | None, options: Mapping[str, object]) -> int:
+    """Call a command with a session and return the exit status. Faulty inputs are reported without a traceback."""
+    try:
+        function(build_session(master), **options)
+    except (line_files.MisalignedFilesError, MissingOutputError, SchemaError, AnalysisException) as error:
+        print(f"topicmill: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser for all commands."""
+    parser = argparse.ArgumentParser(prog="topicmill", description="Topic classification and word statistics on Spark.")
+    add_commands(parser, COMMANDS).add_parser("list-queries", help="List the ready-made queries.")
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status. Faulty inputs are reported without a traceback."""
+    """Run one command and return the exit status."""
     parser = build_parser()
     options = vars(parser.parse_args(argv))
     name, master = options.pop("command"), options.pop("master")
@@ -322,9 +337,4 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     if name == "query" and options["name"] not in all_queries():
         parser.error(f"there is no query named {options['name']}")
-    try:
-        COMMANDS[name](build_session(master), **options)
-    except (line_files.MisalignedFilesError, MissingOutputError, SchemaError, AnalysisException) as error:
-        print(f"topicmill: {error}", file=sys.stderr)
-        return 1
-    return 0
+    return run_command(COMMANDS[name], master, options)
