@@ -19,6 +19,8 @@ from topicmill.llm.characters import IS_LETTER, SEPARATES_WORDS, code_points
 from topicmill.llm.sampling import sample_per_class
 
 UNDETERMINED = "und"
+# The usual bound on the labelled rows that a fit sees.
+MAX_ROWS = 3000
 
 LONGEST_NGRAM = 4
 FEATURE_BITS = 17
@@ -84,7 +86,7 @@ class LanguageModel:
         return odds / odds.sum()
 
 
-def train(labelled: DataFrame, max_rows: int = 3000, epochs: int = 3) -> LanguageModel:
+def train(labelled: DataFrame, max_rows: int = MAX_ROWS, epochs: int = 3) -> LanguageModel:
     """Fit a model on at most ``max_rows`` rows of ``labelled (text, lang)``, shared equally between the languages.
 
     Rows with a null language or without a letter teach nothing. Only the sample's features are collected.

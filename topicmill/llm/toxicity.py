@@ -25,6 +25,8 @@ from topicmill.llm.toxicity_features import FEATURES, INSULTS, FeatureReader, re
 from topicmill.operators.ordering import top_per_group
 from topicmill.sources.scratch import materialize, temporary_tables
 
+# The usual bound on the labelled rows that a fit sees.
+MAX_ROWS = 12_000
 N_FOLDS = 4
 FAMILY_SHINGLE_WORDS = 5
 # A term enters the lexicon if it is in this many toxic documents, and its log ratio of toxic to clean
@@ -49,7 +51,7 @@ def train(
     docs: DataFrame,
     labels: DataFrame,
     insults: Collection[str] = INSULTS,
-    max_rows: int = 12_000,
+    max_rows: int = MAX_ROWS,
     max_terms: int = 50_000,
 ) -> ToxicityModel:
     """Fit a model on ``docs (doc_id, text)`` and at most ``max_rows`` of ``labels (doc_id, toxic)``, half per class.
