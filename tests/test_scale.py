@@ -12,9 +12,9 @@ from tests.comparison import assert_rows
 from tests.plan_checks import plan_of
 from topicmill.operators import joins
 from topicmill.operators.components import connected_components
-from topicmill.operators.ordering import count_ordered_pairs, number_rows, top_per_group
+from topicmill.operators.ordering import count_ordered_pairs, number_rows, numbered_in_order, top_per_group
 from topicmill.plans.evaluation import accuracy_by_bureau
-from topicmill.sources import filesystem, scratch
+from topicmill.sources import filesystem, lines, scratch
 from topicmill.sources.tables import frame_from_rows
 
 
@@ -162,3 +162,13 @@ def test_a_loop_keeps_only_the_tables_of_its_last_step(spark):
         files += table.inputFiles()
     assert [filesystem.exists(spark, file) for file in files] == [False, False, True]
     assert_rows(table, [(3,)])
+
+
+def test_numbered_ranges_are_written_in_order_without_another_sort(spark, tmp_path, setting):
+    rows = spark.range(5000).selectExpr("id * 7919 % 5000 AS value")
+    with setting("spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        with numbered_in_order(rows, [F.desc("value")], "place", start=1) as numbered:
+            lines.write_lines(numbered, F.concat_ws(" ", "place", "value"), str(tmp_path / "out"))
+    parts = sorted((tmp_path / "out").glob("part-*"))
+    assert len(parts) > 1
+    assert "".join(part.read_text() for part in parts).splitlines() == [f"{n} {5000 - n}" for n in range(1, 5001)]

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from topicmill.functions.labels import split_labels, topic_codes, topics, training_topics
 from topicmill.jobs.models import load_model
 from topicmill.operators import bayes
-from topicmill.operators.counts import rank_words, word_counts
+from topicmill.operators.counts import by_frequency, word_counts
 from topicmill.operators.evaluation import judge
 from topicmill.operators.labels import explode_labels, explode_labels_outer
+from topicmill.operators.ordering import numbered_in_order
 from topicmill.operators.stop_lists import corpus_stop_words, merge_stop_words, standard_stop_words
 from topicmill.operators.words import WordList, to_documents
 from topicmill.session import concurrently
@@ -139,9 +140,9 @@ def _unnumbered_articles(spark: SparkSession, path: str) -> DataFrame:
 def report_word_frequencies(spark: SparkSession, articles: str, stop_words: str, output: str) -> str:
     """Write rank, word and count of every word that isn't a stop word, tab-separated and in rank order."""
     stop_list = WordList(read_stop_words(spark, stop_words))
-    ranking = rank_words(word_counts(to_documents(_unnumbered_articles(spark, articles), stop_list, join_hyphens=True)))
-    with new_version(spark, output) as folder:
-        lines.write_lines(ranking, F.concat_ws("\t", "word_rank", "term", "term_count"), folder, ["word_rank"])
+    counts = word_counts(to_documents(_unnumbered_articles(spark, articles), stop_list, join_hyphens=True))
+    with numbered_in_order(counts, by_frequency(), "word_rank", 1) as ranking, new_version(spark, output) as folder:
+        lines.write_lines(ranking, F.concat_ws("\t", "word_rank", "term", "term_count"), folder)
     return folder
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.expressions import let, string_array
@@ -58,9 +58,14 @@ def word_and_document_counts(docs: DataFrame) -> DataFrame:
     return postings.groupBy("term").agg(F.sum("term_count").alias("term_count"), F.count("*").alias("doc_freq"))
 
 
+def by_frequency() -> list[Column]:
+    """The order of a word ranking: by falling ``term_count``, and then by term."""
+    return [F.desc("term_count"), F.asc("term")]
+
+
 def rank_words(counts: DataFrame, k: int | None = None) -> DataFrame:
     """Add ``word_rank``, from 1, by falling ``term_count`` and then by term; optionally keep the top ``k``."""
-    order = [F.desc("term_count"), F.asc("term")]
+    order = by_frequency()
     if k is None:
         return number_rows(counts, order, "word_rank", start=1)
     return top_rows(counts, order, k, "word_rank").withColumn("word_rank", F.col("word_rank").cast("bigint"))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import accumulate
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,8 +22,30 @@ def number_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, st
     Each task sorts and numbers one range; only the sizes of the ranges are collected. The ranges
     come from a sample, so they are written down once and both later reads see the same ones.
     """
+    return _close_gaps(materialize(_in_ranges(rows, order_by, name)), name, start)
+
+
+@contextmanager
+def numbered_in_order(
+    rows: DataFrame, order_by: Sequence[ColumnOrName], name: str, start: int = 0
+) -> Iterator[DataFrame]:
+    """Like :func:`number_rows`, but within the block the partitions stay in order, so writing needs no second sort.
+
+    The ranges are cached. One that is lost is computed again between the same boundaries.
+    """
+    positioned = _in_ranges(rows, order_by, name).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield _close_gaps(positioned, name, start)
+    finally:
+        positioned.unpersist()
+
+
+def _in_ranges(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> DataFrame:
     in_ranges = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    positioned = materialize(in_ranges.withColumn(name, F.monotonically_increasing_id()))
+    return in_ranges.withColumn(name, F.monotonically_increasing_id())
+
+
+def _close_gaps(positioned: DataFrame, name: str, start: int) -> DataFrame:
     range_no = f"CAST({name} DIV {IDS_PER_PARTITION} AS int)"
     sizes = dict(positioned.groupBy(F.expr(range_no)).count().collect())
     offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
