@@ -1,0 +1,13 @@
+"""Sending the library to the executors."""
+
+from topicmill.llm import batches
+from topicmill.session import concurrently
+
+
+def test_operators_that_start_together_ship_the_library_once(spark, tmp_path, monkeypatch):
+    added = []
+    monkeypatch.setattr(batches, "_applications_with_library", set())
+    monkeypatch.setattr(batches, "application_folder", lambda session: str(tmp_path))
+    monkeypatch.setattr(spark.sparkContext, "addPyFile", added.append)
+    concurrently(spark, *[lambda: batches.ship_library(spark)] * 4)
+    assert len(added) == 1

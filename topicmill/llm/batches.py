@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -22,22 +23,25 @@ Batches = Iterator[pa.RecordBatch]
 SLICE_BYTES = 2 * 2**20
 
 _applications_with_library: set[str] = set()
+# Operators can be started from several threads, and the archive may be added only once.
+_shipping = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, unless it was submitted as an archive already."""
     package = Path(__file__).parents[1]
     context = spark.sparkContext
-    if context.applicationId in _applications_with_library or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.write(module, module.relative_to(package.parent))
-    path = f"{application_folder(spark)}/{package.name}-modules.zip"
-    filesystem.write_note(spark, path, content.getvalue())
-    context.addPyFile(path)
-    _applications_with_library.add(context.applicationId)
+    with _shipping:
+        if context.applicationId in _applications_with_library or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.write(module, module.relative_to(package.parent))
+        path = f"{application_folder(spark)}/{package.name}-modules.zip"
+        filesystem.write_note(spark, path, content.getvalue())
+        context.addPyFile(path)
+        _applications_with_library.add(context.applicationId)
 
 
 def map_batches(frame: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
