@@ -109,4 +109,4 @@ _IN_CONTEXT = "|".join(f"{_CONTEXTS.get(kind, '')}(?:{pattern})" for kind, patte
 ANY_ENTITY = rf"(?<!\w){_PROMISING}(?:{_IN_CONTEXT})(?!\w)"
 
 # What goes before and after a document's own name words, to find them as whole words.
-AROUND_NAMES = (rf"(?=[\p{{Lu}}{_UNCASED}])(?<![\w\p{{L}}\p{{M}}])(?:", r")(?![\p{L}\u0900-\u0963])")
+AROUND_NAMES = (rf"(?=[\p{{Lu}}{_UNCASED}])(?<![\w\p{{L}}\p{{M}}])(?:", rf")(?![\p{{L}}{_UNCASED}])")
