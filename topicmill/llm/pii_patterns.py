@@ -30,8 +30,8 @@ FEMALE_TITLE = r"(?:(?:Mrs|Ms|Mme|Sra)\.?|Miss|Frau|Madame|Señora|[Гг]осп
 MALE_TITLE = r"(?:(?:Mr|Sr)\.?|Herr|Monsieur|Señor|[Гг]осподин|[Κκ]ύριος|السيد|מר|श्री)"
 TITLE = rf"(?:{FEMALE_TITLE}|{MALE_TITLE}|(?:Dr|Prof)\.?)"
 
-# The phrases with which people introduce themselves.
-_INTRODUCED = "(?<=(?iu:my name is|mein name ist|ich heiße|je m['’]appelle|me llamo|меня зовут) )"
+# The phrases with which people introduce themselves. The first test spares the starts of sentences the second.
+_INTRODUCED = r"(?<=\p{L} )(?<=(?iu:my name is|mein name ist|ich heiße|je m['’]appelle|me llamo|меня зовут) )"
 
 # The letters and marks of Hebrew, Arabic and Devanagari, which have no capitals.
 _UNCASED = r"\u05D0-\u05EA\u0621-\u0652\u0900-\u0963"
@@ -40,10 +40,12 @@ CAPITALISED_WORD = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?!\p{L})"
 NAME_WORD = f"(?:{CAPITALISED_WORD}|{UNCASED_WORD})"
 NAME_MENTION = rf"(?:{NAME_WORD}|[\p{{Lu}}']+)"
 _LISTED = "|".join(name.capitalize() for name in LISTED_NAMES)
+# A capital or a title's first letter. One range, from Greek to Devanagari, rules out most positions faster.
+_STARTS_PERSON = r"(?=[\p{Lu}Ͱ-ॿ])(?=[\p{Lu}гκاגמश])"
 # Capitalised words after titles, a listed given name or an introduction. Without capitals nothing shows where
 # a name ends, so it is the word after a title, and one more if that is a listed given name.
 PERSON = (
-    rf"(?=[\p{{Lu}}гκاגמश])(?<![\p{{L}}\p{{M}}\p{{N}}])"
+    rf"{_STARTS_PERSON}(?<![\p{{L}}\p{{M}}\p{{N}}])"
     rf"(?:(?:(?:{TITLE} ){{1,3}}+|(?:{_LISTED})[ -]|{_INTRODUCED}){CAPITALISED_WORD}(?:[ -]{CAPITALISED_WORD}){{0,2}}"
     rf"|(?!\p{{Lu}}){TITLE} (?:(?:{_LISTED}) )?{UNCASED_WORD})"
 )
