@@ -89,6 +89,56 @@ def test_a_thread_follows_a_chain_of_copies_until_a_gap(spark):
     assert_rows(threads, [*((n, 0, 81) for n in range(81)), (81, 81, 2), (82, 81, 2), *alone])
 
 
+def dated_documents(spark, articles):
+    """The ``(at, words)`` as a table, beside as many undated documents, which give all their words weight."""
+    rows = [(n, *article) for n, article in enumerate(articles + [(None, ["undated"])] * len(articles))]
+    return frame_from_rows(spark, rows, "doc_id bigint, at bigint, words array<string>")
+
+
+def test_two_similar_texts_with_many_copies_each_are_one_thread(spark):
+    articles = [(0, names("story", 20) + [ending]) for ending in ("storm", "flood") for _ in range(15)]
+    threads = similarity.threads(dated_documents(spark, articles), 0.5, max_gap=100)
+    assert_rows(threads.where("doc_id < 30"), [(n, 0, 30) for n in range(30)])
+
+
+def test_an_article_close_only_to_the_first_or_last_of_many_copies_joins_them(spark):
+    story = names("story", 60)
+    articles = [(at, story) for at in [*range(11, 40), 10]]
+    articles += [(-590, [*story, "preview"])] * 12 + [(639, [*story, "review"])] * 12 + [(1240, story)]
+    threads = similarity.threads(dated_documents(spark, articles), 0.5, max_gap=600)
+    assert_rows(threads.where("doc_id < 55"), [*((n, 0, 54) for n in range(54)), (54, 54, 1)])
+
+
+@pytest.mark.parametrize(("min_similarity", "max_gap"), [(0.5, 20), (0.8, 100)])
+def test_threads_of_filled_in_templates_are_those_of_all_pairs(spark, checked_writes, min_similarity, max_gap):
+    rng = random.Random(5)
+    templates = [rng.sample(names("word", 40), 8) for _ in range(12)]
+    fillings = (rng.choices(names("name", 150), k=rng.randint(0, 4)) for _ in range(600))
+    docs = dated_documents(spark, [(rng.randint(-200, 200), rng.choice(templates) + own) for own in fillings])
+    rows = {row.doc_id: row for row in docs.collect()}
+    bags = {key: Counter(row.words) for key, row in rows.items()}
+    vectors = brute_force.unit_vectors({key: bags[key] for key in bags if rows[key].at is not None}, bags)
+
+    def are_linked(one, other):
+        is_close = abs(rows[one].at - rows[other].at) <= max_gap
+        return is_close and round(brute_force.dot(vectors[one], vectors[other]), 9) >= min_similarity
+
+    links = (pair for pair in combinations(vectors, 2) if are_linked(*pair))
+    roots = {key: key for key in rows} | brute_force.components(links)
+    sizes = Counter(roots.values())
+    threads = similarity.threads(docs, min_similarity, max_gap)
+    assert_rows(threads, [(key, root, sizes[root]) for key, root in roots.items()])
+
+
+def test_twice_the_near_copies_in_a_thread_take_twice_the_comparisons(spark):
+    def n_meetings(n_copies):
+        docs = dated_documents(spark, [(n, names("story", 300) + [f"own{n}"] * (n % 2)) for n in range(n_copies)])
+        dated = similarity.profiles(docs.dropna(), tfidf.vector_space(tfidf.fingerprinted(docs)), 0.5)
+        return similarity.meetings_in_time(dated, 0.5, 1000).count()
+
+    assert n_meetings(200) <= 2.1 * n_meetings(100)
+
+
 def subjects(n_subjects, n_docs):
     rng = random.Random(4)
     return [rng.choices(names(f"subject{n % n_subjects}", 60), k=40) for n in range(n_docs)]
