@@ -47,10 +47,36 @@ def test_what_is_normal_in_one_group_is_rejected_in_another(spark, tight_memory)
     ]
     judged = quality.judge(documents(spark, rows))
     rejected = judged.where("NOT kept").select("doc_id", F.array_join("broken_rules", ","))
-    reasons = ["symbols", "capitals", "word_length", "word_length", "repeated_lines", "symbols", "capitals"]
+    # Between bars, a word that occurs twice is a repeated passage. Those fill 19% of the text, and no news has any.
+    both = "symbols,repeated_words"
+    reasons = [both, "capitals", "word_length", "word_length", "repeated_lines", "symbols", "capitals"]
     assert_rows(rejected, enumerate(reasons, start=1000))
 
 
+def with_repeated_passage(seed, percent):
+    """A deliberately repetitive text of 100 words, made up for the test."""
+    words = prose(seed, 100 - percent // 2).split()
+    return " ".join(words + words[: percent // 2])
+
+
+def test_the_fence_for_repeated_words_follows_the_tail_of_each_group(spark):
+    percents = {
+        "plain": [0] * 60 + [44],
+        "stray phrase": [0] * 60 + [10],
+        "some quotes": [0] * 55 + [10] * 5 + [36],
+        "refrains": [0] * 55 + [20] * 5 + [36],
+        "some junk": [0] * 55 + [48] * 5,
+    }
+    rows = [
+        (percent, with_repeated_passage(seed, percent), "en", source)
+        for source in percents
+        for seed, percent in enumerate(percents[source])
+    ]
+    rejected = {("plain", 44), ("some quotes", 36), ("some junk", 48)}
+    kept = quality.drop_low_quality(documents(spark, rows)).select("source", "doc_id")
+    assert_rows(kept, [(source, key) for key, _, _, source in rows if (source, key) not in rejected])
+
+
 def test_rows_with_one_id_are_filtered_by_their_own_text(spark):
     good = [(1, prose(1)), (1, prose(1)), (None, prose(2))]
     docs = documents(spark, [*good, (1, "short"), (None, None), (2, "again and " * 40)])

@@ -27,6 +27,8 @@ SYMBOLS = b"#*$%&|<>"
 
 # Too short to judge, or mostly repetition. Such documents are rejected outright and shape no threshold.
 BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
+# A group's tail ends at this quantile, and before its highest value, so that a lone outlier doesn't set its own fence.
+TAIL_SHARE = 0.995
 
 
 @dataclass(frozen=True)
@@ -35,12 +37,16 @@ class Rule:
 
     The quartiles count as at least ``least_spread`` apart. Otherwise a group in which most documents
     have no symbol, or most are copies of one text, would reject the slightest deviation.
+
+    With ``least_tail``, that allowance shrinks to the distance from the group's lower quartile to the end
+    of its tail, but not below ``least_tail``. A long tail never raises it, since the tail may be junk.
     """
 
     name: str
     signal: str
     least_spread: float
     also_too_low: bool = False
+    least_tail: float | None = None
 
 
 RULES = (
@@ -48,7 +54,7 @@ RULES = (
     Rule("symbols", "n_symbols / n_words", 0.04),
     Rule("capitals", "n_capitals / word_chars", 0.06),
     Rule("repeated_lines", "n_dup_lines / n_lines", 0.17),
-    Rule("repeated_words", "n_repeat_words / n_words", 0.15),
+    Rule("repeated_words", "n_repeat_words / n_words", 0.15, least_tail=0.05),
 )
 
 
@@ -101,10 +107,14 @@ def thresholds(sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float
     sketches = materialize(sketches)
     pools = F.expr("explode(transform(sequence(0, size(group)), n -> slice(group, 1, n)))")
     pooled = quantile_sketch.merge(sketches.withColumn("pool", pools), ["pool", "rule"])
-    quartiles = quantile_sketch.quantiles(pooled, ["pool", "rule"], {"lower": 0.25, "upper": 0.75})
+    tail_share = F.least(F.lit(TAIL_SHARE), (F.col("total") - 1) / F.col("total"))
+    quartiles = quantile_sketch.quantiles(pooled, ["pool", "rule"], {"lower": 0.25, "upper": 0.75, "tail": tail_share})
 
     def fence(rule: Rule) -> Column:
-        margin = reach * F.greatest(F.col("upper") - F.col("lower"), F.lit(rule.least_spread))
+        allowance = F.lit(rule.least_spread)
+        if rule.least_tail is not None:
+            allowance = F.least(allowance, F.greatest(F.col("tail") - F.col("lower"), F.lit(rule.least_tail)))
+        margin = reach * F.greatest(F.col("upper") - F.col("lower"), allowance)
         low = F.col("lower") - margin if rule.also_too_low else F.lit(0.0)
         ends = F.struct(low.alias("low"), (F.col("upper") + margin).alias("high"))
         return F.max(F.when(F.col("rule") == rule.name, ends))

@@ -29,12 +29,16 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("n").alias("n"))
 
 
-def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    """Each sketch's keys, its number of values ``n``, and a column for each named share."""
+def quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float | Column]) -> DataFrame:
+    """Each sketch's keys, its number of values ``n``, and a column for each named share.
+
+    A share can depend on the column ``total``, the sketch's number of values.
+    """
     whole = Window.partitionBy(*keys)
-    ranked = sketches.withColumn("share", F.sum("n").over(whole.orderBy("bucket")) / F.sum("n").over(whole))
+    counted = sketches.withColumn("total", F.sum("n").over(whole))
+    ranked = counted.withColumn("share", F.sum("n").over(whole.orderBy("bucket")) / F.col("total"))
 
-    def quantile(share: float) -> Column:
+    def quantile(share: float | Column) -> Column:
         bucket = F.min(F.when(F.col("share") >= share, F.col("bucket")))
         return F.expm1(bucket * math.log1p(RELATIVE_ERROR)) * LINEAR_BELOW
 
