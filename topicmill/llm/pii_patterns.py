@@ -76,7 +76,9 @@ DATE_FORMATS = (
 # The public prefixes by which providers mark their access keys, and that of a JSON web token.
 KEY_PREFIX = r"(?:A[KS]IA|AIza|gh[pousr]_|xox[abprs]-|sk_live_|sk-|eyJ)"
 _ASSIGNED_TO = r"""(?<=(?i:{})["']? ?[:=] ?["']?)""".format
-_STARTS_VALUE = r"""(?<=[="'])"""
+_STARTS_VALUE = r"""(?<=[=:"']|[=:] )"""
+# Six characters or more, up to the last letter or digit before a space, a quote or a separator.
+_PASSWORD = r"""(?=[^\s"'&;,]{5,127}\w)(?:[^\w\s"'&;,]*+\w++)++"""
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]"
 
@@ -98,7 +100,7 @@ ENTITIES = {
     "birth_date": rf"{_YEAR}-\d\d-\d\d|(?:\d\d?[./]\d\d?[./]|{_MONTH} \d\d?, |\d\d? {_MONTH} ){_YEAR}",
     "secret": (
         rf"{KEY_PREFIX}(?=[a-z_-]{{0,64}}+[A-Z0-9])[\w-]{{16,}}+(?:\.[\w-]{{8,}}+){{0,2}}"
-        rf"""|{_STARTS_VALUE}{_ASSIGNED_TO("password|passwd")}[^\s"'&;,]{{5,127}}\w"""
+        rf"""|{_STARTS_VALUE}{_ASSIGNED_TO("password|passwd")}{_PASSWORD}"""
         rf"|(?=[A-Za-z+/_-]{{0,64}}+\d){_ASSIGNED_TO('token|secret|password|passwd|key')}[\w+/-]{{8,}}+"
     ),
 }
