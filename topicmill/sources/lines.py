@@ -26,6 +26,8 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # monotonically_increasing_id() is the partition number times this, plus the position in the partition.
 IDS_PER_PARTITION = 2**33
 
+MIN_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
+
 
 @dataclass(frozen=True)
 class IndexedLines:
@@ -54,20 +56,33 @@ def _name_order(path: str) -> str:
     return re.sub(r"(?<=/part-)\d{5,}(?=-)", lambda number: number[0].zfill(12), path)
 
 
+def _with_fixed_splits(spark: SparkSession) -> SparkSession:
+    """A copy of the session whose scans always cut files in the same places.
+
+    Spark cuts them anew for every action, by the cores that it has at that moment, so losing an
+    executor would move the cuts.
+    """
+    fixed = spark.newSession()
+    for name, value in spark.conf.getAll.items() - fixed.conf.getAll.items():
+        fixed.conf.set(name, value)
+    n_splits = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) or spark.sparkContext.defaultParallelism
+    fixed.conf.set(MIN_SPLITS_SETTING, spark.conf.get(MIN_SPLITS_SETTING, None) or n_splits)
+    return fixed
+
+
 def read_lines_with_ids(spark: SparkSession, path: str) -> DataFrame:
     """Each line's ``text`` with a unique ``scan_id``, and the ``file_path`` and start of its input split.
 
     The ids rise by one within a split, and a line gets the same id every time the result is used.
     """
-    lines = _scan(spark, path).select(
+    lines = _scan(_with_fixed_splits(spark), path).select(
         "text",
         F.monotonically_increasing_id().alias("scan_id"),
         "_metadata.file_path",
         "_metadata.file_block_start",
     )
-    # Spark cuts files anew for every action, by the cores it has at that moment, so losing an executor would
-    # change the ids. Going through the scan's RDD, inside the JVM, fixes the splits without copying the text.
-    return DataFrame(spark._jsparkSession.createDataFrame(lines._jdf.toJavaRDD(), lines._jdf.schema()), spark)
+    # A union belongs to the session of its first part, so everything but the scan follows the caller's settings.
+    return frame_from_rows(spark, [], lines.schema.toDDL()).union(lines)
 
 
 def read_indexed_lines(spark: SparkSession, path: str, strip: bool = False) -> IndexedLines:
