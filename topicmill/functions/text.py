@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -113,6 +113,19 @@ def term_occurrences(tokens: ColumnOrName, term: Column) -> Column:
     return F.size(F.filter(tokens, lambda token: token == term)).cast("bigint")
 
 
+def _map_runs(ordered: Column, key: Callable[[Column], Column], describe: Callable[[Column, Column], Column]) -> Column:
+    """``describe`` each run of equal keys in a sorted array, given the index of its start and that after its end."""
+
+    def is_boundary(index: Column) -> Column:
+        return (index == 0) | ~key(F.get(ordered, index)).eqNullSafe(key(F.get(ordered, index - 1)))
+
+    def runs(bounds: Column) -> Column:
+        starts = F.slice(bounds, 1, F.size(bounds) - 1)
+        return F.transform(starts, lambda start, run: describe(start, F.get(bounds, run + 1)))
+
+    return let(F.filter(F.sequence(F.lit(0), F.size(ordered)), is_boundary), runs)
+
+
 def bag_of_words(tokens: ColumnOrName) -> Column:
     """Count tokens within the row, as ``array<struct<term, term_count>>`` sorted by term.
 
@@ -120,18 +133,23 @@ def bag_of_words(tokens: ColumnOrName) -> Column:
     """
 
     def run_lengths(ordered: Column) -> Column:
-        def is_boundary(index: Column) -> Column:
-            return (index == 0) | ~F.get(ordered, index).eqNullSafe(F.get(ordered, index - 1))
-
-        def runs(bounds: Column) -> Column:
-            return F.transform(
-                F.slice(bounds, 1, F.size(bounds) - 1),
-                lambda start, run: F.struct(
-                    F.get(ordered, start).alias("term"),
-                    (F.get(bounds, run + 1) - start).cast("bigint").alias("term_count"),
-                ),
-            )
+        def count(start: Column, end: Column) -> Column:
+            return F.struct(F.get(ordered, start).alias("term"), (end - start).cast("bigint").alias("term_count"))
 
-        return let(F.filter(F.sequence(F.lit(0), F.size(ordered)), is_boundary), runs)
+        return _map_runs(ordered, lambda token: token, count)
 
     return let(F.sort_array(tokens), run_lengths)
+
+
+def word_positions(tokens: ColumnOrName) -> Column:
+    """Where each token stands, counted from 0, as ``array<struct<term, positions>>`` sorted by term."""
+
+    def gather(ordered: Column) -> Column:
+        def positions(start: Column, end: Column) -> Column:
+            own = F.transform(F.sequence(start, end - 1), lambda index: F.get(ordered, index)["position"])
+            return F.struct(F.get(ordered, start)["term"].alias("term"), own.alias("positions"))
+
+        return _map_runs(ordered, lambda occurrence: occurrence["term"], positions)
+
+    occurrences = F.transform(tokens, lambda token, index: F.struct(token.alias("term"), index.alias("position")))
+    return let(F.sort_array(occurrences), gather)
