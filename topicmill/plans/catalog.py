@@ -16,13 +16,14 @@ from topicmill.plans import (
     frequencies,
     labels,
     model,
+    search,
     text,
     weighting,
 )
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = (text, labels, frequencies, weighting, model, evaluation, experiments, classifiers, discovery, feeds)
+MODULES = (text, labels, frequencies, weighting, search, model, evaluation, experiments, classifiers, discovery, feeds)
 
 
 def all_queries() -> dict[str, Query]:
