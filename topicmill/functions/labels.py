@@ -58,6 +58,12 @@ def fine_codes(line: ColumnOrName) -> Column:
     return F.transform(F.filter(codes, lambda code: (code != "") & ~code.contains(TOPIC_MARKER)), ascii_lower)
 
 
+def distinct_codes(line: ColumnOrName) -> Column:
+    """A line's topics and finer codes alike, trimmed, in lower case and each once."""
+    codes = F.transform(split_labels(ascii_lower(line)), strip_whitespace)
+    return F.array_remove(F.array_distinct(codes), "")
+
+
 def prediction_verdict(true_topics: Column, prediction: Column) -> Column:
     """Judge a prediction as it stands. Any one of the true topics makes it right; null is wrong."""
     return (

@@ -35,11 +35,15 @@ def export_word_list(archive: Archive, table: str, folder: str) -> str:
     return path
 
 
-def export_aligned_labels(archive: Archive, folder: str) -> str:
-    """Write exactly one label line per training article, blank if it has none, and return the path."""
-    path = f"{folder}/train_labels"
-    aligned = archive.table("train_docs").select("doc_id").join(archive.table("train_labels"), "doc_id", "left")
-    write_lines(aligned, "label_line", path, order_by=["doc_id"])
+def aligned_labels(archive: Archive, corpus: str) -> DataFrame:
+    """``(doc_id, label_line)`` for exactly the articles of the ``train`` or ``test`` corpus."""
+    return archive.table(f"{corpus}_docs").select("doc_id").join(archive.table(f"{corpus}_labels"), "doc_id", "left")
+
+
+def export_aligned_labels(archive: Archive, folder: str, corpus: str = "train") -> str:
+    """Write exactly one label line per article, blank if it has none, and return the path."""
+    path = f"{folder}/{corpus}_labels"
+    write_lines(aligned_labels(archive, corpus), "label_line", path, order_by=["doc_id"])
     return path
 
 
