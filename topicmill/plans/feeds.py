@@ -13,8 +13,17 @@ from topicmill.plans.model import train_and_reload
 from topicmill.session import concurrently, shuffle_partitions
 from topicmill.sources.scratch import new_folder
 from topicmill.streaming.accuracy import LiveAccuracy, timed_messages
+from topicmill.streaming.bursts import WordBursts
 from topicmill.streaming.corpus import Corpus, ModelUpdater, combine_feeds, newest_articles
-from topicmill.streaming.feeds import FeedJob, catch_up, distinct_messages, follow, replay_feed, tasks_per_batch
+from topicmill.streaming.feeds import (
+    FeedJob,
+    catch_up,
+    distinct_messages,
+    follow,
+    replay_feed,
+    replay_in_order,
+    tasks_per_batch,
+)
 from topicmill.streaming.monitors import LivePredictions, NewTerms, TopicVolume, WordCounts
 
 N_BATCHES = 3
@@ -121,6 +130,14 @@ def stream_new_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run(archive, articles, job)
 
 
+def stream_word_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The spells in which a word keeps appearing on the article stream far more often than in the training articles."""
+    archive = Archive(spark, tables_dir)
+    job = WordBursts(spark, new_folder(spark, "bursts"), archive.documents("train_docs"), archive.stop_list)
+    replay_in_order(archive, "article_feed", job, new_folder(spark, "replay"), N_BATCHES)
+    return job.read()
+
+
 def stream_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily tallies of live predictions against the codes that editors set within three days."""
     archive = Archive(spark, tables_dir)

@@ -52,6 +52,30 @@ SELECT term, count(*) AS term_count, count(DISTINCT message_id) AS n_messages
 FROM {words(DISTINCT_MESSAGES, "message_id", join_hyphens=True)} GROUP BY term
 """
 
+STREAM_WORD_BURSTS = f"""
+WITH counted AS (
+    SELECT message_id, doc_id, epoch_us(published_at) AS instant, text FROM {DISTINCT_MESSAGES}
+    WHERE epoch_us(received_at) - epoch_us(published_at) <= 24 * 3600000000
+),
+uses AS (
+    SELECT *, coalesce(instant - lag(instant) OVER in_order > 6 * 3600000000, true) AS begins
+    FROM (SELECT DISTINCT term, message_id, doc_id, instant FROM {words("counted", "message_id, doc_id, instant")})
+    WINDOW in_order AS (PARTITION BY term ORDER BY instant, message_id)
+),
+runs AS (
+    SELECT term, min(instant) AS opening, max(instant) AS closing, count(*) AS n_messages,
+        count(DISTINCT doc_id) AS n_docs
+    FROM (SELECT *, count_if(begins) OVER (PARTITION BY term ORDER BY instant, message_id) AS run FROM uses)
+    GROUP BY term, run HAVING n_docs >= 3
+)
+SELECT * FROM (
+    SELECT term, make_timestamp(opening) AS burst_start, make_timestamp(closing) AS burst_end, n_messages, n_docs,
+        n_messages * (SELECT count(*) + 1 FROM train_docs)
+            / ((SELECT count(*) FROM counted WHERE instant BETWEEN opening AND closing) * (coalesce(df, 0) + 1)) AS lift
+    FROM runs LEFT JOIN (SELECT term, count(DISTINCT doc_id) AS df FROM {TRAIN_WORDS} GROUP BY term) USING (term)
+) WHERE lift >= 10
+"""
+
 STREAM_NEW_TERMS = f"""
 SELECT term, make_timestamp(epoch_us(min(received_at))) AS first_seen,
     first(doc_id ORDER BY received_at, doc_id) AS first_doc_id, count(DISTINCT doc_id) AS n_docs

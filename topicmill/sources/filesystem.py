@@ -41,6 +41,12 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return f"{status.getPath()} {status.getModificationTime()} {summary.getFileCount()} {summary.getLength()}"
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has created itself during this run."""
+    system, location = locate(spark, path)
+    system.delete(location, True)
+
+
 def write_note(spark: SparkSession, path: str, content: str | bytes = "") -> None:
     """Create a small file of job metadata. It is an error if the file exists."""
     system, location = locate(spark, path)

@@ -77,8 +77,7 @@ class _StepFolder:
         _temporary_folder.reset(self._token)
 
     def remove(self) -> None:
-        system, location = filesystem.locate(self._spark, self._path)
-        system.delete(location, True)
+        filesystem.remove_own(self._spark, self._path)
 
 
 @contextmanager

@@ -135,3 +135,15 @@ def catch_up(messages: DataFrame, job: FeedJob, folder: str, n_batches: int) ->
     for batch_id, batch in arrival_batches(messages, folder, n_batches):
         with temporary_tables(messages.sparkSession):
             job.apply(batch, batch_id)
+
+
+def replay_in_order(archive: Archive, feed: str, job: FeedJob, folder: str, n_batches: int) -> None:
+    """Stream an archived feed through ``job`` strictly in the order of arrival, by way of files in a new ``folder``.
+
+    A stream takes files by their age, so each span of arrivals lands only when the one before has been read.
+    """
+    n_tasks = tasks_per_batch(archive, feed, n_batches)
+    for _, arrivals in arrival_batches(archive.table(feed), f"{folder}/cuts", n_batches):
+        arrivals.write.mode("append").parquet(f"{folder}/inbox")
+        stream = read_feed(archive.spark, feed, f"{folder}/inbox")
+        follow(stream, job, f"{folder}/checkpoint", n_partitions=n_tasks).awaitTermination()
