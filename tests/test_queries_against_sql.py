@@ -49,6 +49,7 @@ WITH_LOOKUPS = [
 
 def test_only_approximate_and_iterative_queries_lack_sql():
     assert QUERIES.keys() - SQL.keys() == {
+        "accuracy_intervals",
         "active_learning_rounds",
         "approx_frequent_words",
         "approx_length_quantiles",
@@ -57,6 +58,7 @@ def test_only_approximate_and_iterative_queries_lack_sql():
         "calibrated_confidence",
         "discriminative_topic_classifier",
         "hashed_feature_classifier",
+        "latent_semantic_vectors",
         "latent_themes",
         "related_articles",
         "semi_supervised_classifier",

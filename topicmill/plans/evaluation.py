@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.archive import Archive
+from topicmill.functions.labels import KNOWN_TOPICS
 from topicmill.functions.scores import confidence, margin
 from topicmill.jobs.export import export_evaluation_files
 from topicmill.jobs.line_files import judge_files
 from topicmill.jobs.training_run import train_and_evaluate
 from topicmill.operators import bayes, evaluation
+from topicmill.operators.intervals import metric_intervals
 from topicmill.sources.scratch import new_folder
 
 MIN_MARGINS = (0, 1, 2, 5, 10, 20, 50)
@@ -43,6 +45,11 @@ def accuracy_by_bureau(spark: SparkSession, tables_dir: str) -> DataFrame:
     return evaluation.accuracy(_judged_saved(archive).join(bureaus, "doc_id"), "bureau")
 
 
+def accuracy_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The accuracy and F1 scores of the saved predictions with 95% confidence intervals, to show what is chance."""
+    return metric_intervals(_judged_saved(Archive(spark, tables_dir)), [topic.lower() for topic in KNOWN_TOPICS])
+
+
 def train_predict_evaluate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The classifier's accuracy on the test articles, from the restartable job that trains, predicts and judges."""
     return train_and_evaluate(Archive(spark, tables_dir), new_folder(spark, "training-run"))

@@ -99,3 +99,21 @@ SELECT topic, count(*) FILTER (is_positive) AS n_positive, count(*) FILTER (NOT
 FROM (SELECT label AS topic FROM classes WHERE vocab_size > 0)
 LEFT JOIN margins USING (topic) LEFT JOIN contests USING (topic) GROUP BY topic, auc
 """
+
+# The columns of accuracy_intervals that don't depend on resampling.
+ACCURACY_ESTIMATES = f"""
+WITH judged AS (
+    SELECT {topics()} AS truth, prediction FROM test_labels JOIN saved_predictions USING (doc_id) WHERE len(truth) > 0
+),
+f1 AS (
+    SELECT 'f1_' || topic AS metric, 2 * count(*) FILTER (prediction = topic AND list_contains(truth, topic))
+        / greatest(count(*) FILTER (list_contains(truth, topic)) + count(*) FILTER (prediction = topic), 1) AS value
+    FROM (VALUES ('ccat'), ('ecat'), ('gcat'), ('mcat')) AS known(topic) LEFT JOIN judged ON true GROUP BY topic
+)
+SELECT metric, n_judged, if(n_judged > 0, value, NULL) AS estimate
+FROM (
+    SELECT * FROM f1
+    UNION ALL SELECT 'macro_f1', avg(value) FROM f1
+    UNION ALL SELECT 'accuracy', count(*) FILTER (list_contains(truth, prediction)) / count(*) FROM judged
+), (SELECT count(*) AS n_judged FROM judged)
+"""
