@@ -11,19 +11,29 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.archive import Archive
-from topicmill.jobs import line_files, tables
+from topicmill.functions.labels import KNOWN_TOPICS
+from topicmill.functions.text import MIN_SCORED_LENGTH
+from topicmill.jobs import indexes, line_files, repair, tables
 from topicmill.jobs.export import export_classifier_files
 from topicmill.jobs.models import load_model, save_model
 from topicmill.jobs.training_run import run_folder, train_and_evaluate
+from topicmill.operators.counts import word_counts
 from topicmill.operators.evaluation import accuracy
+from topicmill.operators.intervals import metric_intervals
+from topicmill.operators.phrases import search_phrases
+from topicmill.operators.segmentation import split_words
+from topicmill.operators.semantics import place_documents
+from topicmill.operators.spelling import suggest_spellings
 from topicmill.operators.words import WordList
 from topicmill.plans.catalog import all_queries
 from topicmill.session import build_session
+from topicmill.sources.filesystem import total_bytes
 from topicmill.sources.lines import read_stop_words
 from topicmill.sources.tables import SchemaError
 from topicmill.sources.versions import MissingOutputError, current_version
 from topicmill.streaming import monitors
 from topicmill.streaming.accuracy import LiveAccuracy, timed_messages
+from topicmill.streaming.bursts import BurstRule, WordBursts
 from topicmill.streaming.corpus import Corpus, ModelUpdater, combine_feeds
 from topicmill.streaming.feeds import FeedJob, distinct_messages, follow, read_feed
 
@@ -82,6 +92,68 @@ def evaluate(spark: SparkSession, labels: str, predictions: str) -> None:
     _print_accuracy(accuracy(line_files.judge_files(spark, labels, predictions)))
 
 
+@command
+def evaluate_with_intervals(spark: SparkSession, labels: str, predictions: str, output: str | None = None) -> None:
+    """Give the accuracy and F1 scores of a prediction file with their 95 percent confidence intervals."""
+    judged = line_files.judge_files(spark, labels, predictions)
+    _deliver(metric_intervals(judged, [topic.lower() for topic in KNOWN_TOPICS]), output)
+
+
+@command
+def realign_labels(spark: SparkSession, archive: str, articles: str, labels: str, output: str) -> None:
+    """Repair a label file that lost or doubled lines have shifted, judging by an archive's coded articles."""
+    repaired = repair.realign_labels(spark, repair.train_coder(Archive(spark, archive)), articles, labels, output)
+    print(f"The shift changes at {repaired.shifts.count()} lines, and {repaired.set_aside.count()} lines are set aside")
+    print(f"Wrote {repaired.folder}/labels")
+
+
+@command
+def index_positions(spark: SparkSession, articles: str, output: str) -> None:
+    """Save an index of where each word stands in an article file."""
+    texts, n_buckets = line_files.read_articles(spark, articles), indexes.buckets_for(total_bytes(spark, articles))
+    print(f"Wrote {indexes.save_position_index(texts, output, n_buckets)}")
+
+
+@command
+def find_phrases(spark: SparkSession, index: str, searches: str, output: str | None = None) -> None:
+    """Answer each line of a file of searches from a saved index, as a phrase and by how close its words stand."""
+    queries = line_files.read_documents(spark, searches).toDF("query_id", "words")
+    _deliver(search_phrases(indexes.load_position_index(spark, index), queries), output)
+
+
+def _word_counts(spark: SparkSession, articles: str) -> DataFrame:
+    return word_counts(line_files.read_documents(spark, articles))
+
+
+@command
+def check_spelling(spark: SparkSession, articles: str, known_articles: str, output: str | None = None) -> None:
+    """Suggest a spelling from the known articles for each word of an article file that they lack."""
+    words = _word_counts(spark, articles).where(f"length(term) >= {MIN_SCORED_LENGTH}")
+    _deliver(suggest_spellings(words, _word_counts(spark, known_articles)), output)
+
+
+@command
+def split_joined_words(spark: SparkSession, articles: str, known_articles: str, output: str | None = None) -> None:
+    """Split each word of an article file that the known articles lack into words that they have."""
+    _deliver(split_words(_word_counts(spark, articles), _word_counts(spark, known_articles)), output)
+
+
+@command
+def learn_semantic_space(
+    spark: SparkSession, articles: str, output: str, stop_words: str | None = None, directions: int = 50
+) -> None:
+    """Save the leading directions of an article file's TF-IDF matrix."""
+    indexes.save_semantic_space(line_files.read_documents(spark, articles, stop_words), directions, output)
+    print(f"Wrote {current_version(spark, output)}")
+
+
+@command
+def place_articles(spark: SparkSession, space: str, articles: str, output: str | None = None) -> None:
+    """Give each line of an article file its coordinates in a saved semantic space."""
+    placed = place_documents(line_files.read_documents(spark, articles), indexes.load_semantic_space(spark, space))
+    _deliver(placed.withColumnRenamed("doc_id", "line_no"), output)
+
+
 @command
 def count_words(spark: SparkSession, articles: str, stop_words: str, output: str) -> None:
     """Write the words of an article file by falling frequency."""
@@ -244,6 +316,23 @@ def follow_new_terms(
     _follow(read_feed(spark, "article_feed", articles, files_per_batch), job, output, interval)
 
 
+@command
+def follow_bursts(
+    spark: SparkSession,
+    articles: str,
+    archive: str,
+    output: str,
+    gap_hours: int = BurstRule.gap_hours,
+    max_delay_hours: int = BurstRule.max_delay_hours,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> None:
+    """Watch the article feed for words that keep appearing far more often than in an archive."""
+    source, rule = Archive(spark, archive), BurstRule(gap_hours, max_delay_hours)
+    job = WordBursts(spark, output, source.documents("train_docs"), source.stop_list, rule)
+    _follow(read_feed(spark, "article_feed", articles, files_per_batch), job, output, interval)
+
+
 @command
 def follow_accuracy(
     spark: SparkSession,
