@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.expressions import sql_list
-from topicmill.llm.batches import Batches, map_batches, offsets_of, spans
+from topicmill.llm.batches import offsets_of, spans
 from topicmill.operators.joins import lookup
+from topicmill.shipping import Batches, map_batches
 from topicmill.sources.scratch import Measured, store
 
 PARITY_BITS = 5

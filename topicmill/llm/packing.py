@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.expressions import sql_list
-from topicmill.llm.batches import Batches, map_batches, offsets_of, slices, text_bytes, unflatten
+from topicmill.llm.batches import offsets_of, slices, text_bytes, unflatten
 from topicmill.llm.packing_plan import plan_runs
 from topicmill.llm.rows import unit_hash, with_sum_before
 from topicmill.llm.tokens import ID, read_tokenizer, tokenizer_encoder
 from topicmill.session import changed_settings, shuffle_partitions
+from topicmill.shipping import Batches, map_batches
 from topicmill.sources.scratch import materialize
 from topicmill.sources.tables import frame_from_rows
 

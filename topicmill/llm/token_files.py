@@ -29,10 +29,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.llm.batches import SLICE_BYTES, Batches, map_batches, offsets_of, slices, spans, text_bytes, unflatten
+from topicmill.llm.batches import SLICE_BYTES, offsets_of, slices, spans, text_bytes, unflatten
 from topicmill.llm.frame_blocks import BLOCK_IDS, decode_blocks, encode_blocks
 from topicmill.llm.rows import with_sum_before
 from topicmill.llm.tokens import ID, read_tokenizer, tokenizer_encoder
+from topicmill.shipping import Batches, map_batches
 from topicmill.sources import filesystem
 from topicmill.sources.scratch import materialize
 from topicmill.sources.versions import current_version, new_version
