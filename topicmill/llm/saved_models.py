@@ -1,4 +1,4 @@
-"""Saving the classifiers, so that one fit serves many corpora.
+"""Saving the classifiers and the index of embeddings, so that one fit serves many runs.
 
 A model is one NumPy archive in a new version of its output. It holds only numbers and JSON, so
 loading it runs no code.
@@ -12,16 +12,19 @@ from collections.abc import Mapping
 from dataclasses import asdict
 
 import numpy as np
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.llm.boosting import BoostedTrees, Calibration, Tree
 from topicmill.llm.language_id import LanguageModel
+from topicmill.llm.neighbours import VectorIndex, build_index
+from topicmill.llm.one_bit_codes import Quantizer
 from topicmill.llm.toxicity import ToxicityModel
 from topicmill.sources import filesystem
 from topicmill.sources.versions import current_version, new_version
 
 LANGUAGE_FILE = "languages.npz"
 TOXICITY_FILE = "toxicity.npz"
+QUANTIZER_FILE = "quantizer.npz"
 TREE_ARRAYS = ("features", "thresholds", "leaves")
 
 
@@ -52,13 +55,35 @@ def load_toxicity_model(spark: SparkSession, output: str) -> ToxicityModel:
     return ToxicityModel(frozenset(insults), tuple(map(tuple, lexicon)), trees, calibration)
 
 
+def save_vector_index(vectors: DataFrame, output: str, **options) -> None:
+    """Build the index of ``vectors (vec_id, embedding)`` as the new version of ``output``."""
+    with new_version(vectors.sparkSession, output) as version:
+        quantizer = build_index(vectors, path=f"{version}/entries", **options).quantizer
+        _write_arrays(vectors.sparkSession, f"{version}/{QUANTIZER_FILE}", asdict(quantizer) if quantizer else {})
+
+
+def load_vector_index(spark: SparkSession, output: str) -> VectorIndex:
+    """Read the newest completely written index of embeddings."""
+    version = current_version(spark, output)
+    saved = _read_arrays(spark, f"{version}/{QUANTIZER_FILE}")
+    quantizer = Quantizer(saved["centres"], saved["n_probes"].item(), saved["rotation"]) if saved else None
+    return VectorIndex(spark.read.parquet(f"{version}/entries"), quantizer)
+
+
 def _save(spark: SparkSession, output: str, name: str, arrays: Mapping[str, object]) -> None:
-    content = io.BytesIO()
-    np.savez_compressed(content, **arrays)
     with new_version(spark, output) as version:
-        filesystem.write_note(spark, f"{version}/{name}", content.getvalue())
+        _write_arrays(spark, f"{version}/{name}", arrays)
 
 
 def _load(spark: SparkSession, output: str, name: str) -> Mapping[str, np.ndarray]:
-    file = spark.read.format("binaryFile").load(f"{current_version(spark, output)}/{name}")
-    return np.load(io.BytesIO(file.first().content))
+    return _read_arrays(spark, f"{current_version(spark, output)}/{name}")
+
+
+def _write_arrays(spark: SparkSession, path: str, arrays: Mapping[str, object]) -> None:
+    content = io.BytesIO()
+    np.savez_compressed(content, **arrays)
+    filesystem.write_note(spark, path, content.getvalue())
+
+
+def _read_arrays(spark: SparkSession, path: str) -> Mapping[str, np.ndarray]:
+    return np.load(io.BytesIO(spark.read.format("binaryFile").load(path).first().content))
