@@ -10,6 +10,7 @@ from topicmill.llm.queries import TOKEN_RANKS
 from topicmill.llm.tokens import vocabulary_file
 from topicmill.sources.versions import current_version
 
+PATH_OPTIONS = {"documents", "embeddings", "encoded", "index", "model", "output", "queries"}
 SYLLABLES = {"en": "ba de ki lo mu ne ra so tu vi", "xx": "ach esh ith ock ung yrk ost ipf"}
 ROWS = [
     (n, prose(n, 60, SYLLABLES[lang]) + " You stupid idiot!!" * (n % 3 == 0), lang, "web")
@@ -24,7 +25,7 @@ def run(spark, tmp_path, monkeypatch):
     documents(spark, ROWS).write.parquet(str(tmp_path / "raw"))
 
     def run_command(name, **options):
-        paths = {key: tmp_path / options[key] for key in options.keys() & {"documents", "encoded", "model", "output"}}
+        paths = {key: tmp_path / options[key] for key in options.keys() & PATH_OPTIONS}
         return cli.main([name, *(f"--{key.replace('_', '-')}={value}" for key, value in (options | paths).items())])
 
     return run_command
@@ -80,3 +81,19 @@ def test_a_saved_model_scores_like_the_fitted_one(spark, tmp_path, run, written,
     expected = apply(documents(spark, ROWS), *fitted).collect()
     assert len({row.score for row in expected}) > 1
     assert_rows(written("scores"), expected)
+
+
+def test_loops_are_collapsed_and_the_result_is_searched(spark, tmp_path, run, written):
+    documents(spark, [(100, "buy now " * 9)]).write.mode("append").parquet(str(tmp_path / "raw"))
+    spark.sql("SELECT 7 AS query_id, 'Buy!' AS text").write.parquet(str(tmp_path / "asked"))
+    assert run("collapse-runs", documents="raw", output="collapsed") == 0
+    assert run("rank-documents", documents="collapsed", queries="asked", output="ranking") == 0
+    assert_rows(written("collapsed").where("size(runs) > 0").select("text", "runs"), [("buy now ", [(0, 18, 2)])])
+    assert_rows(written("ranking").drop("score"), [(7, 1, 100)])
+
+
+def test_a_saved_index_of_embeddings_is_searched(spark, tmp_path, run, written):
+    spark.range(1, 4).selectExpr("id AS vec_id", "array(1F, id * id) AS embedding").write.parquet(str(tmp_path / "all"))
+    assert run("index-embeddings", embeddings="all", index="index") == 0
+    assert run("find-neighbours", index="index", queries="all", output="found", count=1) == 0
+    assert_rows(written("found"), [(1, 1, 2, 3.0), (2, 1, 1, 3.0), (3, 1, 2, 5.0)])

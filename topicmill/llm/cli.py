@@ -18,7 +18,10 @@ from topicmill.llm import (
     byte_pairs,
     exact_dedup,
     language_id,
+    lexical_search,
+    neighbours,
     packing,
+    periodic_runs,
     pii,
     quality,
     saved_models,
@@ -27,6 +30,7 @@ from topicmill.llm import (
     token_files,
     toxicity,
 )
+from topicmill.llm.periodic_runs import MIN_RUN_WORDS
 from topicmill.llm.queries import MAX_BIT_DISTANCE, SEQUENCE_TOKENS, SHINGLE_WORDS, surrogate_secret
 from topicmill.sources.versions import resolve
 
@@ -114,6 +118,27 @@ def decode(spark: SparkSession, encoded: str, output: str, ranks: str) -> None:
     publish_table(byte_pairs.decode(_read(spark, encoded), ranks), output)
 
 
+def collapse_runs(spark: SparkSession, documents: str, output: str, min_words: int = MIN_RUN_WORDS) -> None:
+    """Cut words and passages that repeat back to back down to their first occurrence, and list where they were."""
+    publish_table(periodic_runs.collapse_runs(_read(spark, documents), min_words), output)
+
+
+def rank_documents(spark: SparkSession, documents: str, queries: str, output: str, count: int = 50) -> None:
+    """Find the documents that best match each row of a table of query_id and text."""
+    publish_table(lexical_search.rank_documents(_read(spark, documents), _read(spark, queries), count), output)
+
+
+def index_embeddings(spark: SparkSession, embeddings: str, index: str) -> None:
+    """Save a search index of a table of vec_id and embedding."""
+    saved_models.save_vector_index(_read(spark, embeddings), index)
+
+
+def find_neighbours(spark: SparkSession, index: str, queries: str, output: str, count: int = 10) -> None:
+    """Find the nearest vectors in a saved index for each row of a table of vec_id and embedding."""
+    saved = saved_models.load_vector_index(spark, index)
+    publish_table(neighbours.nearest_neighbours(saved, _read(spark, queries), count), output)
+
+
 COMMANDS = {
     "filter-quality": filter_quality,
     "drop-copies": drop_copies,
@@ -128,6 +153,10 @@ COMMANDS = {
     "write-tokens": write_tokens,
     "encode": encode,
     "decode": decode,
+    "collapse-runs": collapse_runs,
+    "rank-documents": rank_documents,
+    "index-embeddings": index_embeddings,
+    "find-neighbours": find_neighbours,
 }
 
 

@@ -1,4 +1,4 @@
-"""Ready-made reports that apply each operator to the whole table ``documents`` of a folder.
+"""Ready-made reports that apply each operator to a whole table of a folder, mostly ``documents``.
 
 They return digests in place of token ids, so that two runs can be compared cheaply.
 """
@@ -12,7 +12,10 @@ from topicmill.llm import (
     byte_pairs,
     exact_dedup,
     language_id,
+    lexical_search,
+    neighbours,
     packing,
+    periodic_runs,
     pii,
     quality,
     sharding,
@@ -35,6 +38,10 @@ N_SHARDS = 24
 RECORD_OVERHEAD = 8
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
+N_RANKED_DOCUMENTS = 50
+N_NEIGHBOURS = 10
+# The embeddings whose id is a multiple of this serve as queries.
+QUERY_ID_STEP = 100
 SURROGATE_SECRET_SETTING = "spark.topicmill.surrogateSecret"
 
 
@@ -140,3 +147,35 @@ def byte_pair_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         "sha2(ids, 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
     )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that best match each item of the table ``benchmark``, which shows where it may have leaked."""
+    items = spark.read.parquet(table_path(tables_dir, "benchmark")).selectExpr("item_id AS query_id", "text")
+    ranking = lexical_search.rank_documents(read_documents(spark, tables_dir), items, N_RANKED_DOCUMENTS)
+    return ranking.withColumnRenamed("query_id", "item_id")
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest of all ``embeddings`` for every hundredth of them, with the distance as ``score``."""
+    vectors = spark.read.parquet(table_path(tables_dir, "embeddings"))
+    index, asked = neighbours.build_index(vectors, N_NEIGHBOURS), vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0)
+    return neighbours.nearest_neighbours(index, asked, N_NEIGHBOURS).withColumnRenamed("distance", "score")
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest one, and digests of all of them and of the words kept."""
+    by_preference = "transform(runs, run -> struct(-run.length AS shortness, run.start, run.period, run.length))"
+    listing = "array_join(transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\\n')), '')"
+    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
+    collapsed = periodic_runs.collapse_runs(docs.select("doc_id", "text"))
+    return collapsed.withColumn("longest", F.expr(f"array_min({by_preference})")).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("1000 * longest.length DIV longest.period AS exponent_milli"),
+        F.expr(f"sha2({listing}, 256) AS runs_sha256"),
+        F.sha2(single_spaced, 256).alias("collapsed_sha256"),
+    )

@@ -32,3 +32,44 @@ SELECT doc_id, len(words) AS n_words, length(regexp_replace(text, '[\x20\x09-\x0
     n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM split LEFT JOIN covered USING (row_no)
 """
+
+_TERMS = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+))"""
+
+RANKED_DOCUMENTS = f"""
+WITH numbered AS (SELECT row_number() OVER () AS row_no, doc_id, text FROM documents),
+occurrences AS (SELECT row_no, doc_id, {_TERMS} AS term FROM numbered),
+corpus AS (SELECT count(DISTINCT row_no) AS n_docs, count(*) AS n_terms FROM occurrences),
+postings AS (
+    SELECT row_no, doc_id, term, tf, count(*) OVER (PARTITION BY term) AS df, sum(tf) OVER (PARTITION BY row_no) AS n
+    FROM (SELECT row_no, doc_id, term, count(*) AS tf FROM occurrences GROUP BY ALL)
+),
+scores AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * n_docs + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 20 * (50 + 50 * n * n_docs // n_terms)))
+    )::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, {_TERMS} AS term FROM benchmark) JOIN postings USING (term), corpus
+    GROUP BY item_id, row_no, doc_id
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id NULLS LAST))::INTEGER AS rank,
+    doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""
+
+# The true neighbours, of which nearest_embeddings finds at least nine in ten.
+EXACT_NEIGHBOURS = """
+WITH usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+        AND len(list_filter(embedding, lambda x: x != 0)) > 0
+),
+pairs AS (
+    SELECT asker.vec_id AS query_id, other.vec_id, list_distance(asker.vector, other.vector) AS score
+    FROM usable AS asker JOIN usable AS other ON asker.vec_id != other.vec_id WHERE asker.vec_id % 100 = 0
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id))::INTEGER AS rank, vec_id, score
+FROM pairs QUALIFY rank <= 10
+"""
