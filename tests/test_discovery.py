@@ -12,7 +12,7 @@ from tests import brute_force
 from tests.comparison import assert_rows
 from topicmill.archive import Archive
 from topicmill.jobs.models import load_hashed_model, save_hashed_model
-from topicmill.operators import similarity, tfidf
+from topicmill.operators import similarity, stories, tfidf
 from topicmill.operators.clustering import cluster_documents
 from topicmill.operators.convergence import NotConvergedError
 from topicmill.operators.hashing import fit_hashed, predict_hashed
@@ -80,11 +80,15 @@ def test_story_threads(spark, sample_dir):
     assert_rows(feeds.story_threads(spark, sample_dir), [(key, root, sizes[root]) for key, root in roots.items()])
 
 
-def test_a_thread_follows_a_chain_of_copies_until_a_gap(spark):
+EITHER_SEARCH = pytest.mark.parametrize("search", [similarity, stories], ids=["exact", "signatures"])
+
+
+@EITHER_SEARCH
+def test_a_thread_follows_a_chain_of_copies_until_a_gap(spark, search):
     times = [*range(0, 400, 5), 495, 596, 597, None]
     rows = [(n, at, ["storm", "coast"]) for n, at in enumerate(times)] + [(100, 0, ["vote"]), (101, 0, [])]
     docs = frame_from_rows(spark, rows, "doc_id bigint, at bigint, words array<string>")
-    threads = similarity.threads(docs, 0.5, max_gap=100)
+    threads = search.threads(docs, 0.5, max_gap=100)
     alone = [(key, key, 1) for key in (83, 100, 101)]
     assert_rows(threads, [*((n, 0, 81) for n in range(81)), (81, 81, 2), (82, 81, 2), *alone])
 
@@ -95,17 +99,19 @@ def dated_documents(spark, articles):
     return frame_from_rows(spark, rows, "doc_id bigint, at bigint, words array<string>")
 
 
-def test_two_similar_texts_with_many_copies_each_are_one_thread(spark):
+@EITHER_SEARCH
+def test_two_similar_texts_with_many_copies_each_are_one_thread(spark, search):
     articles = [(0, names("story", 20) + [ending]) for ending in ("storm", "flood") for _ in range(15)]
-    threads = similarity.threads(dated_documents(spark, articles), 0.5, max_gap=100)
+    threads = search.threads(dated_documents(spark, articles), 0.5, max_gap=100)
     assert_rows(threads.where("doc_id < 30"), [(n, 0, 30) for n in range(30)])
 
 
-def test_an_article_close_only_to_the_first_or_last_of_many_copies_joins_them(spark):
+@EITHER_SEARCH
+def test_an_article_close_only_to_the_first_or_last_of_many_copies_joins_them(spark, search):
     story = names("story", 60)
     articles = [(at, story) for at in [*range(11, 40), 10]]
     articles += [(-590, [*story, "preview"])] * 12 + [(639, [*story, "review"])] * 12 + [(1240, story)]
-    threads = similarity.threads(dated_documents(spark, articles), 0.5, max_gap=600)
+    threads = search.threads(dated_documents(spark, articles), 0.5, max_gap=600)
     assert_rows(threads.where("doc_id < 55"), [*((n, 0, 54) for n in range(54)), (54, 54, 1)])
 
 

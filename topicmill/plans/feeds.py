@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topicmill.archive import Archive
 from topicmill.functions.times import MICROS_PER_HOUR, utc_day
 from topicmill.jobs.models import load_model, save_model
-from topicmill.operators import similarity, usage
+from topicmill.operators import stories, usage
 from topicmill.operators.words import to_documents, word_occurrences
 from topicmill.plans.model import train_and_reload
 from topicmill.session import concurrently, shuffle_partitions
@@ -69,7 +69,7 @@ def story_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed article's thread, the chain of articles that are close in subject and time of publication."""
     current = _current_documents(Archive(spark, tables_dir))
     docs = current.selectExpr("doc_id", "unix_micros(published_at) AS at", "words")
-    return similarity.threads(docs, STORY_SIMILARITY, STORY_GAP_HOURS * MICROS_PER_HOUR)
+    return stories.threads(docs, STORY_SIMILARITY, STORY_GAP_HOURS * MICROS_PER_HOUR)
 
 
 def corpus_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:

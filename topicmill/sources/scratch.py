@@ -152,6 +152,11 @@ class Measured:
         sizes = {name: self.column_bytes[name] for name in columns} | dict.fromkeys(numbers, 8 * self.n_rows)
         return replace(self, frame=frame, column_bytes=sizes)
 
+    def union(self, other: Measured) -> Measured:
+        """The rows of two tables with the same columns."""
+        sizes = {name: size + other.column_bytes[name] for name, size in self.column_bytes.items()}
+        return Measured(self.frame.unionByName(other.frame), self.n_rows + other.n_rows, sizes, {})
+
 
 def _bytes_sql(value: str, kind: T.DataType) -> str:
     """SQL for the bytes that a value takes in a row, padding included."""
