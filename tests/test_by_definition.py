@@ -2,6 +2,7 @@
 
 import math
 from math import log
+from statistics import correlation, linear_regression
 
 import pytest
 
@@ -119,6 +120,61 @@ def test_on_the_tiny_archive(spark, tiny_dir, name):
     assert_rows(QUERIES[name](spark, tiny_dir), BY_HAND[name])
 
 
+# The training words are oil and price six times each, the five times, and coop or co and op once. Their
+# seventeen neighbouring pairs hold "oil price" six times and "price the" five, but "the" is a stop word.
+DIRTY_TABLES = {
+    "train_docs": [(1, None, "Oil price, the " * 5), (2, None, "OIL-price co-op"), (3, None, "42"), (4, None, None)],
+    "train_labels": [(1, "MCAT,M1,MCAT"), (2, " MCAT,M1,,XCAT"), (3, "M1"), (9, None)],
+    "test_docs": [(1, "Oslo", "a"), (2, "Oslo", "b"), (3, "oslo", "c"), (4, None, "d"), (5, "Rome", "e")],
+    "test_labels": [(1, "MCAT,GCAT"), (2, "GCAT"), (3, "g1"), (4, "ECAT"), (5, "ECAT")],
+    "saved_predictions": [(1, "gcat"), (2, "GCAT"), (3, "gcat"), (4, None), (6, "ecat")],
+    "stop_words": [("the",), ("the",), ("Oil",), ("absent",), ("",)],
+    "watch_terms": [("oil",), ("oil",), ("the",), ("Price",), ("pri",), ("oil price",)],
+}
+# The word counts where hyphens join, which makes the second article "oilprice coop".
+RANKS, COUNTS = [log(rank) for rank in range(1, 6)], [log(count) for count in (5, 5, 5, 1, 1)]
+ON_DIRTY_TABLES = {
+    "word_collocations": [("oil", "price", 6, 2, log(6 * 17 / (6 * 6)) / log(17 / 6))],
+    "zipf_law_fit": [(17, 5, 2, *linear_regression(RANKS, COUNTS), correlation(RANKS, COUNTS) ** 2)],
+    "stop_list_audit": [
+        ("the", 2, True, 5, 1),
+        ("Oil", 1, False, 0, 0),
+        ("absent", 1, True, 0, 0),
+        ("", 1, False, 0, 0),
+    ],
+    "label_cooccurrence": [
+        ("M1", "MCAT", 1, 3, 1, 1 / 3),
+        (" MCAT", "M1", 1, 1, 3, 1 / 3),
+        (" MCAT", "XCAT", 1, 1, 1, 1.0),
+        ("M1", "XCAT", 1, 3, 1, 1 / 3),
+    ],
+    "input_alignment_audit": [
+        ("train", 1, "repeated_topic"),
+        ("train", 2, "unknown_topic"),
+        ("train", 3, "no_words"),
+        ("train", 3, "no_topic"),
+        ("train", 4, "no_words"),
+        ("train", 4, "missing_label"),
+        ("train", 9, "orphan_label"),
+        ("train", 9, "no_topic"),
+        ("test", 3, "no_topic"),
+    ],
+    "accuracy_by_bureau": [("Oslo", 1, 1, 0, 0.5), ("oslo", 0, 0, 1, None), (None, 0, 1, 0, 0.0)],
+    "watch_term_occurrences": [(1, "oil", 5), (1, "the", 5), (2, "oil", 1)],
+    "document_term_frequencies": [
+        (1, 10, [("oil", 0.5), ("price", 0.5)]),
+        (2, 4, [("co", 0.25), ("oil", 0.25), ("op", 0.25), ("price", 0.25)]),
+        (3, 0, []),
+        (4, 0, []),
+    ],
+}
+
+
+@pytest.mark.parametrize("name", ON_DIRTY_TABLES)
+def test_on_dirty_tables(spark, tmp_path, name):
+    assert_rows(QUERIES[name](spark, archives.write_archive(tmp_path, DIRTY_TABLES)), ON_DIRTY_TABLES[name])
+
+
 WITHOUT_TRAINING_WORDS = {
     "score_with_saved_model": [(1, "gcat", log(1 / 3)), (1, "mcat", log(2 / 3)), (2, "gcat", None), (2, "mcat", None)],
     "fine_code_suggestions": [(1, 1, "m1", log(2 / 3)), (1, 2, "g1", -log(3)), (2, 1, "g1", None), (2, 2, "m1", None)],
