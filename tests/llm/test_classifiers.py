@@ -20,6 +20,14 @@ def test_a_sample_keeps_its_bound_and_all_of_a_rare_class(spark):
     assert_rows(sample.groupBy("label", "weight").count(), [("rare", 1.0, 5), ("common", 80.0, 50)])
 
 
+def test_copies_change_no_row_of_a_sample(spark):
+    rows = spark.range(400).selectExpr("id", "if(id < 30, 'rare', 'common') AS label")
+    flooded = rows.union(spark.range(100_000).selectExpr("id % 2 * 399", "if(id % 2 = 0, 'rare', 'common')"))
+    sample, other = (sample_per_class(table, "label", 100).drop("weight").collect() for table in (rows, flooded))
+    assert len(sample) == 30 + 50
+    assert_rows(sample, other)
+
+
 @pytest.mark.parametrize(("n_languages", "distance"), [(2, 1), (4, 4), (7, 32), (40, 18)])
 def test_codewords_lie_far_apart(n_languages, distance):
     assert language_id.least_distance(language_id.codebook(n_languages)) >= distance
@@ -37,7 +45,9 @@ def in_language(language, seed, n_words):
     return prose(seed, n_words, " ".join(syllables))
 
 
-def test_nine_languages_are_told_apart_and_odd_rows_get_a_result(spark):
+@pytest.mark.parametrize("shard_bytes", [language_id.SHARD_BYTES, 2**20])
+def test_nine_languages_are_told_apart_and_odd_rows_get_a_result(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(language_id, "SHARD_BYTES", shard_bytes)
     training = [(n, in_language(n % 9, n, 60), f"l{n % 9}") for n in range(270)] + [(1, None, "none"), (2, "ab", None)]
     model = language_id.train(documents(spark, training))
     unseen = documents(spark, [(n, in_language(n % 9, n, 8)) for n in range(1000, 1200)])
@@ -58,6 +68,13 @@ def test_a_model_of_no_language_or_of_one(spark, training, expected):
     assert_rows(language_id.identify(documents(spark, [(5, "xyz")]), model), [(5, *expected)])
 
 
+def test_a_tie_goes_to_the_first_language_and_no_rows_give_none(spark):
+    weights = np.zeros((2**language_id.FEATURE_BITS, 1), np.float32)
+    model = language_id.LanguageModel(["de", "en"], language_id.codebook(2), weights, np.ones((2, 1)))
+    assert_rows(language_id.identify(documents(spark, [(5, "xyz")]), model), [(5, "de", 0.5, True)])
+    assert_rows(language_id.identify(documents(spark, []), model), [])
+
+
 @pytest.mark.parametrize("token", ["1d10t", "i.d.i.o.t", "idiooot!!", "(id*ot)", "id!ot"])
 def test_disguised_words_are_recognised(token):
     assert read_word(token, INSULTS) == ("idiot", True)

@@ -12,11 +12,16 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from topicmill.llm.batches import map_texts
 from topicmill.llm.characters import IS_LETTER, SEPARATES_WORDS, code_points
 from topicmill.llm.sampling import sample_per_class
+from topicmill.shipping import ship_library
+from topicmill.sources.scratch import Measured, store, temporary_tables
 
 UNDETERMINED = "und"
 # The usual bound on the labelled rows that a fit sees.
@@ -28,6 +33,8 @@ FEATURE_BITS = 17
 MAX_CODE_BITS = 63
 # Besides its whole text, a training document gives random passages of these numbers of words.
 PASSAGE_WORDS = (1, 2, 3, 6, 20)
+# One task fits about this much of the sample's features. A text has at most 1 MB of them.
+SHARD_BYTES = 64 * 2**20
 
 SPACE = np.uint32(ord(" "))
 # 2^32 divided by the golden ratio, for multiplicative hashing.
@@ -89,21 +96,46 @@ class LanguageModel:
 def train(labelled: DataFrame, max_rows: int = MAX_ROWS, epochs: int = 3) -> LanguageModel:
     """Fit a model on at most ``max_rows`` rows of ``labelled (text, lang)``, shared equally between the languages.
 
-    Rows with a null language or without a letter teach nothing. Only the sample's features are collected.
+    Rows with a null language or without a letter teach nothing, and repeated rows count once, so each
+    language gets its share or all of its distinct texts. Other columns are ignored, and no rows give a
+    model of no language. The fit runs in tasks and only the model is collected, however long the texts are.
     """
-    sample = sample_per_class(labelled.select("text", "lang"), "lang", max_rows).select("lang", "text")
-    described = map_texts(sample, lambda text: [list(_training_examples(text))], "examples array<binary>").toArrow()
-    examples = sorted((row["lang"], example) for row in described.to_pylist() for example in row["examples"] if example)
-    languages, classes = np.unique([language for language, _ in examples], return_inverse=True)
-    features = [np.frombuffer(example, FEATURE) for _, example in examples]
-
-    codewords = codebook(len(languages))
-    weights = _fit_bits(features, codewords[classes], epochs)
-    accuracy = np.ones_like(codewords)
-    for example, language in zip(features, classes):
-        accuracy[language] += _margins(weights, example) * codewords[language] > 0
-    trust = accuracy / accuracy.sum(axis=1, keepdims=True) * codewords.shape[1] / max(1, least_distance(codewords))
-    return LanguageModel(languages.tolist(), codewords, weights, trust)
+    usable = labelled.select("text", F.col("lang").cast("string")).where(F.col("text").rlike(r"\p{L}"))
+    with temporary_tables(labelled.sparkSession):
+        sample = sample_per_class(usable, "lang", max_rows).select("lang", "text")
+        described = map_texts(sample, lambda text: [list(_training_examples(text))], "examples array<binary>")
+        each = described.select("lang", F.explode("examples").alias("example")).where("length(example) > 0")
+        examples = store(each, languages="sort_array(collect_set(lang))")
+        languages = list(examples.totals["languages"])
+        codewords = codebook(len(languages))
+        weights, n_right = _fit_in_shards(examples, languages, codewords, epochs)
+    shares = (n_right + 1) / (n_right + 1).sum(axis=1, keepdims=True)
+    return LanguageModel(languages, codewords, weights, shares * codewords.shape[1] / max(1, least_distance(codewords)))
+
+
+def _fit_in_shards(examples: Measured, languages: list[str], codewords: np.ndarray, epochs: int) -> list[np.ndarray]:
+    """The mean of the shards' weights (Zinkevich et al., 2010), and how often each bit was right for each language."""
+    n_shards, n_bits = examples.n_bytes // SHARD_BYTES + 1, codewords.shape[1]
+
+    def fit(shard: pa.Table) -> pa.Table:
+        pairs = sorted(zip(shard["lang"].to_pylist(), shard["example"].to_pylist()))
+        classes = [languages.index(language) for language, _ in pairs]
+        features = [np.frombuffer(example, FEATURE) for _, example in pairs]
+        weights, n_right = _fit_bits(features, codewords[classes], epochs), np.zeros(codewords.shape, np.float32)
+        for example, language in zip(features, classes):
+            n_right[language] += _margins(weights, example) * codewords[language] > 0
+        both = np.vstack([weights / n_shards, n_right])
+        rows = np.flatnonzero(both.any(axis=1))
+        by_row = pa.ListArray.from_arrays(np.arange(len(rows) + 1) * n_bits, both[rows].ravel())
+        return pa.table({"number": rows, "numbers": by_row})
+
+    ship_library(examples.frame.sparkSession)
+    shards = examples.frame.withColumn("shard", F.pmod(F.xxhash64("example"), n_shards)).groupBy("shard")
+    sums = F.expr(f"array({', '.join(f'float(sum(numbers[{bit}]))' for bit in range(n_bits))}) AS numbers")
+    summed = shards.applyInArrow(fit, "number bigint, numbers array<float>").groupBy("number").agg(sums).toArrow()
+    both = np.zeros((2**FEATURE_BITS + len(languages), n_bits), np.float32)
+    both[summed["number"].to_numpy()] = pc.list_flatten(summed["numbers"]).to_numpy().reshape(-1, n_bits)
+    return [both[: 2**FEATURE_BITS], both[2**FEATURE_BITS :].astype(float)]
 
 
 def _training_examples(text: bytes) -> Iterator[bytes]:
@@ -136,7 +168,8 @@ def identify(docs: DataFrame, model: LanguageModel, min_lead: float = 0.5) -> Da
     A text is ambiguous if its ``score`` leads the runner-up's by less than ``min_lead``; a tie goes
     to the alphabetically first language. A text that is null or has no letter is ``und``, ambiguous,
     with score 0, and so is every text if the model knows no language. Rows are independent, other
-    columns are ignored, and nothing is shuffled.
+    columns are ignored, no rows give no rows, and nothing is shuffled. A very long text takes some 60
+    bytes a character in memory.
     """
 
     def describe(text: bytes) -> tuple[str, float, bool]:

@@ -6,25 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.llm.rows import unit_hash
+from topicmill.operators.ordering import top_per_group
 from topicmill.sources.scratch import materialize, store
 
 
 def sample_per_class(rows: DataFrame, label: str, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` distinct rows, an equal quota from each class, chosen by a hash of all columns.
+    """At most ``max_rows`` distinct rows: of each class an equal quota, or all that it has, with the smallest hashes.
 
-    The added ``weight`` is the number of rows of its class that each stands for. Rows with a null
-    label are left out. The tables broadcast here have one row per class, so at most ``max_rows``.
+    Copies of a row change nothing but the added ``weight``, the number of rows of its class that each
+    stands for. Rows with a null label are left out. Only hashes and the chosen rows are shuffled, and
+    the tables broadcast here have at most ``max_rows``.
     """
-    rows = rows.where(F.col(label).isNotNull())
-    classes = store(rows.groupBy(label).agg(F.count("*").alias("class_size")))
+    hashed = rows.where(F.col(label).isNotNull()).withColumn("draw", unit_hash(*rows.columns))
+    distinct = materialize(hashed.groupBy(label, "draw").agg(F.count("*").alias("copies")))
+    classes = store(distinct.groupBy(label).agg(F.count("*").alias("n_distinct"), F.sum("copies").alias("n_rows")))
     if classes.n_rows > max_rows:
         raise ValueError(f"A sample of {max_rows} rows can't cover {classes.n_rows} classes.")
     quota = max_rows // max(1, classes.n_rows)
 
-    drawn = rows.withColumn("draw", unit_hash(*rows.columns)).join(F.broadcast(classes.frame), label)
-    with_reserve = quota + 5 * quota**0.5
-    drawn = materialize(drawn.where(F.col("draw") * F.col("class_size") < with_reserve).distinct())
-    chosen = F.slice(F.sort_array(F.collect_list("draw")), 1, quota)
-    cutoffs = drawn.groupBy(label).agg(F.array_max(chosen).alias("cutoff"), F.size(chosen).alias("n_chosen"))
-    sample = drawn.join(F.broadcast(cutoffs), label).where("draw <= cutoff")
-    return sample.select(*rows.columns, F.expr("class_size / n_chosen").alias("weight"))
+    # The chance that so generous a first cut leaves a class less than its quota is below 10^-20.
+    likely = distinct.join(F.broadcast(classes.frame), label).where(f"draw * n_distinct < {2 * quota + 60}")
+    weight = F.expr(f"n_rows / least(n_distinct, {quota}) AS weight")
+    chosen = top_per_group(likely, [label], ["draw"], quota, "rank").select(label, "draw", weight)
+    return hashed.join(F.broadcast(chosen), [label, "draw"]).select(*rows.columns, "weight").distinct()
