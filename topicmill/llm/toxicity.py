@@ -22,8 +22,7 @@ from topicmill.llm.boosting import BoostedTrees, Calibration, fit_isotonic, fit_
 from topicmill.llm.sampling import sample_per_class
 from topicmill.llm.simhash import shingle_hashes
 from topicmill.llm.toxicity_features import FEATURES, INSULTS, FeatureReader, read_word, terms_of
-from topicmill.operators.ordering import top_per_group
-from topicmill.sources.scratch import materialize, temporary_tables
+from topicmill.sources.scratch import materialize, store, temporary_tables
 
 # The usual bound on the labelled rows that a fit sees.
 MAX_ROWS = 12_000
@@ -33,6 +32,7 @@ FAMILY_SHINGLE_WORDS = 5
 # document frequency is still above MIN_WEIGHT after taking off two standard errors.
 MIN_TOXIC_DOCS = 3
 MIN_WEIGHT = 0.5
+MAX_LEXICON_BYTES = 128 * 2**20
 
 Lexicon = tuple[tuple[str, float], ...]
 
@@ -48,24 +48,24 @@ class ToxicityModel:
 
 
 def train(
-    docs: DataFrame,
-    labels: DataFrame,
-    insults: Collection[str] = INSULTS,
-    max_rows: int = MAX_ROWS,
-    max_terms: int = 50_000,
+    docs: DataFrame, labels: DataFrame, insults: Collection[str] = INSULTS, max_rows: int = MAX_ROWS
 ) -> ToxicityModel:
     """Fit a model on ``docs (doc_id, text)`` and at most ``max_rows`` of ``labels (doc_id, toxic)``, half per class.
 
     Null labels and null ids teach nothing, an id with both labels counts as toxic, and of several
-    texts under one id the first in byte order is used. The lexicon keeps the ``max_terms`` strongest
-    terms. With one class only, every score is that class; with no labels, every score is 0.
+    texts under one id the first in byte order is used. With one class only, every score is that
+    class; with no labels, every score is 0. The lexicon takes every term that the sample shows to be
+    toxic, and one of more than :data:`MAX_LEXICON_BYTES` is an error.
     """
     insults = frozenset(insults)
     with temporary_tables(docs.sparkSession):
         examples = materialize(_examples(docs, labels, max_rows))
-        lexicon, *fold_lexicons = _learn_lexicons(examples, insults, max_terms)
+        lexicon, *fold_lexicons = _learn_lexicons(examples, insults)
         rows = _describe_out_of_fold(examples, insults, fold_lexicons)
-    fold, toxic, weight, features = rows[:, 0], rows[:, 1], rows[:, 2], rows[:, 3:]
+    fold, toxic, features = rows[:, 0], rows[:, 1], rows[:, 3:]
+    # The examples of a class share its weight evenly, so each class counts as in the labels.
+    _, classes, sizes = np.unique(toxic, return_inverse=True, return_counts=True)
+    weight = (np.bincount(classes, rows[:, 2]) / sizes)[classes]
 
     unseen_scores = np.zeros(len(rows))
     for held_out in (fold == number for number in range(N_FOLDS)):
@@ -77,7 +77,9 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id, score`` for each row of ``docs (doc_id, text)``: the probability that its whole text is toxic.
 
     A null text scores like the empty one. Rows are independent, so repeated rows and null ids pass
-    through; other columns are ignored. Nothing is shuffled.
+    through; other columns are ignored, and no rows give no rows. Equal texts tie exactly, and so do
+    all that the calibration can't tell apart. Nothing is shuffled. A very long text takes some 100
+    bytes a word in memory.
     """
 
     def score_slice(texts: pa.Array) -> list[pa.Array]:
@@ -102,18 +104,20 @@ def _family(text: bytes) -> int:
 def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     """The sample as ``(fold, toxic, weight, text)``, with one text per family of near copies and class.
 
-    Otherwise every rare word of a much-copied toxic text would pass for an insult.
+    Otherwise every rare word of a much-copied toxic text would pass for an insult. The weight is the
+    number of labels that the family stands for.
     """
     known = labels.where("doc_id IS NOT NULL").selectExpr("doc_id", "int(int(toxic) > 0) AS toxic")
     sample = sample_per_class(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "toxic", max_rows)
     labelled = docs.select("doc_id", text_bytes()).join(F.broadcast(sample), "doc_id")
     texts = labelled.groupBy("doc_id", "toxic", "weight").agg(F.min("text").alias("text"))
     related = map_texts(texts, lambda text: (text, _family(text)), "text binary, family bigint")
-    chosen = top_per_group(related, ["family", "toxic"], ["doc_id"], 1, "rank")
+    first_text = F.min_by("text", "doc_id").alias("text")
+    chosen = related.groupBy("family", "toxic").agg(first_text, F.expr("count(*) * max(weight) AS weight"))
     return chosen.select((F.col("family") % N_FOLDS).alias("fold"), "toxic", "weight", "text")
 
 
-def _learn_lexicons(examples: DataFrame, insults: frozenset[str], max_terms: int) -> list[Lexicon]:
+def _learn_lexicons(examples: DataFrame, insults: frozenset[str]) -> list[Lexicon]:
     """The lexicon of all examples, and then one without each fold."""
     parts = [F.lit(True), *(F.col("fold") != number for number in range(N_FOLDS))]
     counts = [[F.count_if(part & (F.col("toxic") == label)) for label in (1, 0)] for part in parts]
@@ -131,8 +135,11 @@ def _learn_lexicons(examples: DataFrame, insults: frozenset[str], max_terms: int
     weights = F.array(*(weight(*of_part, *sizes) for of_part, sizes in zip(counts, class_sizes)))
     postings = map_texts(examples, distinct_terms, "terms array<string>").withColumn("term", F.explode("terms"))
     weighted = postings.groupBy("term").agg(weights.alias("weights")).where("term != '' AND array_max(weights) > 0")
-    strongest = weighted.orderBy(F.array_max("weights").desc(), "term").limit(max_terms).collect()
-    return [tuple((term, of_term[part]) for term, of_term in strongest if of_term[part]) for part in range(len(parts))]
+    stored = store(weighted)
+    if stored.n_bytes > MAX_LEXICON_BYTES:
+        raise ValueError(f"A lexicon of {stored.n_rows} terms is too large for every task to hold. Lower max_rows.")
+    terms = sorted(stored.frame.collect())
+    return [tuple((term, of_term[part]) for term, of_term in terms if of_term[part]) for part in range(len(parts))]
 
 
 @lru_cache(maxsize=2**16)
