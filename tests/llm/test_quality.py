@@ -1,5 +1,8 @@
 """Quality rules: the sketches, and thresholds that follow each group."""
 
+import random
+import string
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -48,11 +51,24 @@ def test_what_is_normal_in_one_group_is_rejected_in_another(spark, tight_memory)
     judged = quality.judge(documents(spark, rows))
     rejected = judged.where("NOT kept").select("doc_id", F.array_join("broken_rules", ","))
     # Between bars, a word that occurs twice is a repeated passage. Those fill 19% of the text, and no news has any.
-    both = "symbols,repeated_words"
-    reasons = [both, "capitals", "word_length", "word_length", "repeated_lines", "symbols", "capitals"]
+    with_bars = "word_length,symbols,repeated_words"
+    reasons = [with_bars, "capitals", "word_length", "word_length", "repeated_lines", "symbols", "capitals"]
     assert_rows(rejected, enumerate(reasons, start=1000))
 
 
+def with_word_length(seed, tenths):
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices(string.ascii_lowercase, k=(tenths + n % 10) // 10)) for n in range(60))
+
+
+def test_sources_with_equal_medians_get_fences_as_wide_as_their_own_spread(spark):
+    lengths = {"uniform": [49, 50, 51] * 20, "varied": [45, 50, 55] * 20}
+    rows = [(n, with_word_length(n, tenths), "en", name) for name in lengths for n, tenths in enumerate(lengths[name])]
+    rows += [(n, with_word_length(1, 50), "en", "varied") for n in range(100, 400)]
+    rows += [(1000, with_word_length(0, 75), "en", "uniform"), (1001, with_word_length(0, 75), "en", "varied")]
+    assert_rows(quality.judge(documents(spark, rows)).where("NOT kept").select("doc_id"), [(1000,)])
+
+
 def with_repeated_passage(seed, percent):
     """A deliberately repetitive text of 100 words, made up for the test."""
     words = prose(seed, 100 - percent // 2).split()

@@ -35,26 +35,27 @@ TAIL_SHARE = 0.995
 class Rule:
     """A signal, as SQL over the counts, that must stay within the fences of the document's group.
 
-    The quartiles count as at least ``least_spread`` apart. Otherwise a group in which most documents
-    have no symbol, or most are copies of one text, would reject the slightest deviation.
+    The fences stand ``reach`` times the group's spread beyond its quartiles. The spread is the distance
+    between those, but at least ``least_spread``, or a uniform group would reject the slightest deviation.
 
-    With ``least_tail``, that allowance shrinks to the distance from the group's lower quartile to the end
-    of its tail, but not below ``least_tail``. A long tail never raises it, since the tail may be junk.
+    The quartiles of a signal that is mostly 0 tell nothing, so its spread is the distance from the lower
+    one to the end of the group's tail. That counts only up to ``longest_tail``, since a tail may be junk.
     """
 
     name: str
     signal: str
+    reach: float
     least_spread: float
+    longest_tail: float = 0.0
     also_too_low: bool = False
-    least_tail: float | None = None
 
 
 RULES = (
-    Rule("word_length", "word_chars / n_words", 0.7, also_too_low=True),
-    Rule("symbols", "n_symbols / n_words", 0.04),
-    Rule("capitals", "n_capitals / word_chars", 0.06),
-    Rule("repeated_lines", "n_dup_lines / n_lines", 0.17),
-    Rule("repeated_words", "n_repeat_words / n_words", 0.15, least_tail=0.05),
+    Rule("word_length", "word_chars / n_words", reach=7.5, least_spread=0.1, also_too_low=True),
+    Rule("symbols", "n_symbols / n_words", reach=3.0, least_spread=0.02, longest_tail=0.04),
+    Rule("capitals", "n_capitals / word_chars", reach=22.5, least_spread=0.002),
+    Rule("repeated_lines", "n_dup_lines / n_lines", reach=3.0, least_spread=0.06, longest_tail=0.17),
+    Rule("repeated_words", "n_repeat_words / n_words", reach=3.0, least_spread=0.05, longest_tail=0.15),
 )
 
 
@@ -92,17 +93,21 @@ def measure(docs: DataFrame, group_by: Sequence[str] = GROUP_BY) -> DataFrame:
 
 
 def sketch_signals(measured: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """A sketch for each ``group`` and ``rule``. Those of several corpora can be stored, united and used together."""
+    """A sketch for each ``group`` and ``rule``. Those of several corpora can be stored, united and used together.
+
+    Equal texts of a group count once, so that copies can't narrow its spread.
+    """
+    distinct = measured.where("NOT base_failed").select("group", "row_key.content_hash", *COUNTS).distinct()
     signals = F.create_map(*(part for rule in rules for part in (F.lit(rule.name), F.expr(rule.signal))))
-    values = measured.where("NOT base_failed").select("group", F.explode(signals).alias("rule", "value"))
+    values = distinct.select("group", F.explode(signals).alias("rule", "value"))
     return quantile_sketch.sketch(values, ["group", "rule"], F.col("value"))
 
 
-def thresholds(sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_docs: int = 50) -> DataFrame:
+def thresholds(sketches: DataFrame, rules: Sequence[Rule] = RULES, min_docs: int = 50) -> DataFrame:
     """Each ``group`` with ``fences``, a map from rule to the ``low`` and ``high`` end of what is accepted.
 
-    Fences stand ``reach`` times the spread beyond the quartiles. A group of fewer than ``min_docs``
-    uses the merged sketches of its language instead, and failing that those of the whole corpus.
+    A group of fewer than ``min_docs`` uses the merged sketches of its language instead of its own, and
+    failing that those of the whole corpus.
     """
     sketches = materialize(sketches)
     pools = F.expr("explode(transform(sequence(0, size(group)), n -> slice(group, 1, n)))")
@@ -111,10 +116,8 @@ def thresholds(sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float
     quartiles = quantile_sketch.quantiles(pooled, ["pool", "rule"], {"lower": 0.25, "upper": 0.75, "tail": tail_share})
 
     def fence(rule: Rule) -> Column:
-        allowance = F.lit(rule.least_spread)
-        if rule.least_tail is not None:
-            allowance = F.least(allowance, F.greatest(F.col("tail") - F.col("lower"), F.lit(rule.least_tail)))
-        margin = reach * F.greatest(F.col("upper") - F.col("lower"), allowance)
+        tail = F.least(F.col("tail") - F.col("lower"), F.lit(rule.longest_tail))
+        margin = rule.reach * F.greatest(F.col("upper") - F.col("lower"), tail, F.lit(rule.least_spread))
         low = F.col("lower") - margin if rule.also_too_low else F.lit(0.0)
         ends = F.struct(low.alias("low"), (F.col("upper") + margin).alias("high"))
         return F.max(F.when(F.col("rule") == rule.name, ends))
@@ -127,20 +130,17 @@ def thresholds(sketches: DataFrame, rules: Sequence[Rule] = RULES, reach: float
 
 
 def judge(
-    docs: DataFrame,
-    group_by: Sequence[str] = GROUP_BY,
-    rules: Sequence[Rule] = RULES,
-    reach: float = 3.0,
-    min_docs: int = 50,
+    docs: DataFrame, group_by: Sequence[str] = GROUP_BY, rules: Sequence[Rule] = RULES, min_docs: int = 50
 ) -> DataFrame:
     """One row per document: ``doc_id``, the :data:`COUNTS`, ``base_failed, kept, broken_rules, row_key``.
 
     Texts are read once and never shuffled. A null or empty text has no words and so fails the base
-    rule. A null language or source is a group of its own. Repeated rows all count and get the same
-    verdict, a value on a fence passes, other columns are ignored, and no rows give no rows.
+    rule. A null language or source is a group of its own. Repeated rows get the same verdict, a value
+    on a fence passes, other columns are ignored, and no rows give no rows. A very long text takes some
+    200 bytes a word in memory while it is counted.
     """
     measured = materialize(measure(docs, group_by))
-    fences = store(thresholds(sketch_signals(measured, rules), rules, reach, min_docs))
+    fences = store(thresholds(sketch_signals(measured, rules), rules, min_docs))
 
     def name_if_broken(rule: Rule) -> Column:
         fence = F.col("fences")[rule.name]
