@@ -15,29 +15,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.jobs.tables import publish_table
-from topicmill.llm import exact_dedup, packing, pii, quality, queries, simhash
-from topicmill.session import build_session
+from topicmill.llm import exact_dedup, packing, pii, pinned, quality, queries, simhash
+from topicmill.session import broadcast_limit, build_session
+from topicmill.sources import filesystem
 from topicmill.sources.scratch import Steps, materialize
+from topicmill.sources.tables import table_path
 from topicmill.sources.versions import current_version
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule of their language and source."""
+    """Drop the documents that break a quality rule of their language and source.
+
+    Null and empty texts go, and a very long one is judged whole. A null language or source is a group
+    of its own. Repeated rows share their verdict, other columns pass through, and no rows give none.
+    """
     return quality.drop_low_quality(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, keep the longest, and of those the smallest id."""
+    """Of texts that differ only in white space, keep the longest, and of those the smallest id.
+
+    A null text equals an empty one, long texts are compared whole, and a null id comes last. One of
+    repeated rows stays, other columns pass through, and no rows give none.
+    """
     return exact_dedup.drop_copies(docs, exact_dedup.without_white_space, F.length)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are linked by close fingerprints, keep the smallest id."""
+    """Of documents that are linked by close fingerprints, keep the smallest id.
+
+    Null and wordless texts are one group, long texts count whole, and a null id comes last. One of
+    repeated rows stays, other columns pass through, and no rows give none.
+    """
     return simhash.drop_near_copies(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put surrogates in place of personal data, and keep ``n_chars`` true to the new text."""
+    """Put surrogates in place of personal data, and keep ``n_chars`` true to the new text.
+
+    Every row stays, repeated ones and null ids too. Null and empty texts don't change, and long ones
+    are searched whole. Other columns pass through, and no rows give none.
+    """
     replaced = pii.replace_entities(docs, queries.surrogate_secret(spark), with_spans=False)
     if "n_chars" not in docs.columns:
         return replaced
@@ -46,7 +64,11 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and place their pieces in sequences."""
+    """Tokenise the documents and place their pieces in sequences.
+
+    A null or empty text is the end id alone, and a long one fills as many sequences as it needs.
+    Repeated rows and null ids are packed too. Other columns are left behind, and no rows give no pieces.
+    """
     return queries.pack_documents(docs)
 
 
@@ -63,13 +85,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's table ``documents`` and return the packed pieces.
 
     Each stage's result is written below ``spark.checkpoint.dir``, so a lost executor costs only its own
-    tasks. Once it is complete, the tables of the stage before are removed.
+    tasks. Once it is complete, the tables of the stage before are removed. A corpus so large that the
+    decisions on it might not be broadcast is written pinned, so no stage after the first shuffles it.
     """
     docs, steps = queries.read_documents(spark, sf_dir), Steps(spark)
+    is_large = filesystem.total_bytes(spark, table_path(sf_dir, "documents")) > broadcast_limit(spark)
+    write = pinned.pin if is_large else materialize
     for _, stage in STAGES:
         with steps.step():
-            docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+            docs = write(stage(spark, docs, sf_dir))
+    return pinned.without_addresses(docs)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

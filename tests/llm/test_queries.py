@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.comparison import assert_matches_sql, assert_rows
 from tests.llm.corpora import documents, odd_rows, prose
+from tests.llm.shuffles import shuffled_columns
 from topicmill.llm import queries, queries_sql
+from topicmill.session import BROADCAST_BYTES_SETTING
 
 
 def write_documents(spark, folder, rows):
@@ -44,7 +46,9 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir, query, table, is_rig
     assert judged.selectExpr(f"avg(int({is_right}))").first()[0] >= least
 
 
-def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, plain_ids, monkeypatch):
+def test_every_stage_of_the_pipeline_takes_effect_with_or_without_broadcasts(
+    spark, tmp_path, plain_ids, monkeypatch, setting
+):
     # A junk text, an exact copy, a near copy and an address, all made up for the test.
     planted = [prose(70).upper(), prose(71), prose(71) + "\n", prose(72), prose(72).lower(), prose(73) + " a@b.example"]
     rows = odd_rows() + [(1000 + n, text, "en", "web") for n, text in enumerate(planted)]
@@ -66,6 +70,22 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, plain_ids, mo
     assert b"".join(ids for _, ids in own_pieces) == plain_ids(changed.text, 0)
     assert sum(4 * row.length for row in pieces) == sum(len(plain_ids(row.text, 0)) for row in inputs[4])
 
+    def planned(stage):
+        def run(*arguments):
+            result = stage(*arguments)
+            moves_corpus.append(bool(shuffled_columns(result) & {"doc", "text", "ids"}))
+            return result
+
+        return run
+
+    # Only one of the repeated rows stays, and choosing it is a small shuffle of its own.
+    moves_corpus, distinct = [], write_documents(spark, tmp_path / "distinct", list(dict.fromkeys(rows)))
+    monkeypatch.undo()
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, planned(stage)) for name, stage in corpus_pipeline.STAGES])
+    with setting(BROADCAST_BYTES_SETTING, 0), setting("spark.sql.autoBroadcastJoinThreshold", -1):
+        assert_rows(corpus_pipeline.run(spark, distinct), pieces)
+    assert moves_corpus == [True, False, False, False, False]
+
 
 def test_an_empty_corpus_passes_through_every_stage_of_the_script(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)

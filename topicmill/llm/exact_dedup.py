@@ -1,7 +1,7 @@
 """Exact deduplication: grouping by a 128-bit hash, confirmed byte by byte.
 
-Only hashes and ids are shuffled for the grouping. Texts move only if their hash is shared, and then
-once per task however many copies there are.
+Only hashes and ids are shuffled for the grouping. The texts whose hash is shared are then fetched as
+:func:`~topicmill.llm.rows.join_by_row` describes, and each task sends on one of each for the comparison.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.llm.pinned import address_columns
 from topicmill.llm.rows import join_by_row, keep_rows, row_key
 from topicmill.operators.joins import lookup
 from topicmill.sources.scratch import Measured, materialize, store
@@ -49,7 +50,8 @@ def find_copies(
     Texts are equal if ``normalize`` gives the same bytes; null counts as the empty text. Of equal
     texts, the one with the greatest ``prefer`` stays, and of those the smallest id, a null id last.
     Exactly one row of a group is ``kept``, even if that row is repeated. ``describe`` adds columns
-    computed from the normalised bytes. Other columns are ignored, and no rows give no rows.
+    computed from the normalised bytes. Other columns are ignored, and no rows give no rows. A very
+    long text is held a few times over while it is normalised and hashed.
     """
 
     def content(text: str) -> Column:
@@ -62,7 +64,7 @@ def find_copies(
     rows, groups = _elect(hashed)
 
     suspects = store(lookup(rows, groups.select("group"), ["group"], "left_semi").select("row_key").distinct())
-    contents = join_by_row(docs.select("doc_id", "text"), row_key(), suspects, "left_semi")
+    contents = join_by_row(docs.select("doc_id", "text", *address_columns(docs)), row_key(), suspects, "left_semi")
     collisions = _colliding_hashes(contents.select(content("doc.text").alias("content")), content_hash)
     if collisions.n_rows:
         rows, groups = _elect(_separate(hashed, collisions))

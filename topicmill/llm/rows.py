@@ -8,9 +8,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions.expressions import ColumnOrName
+from topicmill.llm import pinned
+from topicmill.operators.joins import lookup
 from topicmill.operators.ordering import top_per_group
 from topicmill.session import broadcast_limit
-from topicmill.sources.scratch import Measured, store
+from topicmill.sources.scratch import ROW_OVERHEAD, Measured, store
 
 
 def row_key(*columns: str) -> Column:
@@ -26,13 +28,34 @@ def unit_hash(*columns: ColumnOrName) -> Column:
 
 
 def join_by_row(docs: DataFrame, key: Column, table: Measured, how: str) -> DataFrame:
-    """Join documents to a table with one entry per ``row_key``, by broadcast if it is small enough.
+    """Join documents to a table with one entry per ``row_key``; ``how`` is ``left``, ``left_semi`` or ``left_anti``.
 
+    A table that is too large to broadcast is brought to the documents if they are
+    :mod:`~topicmill.llm.pinned`. Otherwise they are shuffled, for a semi-join only the likely matches.
     Each document comes back as the struct ``doc``, so none of its columns can clash with the table's.
     """
-    fits = table.n_bytes <= broadcast_limit(docs.sparkSession)
-    keyed = docs.select(F.struct("*").alias("doc"), key)
-    return keyed.join(table.frame.hint("broadcast" if fits else "merge"), "row_key", how)
+    addresses = pinned.address_columns(docs)
+    doc = F.struct("*").dropFields(*addresses) if addresses else F.struct("*")
+    keyed, limit = docs.select(doc.alias("doc"), key, *addresses), broadcast_limit(docs.sparkSession)
+    if table.n_bytes <= limit:
+        return keyed.drop(*addresses).join(F.broadcast(table.frame), "row_key", how)
+    if not addresses:
+        likely = _likely_matches(keyed, table, limit) if how == "left_semi" else keyed
+        return likely.join(table.frame.hint("merge"), "row_key", how)
+
+    entries = table.select(*(table.frame.columns if how == "left" else ["row_key"]), is_found="true")
+    by_address = lookup(keyed.select(pinned.ADDRESS, "row_key"), entries, ["row_key"]).drop("row_key")
+    is_wanted = {"left": "true", "left_semi": "is_found", "left_anti": "is_found IS NULL"}[how]
+    return pinned.attach(keyed, by_address).where(is_wanted).drop("is_found")
+
+
+def _likely_matches(keyed: DataFrame, table: Measured, n_bytes: int) -> DataFrame:
+    """The rows that pass a Bloom filter of the table's keys, with three bits of one word for each key."""
+    number = F.pmod(F.xxhash64("row_key"), max(1, n_bytes // (ROW_OVERHEAD + 16)))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(xxhash64(row_key, {turn}) & 63))" for turn in range(3)))
+    words = table.frame.groupBy(number.alias("number")).agg(F.bit_or(bits).alias("word"))
+    passes = (number == F.col("number")) & (bits.bitwiseAND(F.col("word")) == bits)
+    return keyed.join(F.broadcast(words), passes, "left_semi")
 
 
 def keep_rows(docs: DataFrame, key: Column, verdicts: DataFrame) -> DataFrame:
