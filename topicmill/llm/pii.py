@@ -7,6 +7,7 @@ still follow who is who. Only the mentions are shuffled to settle that.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from topicmill.functions.expressions import let, string_array
 from topicmill.llm import pii_patterns as patterns
 from topicmill.llm import surrogates
+from topicmill.llm.pinned import without_addresses
 from topicmill.llm.rows import join_by_row, row_key
 from topicmill.operators.joins import lookup
 from topicmill.sources.scratch import Measured, materialize, new_folder, store, temporary_tables
@@ -23,21 +25,26 @@ SPANS = "array<struct<kind: string, start: bigint, length: int>>"
 # Formats grow when they fill up, so only a corpus with over two billion IPv4 addresses can get this far.
 MAX_ATTEMPTS = 200
 
+# While a text is searched, each mention is tagged and set between borders. A text's own get a stand-in of equal size.
+_BORDER, _BORDER_STAND_IN = "\x1e", "\x1f"
+_NAME_TAG, _OTHER_TAG = "N", "E"
+
 
 def replace_entities(docs: DataFrame, secret: str | None = None, with_spans: bool = True) -> DataFrame:
     """``docs`` with surrogates in ``text``; ``with_spans`` adds ``n_entities`` and ``entities (kind, start, length)``.
 
     Spans count characters of the new text from 0. Detected are e-mail, IP and MAC addresses, phone,
-    card, bank and social security numbers, access keys, street addresses, dates of birth and names.
-    A name needs a title, an introduction or a listed given name once; then each of its words is
-    replaced wherever that document has it, in capitals too. A date of birth keeps its year.
+    card, bank and social security numbers, keys and passwords, street addresses, dates of birth and names.
+    A name needs a title, an introduction or a listed given name once; then each of its words and initials
+    is replaced wherever that document has it, in capitals too. A date of birth keeps its year.
 
     Surrogates follow from ``secret``, so runs with one secret agree except where they had to avoid a
     collision. Without one, the key is a digest of the corpus's own entities. Keep plans and event logs
     private, since they show the key. Scratch tables with original values are removed before returning.
 
     A null text stays null, and a text without entities stays as it is. Repeated rows and null ids are
-    treated like any row. Other columns pass through, unless they have the name of an added one.
+    treated like any row. Other columns pass through, unless they have the name of an added one. No rows
+    give no rows. A very long text costs time in proportion to its length, however many names it has.
     """
     spark = docs.sparkSession
     output = new_folder(spark, "surrogates")
@@ -46,55 +53,90 @@ def replace_entities(docs: DataFrame, secret: str | None = None, with_spans: boo
         edits = store(_edits(found, assign_surrogates(_entities(found), secret)), output)
 
     text = F.col("doc.text")
-    pattern = _pattern(F.array_contains("spans.kind", "name"), _people(text))
-    parts = F.zip_with(F.split(text, pattern), "replacements", lambda gap, new: F.concat_ws("", gap, new))
-    new_text = F.when(F.col("replacements").isNull(), text).otherwise(F.array_join(parts, ""))
+    new_text = F.when(F.col("edits").isNull(), text).otherwise(let(F.make_valid_utf8(text).cast("binary"), _rewrite))
     spans = F.coalesce("spans", F.array().cast(SPANS))
     added = {"n_entities": F.size(spans).cast("bigint"), "entities": spans} if with_spans else {}
-    own = {name: F.col("doc")[name] for name in docs.columns if name.lower() not in added}
+    own = {name: F.col("doc")[name] for name in without_addresses(docs).columns if name.lower() not in added}
     columns = own | {"text": new_text} | added
     return join_by_row(docs, row_key(), edits, "left").select(*(value.alias(name) for name, value in columns.items()))
 
 
-def _people(text: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(patterns.PERSON), 0))
+def _rewrite(content: Column) -> Column:
+    """Apply a row's ``edits`` to the bytes of its text, where an offset costs nothing to reach."""
+
+    def gap(start: Column, n_bytes: Column) -> Column:
+        return F.substring(content, start + 1, n_bytes).cast("string")
+
+    parts = F.transform("edits", lambda edit: F.concat(gap(edit["gap_start"], edit["gap_bytes"]), edit["replacement"]))
+    return F.concat(F.array_join(parts, ""), gap(F.col("rest_start"), F.length(content)))
+
 
+def _is_among(value: Column, ascending: Column) -> Column:
+    """Binary search, since Spark's own lookups in an array or map go through all of it."""
 
-def _pattern(has_people: Column, people: Column) -> Column:
-    """The pattern of all entities of a document, which includes each word of the names of its people."""
+    def advance(at: Column, bit: Column) -> Column:
+        further = at + F.pow(2, bit).cast("int")
+        return F.when(F.get(ascending, further) <= value, further).otherwise(at)
+
+    bits = F.sequence(F.log2(F.size(ascending) + 1).cast("int"), F.lit(0), F.lit(-1))
+    return F.get(ascending, F.aggregate(bits, F.lit(0), advance)) == value
+
+
+def _mark_names(marked: Column, people: Column) -> Column:
+    """Between the entities that are ``marked`` already, mark each word that is part of a name of the ``people``."""
 
     def words(person: Column) -> Column:
         untitled = F.regexp_replace(person, f"^(?:{patterns.TITLE} )+", "")
-        return F.regexp_extract_all(untitled, F.lit(patterns.NAME_WORD), 0)
+        return F.transform(F.regexp_extract_all(untitled, F.lit(patterns.NAME_WORD), 0), surrogates.fold_case)
+
+    def change_parts(text: Column, parity: int, change: Callable[[Column], Column], separator: str) -> Column:
+        parts = F.split(text, _BORDER)
+        changed = F.transform(parts, lambda part, at: F.when(at % 2 == parity, change(part)).otherwise(part))
+        return F.array_join(changed, separator)
 
-    names = F.array_join(F.array_distinct(F.flatten(F.transform(people, words))), "|")
-    names = let(names, lambda as_written: F.concat_ws("|", as_written, F.upper(as_written)))
-    before, after = patterns.AROUND_NAMES
-    with_names = F.concat(F.lit(f"{patterns.ANY_ENTITY}|{before}"), names, F.lit(after))
-    return F.when(has_people, with_names).otherwise(patterns.ANY_ENTITY)
+    def mark(names: Column) -> Column:
+        def mark_word(word: Column) -> Column:
+            is_name = let(surrogates.fold_case(word), lambda folded: _is_among(folded, names))
+            return F.when(is_name, F.concat(F.lit(_BORDER + _NAME_TAG), word, F.lit(_BORDER))).otherwise(word)
+
+        def mark_gap(gap: Column) -> Column:
+            return change_parts(F.regexp_replace(gap, patterns.NAME_WORD, f"{_BORDER}$0{_BORDER}"), 1, mark_word, "")
+
+        return change_parts(marked, 0, mark_gap, _BORDER)
+
+    return let(F.sort_array(F.flatten(F.transform(people, words))), mark)
 
 
 def detect(docs: DataFrame) -> DataFrame:
-    """Each distinct row with entities: its ``people``, all ``mentions``, and the lengths of the ``gaps`` between."""
-    scanned = docs.select(row_key(), "text", _people(F.col("text")).alias("people"))
-    pattern = _pattern(F.size("people") > 0, F.col("people"))
+    """Each distinct row with entities: its ``people``, and all ``mentions`` with the sizes of the gaps before them."""
+    people = F.array_distinct(F.regexp_extract_all("text", F.lit(patterns.PERSON), 0))
+    scanned = docs.select(row_key(), "text", people.alias("people"))
+    unmarked = F.replace(F.make_valid_utf8("text"), F.lit(_BORDER), F.lit(_BORDER_STAND_IN))
+    marked = F.regexp_replace(unmarked, patterns.ANY_ENTITY, f"{_BORDER}{_OTHER_TAG}$0{_BORDER}")
+    marked = F.when(F.size("people") > 0, _mark_names(marked, F.col("people"))).otherwise(marked)
     # A plain filter would be pushed below the projection, and search each text twice.
-    mentions = F.array(F.regexp_extract_all("text", pattern, 0))
-    if_any = F.explode(F.filter(mentions, lambda found: F.size(found) > 0)).alias("mentions")
-    gaps = F.transform(F.split("text", pattern), F.length).alias("gaps")
-    return scanned.select("*", if_any).select("row_key", "people", "mentions", gaps).distinct()
+    if_any = F.explode(F.filter(F.array(marked), lambda text: text.contains(_BORDER))).alias("marked")
+
+    def mentions(parts: Column) -> Column:
+        def mention(at: Column) -> Column:
+            sizes = F.length(parts[at - 1]).alias("gap"), F.octet_length(parts[at - 1]).alias("gap_bytes")
+            is_name = parts[at].startswith(_NAME_TAG).alias("is_name")
+            return F.struct(F.substr(parts[at], F.lit(2)).alias("mention"), is_name, *sizes)
+
+        return F.transform(F.sequence(F.lit(1), F.size(parts) - 1, F.lit(2)), mention)
+
+    found = let(F.split("marked", _BORDER), mentions).alias("mentions")
+    return scanned.select("*", if_any).select("row_key", "people", found).distinct()
 
 
 def _mentions(found: DataFrame) -> DataFrame:
-    """One row per mention. Without their context, a name and an assigned secret are told apart by their shape."""
+    """One row per mention. One that fits no pattern without its context is a secret."""
     mention = F.col("mention")
     by_pattern = (F.when(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in patterns.ENTITIES.items())
-    kind = F.coalesce(*by_pattern, F.when(mention.rlike(f"^{patterns.NAME_MENTION}$"), "name").otherwise("secret"))
-    pairs = F.arrays_zip("mentions", F.slice("gaps", 1, F.size("mentions")).alias("gaps"))
     return (
-        found.select("row_key", F.posexplode(pairs).alias("position", "pair"))
-        .selectExpr("row_key", "position", "pair.mentions AS mention", "pair.gaps AS gap")
-        .withColumn("kind", kind)
+        found.select("row_key", F.posexplode("mentions").alias("position", "found"))
+        .select("row_key", "position", "found.*")
+        .withColumn("kind", F.coalesce(F.when(F.col("is_name"), "name"), *by_pattern, F.lit("secret")))
         .withColumn("value", surrogates.canonical(F.col("kind"), mention))
     )
 
@@ -103,10 +145,10 @@ def _entities(found: DataFrame) -> DataFrame:
     """The distinct ``(kind, value)``, with the ``gender`` that most of the titles before a given name imply."""
     votes = _mentions(found).select("kind", "value", F.lit(0).alias("vote"))
     people = found.select(F.explode("people").alias("person"))
-    first_word = f"({patterns.CAPITALISED_WORD}(?= )|{patterns.UNCASED_WORD})"
+    first_word = f"({patterns.CASED_WORD}(?= )|{patterns.UNCASED_WORD})"
     for title, vote in ((patterns.FEMALE_TITLE, 1), (patterns.MALE_TITLE, -1)):
         given_name = F.regexp_extract("person", f"^{title} (?:{patterns.TITLE} )*+{first_word}", 1)
-        titled = people.select(F.lit("name"), F.lower(given_name).alias("value"), F.lit(vote))
+        titled = people.select(F.lit("name"), surrogates.fold_case(given_name).alias("value"), F.lit(vote))
         votes = votes.union(titled.where("value != ''"))
     gender = F.when(F.sum("vote") > 0, "female").when(F.sum("vote") < 0, "male")
     return votes.groupBy("kind", "value").agg(gender.alias("gender"))
@@ -149,15 +191,19 @@ def assign_surrogates(entities: DataFrame, secret: str | None) -> Measured:
 
 
 def _edits(found: DataFrame, assigned: Measured) -> DataFrame:
-    """For each row with entities, the ``replacements`` in order and their ``spans`` in the new text."""
+    """For each row with entities, the ``edits`` in order, their ``spans`` in the new text, and the ``rest_start``.
+
+    They say only which bytes of the old text stay, so they hold no original value.
+    """
     so_far = Window.partitionBy("row_key").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     replaced = (
         lookup(_mentions(found), assigned, ["kind", "value"])
         .withColumn("replacement", surrogates.render(F.col("kind"), F.col("mention"), F.col("surrogate")))
-        .withColumn("length", F.length("replacement"))
+        .withColumns({"length": F.length("replacement"), "n_bytes": F.col("gap_bytes") + F.octet_length("mention")})
         .withColumn("start", F.sum(F.col("gap") + F.col("length")).over(so_far) - F.col("length"))
+        .withColumn("gap_start", (F.sum("n_bytes").over(so_far) - F.col("n_bytes")).cast("int"))
     )
-    edit = F.struct("position", "replacement", F.struct("kind", "start", "length").alias("span"))
-    names = F.collect_set(F.when(F.col("kind") == "name", F.col("mention"))).alias("names")
-    by_row = replaced.groupBy("row_key").agg(names, F.sort_array(F.collect_list(edit)).alias("edits"))
-    return by_row.selectExpr("row_key", "names", "edits.replacement AS replacements", "edits.span AS spans")
+    edit, span = F.struct("gap_start", "gap_bytes", "replacement"), F.struct("kind", "start", "length")
+    in_order = F.sort_array(F.collect_list(F.struct(edit.alias("edit"), span.alias("span")))).alias("changes")
+    by_row = replaced.groupBy("row_key").agg(in_order, F.sum("n_bytes").cast("int").alias("rest_start"))
+    return by_row.selectExpr("row_key", "changes.edit AS edits", "changes.span AS spans", "rest_start")

@@ -25,36 +25,54 @@ GIVEN_NAMES = {
 }
 LISTED_NAMES = list(chain.from_iterable(GIVEN_NAMES.values()))
 
+
+def _titles(abbreviated: str, whole: str = "") -> str:
+    """Titles as they are usually written, and in capitals, where an abbreviation needs its full stop."""
+    short = (rf"{title}\.?|{title.upper()}\." for title in abbreviated.split())
+    long = (form for title in whole.split() for form in (title, title.capitalize(), title.upper()))
+    return "|".join(dict.fromkeys(chain(short, long)))
+
+
 # Forms of address, by the gender that they imply.
-FEMALE_TITLE = r"(?:(?:Mrs|Ms|Mme|Sra)\.?|Miss|Frau|Madame|Señora|[Гг]оспожа|[Κκ]υρία|السيدة|גברת|श्रीमती)"
-MALE_TITLE = r"(?:(?:Mr|Sr)\.?|Herr|Monsieur|Señor|[Гг]осподин|[Κκ]ύριος|السيد|מר|श्री)"
-TITLE = rf"(?:{FEMALE_TITLE}|{MALE_TITLE}|(?:Dr|Prof)\.?)"
+FEMALE_TITLE = f"(?:Miss|{_titles('Mrs Ms Mme Sra', 'Frau Madame Señora госпожа κυρία السيدة גברת श्रीमती')})"
+MALE_TITLE = f"(?:{_titles('Mr Sr', 'Herr Monsieur Señor господин κύριος السيد מר श्री')})"
+TITLE = f"(?:{FEMALE_TITLE}|{MALE_TITLE}|{_titles('Dr Prof')})"
 
 # The phrases with which people introduce themselves. The first test spares the starts of sentences the second.
 _INTRODUCED = r"(?<=\p{L} )(?<=(?iu:my name is|mein name ist|ich heiße|je m['’]appelle|me llamo|меня зовут) )"
 
 # The letters and marks of Hebrew, Arabic and Devanagari, which have no capitals.
 _UNCASED = r"\u05D0-\u05EA\u0621-\u0652\u0900-\u0963"
-UNCASED_WORD = rf"[{_UNCASED}]{{2,30}}+(?!\p{{L}})"
-CAPITALISED_WORD = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}+(?!\p{L})"
-NAME_WORD = f"(?:{CAPITALISED_WORD}|{UNCASED_WORD})"
-NAME_MENTION = rf"(?:{NAME_WORD}|[\p{{Lu}}']+)"
+UNCASED_WORD = rf"[{_UNCASED}]{{2,}}+(?!\p{{L}})"
+_CAPITALISED_WORD = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}++(?!\p{L})"
+CASED_WORD = rf"(?:{_CAPITALISED_WORD}|(?:O')?\p{{Lu}}{{2,}}+(?!\p{{L}}))"
+# The small words within family names, and the words that end a name even in a headline.
+_PARTICLE = r"(?:(?:van de[nr]|de l(?:as?|os)|van|von|de|del|della|da|di|dos|du|ten|ter|bin|bint|ibn) |[ae]l-|d')?"
+_NOT_A_NAME = r"(?i:the|and|or|of|in|on|at|to|for|from|with|is|was|has|und|et)(?!\p{L})"
+_NAME_PART = rf"(?:\p{{Lu}}\.[ -]?)*+{_PARTICLE}(?!{TITLE} |{_NOT_A_NAME}){CASED_WORD}(?!\d)"
+# Any whole word or initial that could belong to a name.
+NAME_WORD = (
+    rf"(?=[\p{{Lu}}{_UNCASED}])(?<![\w\p{{L}}\p{{M}}])"
+    rf"(?:{CASED_WORD}|{UNCASED_WORD}|\p{{Lu}}(?=\.[ -]?{_PARTICLE}\p{{Lu}}))"
+)
 _LISTED = "|".join(name.capitalize() for name in LISTED_NAMES)
 # A capital or a title's first letter. One range, from Greek to Devanagari, rules out most positions faster.
 _STARTS_PERSON = r"(?=[\p{Lu}Ͱ-ॿ])(?=[\p{Lu}гκاגמश])"
 # Capitalised words after titles, a listed given name or an introduction. Without capitals nothing shows where
-# a name ends, so it is the word after a title, and one more if that is a listed given name.
+# a name ends, so it is any listed given names after a title, and one more word.
 PERSON = (
     rf"{_STARTS_PERSON}(?<![\p{{L}}\p{{M}}\p{{N}}])"
-    rf"(?:(?:(?:{TITLE} ){{1,3}}+|(?:{_LISTED})[ -]|{_INTRODUCED}){CAPITALISED_WORD}(?:[ -]{CAPITALISED_WORD}){{0,2}}"
-    rf"|(?!\p{{Lu}}){TITLE} (?:(?:{_LISTED}) )?{UNCASED_WORD})"
+    rf"(?:(?:(?:{TITLE} ){{1,3}}+|(?:{_LISTED}|(?=.\p{{Lu}})(?:{_LISTED.upper()}))[ -]|{_INTRODUCED})"
+    rf"{_NAME_PART}(?:[ -]{_NAME_PART})*+"
+    rf"|(?!\p{{Lu}}){TITLE} (?:(?:{_LISTED}) (?={UNCASED_WORD}))*+{UNCASED_WORD})"
 )
 
 # The words for kinds of streets that follow the name, that precede it, and that are joined to it.
 _STREET_AFTER = "Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Terrace"
 _STREET_BEFORE = "[Rr]ue|[Aa]venue|[Bb]oulevard|Calle|Avenida"
 _STREET_JOINED = "straße|strasse|gasse|allee|weg"
-_STREET_NAME = rf"{CAPITALISED_WORD}(?:[ -]{CAPITALISED_WORD}){{0,2}}"
+_ENDS_STREET_NAME = rf"(?:{_STREET_AFTER}|{_STREET_BEFORE})(?!\p{{L}})|{_NOT_A_NAME}"
+_STREET_NAME = rf"{_CAPITALISED_WORD}(?:[ -](?!{_ENDS_STREET_NAME}){_CAPITALISED_WORD})*+"
 _NAMED_STREET = rf"(?:{_STREET_BEFORE}) (?:(?:de la|del|des|de|du) )?{_STREET_NAME}"
 _HOUSE = r"[1-9]\d{0,4}[A-Za-z]?"
 # What identifies an address: its number, and its words but for the kind of street.
@@ -81,19 +99,44 @@ _STARTS_VALUE = r"""(?<=[=:"']|[=:] )"""
 _PASSWORD = r"""(?=[^\s"'&;,]{5,127}\w)(?:[^\w\s"'&;,]*+\w++)++"""
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]"
+# The words that announce a version or a section, whose number can look like an IP address.
+_NOT_A_VERSION = r"(?<!\b(?i:version|ver\.?|v|release|build|section|chapter):? )"
 
-# Tried in this order at each position. Card numbers needn't have a valid check digit, since a mistyped one leaks too.
+# Secrets that only their surroundings give away: the body of a private key, an HTTP credential, a password in a URL.
+_PRIVATE_KEY = (
+    r"(?<=-----)(?<=BEGIN [A-Z ]{0,16}PRIVATE KEY(?: BLOCK)?-----)"
+    r"(?:(?:[^-]++|-(?!----))++(?=-----END)|(?:\s++[A-Za-z0-9+/=]{16,}+)++)"
+)
+_CREDENTIAL = (
+    r"""(?<=earer |asic |oken )(?:(?<=(?i:authorization["']?: ?["']?(?:bearer|basic|token)) )(?=\S{8})"""
+    r"|(?<=Bearer )(?=\S{20}))[\w~+/-]++(?:\.[\w~+/-]++)*+"
+)
+_URL_PASSWORD = r"(?<=:)(?=[^\s/@]{1,128}+@)(?<=://[^\s:/@]{0,64}:)[^\s/]{1,128}(?=@)"
+
+# Tried in this order at each position. Card numbers needn't have a valid check digit, since a mistyped one leaks too,
+# but those without the usual sixteen digits must start as a bank's do.
 ENTITIES = {
     "email": r"[\p{L}\p{N}_][\p{L}\p{N}._%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
-    "iban": r"[A-Z]{2}\d{2}(?:[A-Z0-9]{4}\d{6}[A-Z0-9]{1,20}| [A-Z0-9]{4}(?: \d{4}){2,6}(?: \d{1,3})?)",
-    "card": r"(?<!\d\.)(?:\d{14,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
+    "iban": (
+        r"[A-Z]{2}\d{2}(?:[A-Z0-9]{4}\d{6}[A-Z0-9]{1,20}"
+        r"| [A-Z0-9]{4} \d[A-Z0-9]{3}(?: [A-Z0-9]{4}){0,5} (?=[A-Z]{0,3}\d)[A-Z0-9]{1,4})"
+    ),
+    "card": r"(?<!\d\.)(?:\d{16}|[3-6]\d{13,18}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "ipv4": rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
-    "ipv6": rf"(?:{_HEX}{{1,4}}:){{7}}{_HEX}{{1,4}}|(?:{_HEX}{{1,4}}:){{2,6}}(?::{_HEX}{{1,4}}){{1,5}}",
+    "ipv6": (
+        rf"(?:{_HEX}{{1,4}}:){{7}}{_HEX}{{1,4}}"
+        rf"|(?:(?:{_HEX}{{1,4}}:){{2,6}}|[23Ff](?={_HEX}{{0,2}}\d){_HEX}{{3}}:)(?::{_HEX}{{1,4}}){{1,6}}"
+    ),
     "mac": rf"(?:{_HEX}{{2}}:){{5}}{_HEX}{{2}}",
-    "phone": r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){9,14}(?!\.\d)",
+    # North American, international, and with a leading zero French, British and German numbers.
+    "phone": (
+        r"(?:\+?1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){9,14}(?!\.\d)"
+        r"|(?<!\d[ .,/-])(?:0[1-9](?:[ .-]\d\d){4}|(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}(?: ?/ ?|[ -]))"
+        r"(?:\d{6,8}|\d{3,4}[ -]\d{3,4}|\d{2,4}(?: \d\d){2,3}))(?![.,]\d)"
+    ),
     "address": (
-        rf"{_HOUSE}(?: {_STREET_NAME} (?:{_STREET_AFTER})|,? {_NAMED_STREET})"
+        rf"{_HOUSE}(?: (?:The|(?!{_NOT_A_NAME}){_STREET_NAME}) (?:{_STREET_AFTER})|,? {_NAMED_STREET})"
         rf"|(?:\p{{Lu}}\p{{Ll}}{{2,30}}(?:{_STREET_JOINED})|(?=Calle|Avenida){_NAMED_STREET},?) {_HOUSE}"
         r"(?![ .-]?\d|[\w.+-]{0,128}+@)"
     ),
@@ -105,12 +148,10 @@ ENTITIES = {
     ),
 }
 # What must come before a match for it to be an entity.
-_CONTEXTS = {"birth_date": _BORN}
+_CONTEXTS = {"ipv4": _NOT_A_VERSION, "birth_date": _BORN}
 # All of them reach a digit, an at sign or a colon within or just after their first word, have a known prefix
 # or start a value. Testing that first spares ordinary words the other patterns.
 _PROMISING = rf"(?=[\p{{L}}._%+/(-]{{0,128}}+(?:[\p{{N}}@:]| \d)|{KEY_PREFIX}|Calle|Avenida|{_STARTS_VALUE})"
 _IN_CONTEXT = "|".join(f"{_CONTEXTS.get(kind, '')}(?:{pattern})" for kind, pattern in ENTITIES.items())
-ANY_ENTITY = rf"(?<!\w){_PROMISING}(?:{_IN_CONTEXT})(?!\w)"
-
-# What goes before and after a document's own name words, to find them as whole words.
-AROUND_NAMES = (rf"(?=[\p{{Lu}}{_UNCASED}])(?<![\w\p{{L}}\p{{M}}])(?:", rf")(?![\p{{L}}{_UNCASED}])")
+_GIVEN_AWAY = rf"(?<=[:-]|[rcn] )(?:{_PRIVATE_KEY}|{_CREDENTIAL}|{_URL_PASSWORD})"
+ANY_ENTITY = rf"(?<!\w)(?:{_GIVEN_AWAY}|{_PROMISING}(?:{_IN_CONTEXT}))(?!\w)"

@@ -48,16 +48,24 @@ ALPHABETS = {
     r"\p{Lu}": string.ascii_uppercase,
     r"\p{L}": string.ascii_lowercase,
 }
+INITIALS = [ALPHABETS[letters] for letters in (r"\p{L}", r"\p{IsCyrillic}", r"\p{IsGreek}")]
 HEX_ALPHABETS = {"[0-9]": string.digits, "[a-f]": "abcdef", "[A-F]": "ABCDEF"}
 
 
+def fold_case(word: Column) -> Column:
+    """The lower-case form that a word shares with its spelling in capitals, as ``Strauß`` does with ``STRAUSS``."""
+    # Without a step between them, Spark would drop the first conversion as redundant.
+    return F.lower(F.trim(F.upper(word)))
+
+
 def canonical(kind: Column, mention: Column) -> Column:
     """The value that all ways of writing an entity share."""
     symbols = F.lower(F.regexp_replace(mention, "[^0-9A-Za-z]", ""))
     return (
         F.when(kind == "phone", F.right(symbols, F.lit(PHONE_DIGITS)))
         .when(kind.isin(*GROUPED_KINDS), symbols)
-        .when(kind.isin("name", *CASELESS_KINDS), F.lower(mention))
+        .when(kind == "name", fold_case(mention))
+        .when(kind.isin(*CASELESS_KINDS), F.lower(mention))
         .when(kind == "birth_date", F.coalesce(_by_date_format(mention, lambda day, _: day.cast("string")), mention))
         .otherwise(mention)
     )
@@ -98,12 +106,12 @@ def keyed_seed(key: bytes, *parts: Column) -> Column:
 
 
 def listed_name_surrogate(key: bytes, value: Column) -> Column:
-    """Another listed given name of the same script and gender, or null for a name that isn't listed.
+    """Another initial, or listed given name of the same script and gender, or null for a name that is neither.
 
     Each list is put in a keyed order and a name takes its successor, so no two share a surrogate.
     """
     swaps = {}
-    for names in GIVEN_NAMES.values():
+    for names in (*GIVEN_NAMES.values(), *INITIALS):
         cycle = sorted(names, key=lambda name: hmac.digest(key, name.encode(), hashlib.sha256))
         swaps.update(zip(cycle, cycle[1:] + cycle[:1]))
     return F.try_element_at(F.map_from_arrays(string_array(swaps), string_array(swaps.values())), value)
