@@ -40,7 +40,8 @@ def encode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN, and_d
     what :func:`decode` would, without a second Python process for each task.
 
     A null or empty text has no ids. Rows are independent, so repeated rows and null ids pass through;
-    other columns are ignored. Nothing is shuffled.
+    other columns are ignored, and no rows give no rows. Nothing is shuffled. A very long text is encoded
+    whole in one task, in memory that grows with its length.
     """
     definition = Path(ranks_file).read_bytes()
 

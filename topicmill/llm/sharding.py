@@ -40,7 +40,8 @@ def assign_shards(records: DataFrame, n_shards: int, key: Column, size: Column)
     no more than the largest record or such group.
 
     A null size or one below 1 counts as 1. Repeated rows get a slot each, and a shard may stay empty
-    if there are few records. Existing columns ``shard`` and ``slot`` are replaced.
+    if there are few records or one outweighs a whole shard, since none is split. Existing columns
+    ``shard`` and ``slot`` are replaced, and no records give no rows.
     """
     if n_shards < 1:
         raise ValueError("There must be at least one shard.")

@@ -46,7 +46,8 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, max_distance: int
 
     A null or wordless text has fingerprint 0 and links like any other. A null id names a component
     only if it has no other. Exactly one row of a component is ``kept``, even if that row is repeated.
-    Other columns are ignored, and no rows give no rows.
+    Other columns are ignored, and no rows give no rows. A very long text takes some 100 bytes a word
+    in memory while it is hashed.
     """
     if shingle_words < 1:
         raise ValueError("A shingle must have at least one word.")

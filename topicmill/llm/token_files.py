@@ -56,6 +56,7 @@ def write_token_files(
     Each document ends in ``end_id``; a null or empty text is that id alone. Null ids come first, equal
     ids follow a hash of their text, and repeated rows are all written. A file is closed once it has
     ``file_tokens`` tokens, and no document is split. Other columns are ignored; no rows give an empty set.
+    A very long text is tokenised whole in one task, in memory that grows with its length.
     """
     if not 0 < percentile <= 100:
         raise ValueError("The percentile must lie above 0 and at most at 100.")
