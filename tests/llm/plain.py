@@ -1,9 +1,13 @@
 """Plain Python versions of the operators, written from their definitions, for small inputs only."""
 
+import base64
 import math
 import re
 from collections import Counter
-from itertools import groupby
+from functools import reduce
+from itertools import groupby, pairwise
+
+from topicmill.llm.quality import RULES
 
 
 def runs_of(words, min_length):
@@ -44,3 +48,68 @@ def ranking(docs, queries, k):
         for rank, (negated, is_null, doc_id) in enumerate(best, 1):
             if negated:
                 yield query_id, rank, None if is_null else doc_id, -negated
+
+
+def token_ranks(path):
+    return {base64.b64decode(token): int(rank) for token, rank in map(str.split, path.read_text().splitlines())}
+
+
+def quality_counts(text):
+    """A text's reported counts with the base verdict, and its signals in the order of the rules if it passes that."""
+    words = re.findall("[^ \t-\r]+", text or "")
+    lines = [line for line in (text or "").split("\n") if re.search("[^ \t-\r]", line)]
+    windows, letters = Counter(zip(words, words[1:], words[2:])), "".join(words)
+    starts = [start for start in range(len(words)) if windows[tuple(words[start : start + 3])] > 1]
+    n_repeated, n_doubled = len({start + step for start in starts for step in range(3)}), len(lines) - len(set(lines))
+    counts = len(words), len(letters), sum(letter in "#*$%&|<>" for letter in letters), n_doubled, n_repeated
+    if len(words) < 50 or 2 * n_repeated > len(words):
+        return (*counts, True), None
+    length, symbols, repeats = (count / len(words) for count in (len(letters), counts[2], n_repeated))
+    capitals = sum(map(str.isupper, letters)) / len(letters)
+    return (*counts, False), (length, symbols, capitals, n_doubled / len(lines), repeats)
+
+
+def quality_verdicts(docs):
+    """Each document's id, counts and verdict, by the exact quantiles of the narrowest pool that has fifty texts."""
+    counted = {text: quality_counts(text) for _, text, *_ in docs}
+    usable = {(text, lang, source) for _, text, lang, source in docs if counted[text][1]}
+
+    def passes(rule, value, values):
+        shares = 0.25, 0.75, min(0.995, 1 - 1 / len(values))
+        lower, upper, tail = (sorted(values)[math.ceil(share * len(values) - 1e-9) - 1] for share in shares)
+        margin = rule.reach * max(upper - lower, min(tail - lower, rule.longest_tail), rule.least_spread)
+        return value <= upper + margin and (value >= lower - margin or not rule.also_too_low)
+
+    for key, text, *group in docs:
+        pools = [[counted[other][1] for other, *its in usable if its[:n] == group[:n]] for n in (2, 1, 0)]
+        pool, (counts, signals) = next((pool for pool in pools if len(pool) >= 50), pools[-1]), counted[text]
+        yield key, *counts, bool(signals) and all(map(passes, RULES, signals, zip(*pool)))
+
+
+def language_chances(model, text):
+    """Each language's probability for a text of letters, white space and ASCII marks, one n-gram at a time."""
+    line = f" {' '.join(re.findall(r'[^\W\d_]+', text.lower()))} "
+    ngrams = [line[start : start + length] for length in range(1, 5) for start in range(len(line) - length + 1)]
+    counts = Counter(reduce(lambda h, char: (h + ord(char)) * 0x9E3779B1 % 2**32, ngram, 0) >> 15 for ngram in ngrams)
+    margins = sum(math.sqrt(count / len(ngrams)) * model.weights[index] for index, count in counts.items())
+    odds = [
+        math.prod((1 + math.exp(-bit * margin)) ** -trust for bit, margin, trust in zip(codeword, margins, trusts))
+        for codeword, trusts in zip(model.codewords, model.trust)
+    ]
+    return {language: own / sum(odds) for language, own in zip(model.languages, odds)}
+
+
+def toxicity_chance(model, features):
+    """The calibrated score, by walking down each tree."""
+
+    def leaf(tree, node=0):
+        while node < len(tree.features):
+            node = 2 * node + (2 if features[tree.features[node]] > tree.thresholds[node] else 1)
+        return tree.leaves[node - len(tree.features)]
+
+    score = model.trees.intercept + sum(map(leaf, model.trees.trees))
+    points = list(zip(model.calibration.scores, model.calibration.probabilities))
+    for (left, low), (right, high) in pairwise(points):
+        if left <= score < right:
+            return float(low + (high - low) * (score - left) / (right - left))
+    return float(points[0 if score < points[0][0] else -1][1])
