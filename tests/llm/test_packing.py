@@ -9,6 +9,7 @@ import pytest
 
 from tests.comparison import assert_rows
 from tests.llm.corpora import documents, odd_rows
+from tests.llm.shuffles import shuffled_columns
 from topicmill.llm import packing, packing_plan
 
 
@@ -28,6 +29,11 @@ def test_least_squares_fills_what_greedy_packing_does_not():
     assert sum(layout.repeats for layout in packing_plan.best_fit_layouts(histogram, 10)) == 700
 
 
+def test_a_wide_window_is_solved_on_its_own_lengths():
+    histogram = Counter({401: 600, 311: 600, 312: 600, 1023: 5, 1: 5})
+    assert packing_plan.least_squares_layouts(histogram, 1024) == [((401, 312, 311), 600), ((1023, 1), 5)]
+
+
 @pytest.mark.parametrize("window", [1, 7, 64, 1024, 1500])
 @pytest.mark.parametrize("max_padding", [0, 0.005, 1])
 def test_a_plan_gives_each_piece_a_place_of_its_own(window, max_padding):
@@ -73,7 +79,9 @@ def test_odd_rows_are_packed_whole_however_they_are_partitioned(spark, tokenizer
 
 def test_documents_that_fit_badly_are_cut_and_sequences_are_padded(spark, tokenizer_file, plain_ids):
     docs = documents(spark, [(7, "a b c d e")] * 3)
-    sequences = packing.assemble_sequences(packing.pack(docs, tokenizer_file, 10, 0), 10, pad_id=9)
+    pieces = packing.pack(docs, tokenizer_file, 10, 0)
+    assert "ids" not in shuffled_columns(pieces)
+    sequences = packing.assemble_sequences(pieces, 10, pad_id=9)
     stream = plain_ids("a b c d e", 0) * 3 + plain_ids("", 9, 9)
     assert_rows(sequences, [(0, stream[:40], [7, 7], [6, 4]), (1, stream[40:], [7, 7], [2, 6])])
 

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from topicmill.functions.expressions import sql_list
 from topicmill.llm.batches import offsets_of, slices, text_bytes, unflatten
 from topicmill.llm.packing_plan import plan_runs
+from topicmill.llm.pinned import ADDRESS, attach, pin
 from topicmill.llm.rows import unit_hash, with_sum_before
 from topicmill.llm.tokens import ID, read_tokenizer, tokenizer_encoder
 from topicmill.session import changed_settings, shuffle_partitions
 from topicmill.shipping import Batches, map_batches
-from topicmill.sources.scratch import materialize
 from topicmill.sources.tables import frame_from_rows
 
 PIECES = "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint"
@@ -37,13 +37,15 @@ def pack(docs: DataFrame, tokenizer_file: str, window: int, end_id: int, max_pad
 
     Remainders stay whole unless padding would exceed the share ``max_padding``; 1 forbids such cuts.
     A null or empty text is the end id alone. Every row is packed, also if it is repeated or its id is
-    null. Other columns are ignored, and no rows give no pieces.
+    null. Other columns are ignored, and no rows give no pieces. A very long text is tokenised whole in one
+    task, in memory that grows with its length. The ids are written once and never shuffled.
     """
     if window < 1:
         raise ValueError("A sequence must hold at least one token.")
+    cut = cut_into_pieces(docs, tokenizer_file, window, end_id)
     # Ids repeat too irregularly for Snappy, which has no entropy coder.
     with changed_settings(docs.sparkSession, {"spark.sql.parquet.compression.codec": "zstd"}):
-        pieces = materialize(cut_into_pieces(docs, tokenizer_file, window, end_id))
+        pieces = pin(cut.withColumn("draw", unit_hash(*cut.columns)))
     return place_pieces(pieces, window, max_padding)
 
 
@@ -66,20 +68,23 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, window: int, end_id: i
 
 
 def place_pieces(pieces: DataFrame, window: int, max_padding: float) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to a stored table of pieces.
+    """Add ``sequence_id`` and ``offset`` to a pinned table of pieces that each have a random ``draw``.
 
     Only the histogram is collected and only the plan is broadcast; both have at most ``window`` rows.
     A piece finds its place from its rank among the pieces of its length.
     """
     histogram = dict(pieces.groupBy("length").count().collect())
     plan = frame_from_rows(pieces.sparkSession, plan_runs(histogram, window, max_padding).items(), RUNS)
-    placed = (
-        _rank_within_length(pieces, histogram, window)
+    positions = (
+        _rank_within_length(pieces.select(ADDRESS, "length", "draw"), histogram, window)
         .join(F.broadcast(plan), "length")
         .withColumn("run", F.expr("element_at(filter(runs, run -> run.first_rank <= rank), -1)"))
         .withColumn("nth", F.expr("rank - run.first_rank"))
         .withColumn("in_run", F.expr(f"nth DIV run.per_sequence * {window} + nth % run.per_sequence * length"))
-        .withColumn("at", F.expr("run.position + in_run"))
+        .selectExpr(ADDRESS, "run.position + in_run AS at")
+    )
+    placed = (
+        attach(pieces, positions)
         .withColumn("head", F.expr(f"least(length, {window} - at % {window})"))
         .withColumn("skip", F.expr("explode(IF(head < length, array(0L, head), array(0L)))"))
         .withColumn("length", F.expr("IF(skip = 0, head, length - head)"))
@@ -96,20 +101,20 @@ def place_pieces(pieces: DataFrame, window: int, max_padding: float) -> DataFram
 
 
 def _rank_within_length(pieces: DataFrame, histogram: Mapping[int, int], window: int) -> DataFrame:
-    """Rank the pieces of each length by a hash. Blocks are ranges of that hash, so their number changes no rank."""
+    """Rank the pieces of each length by their draw. Blocks are ranges of that, so their number changes no rank."""
     wanted_blocks = BLOCKS_PER_PARTITION * shuffle_partitions(pieces.sparkSession)
     block_size = min(BLOCK_PIECES, sum(histogram.values()) // wanted_blocks + 1)
     n_blocks = sql_list(math.ceil(histogram.get(length, 0) / block_size) for length in range(window + 1))
-    in_blocks = pieces.withColumn("draw", unit_hash("doc_id", "start", "doc_tokens")).withColumn(
-        "block", F.expr(f"floor(draw * array({n_blocks})[CAST(length AS int)])")
-    )
-    return with_sum_before(in_blocks, "rank", F.lit(1), ["length"], "block", ["draw", "doc_id", "start", "ids"])
+    in_blocks = pieces.withColumn("block", F.expr(f"floor(draw * array({n_blocks})[CAST(length AS int)])"))
+    return with_sum_before(in_blocks, "rank", F.lit(1), ["length"], "block", ["draw", ADDRESS])
 
 
 def assemble_sequences(pieces: DataFrame, window: int, pad_id: int) -> DataFrame:
     """The sequences of :func:`pack` as a trainer takes them: ``sequence_id, ids, doc_ids, lengths``.
 
-    ``ids`` is padded to the window. The two lists describe the pieces in order, for attention masks.
+    ``ids`` is padded to the window. The two lists describe the pieces in order, for attention masks,
+    and ``doc_ids`` keeps null and repeated ids. Other columns are ignored, and no pieces give no rows.
+    This is the one shuffle of the ids; a group is a single sequence, however long the texts were.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))

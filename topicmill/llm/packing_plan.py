@@ -1,21 +1,24 @@
 """Planning which lengths share a sequence, from the histogram of lengths alone.
 
-This is non-negative least squares histogram packing (Krell et al., 2021). The work depends on the
-window and not on the number of pieces.
+This is non-negative least squares histogram packing (Krell et al., 2021). The work doesn't depend on
+the number of pieces. Memory grows with the square of the window and time with its cube, from some 20 MB
+and a few seconds at 1,024 tokens.
 """
 
 from __future__ import annotations
 
 import math
+import operator
 from collections import Counter, defaultdict
 from collections.abc import Mapping
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 
-# The solver tells at most this many sizes apart; in a wider window, neighbouring lengths share a size.
-MAX_SIZES = 512
 TOLERANCE = 1e-9
+# Changes to the inverse are applied this many at a time, as one matrix product.
+CHANGES_AT_ONCE = 48
 
 
 class Layout(NamedTuple):
@@ -46,39 +49,66 @@ def filling_combinations(present: np.ndarray) -> np.ndarray:
     return triples[(present[triples] | (triples == 0)).all(axis=1)]
 
 
+class _Inverse:
+    """The inverse of a symmetric matrix whose rows come and go. A slot without a row is zero throughout."""
+
+    def __init__(self, n_slots: int):
+        self._matrix = np.zeros((n_slots, n_slots))
+        self._vectors, self._scales = np.zeros((CHANGES_AT_ONCE, n_slots)), np.zeros(CHANGES_AT_ONCE)
+        self._n_pending = 0
+
+    def times(self, sparse: np.ndarray) -> np.ndarray:
+        used = np.flatnonzero(sparse)
+        pending = self._scales * (self._vectors[:, used] @ sparse[used])
+        return sparse[used] @ self._matrix[used] + pending @ self._vectors
+
+    def add_square(self, vector: np.ndarray, scale: float) -> None:
+        if self._n_pending == CHANGES_AT_ONCE:
+            self._matrix += (self._vectors.T * self._scales) @ self._vectors
+            self._scales[:] = self._n_pending = 0
+        self._vectors[self._n_pending], self._scales[self._n_pending] = vector, scale
+        self._n_pending += 1
+
+    def remove(self, slot: int) -> np.ndarray:
+        """Free a slot, and return how a solution moves for each unit that it had there."""
+        row = self.times(np.arange(len(self._matrix)) == slot)
+        self.add_square(row, -1 / row[slot])
+        self._matrix[slot] = self._matrix[:, slot] = self._vectors[:, slot] = 0
+        return -row / row[slot]
+
+
 def solve_repeats(combinations: np.ndarray, histogram: np.ndarray) -> np.ndarray:
     """The non-negative repeat counts whose pieces come closest to ``histogram`` in squared error.
 
-    This is Lawson and Hanson's active set method. It uses no more combinations than there are sizes,
-    so rounding loses little. The inverse of their Gram matrix is updated as they come and go.
+    This is Lawson and Hanson's active set method. It uses fewer combinations than there are sizes, so
+    rounding loses little. Each has a slot in the inverse of their Gram matrix for as long as it is used.
     """
-    scale = max(1.0, float(histogram.max()))
-    wanted = histogram / scale
-    active, counts, inverse = np.zeros(0, int), np.zeros(0), np.zeros((0, 0))
-    error = math.inf
+    scale, n_sizes = max(1.0, float(histogram.max())), len(histogram)
+    wanted, by_position = histogram / scale, np.ascontiguousarray(combinations.T)
+    active, sizes = np.full(n_sizes, -1), np.zeros((n_sizes, combinations.shape[1]), int)
+    counts, inverse, error = np.zeros(n_sizes), _Inverse(n_sizes), math.inf
     while len(combinations):
-        residual = wanted - _pieces_used(combinations[active], counts, len(wanted))
-        gains = residual[combinations].sum(axis=1)
+        residual = wanted - _pieces_used(sizes, counts, n_sizes)
+        gains = reduce(operator.iadd, map(residual.take, by_position))
         best = int(gains.argmax())
-        column = _pieces_used(combinations[[best]], np.ones(1), len(wanted))
-        overlap = column[combinations[active]].sum(axis=1)
-        projected = inverse @ overlap
-        novelty = column @ column - overlap @ projected
+        column = _pieces_used(combinations[[best]], np.ones(1), n_sizes)
+        overlap = column[sizes].sum(axis=1)
+        border = inverse.times(overlap)
+        novelty = column @ column - overlap @ border
         if min(gains[best], novelty) < TOLERANCE or residual @ residual >= error:
             break
-        error = residual @ residual
-        border = np.append(projected, -1.0)
-        inverse = np.pad(inverse, (0, 1)) + np.outer(border / novelty, border)
-        active, counts = np.append(active, best), np.append(counts, 0.0)
-        while ((target := inverse @ wanted[combinations[active]].sum(axis=1)) < 0).any():
-            steps = np.divide(counts, counts - target, out=np.full(len(counts), np.inf), where=target < 0)
-            leaving = int(steps.argmin())
-            stays = np.arange(len(active)) != leaving
-            inverse -= np.outer(inverse[leaving] / inverse[leaving, leaving], inverse[leaving])
-            counts = np.maximum(counts + steps[leaving] * (target - counts), 0)
-            active, counts, inverse = active[stays], counts[stays], inverse[stays][:, stays]
+        error, slot = residual @ residual, active.argmin()
+        active[slot], sizes[slot], border[slot] = best, combinations[best], -1
+        inverse.add_square(border, 1 / novelty)
+        target = counts - border * (gains[best] / novelty)
+        while (target < 0).any():
+            steps = np.divide(counts, counts - target, out=np.full(n_sizes, np.inf), where=target < 0)
+            slot = steps.argmin()
+            counts = np.maximum(counts + steps[slot] * (target - counts), 0)
+            target += target[slot] * inverse.remove(slot)
+            active[slot], sizes[slot], counts[slot], target[slot] = -1, 0, 0, 0
         counts = target
-    return np.bincount(active, counts * scale, len(combinations))
+    return np.bincount(active[active >= 0], counts[active >= 0] * scale, len(combinations))
 
 
 def _pieces_used(combinations: np.ndarray, counts: np.ndarray, n_sizes: int) -> np.ndarray:
@@ -92,33 +122,15 @@ def least_squares_layouts(left: Counter[int], window: int) -> list[Layout]:
 
     The pieces used are taken out of ``left``.
     """
-    unit = math.ceil(window / MAX_SIZES)
-    histogram = np.zeros(window // unit + 1)
-    lengths_of_size = defaultdict(list)
-    for length in sorted(left, reverse=True):
-        if (size := math.ceil(length / unit)) < len(histogram):
-            histogram[size] += left[length]
-            lengths_of_size[size].append(length)
-
-    def available(sizes: list[int]) -> Counter[int] | None:
-        chosen: Counter[int] = Counter()
-        for size in filter(None, sizes):
-            length = next((length for length in lengths_of_size[size] if left[length] > chosen[length]), None)
-            if length is None:
-                return None
-            chosen[length] += 1
-        return chosen
-
+    histogram = np.array([left[length] for length in range(window + 1)], float)
     combinations = filling_combinations(histogram > 0)
     solution = solve_repeats(combinations, histogram)
     layouts = []
     for index in sorted(np.flatnonzero(solution), key=lambda index: -solution[index]):
-        wanted = round(solution[index])
-        while wanted and (chosen := available(combinations[index].tolist())):
-            repeats = min(wanted, *(left[length] // copies for length, copies in chosen.items()))
+        chosen = Counter(filter(None, combinations[index].tolist()))
+        if repeats := min(round(solution[index]), *(left[length] // copies for length, copies in chosen.items())):
             left.subtract({length: copies * repeats for length, copies in chosen.items()})
             layouts.append(Layout(tuple(chosen.elements()), repeats))
-            wanted -= repeats
     return layouts
 
 
