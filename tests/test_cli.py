@@ -177,3 +177,22 @@ def test_queries_by_name(run, tmp_path):
     assert "n_fields" in run("query", "--name=document_lengths", archive="archive")[1]
     with pytest.raises(SystemExit):
         run("query", "--name=nothing", archive="archive")
+
+
+def test_searching_line_files(run, spark, tmp_path):
+    def rows_of(output):
+        return spark.read.parquet(str(newest(tmp_path / output)))
+
+    (tmp_path / "new").write_text("price, oil\nvotte oilprice\n")
+    run("index-positions", articles="articles", output="index")
+    run("find-phrases", index="index", searches="new", output="phrases")
+    assert_rows(rows_of("phrases"), [(0, 0, [2], 1, 2)])
+
+    inputs = {"articles": "new", "known_articles": "articles"}
+    run("check-spelling", output="spellings", **inputs)
+    assert_rows(rows_of("spellings"), [("votte", 1, 1, "vote", 1), ("oilprice", 1, 0, None, None)])
+    run("split-joined-words", output="splits", **inputs)
+    assert_rows(rows_of("splits"), [("oilprice", 1, ["oil", "price"], log(2 / 6) + log(1 / 6))])
+    status, printed = run("find-related", "--audited=2", stop_words="stop", output="related", **inputs)
+    assert status == 0 and printed.endswith("recall 100.0%\n")
+    assert_rows(rows_of("related"), [(0, 0, 3 / 10**0.5)])

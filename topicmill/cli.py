@@ -17,6 +17,7 @@ from topicmill.jobs import indexes, line_files, repair, tables
 from topicmill.jobs.export import export_classifier_files
 from topicmill.jobs.models import load_model, save_model
 from topicmill.jobs.training_run import run_folder, train_and_evaluate
+from topicmill.operators import stories
 from topicmill.operators.counts import word_counts
 from topicmill.operators.evaluation import accuracy
 from topicmill.operators.intervals import metric_intervals
@@ -29,6 +30,7 @@ from topicmill.plans.catalog import all_queries
 from topicmill.session import build_session
 from topicmill.sources.filesystem import total_bytes
 from topicmill.sources.lines import read_stop_words
+from topicmill.sources.scratch import materialize
 from topicmill.sources.tables import SchemaError
 from topicmill.sources.versions import MissingOutputError, current_version
 from topicmill.streaming import monitors
@@ -121,6 +123,24 @@ def find_phrases(spark: SparkSession, index: str, searches: str, output: str | N
     _deliver(search_phrases(indexes.load_position_index(spark, index), queries), output)
 
 
+@command
+def find_related(
+    spark: SparkSession,
+    articles: str,
+    known_articles: str,
+    stop_words: str | None = None,
+    count: int = 5,
+    audited: int = 0,
+    output: str | None = None,
+) -> None:
+    """Find known articles on the same story as each line of an article file; measure recall on so many audited ones."""
+    old, new = (line_files.read_documents(spark, path, stop_words) for path in (known_articles, articles))
+    found = materialize(stories.related_documents(old, new, count, stories.MIN_SIMILARITY))
+    _deliver(found.toDF("line_no", "known_line_no", "similarity"), output)
+    if audited:
+        print(f"recall {stories.measure_recall(found, old, new, count, stories.MIN_SIMILARITY, audited):.1%}")
+
+
 def _word_counts(spark: SparkSession, articles: str) -> DataFrame:
     return word_counts(line_files.read_documents(spark, articles))
 
