@@ -127,3 +127,14 @@ def test_more_classes_than_fit_in_one_block_or_in_a_plan(spark, monkeypatch, max
 def test_operators_with_a_column_per_class_refuse_endless_classes(spark):
     with pytest.raises(ValueError, match="at most"):
         linear.class_labels(spark.range(linear.MAX_INLINE_CLASSES + 1).toDF("label"))
+
+
+def test_too_many_classes_for_one_row_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(linear, "MAX_CLASSES", 2)
+
+    def gathered(n_classes):
+        return spark.range(1).select(linear.over_all_classes(spark.range(n_classes), "collect_list(id)")).first()[0]
+
+    assert sorted(gathered(2)) == [0, 1]
+    with pytest.raises(Exception, match="too many classes"):
+        gathered(3)

@@ -19,7 +19,7 @@ from topicmill.functions.scores import best_label
 from topicmill.functions.text import MIN_SCORED_LENGTH, filter_scoring_tokens
 from topicmill.operators.joins import lookup
 from topicmill.operators.labels import attach_labels
-from topicmill.operators.linear import LinearScorer, gather_by_term
+from topicmill.operators.linear import LinearScorer, gather_by_term, over_all_classes
 from topicmill.operators.words import WordList, document_term_counts, instance_postings, to_documents
 from topicmill.sources.scratch import Measured, measure, store
 
@@ -166,7 +166,7 @@ def class_priors(model: NaiveBayes) -> DataFrame:
 def likelihood_divisors(model: NaiveBayes) -> Column:
     """A constant map from each class to the divisor of its likelihoods, *T* + *V* for add-one smoothing."""
     entry = f"struct(label, n_tokens + double({model.alpha}) * vocab_size)"
-    return model.classes.selectExpr(f"map_from_entries(collect_list({entry}))").scalar()
+    return over_all_classes(model.classes, f"map_from_entries(collect_list({entry}))")
 
 
 def _for_every_class(rows: DataFrame, model: NaiveBayes) -> DataFrame:

@@ -15,6 +15,7 @@ from topicmill.operators import bayes
 from topicmill.operators.bayes import NaiveBayes
 from topicmill.operators.joins import lookup
 from topicmill.operators.labels import explode_labels
+from topicmill.operators.linear import over_all_classes
 from topicmill.operators.ordering import number_rows
 from topicmill.operators.words import document_term_counts
 from topicmill.sources.scratch import materialize, new_folder, temporary_tables
@@ -54,7 +55,7 @@ def score_leaving_out(docs: DataFrame, model: NaiveBayes) -> DataFrame:
     score = f"""ln((class.n_docs - {own}) / (class.n_instances - size(labels))) + coalesce(gains[class.label], 0)
         - length * ln(class.n_tokens - {own} * n_words + {vocabulary})"""
     remaining = f"filter(classes, class -> class.n_docs > {own} AND {vocabulary} > 0)"
-    return per_document.withColumn("classes", model.classes.selectExpr("collect_list(struct(*))").scalar()).selectExpr(
+    return per_document.withColumn("classes", over_all_classes(model.classes, "collect_list(struct(*))")).selectExpr(
         "doc_id", "labels", "length", f"transform({remaining}, class -> struct(class.label, {score} AS score)) scores"
     )
 

@@ -28,6 +28,10 @@ BLOCK_WIDTH = 24
 
 _OFFSETS_IN_ORDER = "sort_array(collect_list(struct(label, intercept, per_word))) AS offsets"
 
+# Scoring needs all classes in one row, so there is a limit to their number even where they get no columns.
+MAX_CLASSES = 1_000_000
+_TOO_MANY_CLASSES = "There are too many classes to score a document against them all; check the label column."
+
 Label = str | int
 Offsets = Sequence[tuple[Label, float, float]]
 FanOut = Callable[[DataFrame], DataFrame]
@@ -45,6 +49,12 @@ def _first_classes(classes: DataFrame) -> list[Row]:
     return classes.orderBy(classes.columns[0]).take(MAX_INLINE_CLASSES + 1)
 
 
+def over_all_classes(classes: DataFrame, aggregate: str) -> Column:
+    """An SQL aggregate that gathers a table with one row per class, as a constant. Too many classes are an error."""
+    checked = F.when(F.count("*") <= MAX_CLASSES, F.expr(aggregate)).otherwise(F.raise_error(_TOO_MANY_CLASSES))
+    return classes.limit(MAX_CLASSES + 1).select(checked).scalar()
+
+
 def class_labels(classes: DataFrame) -> list[Label]:
     """The distinct values of ``label``, sorted."""
     return [row.label for row in collect_classes(classes.select("label").distinct())]
@@ -105,8 +115,8 @@ class LinearScorer:
     def _read_classes_from(self, table: DataFrame) -> None:
         self._classes = table
         self._n_labels = table.count()
-        self._label_array = table.selectExpr("sort_array(collect_list(label))").scalar()
-        self._offset_array = None if self._keys else table.selectExpr(_OFFSETS_IN_ORDER).scalar()
+        self._label_array = over_all_classes(table, "sort_array(collect_list(label))")
+        self._offset_array = None if self._keys else over_all_classes(table, _OFFSETS_IN_ORDER)
 
     @property
     def labels(self) -> list[Label]:
