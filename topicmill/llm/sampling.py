@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.llm.rows import unit_hash
-from topicmill.operators.ordering import top_per_group
 from topicmill.sources.scratch import materialize, store
 
 
@@ -26,6 +25,7 @@ def sample_per_class(rows: DataFrame, label: str, max_rows: int) -> DataFrame:
 
     # The chance that so generous a first cut leaves a class less than its quota is below 10^-20.
     likely = distinct.join(F.broadcast(classes.frame), label).where(f"draw * n_distinct < {2 * quota + 60}")
-    weight = F.expr(f"n_rows / least(n_distinct, {quota}) AS weight")
-    chosen = top_per_group(likely, [label], ["draw"], quota, "rank").select(label, "draw", weight)
+    smallest = F.slice(F.sort_array(F.collect_list("draw")), 1, quota).alias("draws")
+    by_class = likely.groupBy(label, "n_rows").agg(smallest)
+    chosen = by_class.select(label, F.expr("n_rows / size(draws) AS weight"), F.explode("draws").alias("draw"))
     return hashed.join(F.broadcast(chosen), [label, "draw"]).select(*rows.columns, "weight").distinct()
