@@ -40,6 +40,13 @@ def test_the_best_path_is_the_best_of_all(seed):
     assert evidence[rows, columns].sum() - sum(between(*gap) for gap in gaps) >= best_from(0, 0) - 1e-9
 
 
+def test_a_clue_is_contradicted_only_by_a_line_with_another_code_of_its_kind():
+    clues = [{"code": "ccat", "if_present": 1, "if_absent": -2}, {"code": "c15", "if_present": 10, "if_absent": -20}]
+    lines = [["c15", "ccat"], ["c15"], ["ccat"], ["m14"], ["mcat"], ["m14", "mcat"], []]
+    evidence = line_paths.evidence_matrix([clues], lines) / line_paths.EVIDENCE_WEIGHT
+    assert evidence.tolist() == [[11, 10, 1, -20, -2, -22, 0]]
+
+
 def aligned(spark, n_articles, sources, guessed=lambda line_no: True):
     """Align articles with label lines that come from the given articles; a guess is right seven times in ten."""
     rng = random.Random(0)

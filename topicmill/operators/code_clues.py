@@ -3,6 +3,7 @@
 Naive Bayes guesses each article's topic and its finer code. Its own probabilities are far too sure
 to be added up along a file, so the worth of a guess is measured on training articles that the
 classifiers never saw: how much more often is it on the article's own line than on a random one?
+Only lines that have a code of the guess's kind, topic or finer, count either way.
 """
 
 from __future__ import annotations
@@ -42,10 +43,14 @@ class Coder:
     worth: Measured
 
 
+def _kind(code: str) -> str:
+    """SQL for 0 if the code is a topic, and 1 if it is a finer one."""
+    return f"int(NOT contains({code}, '{TOPIC_MARKER.lower()}'))"
+
+
 def _guesses(docs: DataFrame, scorer: LinearScorer) -> DataFrame:
     """Up to two rows per document, with its best topic and its best finer ``code``, and the ``grade`` of each."""
-    is_topic = f"contains(entry.label, '{TOPIC_MARKER.lower()}')"
-    by_kind = f"array(filter(scores, entry -> {is_topic}), filter(scores, entry -> NOT {is_topic}))"
+    by_kind = f"transform(array(0, 1), kind -> filter(scores, entry -> {_kind('entry.label')} = kind))"
     scored = scorer.score(bayes.scoring_postings(docs.select("doc_id", "words")))
     guessed = scored.selectExpr("doc_id", f"posexplode_outer({by_kind}) AS (kind, scores)").select(
         "doc_id", "kind", best_label("scores").alias("code"), margin("scores").alias("lead")
@@ -60,10 +65,15 @@ def fit_coder(labelled: DataFrame) -> Coder:
     tally = bayes.tally_instances(explode_labels(coded.where(~is_held_out)))
     scorer = bayes.from_tally(tally, alpha=SMOOTHING).scorer
 
-    lines = store(coded.select("doc_id", "labels"))
-    prevalence = F.expr(f"(count(*) + 1) / {lines.n_rows + 2} AS prevalence")
-    codes = store(lines.frame.select(F.explode("labels").alias("code")).groupBy("code").agg(prevalence))
-    tried = _guesses(coded.where(is_held_out), scorer).join(lines.frame, "doc_id")
+    lines = store(
+        coded.selectExpr("doc_id", "labels", f"transform(labels, code -> {_kind('code')}) AS kinds"),
+        n_with_topic="count_if(array_contains(kinds, 0))",
+        n_with_finer="count_if(array_contains(kinds, 1))",
+    )
+    n_of_kind = f"if(kind = 0, {lines.totals['n_with_topic']}L, {lines.totals['n_with_finer']}L)"
+    given = lines.frame.select(F.explode("labels").alias("code")).withColumn("kind", F.expr(_kind("code")))
+    codes = store(given.groupBy("kind", "code").agg(F.expr(f"(count(*) + 1) / ({n_of_kind} + 2) AS prevalence")))
+    tried = _guesses(coded.where(is_held_out), scorer).join(lines.frame, "doc_id").where("array_contains(kinds, kind)")
     cells = materialize(
         tried.groupBy("kind", "grade", "code").agg(
             F.expr("count(*) AS n_tried"), F.expr("count_if(array_contains(labels, code)) AS n_right")
@@ -72,11 +82,7 @@ def fit_coder(labelled: DataFrame) -> Coder:
     grades = store(cells.groupBy("kind", "grade").agg(F.expr("(sum(n_right) + 1) / (sum(n_tried) + 2) AS usual")))
 
     # A code that was never guessed in the trial gets the usual precision of its grade.
-    every_cell = codes.frame.selectExpr(
-        "*",
-        f"int(NOT contains(code, '{TOPIC_MARKER.lower()}')) AS kind",
-        f"explode(sequence(0, {len(LEADS)})) AS grade",
-    )
+    every_cell = codes.frame.selectExpr("*", f"explode(sequence(0, {len(LEADS)})) AS grade")
     measured = lookup(every_cell, grades, ["kind", "grade"]).join(cells, ["kind", "grade", "code"], "left")
     precision = f"(coalesce(n_right, 0) + {PRIOR_ARTICLES} * usual) / (coalesce(n_tried, 0) + {PRIOR_ARTICLES})"
     worth = measured.withColumn("precision", F.expr(f"greatest({precision}, prevalence)")).selectExpr(

@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 
+from topicmill.functions.labels import TOPIC_MARKER
+
 # A fault is expected once in some hundred lines, and a long one is hardly rarer than a short one.
 FAULT_COST = 6.5
 COST_PER_FURTHER_LINE = 0.05
@@ -19,17 +21,26 @@ LEAST_DOUBLING_COST = 1.0
 EVIDENCE_WEIGHT = 0.75
 
 
+def _is_topic(code: str) -> bool:
+    return TOPIC_MARKER.lower() in code
+
+
 def evidence_matrix(clues: Sequence[Sequence[Mapping]], code_lists: Sequence[Sequence[str]]) -> np.ndarray:
-    """The evidence of each article's clues on each line's codes. A line without codes says nothing."""
+    """The evidence of each article's clues on each line's codes.
+
+    A line without any topic doesn't contradict a guessed topic, nor one without finer codes a guessed finer code.
+    """
     lines_with = defaultdict(lambda: np.zeros(len(code_lists), bool))
+    lines_of_kind = defaultdict(lambda: np.zeros(len(code_lists), bool))
     for column, codes in enumerate(code_lists):
         for code in codes:
-            lines_with[code][column] = True
+            lines_with[code][column] = lines_of_kind[_is_topic(code)][column] = True
     evidence = np.zeros((len(clues), len(code_lists)))
     for row, own_clues in zip(evidence, clues):
         for clue in own_clues:
-            row += np.where(lines_with[clue["code"]], clue["if_present"], clue["if_absent"])
-    evidence *= [EVIDENCE_WEIGHT if codes else 0.0 for codes in code_lists]
+            if_absent = clue["if_absent"] * lines_of_kind[_is_topic(clue["code"])]
+            row += np.where(lines_with[clue["code"]], clue["if_present"], if_absent)
+    evidence *= EVIDENCE_WEIGHT
     return evidence
 
 
