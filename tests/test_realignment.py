@@ -2,6 +2,7 @@
 
 import random
 from functools import cache
+from itertools import combinations, product
 from pathlib import Path
 
 import numpy as np
@@ -40,6 +41,24 @@ def test_the_best_path_is_the_best_of_all(seed):
     assert evidence[rows, columns].sum() - sum(between(*gap) for gap in gaps) >= best_from(0, 0) - 1e-9
 
 
+@pytest.mark.parametrize("seed", range(20))
+def test_leads_equal_those_over_all_other_paths(seed):
+    rng = np.random.default_rng(seed)
+    n_rows, n_columns = rng.integers(1, 7, 2)
+    evidence, lines = rng.normal(0, 7, (n_rows, n_columns)), rng.integers(3, size=n_columns)
+
+    def score(rows, columns):
+        gaps = [*np.diff([-1, *rows, n_rows]) - 1, *np.diff([-1, *columns, n_columns]) - 1]
+        return sum(evidence[pair] for pair in zip(rows, columns)) - sum(map(gap_cost, gaps))
+
+    choices = (product(combinations(range(n_rows), n), combinations(range(n_columns), n)) for n in range(7))
+    paths = [(dict(zip(rows, lines[[*columns]])), score(rows, columns)) for of_n in choices for rows, columns in of_n]
+    skipping = np.full(n_columns, line_paths.FAULT_COST)
+    best = dict(zip(*line_paths.best_path(evidence, skipping)))
+    rivals = [max(total for given, total in paths if given.get(row) != lines[column]) for row, column in best.items()]
+    assert np.allclose(line_paths.leads(evidence, skipping, lines, best), score(best, best.values()) - np.array(rivals))
+
+
 def test_a_clue_is_contradicted_only_by_a_line_with_another_code_of_its_kind():
     clues = [{"code": "ccat", "if_present": 1, "if_absent": -2}, {"code": "c15", "if_present": 10, "if_absent": -20}]
     lines = [["c15", "ccat"], ["c15"], ["ccat"], ["m14"], ["mcat"], ["m14", "mcat"], []]
@@ -72,6 +91,9 @@ def test_shifts_far_larger_than_a_block_are_followed(spark):
     shifts = np.subtract(list(pairs.values()), list(pairs)).tolist()
     changes = zip(pairs, shifts, np.diff(shifts, prepend=0).tolist())
     assert_rows(realignment.shift_changes(stretches), [change for change in changes if change[2]])
+    doubtful = dict(realignment.paired_lines(stretches.where("NOT is_sure")).collect())
+    wrong = {n for n, line in pairs.items() if sources[line] != n}
+    assert len(wrong & doubtful.keys()) >= len(wrong) / 2 and len(doubtful) <= 0.05 * len(pairs)
 
 
 def test_lines_keep_their_places_where_nothing_is_known(spark):
@@ -117,6 +139,9 @@ def test_lost_doubled_and_foreign_lines_are_found(spark, tmp_path, sample):
     assert repaired.set_aside.count() == 6
     written = lines_on_disk(Path(repaired.folder) / "labels")
     assert len(written) == len(texts) and sum(map(str.__ne__, written, labels)) <= 10
+    doubtful = {row.line_no for row in repaired.doubtful.collect()}
+    assert {n for n, line in enumerate(written) if line not in ("", labels[n])} <= doubtful
+    assert len(doubtful) <= 0.05 * len(texts)
 
 
 def test_an_archive_without_codes_moves_no_line(spark, tmp_path):

@@ -1,15 +1,19 @@
-"""Repairing a label file whose lines no longer stand beside their articles."""
+"""Repairing line files: labels that have slipped or lack their broader codes, and articles with faulty words."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicmill.archive import Archive
 from topicmill.functions.labels import distinct_codes
+from topicmill.jobs.line_files import read_documents
 from topicmill.operators import realignment
 from topicmill.operators.code_clues import Coder, find_clues, fit_coder
+from topicmill.operators.corrections import apply_corrections, propose_corrections
+from topicmill.operators.hierarchy import complete_lines, learn_hierarchy
 from topicmill.operators.words import to_documents
 from topicmill.session import concurrently
 from topicmill.sources.lines import read_indexed_lines, write_lines
@@ -17,6 +21,9 @@ from topicmill.sources.scratch import materialize
 from topicmill.sources.tables import spread_over_cores
 from topicmill.sources.versions import new_version
 
+# A word is replaced only if its correction is this likely.
+MIN_CONFIDENCE = 0.9
+
 
 @dataclass(frozen=True)
 class Repair:
@@ -25,12 +32,14 @@ class Repair:
     :param assignments: each article's ``line_no`` with its ``label_line_no`` and ``label_line``, or nulls.
     :param shifts: ``(line_no, shift, change)`` wherever the distance between the two files' lines changes.
     :param set_aside: ``(label_line_no, label_line)`` of the lines that belong to no article.
+    :param doubtful: ``(line_no, label_line_no)`` of the assignments that could well be others, for an editor to check.
     """
 
     folder: str
     assignments: DataFrame
     shifts: DataFrame
     set_aside: DataFrame
+    doubtful: DataFrame
 
 
 def train_coder(archive: Archive) -> Coder:
@@ -58,6 +67,45 @@ def realign_labels(spark: SparkSession, coder: Coder, articles: str, labels: str
             lambda: materialize(assigned, f"{folder}/assignments"),
             lambda: materialize(realignment.shift_changes(stretches), f"{folder}/shifts"),
             lambda: materialize(label_lines.join(pairs, "label_line_no", "left_anti"), f"{folder}/set_aside"),
+            lambda: materialize(realignment.paired_lines(stretches.where("NOT is_sure")), f"{folder}/doubtful"),
         )
         write_lines(tables[0], "label_line", f"{folder}/labels", order_by=["line_no"])
     return Repair(folder, *tables)
+
+
+@dataclass(frozen=True)
+class Rewritten:
+    """The path of a rewritten file, in which every line keeps its place, and the table of ``changes`` beside it."""
+
+    lines: str
+    changes: DataFrame
+
+
+def complete_labels(spark: SparkSession, labels: str, output: str) -> Rewritten:
+    """Write a label file with the broader codes that each line lacks, by the ``hierarchy`` that the file shows."""
+    lines = read_indexed_lines(spark, labels).frame.toDF("line_no", "label_line")
+    hierarchy = learn_hierarchy(lines)
+    completed = materialize(complete_lines(lines, hierarchy))
+    with new_version(spark, output) as folder:
+        changes, _, _ = concurrently(
+            spark,
+            lambda: materialize(completed.where("size(added) > 0"), f"{folder}/changes"),
+            lambda: materialize(hierarchy.frame, f"{folder}/hierarchy"),
+            lambda: write_lines(completed, "label_line", f"{folder}/labels", order_by=["line_no"]),
+        )
+    return Rewritten(f"{folder}/labels", changes)
+
+
+def correct_articles(
+    spark: SparkSession, articles: str, known_articles: str, output: str, min_confidence: float = MIN_CONFIDENCE
+) -> Rewritten:
+    """Write an article file as cleaned words, with those mended that are surely mistyped or run together."""
+    docs = read_documents(spark, articles)
+    proposed = propose_corrections(docs, read_documents(spark, known_articles))
+    sure = proposed.where((F.col("n_edits") > 0) & (F.col("confidence") >= min_confidence))
+    # Sorting samples its input first, which would correct every article twice.
+    corrected = materialize(apply_corrections(docs, sure).select("doc_id", F.array_join("words", " ").alias("text")))
+    with new_version(spark, output) as folder:
+        changes = materialize(sure.withColumnRenamed("doc_id", "line_no"), f"{folder}/changes")
+        write_lines(corrected, "text", f"{folder}/articles", order_by=["doc_id"])
+    return Rewritten(f"{folder}/articles", changes)

@@ -7,7 +7,8 @@ that the two belong together. Gaps cost what their rarity implies, in the same u
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -16,6 +17,7 @@ from topicmill.functions.labels import TOPIC_MARKER
 # A fault is expected once in some hundred lines, and a long one is hardly rarer than a short one.
 FAULT_COST = 6.5
 COST_PER_FURTHER_LINE = 0.05
+OPENING_COST = FAULT_COST - COST_PER_FURTHER_LINE
 LEAST_DOUBLING_COST = 1.0
 # A topic and a finer code tend to be right or wrong together, so their evidence doesn't quite add up.
 EVIDENCE_WEIGHT = 0.75
@@ -69,37 +71,70 @@ def strongest_stretches(evidence: np.ndarray) -> tuple[np.ndarray, np.ndarray, n
     return strength, middle, middle + np.arange(len(running)) - (n_rows - 1)
 
 
-def best_path(evidence: np.ndarray, skipping: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns of the likeliest pairs from corner to corner, with affine gap costs (Gotoh, 1982)."""
-    n_rows, n_columns = evidence.shape
-    one_by_one = np.append(0.0, np.cumsum(skipping))
-    in_one_gap = COST_PER_FURTHER_LINE * np.arange(n_columns + 1)
-    opening = FAULT_COST - COST_PER_FURTHER_LINE
-
-    # The best score on arriving at each grid point from a row above, and from which row if that was by a gap.
-    arriving = np.full((n_rows + 1, n_columns + 1), -np.inf)
-    gap_began = np.full(arriving.shape, -1, np.int32)
-    arriving[0, 0] = 0
-    in_gap, since = arriving[-1].copy(), np.zeros(n_columns + 1, np.int32)
-    for row in range(n_rows):
-        leaving = np.maximum(
-            np.maximum.accumulate(arriving[row] + one_by_one) - one_by_one,
-            np.maximum.accumulate(arriving[row] + in_one_gap) - in_one_gap - opening,
+class _RowScores(NamedTuple):
+    """The best scores from the top left corner to the grid points ``above`` and ``below`` one row.
+
+    :param unpaired: the same as ``below``, among the paths that leave the row in a gap.
+    :param gap_began: that gap's first row where it is the better way, and -1 elsewhere.
+    """
+
+    above: np.ndarray
+    below: np.ndarray
+    unpaired: np.ndarray
+    gap_began: np.ndarray
+
+
+def _running_costs(skipping: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What skipping all lines before each grid point costs: one by one, and within a gap that is open already."""
+    return np.append(0.0, np.cumsum(skipping)), COST_PER_FURTHER_LINE * np.arange(len(skipping) + 1)
+
+
+def _sweep(evidence: np.ndarray, skipping: np.ndarray) -> Iterator[_RowScores]:
+    one_by_one, in_one_gap = _running_costs(skipping)
+    unpaired, since = np.full(len(one_by_one), -np.inf), np.zeros(len(one_by_one), np.int32)
+    below = np.append(0.0, unpaired[1:])
+    for row, cells in enumerate(evidence):
+        above = np.maximum(
+            np.maximum.accumulate(below + one_by_one) - one_by_one,
+            np.maximum.accumulate(below + in_one_gap) - in_one_gap - OPENING_COST,
         )
-        since[leaving - opening > in_gap] = row
-        in_gap = np.maximum(in_gap, leaving - opening) - COST_PER_FURTHER_LINE
-        paired = np.append(-np.inf, leaving[:-1] + evidence[row])
-        arriving[row + 1] = np.maximum(paired, in_gap)
-        gap_began[row + 1] = np.where(paired >= in_gap, -1, since)
+        since[above - OPENING_COST > unpaired] = row
+        unpaired = np.maximum(unpaired, above - OPENING_COST) - COST_PER_FURTHER_LINE
+        paired = np.append(-np.inf, above[:-1] + cells)
+        below = np.maximum(paired, unpaired)
+        yield _RowScores(above, below, unpaired, np.where(paired >= unpaired, -1, since))
+
 
-    pairs, row, column = [], n_rows, n_columns
+def best_path(evidence: np.ndarray, skipping: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the likeliest pairs from corner to corner, with affine gap costs (Gotoh, 1982)."""
+    one_by_one, in_one_gap = _running_costs(skipping)
+    arrivals = [(scores.below, scores.gap_began) for scores in _sweep(evidence, skipping)]
+    pairs, (row, column) = [], evidence.shape
     while row:
-        passed = slice(column + 1)
-        cost = np.minimum(one_by_one[column] - one_by_one[passed], opening + in_one_gap[column] - in_one_gap[passed])
-        column = int(np.argmax(arriving[row, passed] - cost))
-        if gap_began[row, column] >= 0:
-            row = gap_began[row, column]
+        (arriving, gap_began), passed = arrivals[row - 1], slice(column + 1)
+        as_gap = OPENING_COST + in_one_gap[column] - in_one_gap[passed]
+        column = int(np.argmax(arriving[passed] - np.minimum(one_by_one[column] - one_by_one[passed], as_gap)))
+        if gap_began[column] >= 0:
+            row = gap_began[column]
         else:
             row, column = row - 1, column - 1
             pairs.append((row, column))
     return tuple(np.array(pairs[::-1], int).reshape(-1, 2).T)
+
+
+def leads(evidence: np.ndarray, skipping: np.ndarray, lines: np.ndarray, path: Mapping[int, int]) -> np.ndarray:
+    """For each row of the best ``path``, its lead over the best one that gives the row a different line or none.
+
+    ``lines`` are the hashes of the label lines; a line with the same text is no rival. The best path
+    through any cell is the best way there from one corner plus the best way from the other.
+    """
+    backwards = _sweep(evidence[::-1, ::-1], skipping[::-1])
+    ways_on, found = [(scores.above[::-1], scores.unpaired[::-1]) for scores in backwards], []
+    for row, scores in enumerate(_sweep(evidence, skipping)):
+        from_below, unpaired = ways_on.pop()
+        if row in path:
+            through = scores.above[:-1] + evidence[row] + from_below[1:]
+            # Both halves have paid for opening the gap and for this row.
+            without = (scores.unpaired + unpaired).max() + FAULT_COST
+            found.append(through[path[row]] - through[lines != lines[path[row]]].max(initial=without))
+    return np.array(found)

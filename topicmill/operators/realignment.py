@@ -29,12 +29,14 @@ from topicmill.sources.scratch import Measured, Steps, materialize, store
 
 # A rectangle holds the articles from top to before bottom, and the label lines from left to before right.
 SIDES = ("top", "bottom", "left", "right")
-STRETCHES = "line_no bigint, label_line_no bigint, n_lines bigint"
+STRETCHES = "line_no bigint, label_line_no bigint, n_lines bigint, is_sure boolean"
 
 # Where probes are taken if the middle one finds no place. If these fail too, the rectangle is halved at its centre.
 FURTHER_PROBES = (0.1, 0.3, 0.7, 0.9)
 # A probe has found its place if chance would give so much evidence only once in e to this power searches.
 CERTAINTY = 7.0
+# A pair is sure if its path is twenty times as likely as any that gives the article a different line or none.
+SURE_LEAD = math.log(20)
 
 
 @dataclass(frozen=True)
@@ -93,12 +95,15 @@ def _place_probe(sides: tuple, articles: pa.Table, labels: pa.Table) -> pa.Table
 
 def _align_block(sides: tuple, articles: pa.Table, labels: pa.Table) -> pa.Table:
     """The block's best path as :data:`STRETCHES`."""
-    skipping = line_paths.skipping_costs(labels.flatten()["item.line_hash"].to_pylist())
-    rows, columns = line_paths.best_path(_evidence(articles, labels), skipping)
+    lines = labels.flatten()["item.line_hash"].to_numpy()
+    evidence, skipping = _evidence(articles, labels), line_paths.skipping_costs(lines)
+    rows, columns = line_paths.best_path(evidence, skipping)
+    is_sure = line_paths.leads(evidence, skipping, lines, dict(zip(rows, columns))) >= SURE_LEAD
     line_no, label_line_no = articles["line_no"].to_numpy()[rows], labels["line_no"].to_numpy()[columns]
-    starts = np.flatnonzero((np.diff(line_no, prepend=-2) != 1) | (np.diff(label_line_no, prepend=-2) != 1))
-    n_lines = np.diff(starts, append=len(line_no))
-    return pa.table({"line_no": line_no[starts], "label_line_no": label_line_no[starts], "n_lines": n_lines})
+    jumps = (np.diff(line_no, prepend=-2) != 1) | (np.diff(label_line_no, prepend=-2) != 1)
+    starts = np.flatnonzero(jumps | np.diff(is_sure, prepend=False))
+    firsts = {"line_no": line_no[starts], "label_line_no": label_line_no[starts]}
+    return pa.table(firsts | {"n_lines": np.diff(starts, append=len(line_no)), "is_sure": is_sure[starts]})
 
 
 @dataclass(frozen=True)
@@ -180,8 +185,9 @@ def align_lines(clues: DataFrame, label_lines: DataFrame, block_lines: int = 204
 
     ``clues`` is ``(line_no, clues)`` as of :func:`~topicmill.operators.code_clues.find_clues`, and
     ``label_lines`` is ``(line_no, text)``; both number every line from 0. Stretches rise in both
-    files. Without evidence for a shift, lines keep their places. A task needs about 20 bytes for
-    each cell of a block.
+    files. Without evidence for a shift, lines keep their places. Where exactly a fault lies can stay
+    open by a few lines; ``is_sure`` is false for those, given the corners of their block. A task needs
+    about 25 bytes for each cell of a block.
     """
     if not 0 < probe_lines <= block_lines:
         raise ValueError("A probe must have at least one line, and no more than a block.")

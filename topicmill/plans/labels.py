@@ -10,8 +10,10 @@ from topicmill.archive import Archive
 from topicmill.functions.labels import topic_codes
 from topicmill.jobs import line_files
 from topicmill.jobs.export import export_column
+from topicmill.jobs.repair import complete_labels
 from topicmill.jobs.tables import audit_inputs, publish_table
 from topicmill.operators import label_review
+from topicmill.operators.hierarchy import learn_hierarchy
 from topicmill.operators.labels import code_cooccurrence, explode_labels, join_label_pairs
 from topicmill.operators.stop_lists import merge_stop_words
 from topicmill.operators.words import WordList, text_without_stop_words
@@ -62,6 +64,17 @@ def label_cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return code_cooccurrence(Archive(spark, tables_dir).table("train_labels"))
 
 
+def code_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The broader codes above each finer one, as the training labels show them."""
+    return learn_hierarchy(Archive(spark, tables_dir).table("train_labels")).frame
+
+
+def completed_label_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The lines of the training label file after the broader codes that they lack have been added."""
+    completed = complete_labels(spark, _label_file(spark, tables_dir), new_folder(spark, "completed-labels"))
+    return read_indexed_lines(spark, completed.lines).frame.toDF("line_no", "completed_line")
+
+
 def doubtful_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training articles whose topics a model trained without them confidently contradicts, written out for recoding."""
     doubtful = label_review.doubtful_labels(Archive(spark, tables_dir).labelled_documents(), MIN_CONTRADICTION)

@@ -49,6 +49,47 @@ GROUP BY a.code, b.code, a.n, b.n
 """
 
 
+def _hierarchy(line: str) -> str:
+    """A ``WITH`` clause that defines ``lines``, their ``codes`` and the ``hierarchy``."""
+    return f"""
+    WITH RECURSIVE
+    lines AS (SELECT row_number() OVER (ORDER BY doc_id) - 1 AS line_no, {line} AS line FROM train_labels),
+    codes AS (
+        SELECT DISTINCT line_no, {stripped("item")} AS code
+        FROM (SELECT line_no, unnest(string_split(line, ',')) AS item FROM lines) WHERE code != ''
+    ),
+    counted AS (SELECT *, count(*) OVER (PARTITION BY code) AS n, contains(code, 'CAT') AS is_topic FROM codes),
+    parents AS (
+        SELECT own.code, own.n AS n_lines, other.code AS parent, count(*) / own.n AS share
+        FROM counted AS own JOIN counted AS other USING (line_no)
+        WHERE NOT own.is_topic AND (other.is_topic OR other.n > own.n)
+        GROUP BY own.code, own.n, other.code, other.n, other.is_topic
+        HAVING count(*) >= 5 AND 10 * count(*) >= 9 * own.n
+        QUALIFY row_number() OVER (PARTITION BY own.code ORDER BY other.is_topic, other.n, other.code) = 1
+    ),
+    climbed AS (
+        SELECT code, parent AS ancestor, 1 AS height FROM parents
+        UNION ALL
+        SELECT climbed.code, parent, height + 1 FROM climbed JOIN parents ON parents.code = ancestor
+    ),
+    hierarchy AS (
+        SELECT * FROM parents
+        JOIN (SELECT code, list(ancestor ORDER BY height) AS ancestors FROM climbed GROUP BY code) USING (code)
+    )
+    """
+
+
+CODE_HIERARCHY = f"{_hierarchy('label_line')} SELECT * FROM hierarchy"
+
+COMPLETED_LABEL_FILE = f"""{_hierarchy(one_line("label_line"))},
+lacking AS (
+    SELECT line_no, unnest(ancestors) AS code FROM codes JOIN hierarchy USING (code) EXCEPT SELECT * FROM codes
+)
+SELECT line_no, coalesce({stripped("line")} || ',' || added, line) AS completed_line FROM lines
+LEFT JOIN (SELECT line_no, string_agg(code, ',' ORDER BY code) AS added FROM lacking GROUP BY line_no) USING (line_no)
+"""
+
+
 def _findings(corpus: str) -> str:
     return f"""
     SELECT '{corpus}' AS corpus, doc_id, unnest([

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topicmill.archive import Archive
 from topicmill.functions.text import MIN_SCORED_LENGTH
 from topicmill.jobs.indexes import buckets_for, load_position_index, save_position_index
+from topicmill.operators.corrections import propose_corrections
 from topicmill.operators.counts import word_counts
 from topicmill.operators.phrases import search_phrases
 from topicmill.operators.segmentation import split_words
@@ -36,3 +37,9 @@ def split_joined_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive = Archive(spark, tables_dir)
     new, known = (word_counts(to_documents(archive.texts(table))) for table in ("test_docs", "train_docs"))
     return split_words(new, known).withColumnRenamed("term_count", "n_occurrences")
+
+
+def contextual_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each unseen word in a test article is mistyped, run together or new, judging by its neighbours."""
+    archive = Archive(spark, tables_dir)
+    return propose_corrections(*(to_documents(archive.texts(table)) for table in ("test_docs", "train_docs")))

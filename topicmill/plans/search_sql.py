@@ -2,12 +2,15 @@
 
 from topicmill.plans.shared_sql import INSTANCES, NO_STOP_WORDS, SCORED_TEST_WORDS, TRAIN_WORDS, words
 
-PHRASE_SEARCH = f"""
+
+def phrase_hits(articles: str) -> str:
+    """The hits of the saved searches in a table of ``doc_id`` and ``text``."""
+    return f"""
 WITH asked AS {words("(SELECT query_id, query_text AS text FROM search_queries)", "query_id", NO_STOP_WORDS)},
 sizes AS (SELECT query_id, count(*) AS n_words, count(DISTINCT term) AS n_terms FROM asked GROUP BY ALL),
 found AS (
     SELECT query_id, doc_id, term, (article.position - 1)::INTEGER AS place, asked.position - 1 AS word_no
-    FROM asked JOIN {words("train_docs", stop=NO_STOP_WORDS)} AS article USING (term)
+    FROM asked JOIN {words(articles, stop=NO_STOP_WORDS)} AS article USING (term)
 ),
 starts AS (
     SELECT query_id, doc_id, (place - word_no)::INTEGER AS start FROM found JOIN sizes USING (query_id)
@@ -33,6 +36,9 @@ FROM windows LEFT JOIN (
 QUALIFY row_number() OVER (PARTITION BY query_id, doc_id ORDER BY window_length, window_start) = 1
 """
 
+
+PHRASE_SEARCH = phrase_hits("train_docs")
+
 SPELLING_VARIANTS = f"""
 WITH known AS (
     SELECT term AS candidate, count(*) AS n FROM {TRAIN_WORDS}
@@ -72,3 +78,60 @@ splits AS (
 SELECT term, n_occurrences, pieces, log_prob FROM splits JOIN unknown USING (term) WHERE rest = ''
 QUALIFY row_number() OVER (PARTITION BY term ORDER BY cost, list_transform(pieces, lambda piece: -length(piece))) = 1
 """
+
+
+def _in_context(articles: str) -> str:
+    return f"""(
+        SELECT *, lag(term) OVER article AS left_word, lead(term) OVER article AS right_word
+        FROM {words(articles, stop=NO_STOP_WORDS)} WINDOW article AS (PARTITION BY doc_id ORDER BY position)
+    )"""
+
+
+def _letter_triples(terms: str) -> str:
+    return f"""(
+        SELECT term, substring('^^' || term || '$', place, 3) AS triple, substring(triple, 1, 2) AS pair
+        FROM (SELECT term, unnest(range(1, length(term) + 2)) AS place FROM {terms})
+    )"""
+
+
+CONTEXTUAL_CORRECTIONS = f"""
+WITH known_words AS {_in_context("train_docs")},
+vocabulary AS (SELECT term, count(*) AS n FROM known_words GROUP BY ALL),
+totals AS (SELECT coalesce(sum(n), 0) AS n_words, count(*) FILTER (n = 1) AS n_once FROM vocabulary),
+occurrences AS (
+    SELECT * FROM {_in_context("test_docs")} WHERE length(term) >= 3 AND term NOT IN (SELECT term FROM vocabulary)
+),
+unseen AS (SELECT DISTINCT term FROM occurrences),
+known_letters AS {_letter_triples("vocabulary")},
+readings AS (
+    SELECT term, [term] AS pieces, 0 AS n_edits, (SELECT ln((n_once + 1) / (n_words + 1)) FROM totals)
+        + sum(ln((coalesce(n_triple, 0) + 1) / (coalesce(n_pair, 0) + 27))) AS log_prior
+    FROM {_letter_triples("unseen")}
+    LEFT JOIN (SELECT triple, count(*) AS n_triple FROM known_letters GROUP BY ALL) USING (triple)
+    LEFT JOIN (SELECT pair, count(*) AS n_pair FROM known_letters GROUP BY ALL) USING (pair) GROUP BY term
+    UNION ALL
+    SELECT unseen.term, [vocabulary.term], levenshtein(unseen.term, vocabulary.term) AS distance,
+        ln(n / (SELECT n_words FROM totals)) - 10 * distance
+    FROM (SELECT term, unnest(range(length(term) - 2, length(term) + 3)) AS n_letters FROM unseen) AS unseen
+    JOIN vocabulary ON length(vocabulary.term) = n_letters WHERE distance <= 2
+    UNION ALL
+    SELECT term, pieces, len(pieces) - 1, log_prob - 6 * (len(pieces) - 1) FROM ({SPLIT_JOINED_WORDS})
+),
+affinities AS (
+    SELECT one.term AS first_word, other.term AS second_word,
+        ln(1 + (SELECT n_words FROM totals) * count(*) / (one.n * other.n)) AS affinity
+    FROM known_words JOIN vocabulary AS one USING (term) JOIN vocabulary AS other ON other.term = right_word
+    GROUP BY one.term, other.term, one.n, other.n
+),
+scored AS (
+    SELECT doc_id, position, term, array_to_string(pieces, ' ') AS correction, n_edits,
+        log_prior + coalesce(on_left.affinity, 0) + coalesce(on_right.affinity, 0) AS score
+    FROM occurrences JOIN readings USING (term)
+    LEFT JOIN affinities AS on_left ON on_left.first_word = left_word AND on_left.second_word = pieces[1]
+    LEFT JOIN affinities AS on_right ON on_right.first_word = pieces[-1] AND on_right.second_word = right_word
+)
+SELECT doc_id, (place - 1)::INTEGER AS position, term, correction, n_edits::INTEGER AS n_edits,
+    1 / sum(exp(score - top)) OVER (PARTITION BY doc_id, place) AS confidence
+FROM (SELECT * RENAME (position AS place), max(score) OVER (PARTITION BY doc_id, position) AS top FROM scored)
+QUALIFY row_number() OVER (PARTITION BY doc_id, place ORDER BY round(score, 9) DESC, n_edits, correction) = 1
+"""
