@@ -9,12 +9,13 @@ import pytest
 from tests import brute_force
 from tests.comparison import assert_rows
 from tests.plan_checks import plan_of
-from topicmill.jobs.indexes import load_position_index, save_position_index
+from topicmill.jobs import indexes
+from topicmill.jobs.indexes import load_position_index, save_position_index, update_position_index
 from topicmill.operators import phrases
 from topicmill.operators.words import to_documents
 from topicmill.plans import search
 from topicmill.sources.tables import frame_from_rows
-from topicmill.sources.versions import MissingOutputError
+from topicmill.sources.versions import MissingOutputError, current_version
 
 
 def scan(texts, searches):
@@ -79,3 +80,47 @@ def test_an_empty_index_finds_nothing_and_a_missing_one_is_refused(spark, tmp_pa
     assert_rows(answer(spark, index, []), [])
     with pytest.raises(MissingOutputError):
         load_position_index(spark, str(tmp_path / "missing"))
+
+
+def updated(spark, folder, texts, withdrawn):
+    update_position_index(
+        current_version(spark, str(folder)),
+        frame_from_rows(spark, texts, "doc_id bigint, text string"),
+        frame_from_rows(spark, zip(withdrawn), "doc_id bigint"),
+    )
+    return load_position_index(spark, str(folder))
+
+
+def test_an_updated_index_equals_a_new_one_through_every_kind_of_merge(spark, tmp_path, monkeypatch):
+    # The updates add two segments, merge all but the oldest, add one, and merge all.
+    n_kept = iter([1, 2, 1, 2, 0])
+    monkeypatch.setattr(indexes, "parts_to_keep", lambda sizes, max_parts: next(n_kept))
+    rng = random.Random(2)
+
+    def some_texts(ids):
+        return {n: " ".join(rng.choices("abc", k=rng.randint(0, 6))) or None for n in ids}
+
+    current = some_texts(range(20))
+    index_of(spark, current.items(), tmp_path)
+    for _ in range(5):
+        added, removed = some_texts(rng.sample(range(30), 8)), rng.sample(range(30), 3)
+        index = updated(spark, tmp_path, added.items(), [*added.keys() & current.keys(), *removed])
+        current = {n: text for n, text in current.items() if n not in removed} | added
+        places = [(word, n, at) for n, text in current.items() for at, word in enumerate(brute_force.words(text))]
+        assert_rows(index.postings.selectExpr("term", "doc_id", "explode(positions)"), places)
+    assert all("/v000005-" in path for path in index.postings.inputFiles())
+
+
+def test_an_update_writes_only_its_own_postings_and_searches_still_skip_buckets(spark, tmp_path):
+    index_of(spark, [(1, "gold fell"), (2, "wheat and gold rose on a quiet day")], tmp_path)
+    index = updated(spark, tmp_path, [(1, "no gold")], [1])
+    written = spark.read.parquet(f"{current_version(spark, str(tmp_path))}/postings")
+    assert_rows(written.select("term", "doc_id"), [("no", 1), ("gold", 1)])
+
+    (bucket,) = written.where("term = 'gold'").select("bucket").first()
+    for part in tmp_path.glob("*/postings/*/*.parquet"):
+        if part.parent.name != f"bucket={bucket}":
+            part.write_text("corrupted for the test")
+    assert_rows(answer(spark, index, [(7, "gold")]), [(7, 1, [1], 1, 1), (7, 2, [2], 2, 1)])
+    with pytest.raises(MissingOutputError, match="v000000"):
+        load_position_index(spark, str(tmp_path))

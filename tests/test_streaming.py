@@ -18,6 +18,7 @@ from topicmill.sources.tables import frame_from_rows
 from topicmill.streaming import feeds, monitors, running_table
 from topicmill.streaming.accuracy import LiveAccuracy, timed_messages
 from topicmill.streaming.corpus import Corpus, ModelUpdater, combine_feeds
+from topicmill.streaming.live_index import LiveIndex
 
 FIRST_ARTICLES = [
     (1, 10, "A", at(hours=50), at(hours=50), "oil gusher"),
@@ -114,6 +115,15 @@ def test_new_terms(spark, archive, run_with_a_stop):
     assert_rows(job.read().where("term = 'gusher'"), [("gusher", at(hours=3), 40, 3)])
 
 
+def test_the_live_index_holds_each_articles_current_version_once(spark, run_with_a_stop, tmp_path):
+    job = run_with_a_stop(lambda feed, _: feed, lambda out: LiveIndex(spark, f"{out}/index", f"{out}/seen", 4), "index")
+    current = {10: "oil gusher", 20: "oil correction", 30: "undated gusher", 40: "gusher"}
+    postings = [(word, doc_id, [place]) for doc_id, text in current.items() for place, word in enumerate(text.split())]
+    assert_rows(job.read().drop("bucket"), postings)
+    with pytest.raises(ValueError, match="another job"):
+        LiveIndex(spark, str(tmp_path / "out" / "index"), str(tmp_path / "elsewhere")).apply(job.read(), 0)
+
+
 def test_accuracy(spark, archive, model, run_with_a_stop):
     job = run_with_a_stop(timed_messages, lambda out: LiveAccuracy(spark, out, model), "daily")
     assert_matches_sql(job.read(), feeds_sql.STREAM_ACCURACY, archive.folder)

@@ -3,11 +3,16 @@
 The index has one posting per word and document, in buckets by a hash of the word. A batch of
 searches reads only the buckets of its own words, and each search starts from the documents of its
 rarest word, so that ``the`` costs no more for being in a thousand searches than in one.
+
+An index grows by segments. Each adds documents, and can withdraw those of the segments before it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +39,27 @@ def positional_postings(docs: DataFrame, n_buckets: int) -> DataFrame:
     return postings.select("term", "doc_id", "positions", _bucket(n_buckets))
 
 
+class Segment(NamedTuple):
+    """Some :data:`POSTINGS`, and each ``doc_id`` whose postings in earlier segments are ``withdrawn``."""
+
+    postings: DataFrame
+    withdrawn: DataFrame
+
+
+def merge_segments(segments: Sequence[Segment]) -> Segment:
+    """One segment that stands for consecutive ones, oldest first. A filter on its postings still reaches every scan."""
+    if len(segments) == 1:
+        return segments[0]
+
+    def numbered(tables: Sequence[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.union, (table.withColumn("segment", F.lit(n)) for n, table in enumerate(tables)))
+
+    postings, withdrawn = map(numbered, zip(*segments))
+    latest = withdrawn.groupBy(F.col("doc_id").alias("withdrawn_id")).agg(F.max("segment").alias("withdrawn_in"))
+    live = postings.join(latest, F.expr("doc_id = withdrawn_id AND segment < withdrawn_in"), "left_anti")
+    return Segment(live.drop("segment"), latest.selectExpr("withdrawn_id AS doc_id"))
+
+
 @dataclass(frozen=True)
 class PositionIndex:
     """Stored :data:`POSTINGS`, partitioned by bucket and sorted by term within each file."""

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.archive import Archive
 from topicmill.functions.times import MICROS_PER_HOUR, utc_day
+from topicmill.jobs.indexes import buckets_for, load_position_index
 from topicmill.jobs.models import load_model, save_model
 from topicmill.operators import stories, usage
+from topicmill.operators.phrases import search_phrases
 from topicmill.operators.words import to_documents, word_occurrences
 from topicmill.plans.model import train_and_reload
 from topicmill.session import concurrently, shuffle_partitions
@@ -24,6 +26,7 @@ from topicmill.streaming.feeds import (
     replay_in_order,
     tasks_per_batch,
 )
+from topicmill.streaming.live_index import LiveIndex
 from topicmill.streaming.monitors import LivePredictions, NewTerms, TopicVolume, WordCounts
 
 N_BATCHES = 3
@@ -138,6 +141,15 @@ def stream_word_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.read()
 
 
+def stream_phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each saved search stands in the current feed articles, by an index that has followed the stream."""
+    archive, index = Archive(spark, tables_dir), new_folder(spark, "live-index")
+    job = LiveIndex(spark, index, new_folder(spark, "stamps"), buckets_for(archive.stored_bytes("article_feed")))
+    _run(archive, _articles(archive), job)
+    queries = to_documents(archive.table("search_queries").toDF("query_id", "text"))
+    return search_phrases(load_position_index(spark, index), queries)
+
+
 def stream_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily tallies of live predictions against the codes that editors set within three days."""
     archive = Archive(spark, tables_dir)

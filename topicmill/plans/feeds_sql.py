@@ -1,5 +1,6 @@
 """What the queries in :mod:`topicmill.plans.feeds` return once they have caught up, in DuckDB's SQL."""
 
+from topicmill.plans.search_sql import phrase_hits
 from topicmill.plans.shared_sql import (
     CURRENT_ARTICLES,
     DISTINCT_MESSAGES,
@@ -117,3 +118,5 @@ LEFT JOIN (
     FROM contributions GROUP BY ALL
 ) USING (publication_day)
 """
+
+STREAM_PHRASE_SEARCH = phrase_hits(CURRENT_ARTICLES)

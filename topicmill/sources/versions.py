@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -60,3 +60,17 @@ def new_version(spark: SparkSession, output: str, number: int | None = None) ->
     folder = f"{output.rstrip('/')}/v{number:06d}-{uuid.uuid4().hex[:8]}"
     yield folder
     filesystem.write_note(spark, f"{folder}/{MARKER}")
+
+
+def parts_to_keep(sizes: Sequence[int], max_parts: int) -> int:
+    """How many of a table's oldest parts the next version should build on, rather than fold into its own.
+
+    From ``max_parts`` on, the newer parts are folded as far back as they outweigh the part before,
+    so each row is rewritten a logarithmic number of times.
+    """
+    if len(sizes) < max_parts:
+        return len(sizes)
+    n_kept = len(sizes) - 1
+    while n_kept and sizes[n_kept - 1] <= 2 * sum(sizes[n_kept:]):
+        n_kept -= 1
+    return n_kept
