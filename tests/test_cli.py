@@ -139,6 +139,7 @@ def test_the_standard_stop_list_defaults_to_english(run, tmp_path):
         ("follow-topic-volume", ["model"], "mcat"),
         ("follow-new-terms", ["model"], "gusher"),
         ("follow-word-counts", ["stop_words"], "gusher"),
+        ("follow-index", [], "gusher"),
         ("follow-accuracy", ["labels", "model"], "2025-03-03"),
         ("follow-corpus", ["labels"], "Oil gusher"),
         ("follow-training", ["labels", "stop_words"], "ecat"),
@@ -196,3 +197,17 @@ def test_searching_line_files(run, spark, tmp_path):
     status, printed = run("find-related", "--audited=2", stop_words="stop", output="related", **inputs)
     assert status == 0 and printed.endswith("recall 100.0%\n")
     assert_rows(rows_of("related"), [(0, 0, 3 / 10**0.5)])
+
+
+def test_complete_labels(run, tmp_path):
+    (tmp_path / "coded").write_text("M14,MCAT\n" * 9 + "\nM14\n")
+    assert "Completed 1 lines" in run("complete-labels", labels="coded", output="out")[1]
+    assert lines_on_disk(newest(tmp_path / "out") / "labels") == ["M14,MCAT"] * 9 + ["", "M14,MCAT"]
+
+
+def test_correct_articles(run, tmp_path):
+    # The typing errors are made up for the test.
+    (tmp_path / "known").write_text("The oil exporters met today\n" * 30)
+    (tmp_path / "new").write_text("Oil exportrs met.Today\n\nZebra\n")
+    assert "Corrected 2 words" in run("correct-articles", articles="new", known_articles="known", output="out")[1]
+    assert lines_on_disk(newest(tmp_path / "out") / "articles") == ["oil exporters met today", "", "zebra"]

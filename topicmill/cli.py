@@ -38,6 +38,7 @@ from topicmill.streaming.accuracy import LiveAccuracy, timed_messages
 from topicmill.streaming.bursts import BurstRule, WordBursts
 from topicmill.streaming.corpus import Corpus, ModelUpdater, combine_feeds
 from topicmill.streaming.feeds import FeedJob, distinct_messages, follow, read_feed
+from topicmill.streaming.live_index import LiveIndex
 
 # A backlog is worked off in batches of this many files per feed.
 FILES_PER_BATCH = 1000
@@ -106,9 +107,17 @@ def realign_labels(spark: SparkSession, archive: str, articles: str, labels: str
     """Repair a label file that lost or doubled lines have shifted, judging by an archive's coded articles."""
     repaired = repair.realign_labels(spark, repair.train_coder(Archive(spark, archive)), articles, labels, output)
     print(f"The shift changes at {repaired.shifts.count()} lines, and {repaired.set_aside.count()} lines are set aside")
+    print(f"{repaired.doubtful.count()} lines are worth checking; they are listed in {repaired.folder}/doubtful")
     print(f"Wrote {repaired.folder}/labels")
 
 
+@command
+def complete_labels(spark: SparkSession, labels: str, output: str) -> None:
+    """Add to each line of a label file the broader codes that it lacks, by the hierarchy that the file shows."""
+    completed = repair.complete_labels(spark, labels, output)
+    print(f"Completed {completed.changes.count()} lines into {completed.lines}")
+
+
 @command
 def index_positions(spark: SparkSession, articles: str, output: str) -> None:
     """Save an index of where each word stands in an article file."""
@@ -158,6 +167,13 @@ def split_joined_words(spark: SparkSession, articles: str, known_articles: str,
     _deliver(split_words(_word_counts(spark, articles), _word_counts(spark, known_articles)), output)
 
 
+@command
+def correct_articles(spark: SparkSession, articles: str, known_articles: str, output: str) -> None:
+    """Write an article file as cleaned words, mending those that their context shows to be mistyped or run together."""
+    corrected = repair.correct_articles(spark, articles, known_articles, output)
+    print(f"Corrected {corrected.changes.count()} words into {corrected.lines}")
+
+
 @command
 def learn_semantic_space(
     spark: SparkSession, articles: str, output: str, stop_words: str | None = None, directions: int = 50
@@ -353,6 +369,20 @@ def follow_bursts(
     _follow(read_feed(spark, "article_feed", articles, files_per_batch), job, output, interval)
 
 
+@command
+def follow_index(
+    spark: SparkSession,
+    articles: str,
+    output: str,
+    buckets: int = indexes.MIN_BUCKETS,
+    interval: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+) -> None:
+    """Keep the word positions of the current feed articles in OUTPUT/index, for find-phrases."""
+    job = LiveIndex(spark, f"{output}/index", f"{output}/stamps", buckets)
+    _follow(read_feed(spark, "article_feed", articles, files_per_batch), job, output, interval)
+
+
 @command
 def follow_accuracy(
     spark: SparkSession,
