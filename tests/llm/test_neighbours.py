@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from tests.comparison import assert_rows, connect
+from tests.plan_checks import plan_of
 from topicmill.llm import neighbours, queries, queries_sql
-from topicmill.llm.one_bit_codes import fit_quantizer, squared_distances
+from topicmill.llm.one_bit_codes import fit_quantizer, nearest_cells, squared_distances
 from topicmill.sources.tables import frame_from_rows
 
 
@@ -49,6 +50,38 @@ def test_clusters_are_probed_sparingly_and_a_third_of_copies_does_no_harm(spark)
     assert all(math.isclose(row.distance, math.dist(vectors[row.query_id], vectors[row.vec_id])) for row in found)
 
 
+@pytest.mark.parametrize("offset", [0, 1000])
+def test_no_cell_with_a_vector_within_the_ceiling_is_skipped(offset):
+    vectors = np.random.default_rng(3).integers(1, 12, (3000, 3)) + float(offset)
+    quantizer = fit_quantizer(vectors, n_cells=40, k=10, coverage=1)
+    cells, n_probed = nearest_cells(vectors, quantizer.centres), 0
+    for asker in np.arange(200)[:, None]:
+        squares = np.square(vectors - vectors[asker]).sum(axis=1)
+        ceiling = np.sort(squares)[asker % 30]
+        probed = neighbours._Probe(quantizer, 10, asker, vectors[asker], cells[asker], np.array([np.inf]), ceiling)
+        assert set(cells[squares <= ceiling]) <= {*cells[asker], *probed.cells()}
+        n_probed += len(probed.cells())
+    assert 0 < n_probed < 200 * 4
+
+
+def test_a_block_of_queries_reads_only_the_cells_that_it_probes(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    vectors = rng.standard_normal((60, 16))[rng.integers(60, size=8000)] + 0.1 * rng.standard_normal((8000, 16))
+    index = neighbours.build_index(table(spark, enumerate(vectors.tolist())), k=1)
+    searched, map_batches = [], neighbours.map_batches
+
+    def recording(rows, function, schema):
+        searched.extend([rows] if "alignment" in rows.columns else [])
+        return map_batches(rows, function, schema)
+
+    monkeypatch.setattr(neighbours, "map_batches", recording)
+    found = neighbours.nearest_neighbours(index, table(spark, enumerate(vectors[:200].tolist())), 1, block_bytes=16_000)
+    assert len(searched) >= 6 and sum(rows.count() for rows in searched) < 2 * len(vectors)
+    assert "PushedFilters: [In(cell" in plan_of(searched[0])
+    nearest = np.argsort(squared_distances(vectors[:200], vectors), axis=1)[:, 1]
+    assert sum(row.vec_id == nearest[row.query_id] for row in found.collect()) >= 190 and found.count() == 200
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = [*enumerate(unusable, 100), (None, [1.0, 0.0]), (1, [1.0]), (1, [1.0]), (7, [1.0, 3.0]), (-7, [1.0, -3.0])]

@@ -4,6 +4,7 @@ The index is a table of every vector with its one-bit code, sorted by cell. A bl
 searches each one's own cell, which gives it a distance to beat, and then the other cells close to
 it. Distances are estimated from the codes, and only vectors that the error bound can't rule out are
 measured exactly. The originals lie beside their codes, so no candidate pairs are shuffled.
+Queries of the same cell share a block, and a block reads only the cells that its queries probe.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.functions.expressions import sql_list
 from topicmill.llm.batches import flatten, unflatten
 from topicmill.llm.one_bit_codes import Quantizer, fit_quantizer, in_parts, nearest_cells, squared_distances
 from topicmill.llm.query_blocks import BLOCK_BYTES, answer_in_blocks
@@ -35,6 +37,8 @@ SAMPLE_NUMBERS = 2**23
 SAMPLE_ROWS_PER_CELL = 64
 # An estimate is trusted to this many standard errors, which one in a hundred exceeds.
 CONFIDENCE = 2.33
+# A squared distance from inner products is off by less than this share of the squared lengths.
+ROUNDING = 1e-9
 FILE_NUMBERS = 2**24
 VECTORS_AT_ONCE = 2048
 
@@ -63,6 +67,15 @@ def _matrix(embeddings: pa.Array | pa.ChunkedArray, n_dimensions: int) -> np.nda
     return matrix
 
 
+def _with_cells(vectors: DataFrame, centres: np.ndarray) -> DataFrame:
+    def assign(batches: Batches) -> Batches:
+        for batch in batches:
+            cells = nearest_cells(_matrix(batch["embedding"], centres.shape[1]), centres)
+            yield batch.append_column("cell", pa.array(cells, pa.int32()))
+
+    return map_batches(vectors, assign, ", ".join([*map(" ".join, vectors.dtypes), "cell int"]))
+
+
 def build_index(
     vectors: DataFrame,
     k: int = 10,
@@ -93,11 +106,6 @@ def build_index(
     n_cells = max(1, len(sample) // SAMPLE_ROWS_PER_CELL)
     quantizer = fit_quantizer(_matrix(sample["embedding"], n_dimensions), n_cells, k, coverage)
 
-    def assign(batches: Batches) -> Batches:
-        for batch in batches:
-            cells = nearest_cells(_matrix(batch["embedding"], n_dimensions), quantizer.centres)
-            yield batch.append_column("cell", pa.array(cells, pa.int32()))
-
     def encode(batches: Batches) -> Batches:
         for batch in batches:
             codes, *scalars = quantizer.encode(_matrix(batch["embedding"], n_dimensions), batch["cell"].to_numpy())
@@ -107,7 +115,7 @@ def build_index(
 
     order = ["cell", F.xxhash64("embedding"), "vec_id"]
     n_files = max(vectors.sparkSession.sparkContext.defaultParallelism, n_rows * n_dimensions // FILE_NUMBERS)
-    in_cells = map_batches(usable, assign, schema).repartitionByRange(n_files, *order).sortWithinPartitions(*order)
+    in_cells = _with_cells(usable, quantizer.centres).repartitionByRange(n_files, *order).sortWithinPartitions(*order)
     return VectorIndex(materialize(map_batches(in_cells, encode, f"{schema}, {_CODES}"), path), quantizer)
 
 
@@ -128,6 +136,18 @@ class _Probe:
     reaches: np.ndarray | None
     ceilings: np.ndarray
 
+    def cells(self) -> list[int]:
+        """The cells that any of the queries searches."""
+        if self.reaches is None:
+            return np.unique(self.homes).tolist()
+        centres = self.quantizer.centres
+        is_unused = np.ones(len(centres), bool)
+        for part in in_parts(np.arange(len(self.ids)), len(centres)):
+            is_beyond = squared_distances(self.vectors[part], centres) > self.reaches[part, None]
+            is_home = self.homes[part, None] == np.arange(len(centres))
+            is_unused &= (is_beyond | is_home | self._is_hopeless(part, centres)).all(axis=0)
+        return np.flatnonzero(~is_unused).tolist()
+
     def search_task(self, batches: Batches) -> Batches:
         """The ``k`` nearest of a task's entries for each query, as far as they are within its ceiling."""
         found, ceilings = (np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0)), self.ceilings.copy()
@@ -143,7 +163,18 @@ class _Probe:
         if self.reaches is None:
             return np.flatnonzero(self.homes == cell)
         distances = np.square(self.vectors - self.quantizer.centres[cell]).sum(axis=1)
-        return np.flatnonzero((distances <= self.reaches) & (self.homes != cell))
+        askers = np.flatnonzero((distances <= self.reaches) & (self.homes != cell))
+        return askers[~self._is_hopeless(askers, self.quantizer.centres[[cell]]).ravel()]
+
+    def _is_hopeless(self, askers: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        """For each query and centre, whether all of that cell is certain to lie beyond the query's ceiling.
+
+        The cell lies behind the plane halfway between its centre and that of the query's own cell.
+        """
+        vectors, homes = self.vectors[askers], self.quantizer.centres[self.homes[askers]]
+        slack = ROUNDING * np.add.outer(np.square(vectors).sum(axis=1), np.square(centres).sum(axis=1))
+        lead = squared_distances(vectors, centres) - np.square(vectors - homes).sum(axis=1)[:, None] - slack
+        return lead > 2 * np.sqrt((squared_distances(homes, centres) + slack) * self.ceilings[askers, None])
 
     def _rerank(self, askers: np.ndarray, ceilings: np.ndarray, cell: int, entries: pa.RecordBatch) -> Iterator[tuple]:
         """Measure the pairs whose lower bound is below both the ceiling and the kth upper bound."""
@@ -193,25 +224,28 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int, block_byt
 
     Ranks count from 1, distances are exact, and a tie goes to the smaller id. Rows with the query's
     own id are no candidates; other repeated rows each take a rank. Of several queries with one id, the
-    least vector counts, and one that :func:`build_index` would leave out finds nothing. The index is
-    read twice for every ``block_bytes`` of queries. An empty index or no queries give no rows.
+    least vector counts, and one that :func:`build_index` would leave out finds nothing. Every
+    ``block_bytes`` of queries read the cells that they probe at most twice. An empty index or no queries
+    give no rows.
     """
     if k < 1:
         raise ValueError("Ask for at least one neighbour per query.")
     if index.quantizer is None:
         return frame_from_rows(queries.sparkSession, [], NEIGHBOURS)
     distinct = _usable(queries).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("embedding").alias("embedding"))
-    return answer_in_blocks(distinct, lambda block: _search_block(index, block, k), NEIGHBOURS, block_bytes)
+    placed = _with_cells(distinct, index.quantizer.centres)
+    return answer_in_blocks(placed, lambda block: _search_block(index, block, k), NEIGHBOURS, block_bytes, ["cell"])
 
 
 def _search_block(index: VectorIndex, block: pa.Table, k: int) -> DataFrame:
     """Only a distance per query is collected."""
     block, centres = block.sort_by("query_id"), index.quantizer.centres
     ids, vectors = block["query_id"].to_numpy(), _matrix(block["embedding"], centres.shape[1])
-    at_home = _Probe(index.quantizer, k, ids, vectors, nearest_cells(vectors, centres), None, np.full(len(ids), np.inf))
+    at_home = _Probe(index.quantizer, k, ids, vectors, block["cell"].to_numpy(), None, np.full(len(ids), np.inf))
 
     def search(probe: _Probe) -> DataFrame:
-        return map_batches(index.entries, probe.search_task, "query_id bigint, vec_id bigint, square double")
+        probed = index.entries.where(f"cell IN ({sql_list(probe.cells() or [None])})")
+        return map_batches(probed, probe.search_task, "query_id bigint, vec_id bigint, square double")
 
     def best(found: DataFrame) -> DataFrame:
         return top_per_group(found, ["query_id"], [F.sqrt("square"), "vec_id"], k, "rank")

@@ -68,6 +68,18 @@ class Quantizer:
         return estimates, scale * np.sqrt((1 - alignments**2) / (n_bits - 1))
 
 
+def _neighbours_together(centres: np.ndarray) -> np.ndarray:
+    """Order the centres by halving them across their main direction again and again.
+
+    Cells that are probed together then mostly have close numbers, and so lie in the same files.
+    """
+    if len(centres) <= 2:
+        return centres
+    offsets = np.nan_to_num(centres - centres.mean(axis=0))
+    along = np.linalg.svd(offsets, full_matrices=False).U[:, 0]
+    return np.concatenate([_neighbours_together(half) for half in np.array_split(centres[np.argsort(along)], 2)])
+
+
 def fit_quantizer(sample: np.ndarray, n_cells: int, k: int, coverage: float) -> Quantizer:
     """Place the cells by k-means on half of a sample's distinct vectors, and try them out on the other half.
 
@@ -83,6 +95,7 @@ def fit_quantizer(sample: np.ndarray, n_cells: int, k: int, coverage: float) ->
         np.add.at(sums, cells, training)
         sizes = np.bincount(cells, minlength=len(centres))
         centres = sums[sizes > 0] / sizes[sizes > 0, None]
+    centres = _neighbours_together(centres)
 
     n_bits = max(MIN_CODE_BITS, 8 * math.ceil(sample.shape[1] / 8))
     basis, triangle = np.linalg.qr(random.standard_normal((n_bits, sample.shape[1])))

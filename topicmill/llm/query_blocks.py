@@ -2,40 +2,56 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from topicmill.sources.scratch import Measured, measure, new_folder, store, temporary_tables
+from topicmill.operators.ordering import number_rows
+from topicmill.sources.scratch import Measured, materialize, measure, new_folder, store, temporary_tables
 from topicmill.sources.tables import frame_from_rows
 
 # The usual bound on the queries that the driver and each task hold at once.
 BLOCK_BYTES = 16 * 2**20
+# Blocks are planned this full, so that few have to be cut again where queries differ in size.
+PLANNED_FILL = 0.9
 
 
-def _blocks(queries: Measured, block_bytes: int, depth: int = 0) -> Iterator[pa.Table]:
-    """Parts that are measured to fit, or else are a single query."""
-    if queries.n_bytes <= block_bytes or queries.n_rows == 1:
-        if queries.n_rows:
-            yield queries.frame.toArrow()
+def _ranges(numbered: DataFrame, first: int, end: int, block_bytes: int) -> Iterator[DataFrame]:
+    """The queries from ``first`` to before ``end``, in ranges that are measured to fit or else are a single query."""
+    part = measure(numbered.where(f"number >= {first} AND number < {end}").drop("number"))
+    if part.n_bytes <= block_bytes or part.n_rows == 1:
+        yield part.frame
         return
-    n_parts = math.ceil(queries.n_bytes / block_bytes) + 1
-    part = F.pmod(F.xxhash64("query_id", F.lit(depth)), n_parts)
-    for number in range(n_parts):
-        yield from _blocks(measure(queries.frame.where(part == number)), block_bytes, depth + 1)
+    step = max(1, int(PLANNED_FILL * part.n_rows * block_bytes / part.n_bytes))
+    for start in range(first, end, step):
+        yield from _ranges(numbered, start, min(start + step, end), block_bytes)
+
+
+def _blocks(queries: Measured, block_bytes: int, together: Sequence[str]) -> Iterator[DataFrame]:
+    """Queries that need several blocks are written in order, so that fetching a block skips all the others."""
+    if queries.n_bytes > block_bytes:
+        numbered = materialize(number_rows(queries.frame, [*together, "query_id"], "number"))
+        yield from _ranges(numbered, 0, queries.n_rows, block_bytes)
+    elif queries.n_rows:
+        yield queries.frame
 
 
 def answer_in_blocks(
-    queries: DataFrame, answer: Callable[[pa.Table], DataFrame], schema: str, block_bytes: int = BLOCK_BYTES
+    queries: DataFrame,
+    answer: Callable[[pa.Table], DataFrame],
+    schema: str,
+    block_bytes: int = BLOCK_BYTES,
+    together: Sequence[str] = (),
 ) -> DataFrame:
-    """The written answers to all ``queries``, which have one row per ``query_id``. A block's scratch goes with it."""
+    """The written answers to all ``queries``, which have one row per ``query_id``. A block's scratch goes with it.
+
+    Queries that agree in the columns ``together`` come in the same block, or in successive ones.
+    """
     spark = queries.sparkSession
     output, parts = new_folder(spark, "answers"), []
-    for block in _blocks(store(queries), block_bytes):
+    for block in _blocks(store(queries), block_bytes, together):
         parts.append(f"{output}/{len(parts)}")
         with temporary_tables(spark):
-            answer(block).write.parquet(parts[-1])
+            answer(block.toArrow()).write.parquet(parts[-1])
     return spark.read.schema(schema).parquet(*parts) if parts else frame_from_rows(spark, [], schema)
