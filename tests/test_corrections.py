@@ -53,6 +53,12 @@ def test_planted_faults_are_mended_and_new_words_are_left_alone(spark):
         assert sum(right) >= 0.9 * len(right) > 100
 
 
+def test_a_known_word_with_a_usual_ending_is_new_and_not_mistyped(spark):
+    known = documents(spark, ["price prices vote votes bond bonds exporter"] * 20)
+    proposed = propose_corrections(documents(spark, ["exporters exporterq"]), known)
+    assert_rows(proposed.select("term", "correction"), [("exporters", "exporters"), ("exporterq", "exporter")])
+
+
 def test_without_known_texts_every_word_is_new_and_without_texts_there_are_no_rows(spark):
     texts, nothing = documents(spark, ["oil"]), documents(spark, [])
     assert_rows(propose_corrections(texts, nothing), [(0, 0, "oil", "oil", 0, 1.0)])

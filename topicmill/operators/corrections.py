@@ -8,7 +8,8 @@ probability, less the cost of its faults, plus its affinity with the word on eit
 
 where *n* counts in the known articles and *T* is their number of words. That ranks readings as an
 even mixture of a word pair model and a single word model does. A new word's probability is the share
-of words seen only once (Good, 1953) times that of its letters, by a model of letter triples.
+of words seen only once (Good, 1953) times that of its spelling. That is the chance of its letters, by a
+model of letter triples, plus the chance of getting it by adding a usual ending to a known word.
 
 Readings are found once per distinct word and weighed once per distinct context, and all models stay tables.
 """
@@ -35,6 +36,7 @@ TYPING_COST = 10.0
 JOINING_COST = 6.0
 # A letter can be followed by any of 26 or by the end of the word.
 N_SYMBOLS = 27
+MAX_ENDING_LETTERS = 3
 
 _CONTEXT = ["left_word", "term", "right_word"]
 
@@ -53,16 +55,35 @@ def _letter_triples(words: DataFrame, *keys: str) -> DataFrame:
     return padded.selectExpr(*keys, triples).withColumn("pair", F.substring("triple", 1, 2))
 
 
-def _as_new_words(unseen: Measured, known: Measured) -> DataFrame:
-    """Each ``term`` with the ``log_prob`` that the next word of a text is new and spelt so."""
+def _by_letters(unseen: Measured, known: Measured) -> DataFrame:
+    """Each ``word_id`` with the log probability of its letters, ``by_letters``."""
     counted = materialize(_letter_triples(known.frame).groupBy("pair", "triple").count())
     triples = store(counted.selectExpr("triple", "count AS n_triple"))
     pairs = store(counted.groupBy("pair").agg(F.sum("count").alias("n_pair")))
     letters = lookup(_letter_triples(unseen.frame, "word_id"), triples, ["triple"], "left")
     letters = lookup(letters, pairs, ["pair"], "left")
-    novelty = math.log((known.totals["n_once"] + 1) / (known.totals["n_words"] + 1))
     spelling = F.expr(f"sum(ln((coalesce(n_triple, 0) + 1) / (coalesce(n_pair, 0) + {N_SYMBOLS})))")
-    return letters.groupBy("word_id").agg((spelling + novelty).alias("log_prob")).join(unseen.frame, "word_id")
+    return letters.groupBy("word_id").agg(spelling.alias("by_letters"))
+
+
+def _endings(words: DataFrame, known: Measured) -> DataFrame:
+    """A row for each way to read a word as a known ``term`` and a short ``ending``."""
+    cuts = words.withColumn("n", F.expr(f"explode(sequence(1, {MAX_ENDING_LETTERS}))"))
+    parts = {"term": F.expr("left(term, length(term) - n)"), "ending": F.expr("right(term, n)")}
+    return lookup(cuts.where("n < length(term)").withColumns(parts), known.select("term"), ["term"], "left_semi")
+
+
+def _as_new_words(unseen: Measured, known: Measured) -> DataFrame:
+    """Each ``term`` with the ``log_prob`` that the next word of a text is new and spelt so.
+
+    An ending is as likely as the share of known words that it forms, and every known word is as likely a stem.
+    """
+    usual = store(_endings(known.frame, known).groupBy("ending").count())
+    chance = F.expr(f"sum(count) / {known.n_rows}D / {known.n_rows}D AS by_ending")
+    inflected = lookup(_endings(unseen.frame, known), usual, ["ending"]).groupBy("word_id").agg(chance)
+    spelt = unseen.frame.join(_by_letters(unseen, known), "word_id").join(inflected, "word_id", "left")
+    novelty = math.log((known.totals["n_once"] + 1) / (known.totals["n_words"] + 1))
+    return spelt.withColumn("log_prob", F.expr("coalesce(ln(exp(by_letters) + by_ending), by_letters)") + novelty)
 
 
 def _readings(occurrences: DataFrame, known: Measured) -> Measured:

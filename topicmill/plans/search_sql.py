@@ -94,6 +94,13 @@ def _letter_triples(terms: str) -> str:
     )"""
 
 
+def _endings(terms: str) -> str:
+    return f"""(
+        SELECT term, right(term, cut) AS ending FROM (SELECT term, unnest([1, 2, 3]) AS cut FROM {terms})
+        WHERE left(term, -cut) IN (SELECT term FROM vocabulary)
+    )"""
+
+
 CONTEXTUAL_CORRECTIONS = f"""
 WITH known_words AS {_in_context("train_docs")},
 vocabulary AS (SELECT term, count(*) AS n FROM known_words GROUP BY ALL),
@@ -103,12 +110,20 @@ occurrences AS (
 ),
 unseen AS (SELECT DISTINCT term FROM occurrences),
 known_letters AS {_letter_triples("vocabulary")},
-readings AS (
-    SELECT term, [term] AS pieces, 0 AS n_edits, (SELECT ln((n_once + 1) / (n_words + 1)) FROM totals)
-        + sum(ln((coalesce(n_triple, 0) + 1) / (coalesce(n_pair, 0) + 27))) AS log_prior
+spelt AS (
+    SELECT term, sum(ln((coalesce(n_triple, 0) + 1) / (coalesce(n_pair, 0) + 27))) AS by_letters
     FROM {_letter_triples("unseen")}
     LEFT JOIN (SELECT triple, count(*) AS n_triple FROM known_letters GROUP BY ALL) USING (triple)
     LEFT JOIN (SELECT pair, count(*) AS n_pair FROM known_letters GROUP BY ALL) USING (pair) GROUP BY term
+),
+inflected AS (
+    SELECT term, sum(n_formed) / (SELECT count(*) FROM vocabulary) ** 2 AS by_ending FROM {_endings("unseen")}
+    JOIN (SELECT ending, count(*) AS n_formed FROM {_endings("vocabulary")} GROUP BY ALL) USING (ending) GROUP BY term
+),
+readings AS (
+    SELECT term, [term] AS pieces, 0 AS n_edits, (SELECT ln((n_once + 1) / (n_words + 1)) FROM totals)
+        + coalesce(ln(exp(by_letters) + by_ending), by_letters) AS log_prior
+    FROM spelt LEFT JOIN inflected USING (term)
     UNION ALL
     SELECT unseen.term, [vocabulary.term], levenshtein(unseen.term, vocabulary.term) AS distance,
         ln(n / (SELECT n_words FROM totals)) - 10 * distance
