@@ -92,8 +92,14 @@ def test_loops_are_collapsed_and_the_result_is_searched(spark, tmp_path, run, wr
     assert_rows(written("ranking").drop("score"), [(7, 1, 100)])
 
 
-def test_a_saved_index_of_embeddings_is_searched(spark, tmp_path, run, written):
+def test_a_saved_index_of_embeddings_is_searched_and_extended(spark, tmp_path, run, written, capsys):
     spark.range(1, 4).selectExpr("id AS vec_id", "array(1F, id * id) AS embedding").write.parquet(str(tmp_path / "all"))
     assert run("index-embeddings", embeddings="all", index="index") == 0
     assert run("find-neighbours", index="index", queries="all", output="found", count=1) == 0
     assert_rows(written("found"), [(1, 1, 2, 3.0), (2, 1, 1, 3.0), (3, 1, 2, 5.0)])
+
+    spark.sql("SELECT 4 AS vec_id, array(1D, 8.5D) AS embedding").write.parquet(str(tmp_path / "more"))
+    assert run("add-embeddings", embeddings="more", index="index") == 0
+    assert run("find-neighbours", index="index", queries="all", output="found", count=1, audited=2) == 0
+    assert_rows(written("found"), [(1, 1, 2, 3.0), (2, 1, 1, 3.0), (3, 1, 4, 0.5)])
+    assert "recall 100.0%" in capsys.readouterr().out

@@ -7,9 +7,10 @@ import pytest
 
 from tests.comparison import assert_rows, connect
 from tests.plan_checks import plan_of
-from topicmill.llm import neighbours, queries, queries_sql
+from topicmill.llm import neighbours, queries, queries_sql, saved_models
 from topicmill.llm.one_bit_codes import fit_quantizer, nearest_cells, squared_distances
 from topicmill.sources.tables import frame_from_rows
+from topicmill.sources.versions import MissingOutputError, current_version
 
 
 def table(spark, rows):
@@ -103,3 +104,40 @@ def test_the_report_finds_the_true_neighbours_in_the_sample(spark, sample_dir):
     found = {(row.query_id, row.vec_id): row.score for row in queries.nearest_embeddings(spark, sample_dir).collect()}
     assert len(found) == len(true) and len(found.keys() & true.keys()) >= 0.9 * len(true)
     assert all(math.isclose(found[pair], true[pair], abs_tol=1e-12) for pair in found.keys() & true.keys())
+
+
+def test_recall_counts_the_true_neighbours_and_equally_near_ones(spark):
+    vectors = np.random.default_rng(4).integers(1, 9, (900, 3)) + 1000.0
+    vectors[::3] = vectors[0]
+    index, asked = neighbours.build_index(table(spark, enumerate(vectors.tolist()))), vectors[:40]
+    squares = np.square(asked[:, None] - vectors).sum(axis=2) + np.where(np.eye(40, 900), np.inf, 0)
+    # Every third of the true order stands in for a poor search.
+    distances = np.sqrt(np.sort(squares))
+    rows = [(query, distance) for query in range(40) for distance in distances[query, :15:3].tolist()]
+    found = frame_from_rows(spark, rows, "query_id bigint, distance double")
+    recall = neighbours.measure_recall(found, index, table(spark, enumerate(asked.tolist())), 5)
+    assert recall == (distances[:, :15:3] <= distances[:, [4]]).mean() < 1
+
+
+def test_an_extended_index_has_every_vector_once_through_merges(spark, tmp_path, monkeypatch):
+    # The updates add two segments to an empty index, merge all but the oldest two, and add one.
+    n_kept = iter([1, 2, 2, 3])
+    monkeypatch.setattr(saved_models, "parts_to_keep", lambda sizes, max_parts: next(n_kept))
+    rng, output = np.random.default_rng(5), str(tmp_path)
+    vectors = rng.standard_normal((20, 12))[rng.integers(20, size=2000)] + 0.3 * rng.standard_normal((2000, 12))
+    rows = list(enumerate(vectors.tolist()))
+    saved_models.save_vector_index(table(spark, []), output)
+    for start in range(0, 2000, 500):
+        saved_models.extend_vector_index(table(spark, [*rows[start : start + 500], (-1, None)]), output)
+
+    index, asked = saved_models.load_vector_index(spark, output), table(spark, rows[::20])
+    assert_rows(index.entries.select("vec_id", "embedding"), rows)
+    assert spark.read.parquet(f"{current_version(spark, output)}/entries").count() == 500
+    assert neighbours.measure_recall(neighbours.nearest_neighbours(index, asked, 10), index, asked, 10) >= 0.95
+    assert neighbours.extend_index(index, table(spark, [])).entries.count() == 2000
+    with pytest.raises(ValueError, match="13 dimensions"):
+        neighbours.extend_index(index, table(spark, [(1, [1.0] * 13)]))
+
+    next(tmp_path.glob("v000001-*/entries/*.parquet")).write_text("corrupted for the test")
+    with pytest.raises(MissingOutputError, match="v000001"):
+        saved_models.load_vector_index(spark, output)

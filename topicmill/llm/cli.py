@@ -133,10 +133,19 @@ def index_embeddings(spark: SparkSession, embeddings: str, index: str) -> None:
     saved_models.save_vector_index(_read(spark, embeddings), index)
 
 
-def find_neighbours(spark: SparkSession, index: str, queries: str, output: str, count: int = 10) -> None:
-    """Find the nearest vectors in a saved index for each row of a table of vec_id and embedding."""
-    saved = saved_models.load_vector_index(spark, index)
-    publish_table(neighbours.nearest_neighbours(saved, _read(spark, queries), count), output)
+def add_embeddings(spark: SparkSession, embeddings: str, index: str) -> None:
+    """Add a table of vec_id and embedding to a saved index, without encoding the earlier ones again."""
+    saved_models.extend_vector_index(_read(spark, embeddings), index)
+
+
+def find_neighbours(
+    spark: SparkSession, index: str, queries: str, output: str, count: int = 10, audited: int = 0
+) -> None:
+    """Find the nearest indexed vectors for a table of vec_id and embedding; measure recall on so many audited rows."""
+    saved, asked = saved_models.load_vector_index(spark, index), _read(spark, queries)
+    publish_table(neighbours.nearest_neighbours(saved, asked, count), output)
+    if audited:
+        print(f"recall {neighbours.measure_recall(_read(spark, output), saved, asked, count, audited):.1%}")
 
 
 COMMANDS = {
@@ -156,6 +165,7 @@ COMMANDS = {
     "collapse-runs": collapse_runs,
     "rank-documents": rank_documents,
     "index-embeddings": index_embeddings,
+    "add-embeddings": add_embeddings,
     "find-neighbours": find_neighbours,
 }
 

@@ -24,9 +24,10 @@ from topicmill.llm.batches import flatten, unflatten
 from topicmill.llm.one_bit_codes import Quantizer, fit_quantizer, in_parts, nearest_cells, squared_distances
 from topicmill.llm.query_blocks import BLOCK_BYTES, answer_in_blocks
 from topicmill.llm.rows import unit_hash
+from topicmill.operators.joins import lookup
 from topicmill.operators.ordering import top_per_group
 from topicmill.shipping import Batches, map_batches
-from topicmill.sources.scratch import materialize
+from topicmill.sources.scratch import materialize, store
 from topicmill.sources.tables import frame_from_rows
 
 NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, distance double"
@@ -58,6 +59,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.where(f"vec_id IS NOT NULL AND {is_finite} AND exists(embedding, x -> x != 0)")
 
 
+def _distinct_queries(queries: DataFrame) -> DataFrame:
+    return _usable(queries).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("embedding").alias("embedding"))
+
+
 def _matrix(embeddings: pa.Array | pa.ChunkedArray, n_dimensions: int) -> np.ndarray:
     lengths = pc.list_value_length(embeddings).to_numpy()
     if lengths.max(initial=0) > n_dimensions:
@@ -93,10 +98,9 @@ def build_index(
     non-finite component. Shorter vectors are padded with zeros. Other columns are ignored.
     """
     usable = _usable(vectors)
-    schema = f"vec_id bigint, embedding {usable.dtypes[1][1]}, cell int"
     n_rows, n_dimensions = usable.select(F.count("*"), F.max(F.size("embedding"))).first()
     if not n_rows:
-        return VectorIndex(materialize(frame_from_rows(vectors.sparkSession, [], f"{schema}, {_CODES}"), path), None)
+        return VectorIndex(materialize(frame_from_rows(vectors.sparkSession, [], _entry_schema(usable)), path), None)
 
     n_sampled = max(1, min(sample_numbers // n_dimensions, SAMPLE_ROWS_PER_CELL * math.isqrt(n_rows) // 2))
     drawn = usable.withColumn("draw", unit_hash("vec_id", "embedding"))
@@ -105,6 +109,33 @@ def build_index(
     sample = sample if len(sample) else drawn.orderBy("draw").limit(1).toArrow()
     n_cells = max(1, len(sample) // SAMPLE_ROWS_PER_CELL)
     quantizer = fit_quantizer(_matrix(sample["embedding"], n_dimensions), n_cells, k, coverage)
+    return VectorIndex(materialize(_entries(usable, n_rows, quantizer), path), quantizer)
+
+
+def extend_index(index: VectorIndex, vectors: DataFrame, path: str | None = None) -> VectorIndex:
+    """The index with further ``vectors``, which alone are written, to scratch unless a new ``path`` is given.
+
+    They go into the existing cells, and rows count as in :func:`build_index`, so a known id gets a second
+    entry. Vectors unlike the earlier ones crowd a few cells and can lower the recall; :func:`measure_recall`
+    tells when to build anew. A vector with more dimensions than the index is an error.
+    """
+    if index.quantizer is None:
+        return build_index(vectors, path=path)
+    usable, limit = _usable(vectors), index.quantizer.centres.shape[1]
+    n_rows, n_dimensions = usable.select(F.count("*"), F.max(F.size("embedding"))).first()
+    if n_rows and n_dimensions > limit:
+        raise ValueError(f"A vector has {n_dimensions} dimensions, but the index has only {limit}.")
+    added = materialize(_entries(usable, n_rows, index.quantizer), path)
+    return replace(index, entries=index.entries.unionByName(added))
+
+
+def _entry_schema(usable: DataFrame) -> str:
+    return f"vec_id bigint, embedding {usable.dtypes[1][1]}, cell int, {_CODES}"
+
+
+def _entries(usable: DataFrame, n_rows: int, quantizer: Quantizer) -> DataFrame:
+    """The vectors with their codes, sorted by cell and so that equal ones lie together."""
+    n_dimensions = quantizer.centres.shape[1]
 
     def encode(batches: Batches) -> Batches:
         for batch in batches:
@@ -114,9 +145,9 @@ def build_index(
             yield pa.record_batch([*batch.columns, packed, *scalars], names)
 
     order = ["cell", F.xxhash64("embedding"), "vec_id"]
-    n_files = max(vectors.sparkSession.sparkContext.defaultParallelism, n_rows * n_dimensions // FILE_NUMBERS)
+    n_files = max(usable.sparkSession.sparkContext.defaultParallelism, n_rows * n_dimensions // FILE_NUMBERS)
     in_cells = _with_cells(usable, quantizer.centres).repartitionByRange(n_files, *order).sortWithinPartitions(*order)
-    return VectorIndex(materialize(map_batches(in_cells, encode, f"{schema}, {_CODES}"), path), quantizer)
+    return map_batches(in_cells, encode, _entry_schema(usable))
 
 
 @dataclass(frozen=True)
@@ -232,8 +263,7 @@ def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int, block_byt
         raise ValueError("Ask for at least one neighbour per query.")
     if index.quantizer is None:
         return frame_from_rows(queries.sparkSession, [], NEIGHBOURS)
-    distinct = _usable(queries).groupBy(F.col("vec_id").alias("query_id")).agg(F.min("embedding").alias("embedding"))
-    placed = _with_cells(distinct, index.quantizer.centres)
+    placed = _with_cells(_distinct_queries(queries), index.quantizer.centres)
     return answer_in_blocks(placed, lambda block: _search_block(index, block, k), NEIGHBOURS, block_bytes, ["cell"])
 
 
@@ -266,3 +296,49 @@ def _reaches(vectors: np.ndarray, quantizer: Quantizer) -> np.ndarray:
     parts = (squared_distances(part, quantizer.centres) for part in in_parts(vectors, len(quantizer.centres)))
     border = [quantizer.n_probes - 1, quantizer.n_probes]
     return np.concatenate([np.partition(part, border, axis=1)[:, border].mean(axis=1) for part in parts])
+
+
+def measure_recall(found: DataFrame, index: VectorIndex, queries: DataFrame, k: int, n_sampled: int = 1000) -> float:
+    """For a sample of ``queries``, the share of the ``k`` true neighbours that ``found`` has, or equally near ones.
+
+    Each sampled query is measured against every original vector, whatever its cell or code. If there
+    is nothing to find, the recall is 1.
+    """
+    if index.quantizer is None:
+        return 1.0
+    sample = _distinct_queries(queries).orderBy(F.xxhash64("query_id")).limit(n_sampled)
+    true = answer_in_blocks(sample, lambda block: _measure_all(index, block, k), NEIGHBOURS)
+    by_query = true.groupBy("query_id").agg(F.max("distance").alias("farthest"), F.count("*").alias("n_true"))
+    wanted = store(by_query, total="sum(n_true)")
+    n_good = lookup(found, wanted, ["query_id"]).where(F.col("distance") <= F.col("farthest")).count()
+    return n_good / wanted.totals["total"] if wanted.n_rows else 1.0
+
+
+def _measure_all(index: VectorIndex, block: pa.Table, k: int) -> DataFrame:
+    """The true :data:`NEIGHBOURS`. A matrix product rules out what is farther than the kth by more than rounding."""
+    n_dimensions = index.quantizer.centres.shape[1]
+    query_ids, vectors = block["query_id"].to_numpy(), _matrix(block["embedding"], n_dimensions)
+
+    def measure_slice(entries: pa.RecordBatch) -> Iterator[tuple]:
+        originals, ids = _matrix(entries["embedding"], n_dimensions), entries["vec_id"].to_numpy()
+        rows = _first_copies(originals, ids, k + 1)
+        slack = ROUNDING * (np.square(vectors).sum(axis=1) + np.square(originals).sum(axis=1).max())
+        for part in in_parts(np.arange(len(vectors)), len(rows)):
+            is_other, last = query_ids[part, None] != ids[rows], min(k, len(rows)) - 1
+            rough = np.where(is_other, squared_distances(vectors[part], originals[rows]), np.inf)
+            bars = np.partition(rough, last, axis=1)[:, last] + slack[part]
+            for pairs in in_parts(np.argwhere(is_other & (rough <= bars[:, None])), n_dimensions):
+                asker, row = part[pairs[:, 0]], rows[pairs[:, 1]]
+                yield _nearest(k, (asker, ids[row], np.square(vectors[asker] - originals[row]).sum(axis=1)))
+
+    def measure_task(batches: Batches) -> Batches:
+        found = np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0)
+        for batch in batches:
+            for start in range(0, len(batch), VECTORS_AT_ONCE):
+                found = _nearest(k, found, *measure_slice(batch.slice(start, VECTORS_AT_ONCE)))
+        yield pa.record_batch([query_ids[found[0]], found[1], np.sqrt(found[2])], ["query_id", "vec_id", "distance"])
+
+    originals = index.entries.select("vec_id", "embedding")
+    measured = map_batches(originals, measure_task, "query_id bigint, vec_id bigint, distance double")
+    ranked = top_per_group(measured, ["query_id"], ["distance", "vec_id"], k, "rank")
+    return ranked.select("query_id", "rank", "vec_id", "distance")

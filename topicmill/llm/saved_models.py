@@ -1,7 +1,8 @@
 """Saving the classifiers and the index of embeddings, so that one fit serves many runs.
 
 A model is one NumPy archive in a new version of its output. It holds only numbers and JSON, so
-loading it runs no code.
+loading it runs no code. A version of an index also holds a segment of entries, and names the segments
+of earlier versions that it builds on, so those must be kept as long as it is.
 """
 
 from __future__ import annotations
@@ -10,23 +11,28 @@ import io
 import json
 from collections.abc import Mapping
 from dataclasses import asdict
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.llm.boosting import BoostedTrees, Calibration, Tree
 from topicmill.llm.language_id import LanguageModel
-from topicmill.llm.neighbours import VectorIndex, build_index
+from topicmill.llm.neighbours import VectorIndex, build_index, extend_index
 from topicmill.llm.one_bit_codes import Quantizer
 from topicmill.llm.toxicity import ToxicityModel
 from topicmill.sources import filesystem
-from topicmill.sources.versions import current_version, new_version
+from topicmill.sources.versions import MissingOutputError, current_version, new_version, parts_to_keep
 
 LANGUAGE_FILE = "languages.npz"
 TOXICITY_FILE = "toxicity.npz"
 QUANTIZER_FILE = "quantizer.npz"
+SEGMENTS_FILE = "segments.json"
 TREE_ARRAYS = ("features", "thresholds", "leaves")
 
+# Once an index has this many segments, the newer ones are merged into one.
+MAX_SEGMENTS = 8
+
 
 def save_language_model(spark: SparkSession, model: LanguageModel, output: str) -> None:
     """Write a language model as the new version of ``output``."""
@@ -58,16 +64,45 @@ def load_toxicity_model(spark: SparkSession, output: str) -> ToxicityModel:
 def save_vector_index(vectors: DataFrame, output: str, **options) -> None:
     """Build the index of ``vectors (vec_id, embedding)`` as the new version of ``output``."""
     with new_version(vectors.sparkSession, output) as version:
-        quantizer = build_index(vectors, path=f"{version}/entries", **options).quantizer
-        _write_arrays(vectors.sparkSession, f"{version}/{QUANTIZER_FILE}", asdict(quantizer) if quantizer else {})
+        _finish_index(build_index(vectors, path=f"{version}/entries", **options), version, {})
+
+
+def extend_vector_index(vectors: DataFrame, output: str) -> None:
+    """Save the index in ``output`` with further ``vectors`` as its new version.
+
+    Older entries are read only now and then, when the newer segments are merged.
+    """
+    spark = vectors.sparkSession
+    index, sizes, segments = _read_index(spark, current_version(spark, output))
+    n_kept = parts_to_keep(list(sizes.values()), MAX_SEGMENTS)
+    added = reduce(DataFrame.union, (part.select("vec_id", "embedding") for part in [vectors, *segments[n_kept:]]))
+    with new_version(spark, output) as version:
+        _finish_index(extend_index(index, added, f"{version}/entries"), version, dict(list(sizes.items())[:n_kept]))
 
 
 def load_vector_index(spark: SparkSession, output: str) -> VectorIndex:
-    """Read the newest completely written index of embeddings."""
-    version = current_version(spark, output)
+    """Read the newest completely written index of embeddings. One that has lost files is refused."""
+    return _read_index(spark, current_version(spark, output))[0]
+
+
+def _finish_index(index: VectorIndex, version: str, earlier: dict[str, int]) -> None:
+    spark = index.entries.sparkSession
+    sizes = earlier | {version.rpartition("/")[2]: filesystem.total_bytes(spark, f"{version}/entries")}
+    _write_arrays(spark, f"{version}/{QUANTIZER_FILE}", asdict(index.quantizer) if index.quantizer else {})
+    filesystem.write_note(spark, f"{version}/{SEGMENTS_FILE}", json.dumps(sizes, indent=1))
+
+
+def _read_index(spark: SparkSession, version: str) -> tuple[VectorIndex, dict[str, int], list[DataFrame]]:
+    """An index, the bytes of each of its segments by the name of their version, and those segments, oldest first."""
+    sizes, segments = json.loads(filesystem.read_note(spark, f"{version}/{SEGMENTS_FILE}")), []
+    for name, n_bytes in sizes.items():
+        path = f"{version.rpartition('/')[0]}/{name}/entries"
+        if filesystem.total_bytes(spark, path) < n_bytes:
+            raise MissingOutputError(f"{path} is missing or incomplete")
+        segments.append(spark.read.parquet(path))
     saved = _read_arrays(spark, f"{version}/{QUANTIZER_FILE}")
     quantizer = Quantizer(saved["centres"], saved["n_probes"].item(), saved["rotation"]) if saved else None
-    return VectorIndex(spark.read.parquet(f"{version}/entries"), quantizer)
+    return VectorIndex(reduce(DataFrame.union, segments), quantizer), sizes, segments
 
 
 def _save(spark: SparkSession, output: str, name: str, arrays: Mapping[str, object]) -> None:
