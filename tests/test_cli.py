@@ -188,6 +188,10 @@ def test_searching_line_files(run, spark, tmp_path):
     run("index-positions", articles="articles", output="index")
     run("find-phrases", index="index", searches="new", output="phrases")
     assert_rows(rows_of("phrases"), [(0, 0, [2], 1, 2)])
+    run("quote-phrases", index="index", articles="articles", searches="new", output="quotes")
+    assert_rows(rows_of("quotes"), [(0, 0, 2, 2, "The", "oil-price, oil!", "")])
+    run("quote-phrases", "--best=1", "--context=0", index="index", articles="articles", searches="new", output="quotes")
+    assert_rows(rows_of("quotes"), [(0, 1, 0, 1, 2, 2, "", "oil-price, oil!", "")])
 
     inputs = {"articles": "new", "known_articles": "articles"}
     run("check-spelling", output="spellings", **inputs)

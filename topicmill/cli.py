@@ -17,7 +17,7 @@ from topicmill.jobs import indexes, line_files, repair, tables
 from topicmill.jobs.export import export_classifier_files
 from topicmill.jobs.models import load_model, save_model
 from topicmill.jobs.training_run import run_folder, train_and_evaluate
-from topicmill.operators import stories
+from topicmill.operators import excerpts, stories
 from topicmill.operators.counts import word_counts
 from topicmill.operators.evaluation import accuracy
 from topicmill.operators.intervals import metric_intervals
@@ -132,6 +132,22 @@ def find_phrases(spark: SparkSession, index: str, searches: str, output: str | N
     _deliver(search_phrases(indexes.load_position_index(spark, index), queries), output)
 
 
+@command
+def quote_phrases(
+    spark: SparkSession,
+    index: str,
+    articles: str,
+    searches: str,
+    best: int = 0,
+    context: int = excerpts.CONTEXT_TOKENS,
+    output: str | None = None,
+) -> None:
+    """Quote every occurrence of each searched phrase in an indexed article file, or only so many best articles."""
+    queries = line_files.read_documents(spark, searches).toDF("query_id", "words")
+    inputs = indexes.load_position_index(spark, index), queries, line_files.read_articles(spark, articles)
+    _deliver(excerpts.best_passages(*inputs, best, context) if best else excerpts.concordance(*inputs, context), output)
+
+
 @command
 def find_related(
     spark: SparkSession,

@@ -25,6 +25,12 @@ def lookup(rows: DataFrame, table: Measured, keys: Sequence[str], how: str = "in
     return Lookup(table, keys).join(rows, how)
 
 
+def join_distinct(rows: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:
+    """An inner join for ``rows`` that have each key once. They are never copied, and move only for a large table."""
+    fits = table.n_bytes <= broadcast_limit(rows.sparkSession)
+    return rows.join(table.frame.hint("broadcast" if fits else "merge"), list(keys))
+
+
 class Lookup:
     """A table to be joined to rows. The plan follows its measured size, the result is always the same.
 

@@ -2,7 +2,8 @@
 
 The index has one posting per word and document, in buckets by a hash of the word. A batch of
 searches reads only the buckets of its own words, and each search starts from the documents of its
-rarest word, so that ``the`` costs no more for being in a thousand searches than in one.
+rarest word, so that ``the`` costs no more for being in a thousand searches than in one. While
+those documents are few enough to be broadcast, the postings of the other words aren't even shuffled.
 
 An index grows by segments. Each adds documents, and can withdraw those of the segments before it.
 """
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.expressions import sql_list
 from topicmill.functions.text import word_positions
-from topicmill.operators.joins import lookup
+from topicmill.operators.joins import join_distinct, lookup
 from topicmill.operators.words import MAX_INLINE_ENTRY_BYTES, distinct_terms
 from topicmill.sources.scratch import Measured, store
 
@@ -92,7 +93,7 @@ def search_phrases(index: PositionIndex, queries: DataFrame) -> DataFrame:
     candidates = lookup(postings.select("term", "doc_id"), _rarest_words(searches, postings), ["term"])
     needed = candidates.selectExpr("search_id", "doc_id", "size(terms) AS n_terms", "explode(terms) AS term")
     complete = (
-        needed.join(postings, ["term", "doc_id"])
+        join_distinct(postings, store(needed), ["term", "doc_id"])
         .groupBy("search_id", "doc_id", "n_terms")
         .agg(F.expr("map_from_entries(collect_list(struct(term, positions))) AS places"))
         .where("size(places) = n_terms")

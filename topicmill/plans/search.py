@@ -5,23 +5,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.archive import Archive
-from topicmill.functions.text import MIN_SCORED_LENGTH
+from topicmill.functions.text import MIN_SCORED_LENGTH, canonical_text
 from topicmill.jobs.indexes import buckets_for, load_position_index, save_position_index
 from topicmill.operators.corrections import propose_corrections
 from topicmill.operators.counts import word_counts
-from topicmill.operators.phrases import search_phrases
+from topicmill.operators.excerpts import best_passages, concordance
+from topicmill.operators.phrases import PositionIndex, search_phrases
 from topicmill.operators.segmentation import split_words
 from topicmill.operators.spelling import suggest_spellings
 from topicmill.operators.words import to_documents
 from topicmill.sources.scratch import new_folder
 
+N_EXCERPTS = 10
+
+
+def _saved_index(archive: Archive) -> PositionIndex:
+    output = new_folder(archive.spark, "position-index")
+    save_position_index(archive.texts("train_docs"), output, buckets_for(archive.stored_bytes("train_docs")))
+    return load_position_index(archive.spark, output)
+
+
+def _saved_searches(archive: Archive) -> DataFrame:
+    return to_documents(archive.table("search_queries").toDF("query_id", "text"))
+
 
 def phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each saved search stands as a phrase in a training article, and how close its words come, by an index."""
-    archive, output = Archive(spark, tables_dir), new_folder(spark, "position-index")
-    save_position_index(archive.texts("train_docs"), output, buckets_for(archive.stored_bytes("train_docs")))
-    queries = to_documents(archive.table("search_queries").toDF("query_id", "text"))
-    return search_phrases(load_position_index(spark, output), queries)
+    archive = Archive(spark, tables_dir)
+    return search_phrases(_saved_index(archive), _saved_searches(archive))
+
+
+def search_excerpts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training articles in which each saved search's words stand closest, with the passage as it was written."""
+    archive = Archive(spark, tables_dir)
+    return best_passages(_saved_index(archive), _saved_searches(archive), archive.table("train_docs"), N_EXCERPTS)
+
+
+def watch_term_concordance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every occurrence of each tracked word or phrase in the training articles, amid the text around it."""
+    archive = Archive(spark, tables_dir)
+    tracked = archive.table("watch_terms").select(canonical_text("term").alias("text")).distinct()
+    queries = to_documents(tracked.selectExpr("text AS query_id", "text"))
+    lines = concordance(_saved_index(archive), queries, archive.texts("train_docs"))
+    return lines.withColumnRenamed("query_id", "term")
 
 
 def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,12 +1,23 @@
 """What the queries in :mod:`topicmill.plans.search` compute, in DuckDB's SQL."""
 
-from topicmill.plans.shared_sql import INSTANCES, NO_STOP_WORDS, SCORED_TEST_WORDS, TRAIN_WORDS, words
+from topicmill.plans.shared_sql import (
+    INSTANCES,
+    NO_STOP_WORDS,
+    RAW_TOKENS,
+    SCORED_TEST_WORDS,
+    TRAIN_WORDS,
+    cleaned,
+    words,
+)
+
+_SAVED_SEARCHES = "(SELECT query_id, query_text AS text FROM search_queries)"
+_TRACKED_PHRASES = f"(SELECT DISTINCT trim({cleaned('term')}) AS query_id, query_id AS text FROM watch_terms)"
 
 
-def phrase_hits(articles: str) -> str:
-    """The hits of the saved searches in a table of ``doc_id`` and ``text``."""
+def phrase_hits(articles: str, searches: str = _SAVED_SEARCHES) -> str:
+    """The hits of a table of ``query_id`` and ``text`` in a table of ``doc_id`` and ``text``."""
     return f"""
-WITH asked AS {words("(SELECT query_id, query_text AS text FROM search_queries)", "query_id", NO_STOP_WORDS)},
+WITH asked AS {words(searches, "query_id", NO_STOP_WORDS)},
 sizes AS (SELECT query_id, count(*) AS n_words, count(DISTINCT term) AS n_terms FROM asked GROUP BY ALL),
 found AS (
     SELECT query_id, doc_id, term, (article.position - 1)::INTEGER AS place, asked.position - 1 AS word_no
@@ -37,8 +48,46 @@ QUALIFY row_number() OVER (PARTITION BY query_id, doc_id ORDER BY window_length,
 """
 
 
+def _quoted(spans: str) -> str:
+    tokens = "(SELECT doc_id, unnest(tokens) AS text, generate_subscripts(tokens, 1) AS token FROM tokenized)"
+    return f"""
+WITH spans AS ({spans}),
+tokenized AS (SELECT doc_id, {RAW_TOKENS} AS tokens FROM train_docs),
+homes AS (
+    SELECT doc_id, token, row_number() OVER (PARTITION BY doc_id ORDER BY token, position) - 1 AS word_no
+    FROM {words(tokens, "doc_id, token", NO_STOP_WORDS)}
+)
+SELECT spans.*,
+    coalesce(array_to_string(tokens[greatest(opening.token - 8, 1):opening.token - 1], ' '), '') AS left_context,
+    array_to_string(tokens[opening.token:closing.token], ' ') AS passage,
+    coalesce(array_to_string(tokens[closing.token + 1:closing.token + 8], ' '), '') AS right_context
+FROM spans JOIN tokenized USING (doc_id)
+JOIN homes AS opening ON opening.doc_id = spans.doc_id AND opening.word_no = spans.position
+JOIN homes AS closing ON closing.doc_id = spans.doc_id AND closing.word_no = spans.position + n_words - 1
+"""
+
+
 PHRASE_SEARCH = phrase_hits("train_docs")
 
+SEARCH_EXCERPTS = _quoted(f"""
+    SELECT query_id, (row_number() OVER best_first)::INTEGER AS hit_rank, doc_id,
+        len(phrase_positions)::INTEGER AS n_phrases, coalesce(phrase_positions[1], window_start) AS position,
+        if(n_phrases > 0, n_asked, window_length)::INTEGER AS n_words
+    FROM ({PHRASE_SEARCH}) JOIN (
+        SELECT query_id, count(*) AS n_asked FROM {words(_SAVED_SEARCHES, "query_id", NO_STOP_WORDS)} GROUP BY ALL
+    ) USING (query_id)
+    WINDOW best_first AS (
+        PARTITION BY query_id ORDER BY len(phrase_positions) DESC, window_length, window_start, doc_id
+    )
+    QUALIFY hit_rank <= 10
+""")
+
+WATCH_TERM_CONCORDANCE = _quoted(f"""
+    SELECT query_id AS term, doc_id, unnest(phrase_positions) AS position,
+        len(string_split(query_id, ' '))::INTEGER AS n_words
+    FROM ({phrase_hits("train_docs", _TRACKED_PHRASES)})
+""")
+
 SPELLING_VARIANTS = f"""
 WITH known AS (
     SELECT term AS candidate, count(*) AS n FROM {TRAIN_WORDS}
