@@ -192,6 +192,8 @@ def test_searching_line_files(run, spark, tmp_path):
     assert_rows(rows_of("quotes"), [(0, 0, 2, 2, "The", "oil-price, oil!", "")])
     run("quote-phrases", "--best=1", "--context=0", index="index", articles="articles", searches="new", output="quotes")
     assert_rows(rows_of("quotes"), [(0, 1, 0, 1, 2, 2, "", "oil-price, oil!", "")])
+    run("mend-searches", index="index", searches="new", output="mended")
+    assert_rows(rows_of("mended"), [(1, "votte", "vote", 1, 1), (1, "oilprice", None, None, 0)])
 
     inputs = {"articles": "new", "known_articles": "articles"}
     run("check-spelling", output="spellings", **inputs)

@@ -21,7 +21,8 @@ from topicmill.operators import excerpts, stories
 from topicmill.operators.counts import word_counts
 from topicmill.operators.evaluation import accuracy
 from topicmill.operators.intervals import metric_intervals
-from topicmill.operators.phrases import search_phrases
+from topicmill.operators.phrases import PositionIndex, search_phrases
+from topicmill.operators.search_repair import suggest_search_words
 from topicmill.operators.segmentation import split_words
 from topicmill.operators.semantics import place_documents
 from topicmill.operators.spelling import suggest_spellings
@@ -125,11 +126,21 @@ def index_positions(spark: SparkSession, articles: str, output: str) -> None:
     print(f"Wrote {indexes.save_position_index(texts, output, n_buckets)}")
 
 
+def _index_and_searches(spark: SparkSession, index: str, searches: str) -> tuple[PositionIndex, DataFrame]:
+    queries = line_files.read_documents(spark, searches).toDF("query_id", "words")
+    return indexes.load_position_index(spark, index), queries
+
+
 @command
 def find_phrases(spark: SparkSession, index: str, searches: str, output: str | None = None) -> None:
     """Answer each line of a file of searches from a saved index, as a phrase and by how close its words stand."""
-    queries = line_files.read_documents(spark, searches).toDF("query_id", "words")
-    _deliver(search_phrases(indexes.load_position_index(spark, index), queries), output)
+    _deliver(search_phrases(*_index_and_searches(spark, index, searches)), output)
+
+
+@command
+def mend_searches(spark: SparkSession, index: str, searches: str, output: str | None = None) -> None:
+    """For each searched word that a saved index lacks, suggest a spelling that suits the other words of its line."""
+    _deliver(suggest_search_words(*_index_and_searches(spark, index, searches)), output)
 
 
 @command
@@ -143,8 +154,7 @@ def quote_phrases(
     output: str | None = None,
 ) -> None:
     """Quote every occurrence of each searched phrase in an indexed article file, or only so many best articles."""
-    queries = line_files.read_documents(spark, searches).toDF("query_id", "words")
-    inputs = indexes.load_position_index(spark, index), queries, line_files.read_articles(spark, articles)
+    inputs = *_index_and_searches(spark, index, searches), line_files.read_articles(spark, articles)
     _deliver(excerpts.best_passages(*inputs, best, context) if best else excerpts.concordance(*inputs, context), output)
 
 

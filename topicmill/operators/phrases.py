@@ -79,6 +79,14 @@ class PositionIndex:
         return lookup(pruned, terms, ["term"], "left_semi")
 
 
+class _Matches(NamedTuple):
+    """The distinct ``searches``, the ``askers`` of each, and its words' ``postings`` in its rarest word's documents."""
+
+    searches: Measured
+    askers: Measured
+    postings: DataFrame
+
+
 def search_phrases(index: PositionIndex, queries: DataFrame) -> DataFrame:
     """One row for each of ``queries (query_id, words)`` and each document that has all its words.
 
@@ -86,23 +94,34 @@ def search_phrases(index: PositionIndex, queries: DataFrame) -> DataFrame:
     ``window_start`` and ``window_length`` give the earliest of the shortest stretches that hold each
     distinct word. A query without words finds nothing, and equal queries are answered once.
     """
-    worded = store(queries.select("query_id", "words")).where("size(words) > 0")
-    searches = store(worded.frame.groupBy("words").agg(F.min("query_id").alias("search_id")))
-    postings = index.postings_of(store(distinct_terms(searches.frame).select("term").distinct()))
-
-    candidates = lookup(postings.select("term", "doc_id"), _rarest_words(searches, postings), ["term"])
-    needed = candidates.selectExpr("search_id", "doc_id", "size(terms) AS n_terms", "explode(terms) AS term")
+    matches = _match(index, queries)
     complete = (
-        join_distinct(postings, store(needed), ["term", "doc_id"])
-        .groupBy("search_id", "doc_id", "n_terms")
+        matches.postings.groupBy("search_id", "doc_id", "n_terms")
         .agg(F.expr("map_from_entries(collect_list(struct(term, positions))) AS places"))
         .where("size(places) = n_terms")
     )
-    askers = store(lookup(worded.frame, searches, ["words"]).drop("words"))
-    hits = lookup(complete, searches, ["search_id"]).select(
+    hits = lookup(complete, matches.searches, ["search_id"]).select(
         "search_id", "doc_id", _phrase_positions().alias("phrase_positions"), F.inline(F.array(_shortest_window()))
     )
-    return lookup(hits, askers, ["search_id"]).select("query_id", *hits.columns[1:])
+    return lookup(hits, matches.askers, ["search_id"]).select("query_id", *hits.columns[1:])
+
+
+def count_matches(index: PositionIndex, queries: DataFrame) -> DataFrame:
+    """``(query_id, n_docs)`` for each query that :func:`search_phrases` would answer, without reading any position."""
+    matches = _match(index, queries)
+    complete = matches.postings.groupBy("search_id", "doc_id", "n_terms").count().where("count = n_terms")
+    counted = complete.groupBy("search_id").agg(F.count("*").alias("n_docs"))
+    return lookup(counted, matches.askers, ["search_id"]).select("query_id", "n_docs")
+
+
+def _match(index: PositionIndex, queries: DataFrame) -> _Matches:
+    worded = store(queries.select("query_id", "words")).where("size(words) > 0")
+    searches = store(worded.frame.groupBy("words").agg(F.min("query_id").alias("search_id")))
+    postings = index.postings_of(store(distinct_terms(searches.frame).select("term").distinct()))
+    candidates = lookup(postings.select("term", "doc_id"), _rarest_words(searches, postings), ["term"])
+    needed = store(candidates.selectExpr("search_id", "doc_id", "size(terms) AS n_terms", "explode(terms) AS term"))
+    askers = store(lookup(worded.frame, searches, ["words"]).drop("words"))
+    return _Matches(searches, askers, join_distinct(postings, needed, ["term", "doc_id"]))
 
 
 def _rarest_words(searches: Measured, postings: DataFrame) -> Measured:

@@ -11,6 +11,7 @@ from topicmill.operators.corrections import propose_corrections
 from topicmill.operators.counts import word_counts
 from topicmill.operators.excerpts import best_passages, concordance
 from topicmill.operators.phrases import PositionIndex, search_phrases
+from topicmill.operators.search_repair import suggest_search_words
 from topicmill.operators.segmentation import split_words
 from topicmill.operators.spelling import suggest_spellings
 from topicmill.operators.words import to_documents
@@ -50,6 +51,12 @@ def watch_term_concordance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.withColumnRenamed("query_id", "term")
 
 
+def search_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each word of a saved search that no training article has, a close spelling that suits its other words."""
+    archive = Archive(spark, tables_dir)
+    return suggest_search_words(_saved_index(archive), _saved_searches(archive))
+
+
 def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The closest known spelling of each word of the test articles that the classifier has never seen."""
     archive = Archive(spark, tables_dir)

@@ -88,6 +88,32 @@ WATCH_TERM_CONCORDANCE = _quoted(f"""
     FROM ({phrase_hits("train_docs", _TRACKED_PHRASES)})
 """)
 
+SEARCH_SUGGESTIONS = f"""
+WITH postings AS (SELECT DISTINCT doc_id, term FROM {words("train_docs", stop=NO_STOP_WORDS)}),
+vocabulary AS (SELECT term AS candidate, count(*) AS doc_freq FROM postings GROUP BY ALL),
+asked AS (
+    SELECT DISTINCT query_id, term, term IN (SELECT candidate FROM vocabulary) AS is_known
+    FROM {words(_SAVED_SEARCHES, "query_id", NO_STOP_WORDS)}
+),
+trials AS (
+    SELECT query_id, term, candidate, doc_freq, levenshtein(term, candidate)::INTEGER AS distance
+    FROM (SELECT *, unnest(range(length(term) - 2, length(term) + 3)) AS n_letters FROM asked WHERE NOT is_known)
+    JOIN vocabulary ON length(candidate) = n_letters WHERE distance <= 2
+),
+known AS (SELECT query_id, coalesce(list(term) FILTER (is_known), []) AS needed FROM asked GROUP BY query_id),
+articles AS (SELECT doc_id, list(term) AS held FROM postings GROUP BY doc_id),
+tried AS (
+    SELECT trials.*, count(*) FILTER (list_has_all(held, needed)) AS n_found
+    FROM trials JOIN known USING (query_id) JOIN postings ON postings.term = candidate JOIN articles USING (doc_id)
+    GROUP BY ALL
+)
+SELECT query_id, term, candidate AS suggestion, distance, coalesce(n_found, 0) AS n_docs
+FROM asked LEFT JOIN tried USING (query_id, term) WHERE NOT is_known
+QUALIFY row_number() OVER (
+    PARTITION BY query_id, term ORDER BY n_found = 0, distance, n_found DESC, doc_freq DESC, candidate
+) = 1
+"""
+
 SPELLING_VARIANTS = f"""
 WITH known AS (
     SELECT term AS candidate, count(*) AS n FROM {TRAIN_WORDS}
