@@ -25,7 +25,7 @@ def search(spark, rows, asked, k):
 def test_estimates_are_unbiased_and_keep_their_error_bound():
     rng = np.random.default_rng(0)
     vectors, asked = (rng.standard_normal((n, 100)) * np.linspace(0.1, 3, 100) for n in (2000, 100))
-    quantizer = fit_quantizer(vectors, n_cells=1, k=10, coverage=1)
+    quantizer = fit_quantizer(vectors, n_cells=1)
     codes, *scalars = quantizer.encode(vectors, np.zeros(len(vectors), int))
     estimates, errors = quantizer.estimate(asked, 0, codes, *scalars)
     deviations = (estimates - (true := squared_distances(asked, vectors))) / errors
@@ -54,7 +54,7 @@ def test_clusters_are_probed_sparingly_and_a_third_of_copies_does_no_harm(spark)
 @pytest.mark.parametrize("offset", [0, 1000])
 def test_no_cell_with_a_vector_within_the_ceiling_is_skipped(offset):
     vectors = np.random.default_rng(3).integers(1, 12, (3000, 3)) + float(offset)
-    quantizer = fit_quantizer(vectors, n_cells=40, k=10, coverage=1)
+    quantizer = fit_quantizer(vectors, n_cells=40)
     cells, n_probed = nearest_cells(vectors, quantizer.centres), 0
     for asker in np.arange(200)[:, None]:
         squares = np.square(vectors - vectors[asker]).sum(axis=1)
@@ -141,3 +141,12 @@ def test_an_extended_index_has_every_vector_once_through_merges(spark, tmp_path,
     next(tmp_path.glob("v000001-*/entries/*.parquet")).write_text("corrupted for the test")
     with pytest.raises(MissingOutputError, match="v000001"):
         saved_models.load_vector_index(spark, output)
+
+
+def test_clusters_too_small_to_show_in_the_sample_need_few_probes(spark):
+    rng = np.random.default_rng(6)
+    vectors = rng.standard_normal((500, 32)).repeat(20, axis=0) + 0.1 * rng.standard_normal((10_000, 32))
+    rows = list(enumerate(vectors.tolist()))
+    index, asked = neighbours.build_index(table(spark, rows)), table(spark, rows[::50])
+    assert index.quantizer.n_probes <= len(index.quantizer.centres) / 10
+    assert neighbours.measure_recall(neighbours.nearest_neighbours(index, asked, 10), index, asked, 10) >= 0.95

@@ -128,9 +128,9 @@ def rank_documents(spark: SparkSession, documents: str, queries: str, output: st
     publish_table(lexical_search.rank_documents(_read(spark, documents), _read(spark, queries), count), output)
 
 
-def index_embeddings(spark: SparkSession, embeddings: str, index: str) -> None:
-    """Save a search index of a table of vec_id and embedding."""
-    saved_models.save_vector_index(_read(spark, embeddings), index)
+def index_embeddings(spark: SparkSession, embeddings: str, index: str, count: int = 10) -> None:
+    """Save an index of a table of vec_id and embedding, for finding up to so many neighbours."""
+    saved_models.save_vector_index(_read(spark, embeddings), index, k=count)
 
 
 def add_embeddings(spark: SparkSession, embeddings: str, index: str) -> None:

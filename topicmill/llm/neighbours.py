@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.expressions import sql_list
 from topicmill.llm.batches import flatten, unflatten
-from topicmill.llm.one_bit_codes import Quantizer, fit_quantizer, in_parts, nearest_cells, squared_distances
+from topicmill.llm.one_bit_codes import (
+    Quantizer,
+    fit_quantizer,
+    in_parts,
+    nearest_cells,
+    probes_needed,
+    squared_distances,
+)
 from topicmill.llm.query_blocks import BLOCK_BYTES, answer_in_blocks
 from topicmill.llm.rows import unit_hash
 from topicmill.operators.joins import lookup
@@ -32,10 +39,13 @@ from topicmill.sources.tables import frame_from_rows
 
 NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, distance double"
 _CODES = "code binary, length double, alignment float"
+_MEASURED = "query_id bigint, vec_id bigint, distance double, cell int"
 
 # The usual bound on the sample that the cells are fitted on, as vectors times dimensions, and its share for a cell.
 SAMPLE_NUMBERS = 2**23
 SAMPLE_ROWS_PER_CELL = 64
+# How many of the vectors try out how many cells a query must probe.
+TRIAL_QUERIES = 500
 # An estimate is trusted to this many standard errors, which one in a hundred exceeds.
 CONFIDENCE = 2.33
 # A squared distance from inner products is off by less than this share of the squared lengths.
@@ -90,9 +100,10 @@ def build_index(
 ) -> VectorIndex:
     """Index every row of ``vectors (vec_id, embedding)``, in scratch unless a new ``path`` is given.
 
-    The cells are fitted on a sample of at most ``sample_numbers`` numbers, so that probing finds the
-    share ``coverage`` of the ``k`` nearest neighbours; 1 probes them all. A larger sample allows more
+    The cells are fitted on a sample of at most ``sample_numbers`` numbers. A larger sample allows more
     cells, up to half the square root of the rows. A crowded cell spreads over as many files as it needs.
+    A query probes as many cells as hold the share ``coverage`` of the ``k`` true neighbours for
+    :data:`TRIAL_QUERIES` of the vectors; 1 probes them all. Give the largest ``k`` that will be asked for.
 
     A row takes no part if its id is null, or its vector is null, empty or zero or has a null or
     non-finite component. Shorter vectors are padded with zeros. Other columns are ignored.
@@ -108,8 +119,21 @@ def build_index(
     # Repeated rows share one draw, so a table of little else can come out empty.
     sample = sample if len(sample) else drawn.orderBy("draw").limit(1).toArrow()
     n_cells = max(1, len(sample) // SAMPLE_ROWS_PER_CELL)
-    quantizer = fit_quantizer(_matrix(sample["embedding"], n_dimensions), n_cells, k, coverage)
-    return VectorIndex(materialize(_entries(usable, n_rows, quantizer), path), quantizer)
+    quantizer = fit_quantizer(_matrix(sample["embedding"], n_dimensions), n_cells)
+    index = VectorIndex(materialize(_entries(usable, n_rows, quantizer), path), quantizer)
+    return _with_fewer_probes(index, k, coverage) if coverage < 1 else index
+
+
+def _with_fewer_probes(index: VectorIndex, k: int, coverage: float) -> VectorIndex:
+    """The trial covers the whole index. Within a sample, neighbours lie far apart and seem to need most cells."""
+    drawn = index.entries.select("vec_id", "embedding").orderBy(F.xxhash64("embedding", "vec_id")).limit(TRIAL_QUERIES)
+    trial = _distinct_queries(drawn.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))).toArrow()
+    true, centres = _measure_all(index, trial, k).toArrow(), index.quantizer.centres
+    if not len(true):
+        return index
+    askers = trial["embedding"].take(pc.index_in(true["query_id"], trial["query_id"].combine_chunks()))
+    n_probes = probes_needed(centres, _matrix(askers, centres.shape[1]), true["cell"].to_numpy(), coverage)
+    return replace(index, quantizer=replace(index.quantizer, n_probes=n_probes))
 
 
 def extend_index(index: VectorIndex, vectors: DataFrame, path: str | None = None) -> VectorIndex:
@@ -242,12 +266,12 @@ def _first_copies(vectors: np.ndarray, ids: np.ndarray, count: int) -> np.ndarra
     return np.flatnonzero(n_ids - np.maximum.accumulate(n_ids * begins) < count)
 
 
-def _nearest(k: int, *found: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of several ``(askers, ids, squares)``, each asker's ``k`` nearest, sorted."""
-    askers, ids, squares = map(np.concatenate, zip(*found))
+def _nearest(k: int, *found: tuple) -> tuple[np.ndarray, ...]:
+    """Of several ``(askers, ids, squares, ...)``, each asker's ``k`` nearest, sorted."""
+    askers, ids, squares, *_ = columns = list(map(np.concatenate, zip(*found)))
     order = np.lexsort((ids, squares, askers))
     kept = order[np.arange(len(order)) - np.searchsorted(askers[order], askers[order]) < k]
-    return askers[kept], ids[kept], squares[kept]
+    return tuple(column[kept] for column in columns)
 
 
 def nearest_neighbours(index: VectorIndex, queries: DataFrame, k: int, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -307,7 +331,7 @@ def measure_recall(found: DataFrame, index: VectorIndex, queries: DataFrame, k:
     if index.quantizer is None:
         return 1.0
     sample = _distinct_queries(queries).orderBy(F.xxhash64("query_id")).limit(n_sampled)
-    true = answer_in_blocks(sample, lambda block: _measure_all(index, block, k), NEIGHBOURS)
+    true = answer_in_blocks(sample, lambda block: _measure_all(index, block, k), _MEASURED)
     by_query = true.groupBy("query_id").agg(F.max("distance").alias("farthest"), F.count("*").alias("n_true"))
     wanted = store(by_query, total="sum(n_true)")
     n_good = lookup(found, wanted, ["query_id"]).where(F.col("distance") <= F.col("farthest")).count()
@@ -315,13 +339,13 @@ def measure_recall(found: DataFrame, index: VectorIndex, queries: DataFrame, k:
 
 
 def _measure_all(index: VectorIndex, block: pa.Table, k: int) -> DataFrame:
-    """The true :data:`NEIGHBOURS`. A matrix product rules out what is farther than the kth by more than rounding."""
+    """The ``k`` true neighbours. A matrix product rules out what is farther than the kth by more than rounding."""
     n_dimensions = index.quantizer.centres.shape[1]
     query_ids, vectors = block["query_id"].to_numpy(), _matrix(block["embedding"], n_dimensions)
 
     def measure_slice(entries: pa.RecordBatch) -> Iterator[tuple]:
         originals, ids = _matrix(entries["embedding"], n_dimensions), entries["vec_id"].to_numpy()
-        rows = _first_copies(originals, ids, k + 1)
+        rows, cells = _first_copies(originals, ids, k + 1), entries["cell"].to_numpy()
         slack = ROUNDING * (np.square(vectors).sum(axis=1) + np.square(originals).sum(axis=1).max())
         for part in in_parts(np.arange(len(vectors)), len(rows)):
             is_other, last = query_ids[part, None] != ids[rows], min(k, len(rows)) - 1
@@ -329,16 +353,16 @@ def _measure_all(index: VectorIndex, block: pa.Table, k: int) -> DataFrame:
             bars = np.partition(rough, last, axis=1)[:, last] + slack[part]
             for pairs in in_parts(np.argwhere(is_other & (rough <= bars[:, None])), n_dimensions):
                 asker, row = part[pairs[:, 0]], rows[pairs[:, 1]]
-                yield _nearest(k, (asker, ids[row], np.square(vectors[asker] - originals[row]).sum(axis=1)))
+                yield _nearest(k, (asker, ids[row], np.square(vectors[asker] - originals[row]).sum(axis=1), cells[row]))
 
     def measure_task(batches: Batches) -> Batches:
-        found = np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0)
+        found = np.zeros(0, int), np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int32)
         for batch in batches:
             for start in range(0, len(batch), VECTORS_AT_ONCE):
                 found = _nearest(k, found, *measure_slice(batch.slice(start, VECTORS_AT_ONCE)))
-        yield pa.record_batch([query_ids[found[0]], found[1], np.sqrt(found[2])], ["query_id", "vec_id", "distance"])
+        askers, ids, squares, cells = found
+        columns = [query_ids[askers], ids, np.sqrt(squares), cells]
+        yield pa.record_batch(columns, ["query_id", "vec_id", "distance", "cell"])
 
-    originals = index.entries.select("vec_id", "embedding")
-    measured = map_batches(originals, measure_task, "query_id bigint, vec_id bigint, distance double")
-    ranked = top_per_group(measured, ["query_id"], ["distance", "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "distance")
+    measured = map_batches(index.entries.select("vec_id", "embedding", "cell"), measure_task, _MEASURED)
+    return top_per_group(measured, ["query_id"], ["distance", "vec_id"], k, "rank").drop("rank")

@@ -16,8 +16,6 @@ import numpy as np
 # Shorter vectors are rotated into this many dimensions, since the error falls with the root of the bits.
 MIN_CODE_BITS = 256
 CLUSTERING_STEPS = 8
-# How many sampled vectors try out how many cells a query must probe.
-TRIAL_QUERIES = 500
 # The most pairs whose distances are held at once.
 PAIRS_AT_ONCE = 2**20
 
@@ -80,15 +78,10 @@ def _neighbours_together(centres: np.ndarray) -> np.ndarray:
     return np.concatenate([_neighbours_together(half) for half in np.array_split(centres[np.argsort(along)], 2)])
 
 
-def fit_quantizer(sample: np.ndarray, n_cells: int, k: int, coverage: float) -> Quantizer:
-    """Place the cells by k-means on half of a sample's distinct vectors, and try them out on the other half.
-
-    A query probes as many of its closest cells as held the share ``coverage`` of the ``k`` nearest
-    neighbours there. In the whole table neighbours lie closer than in a sample, so that errs on the safe side.
-    """
+def fit_quantizer(sample: np.ndarray, n_cells: int) -> Quantizer:
+    """Place the cells by k-means on a sample's distinct vectors. To begin with, a query probes them all."""
     random = np.random.default_rng(0)
-    distinct = random.permutation(np.unique(sample, axis=0))
-    training, trial = distinct[::2], distinct[1::2]
+    training = random.permutation(np.unique(sample, axis=0))
     centres = training[:n_cells].copy()
     for _ in range(CLUSTERING_STEPS):
         cells, sums = nearest_cells(training, centres), np.zeros_like(centres)
@@ -100,15 +93,13 @@ def fit_quantizer(sample: np.ndarray, n_cells: int, k: int, coverage: float) ->
     n_bits = max(MIN_CODE_BITS, 8 * math.ceil(sample.shape[1] / 8))
     basis, triangle = np.linalg.qr(random.standard_normal((n_bits, sample.shape[1])))
     rotation = (basis * np.sign(np.diag(triangle))).T.astype(np.float32)
-    return Quantizer(centres, _probes_needed(centres, trial, k, coverage), rotation)
-
-
-def _probes_needed(centres: np.ndarray, trial: np.ndarray, k: int, coverage: float) -> int:
-    if len(trial) <= k or coverage >= 1:
-        return len(centres)
-    cells, places = nearest_cells(trial, centres), []
-    for queries in in_parts(trial[:TRIAL_QUERIES], len(trial)):
-        neighbours = np.argpartition(squared_distances(queries, trial), (0, k), axis=1)[:, 1 : k + 1]
-        place_of_cell = squared_distances(queries, centres).argsort(axis=1).argsort(axis=1)
-        places.append(np.take_along_axis(place_of_cell, cells[neighbours], axis=1))
-    return int(np.quantile(np.concatenate(places), coverage, method="higher")) + 1
+    return Quantizer(centres, len(centres), rotation)
+
+
+def probes_needed(centres: np.ndarray, queries: np.ndarray, cells: np.ndarray, coverage: float) -> int:
+    """How many of their closest cells the share ``coverage`` of the queries must probe, each to reach a given cell."""
+    places = []
+    for part in in_parts(np.arange(len(queries)), len(centres)):
+        distances = squared_distances(queries[part], centres)
+        places.append((distances <= np.take_along_axis(distances, cells[part, None], axis=1)).sum(axis=1))
+    return max(1, int(np.quantile(np.concatenate(places), coverage, method="higher")))
