@@ -65,3 +65,16 @@ def tight_memory(setting):
     """Allow only tiny broadcasts, so that lookups take the path that they take on a huge corpus."""
     with setting(BROADCAST_BYTES_SETTING, 1500), setting("spark.sql.autoBroadcastJoinThreshold", -1):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The executed plans, as text, of all tables that are written along the way."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
