@@ -172,3 +172,9 @@ def test_numbered_ranges_are_written_in_order_without_another_sort(spark, tmp_pa
     parts = sorted((tmp_path / "out").glob("part-*"))
     assert len(parts) > 1
     assert "".join(part.read_text() for part in parts).splitlines() == [f"{n} {5000 - n}" for n in range(1, 5001)]
+
+
+def test_sifting_keeps_every_match_and_few_others(spark):
+    rows, table = spark.range(20_000), scratch.store(spark.range(0, 20_000, 20).selectExpr("int(id) AS id"))
+    kept = {row.id for row in joins.sift(rows, table, ["id"]).collect()}
+    assert kept >= set(range(0, 20_000, 20)) and len(kept) < 1500

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from topicmill.functions.expressions import rounding_key
 from topicmill.functions.text import MIN_SCORED_LENGTH
 from topicmill.operators.counts import word_counts
-from topicmill.operators.joins import lookup
+from topicmill.operators.joins import lookup, sift
 from topicmill.operators.segmentation import split_words
 from topicmill.operators.spelling import close_spellings
 from topicmill.session import concurrently
@@ -108,8 +108,12 @@ def _readings(occurrences: DataFrame, known: Measured) -> Measured:
 
 def _affinities(pairs: DataFrame, known_docs: DataFrame, known: Measured) -> Measured:
     """The ``affinity`` of each of the ``pairs (first_word, second_word)`` that stands side by side in a known text."""
-    counted = _in_context(known_docs).groupBy("term", "right_word").count().toDF(*pairs.columns, "n_both")
-    found = materialize(lookup(counted, store(pairs.dropna().distinct()), pairs.columns, "left_semi"))
+    wanted = store(pairs.dropna().distinct())
+    adjacent = _in_context(known_docs).select("term", "right_word").toDF(*pairs.columns)
+    likely = sift(adjacent, wanted, pairs.columns)
+    # Stored, since Spark would move the exact join ahead of the count and shuffle every word of the texts for it.
+    counted = materialize(likely.groupBy(pairs.columns).agg(F.count("*").alias("n_both")))
+    found = materialize(counted.join(wanted.frame.hint("merge"), pairs.columns, "left_semi"))
     for side in ("first", "second"):
         found = lookup(found.withColumn("term", F.col(f"{side}_word")), known, ["term"])
         found = found.withColumnRenamed("term_count", f"n_{side}")

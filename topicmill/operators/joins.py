@@ -18,6 +18,9 @@ from topicmill.sources.scratch import ROW_OVERHEAD, Measured, materialize, store
 
 # A key is split over several tasks if it has more than this share of an average task's rows.
 CROWDED_SHARE = 0.5
+# A sieve has a cell of 64 bits for about this many keys, and each key sets this many bits of its cell.
+KEYS_PER_CELL = 4
+BITS_PER_KEY = 4
 
 
 def lookup(rows: DataFrame, table: Measured, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -31,6 +34,22 @@ def join_distinct(rows: DataFrame, table: Measured, keys: Sequence[str]) -> Data
     return rows.join(table.frame.hint("broadcast" if fits else "merge"), list(keys))
 
 
+def sift(rows: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose keys are in ``table``, and a few others, so that an exact join has little left to shuffle.
+
+    Only a blocked Bloom filter (Putze et al., 2007) is broadcast. It stays within :func:`broadcast_limit`
+    however large the table is, and then merely lets more rows through.
+    """
+    n_cells = max(1, min(table.n_rows // KEYS_PER_CELL, broadcast_limit(rows.sparkSession) // (ROW_OVERHEAD + 16)))
+    key_hash = F.xxhash64(*(F.col(name).cast(kind) for name, kind in rows.select(*keys).dtypes))
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(key_hash, {58 - 6 * n}) & 63))" for n in range(BITS_PER_KEY))
+    cell = F.expr(f"pmod(key_hash, {n_cells}L)")
+    cells = table.frame.select(key_hash.alias("key_hash")).groupBy(cell.alias("sieve_cell"))
+    sieve = materialize(cells.agg(F.expr(f"bit_or({bits}) AS sieve_bits")))
+    passes = (cell == F.col("sieve_cell")) & F.expr(f"(({bits}) & ~sieve_bits) = 0")
+    return rows.withColumn("key_hash", key_hash).join(F.broadcast(sieve), passes).select(rows.columns)
+
+
 class Lookup:
     """A table to be joined to rows. The plan follows its measured size, the result is always the same.
 

@@ -15,9 +15,9 @@ from itertools import combinations, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.operators.joins import lookup
-from topicmill.session import concurrently, shuffle_partitions
-from topicmill.sources.scratch import Measured, store
+from topicmill.operators.joins import lookup, sift
+from topicmill.session import broadcast_limit, concurrently, shuffle_partitions
+from topicmill.sources.scratch import Measured, materialize, store
 
 MAX_EDITS = 2
 # Unknown words of up to this many letters are searched by deletions, and longer ones by blocks.
@@ -69,7 +69,10 @@ def _keys(words: Measured, margin: int, growths: list[tuple[int, int]]) -> DataF
 def meetings(unknown: Measured, known: Measured) -> DataFrame:
     """``(unknown_id, known_id)`` once for each key that two ``(word_id, term)`` share. Crowded keys are split."""
     probes = store(_keys(unknown, 0, _GROWTHS).toDF("unknown_id", "key"))
-    return lookup(_keys(known, MAX_EDITS, [(0, 0)]).toDF("known_id", "key"), probes, ["key"]).drop("key")
+    entries = _keys(known, MAX_EDITS, [(0, 0)]).toDF("known_id", "key")
+    if probes.n_bytes > broadcast_limit(entries.sparkSession):
+        entries = materialize(sift(entries, probes, ["key"]))
+    return lookup(entries, probes, ["key"]).drop("key")
 
 
 def _close_pairs(unknown: Measured, known: Measured) -> DataFrame:
