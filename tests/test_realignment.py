@@ -148,3 +148,13 @@ def test_an_archive_without_codes_moves_no_line(spark, tmp_path):
     coder = train_coder(Archive(spark, archives.write_archive(tmp_path / "empty", {})))
     repaired = repair(spark, tmp_path, coder, ["oil", "", "vote"], ["GCAT", "GCAT", ""])
     assert_rows(repaired.assignments, [(0, 0, "GCAT"), (1, 1, "GCAT"), (2, 2, "")])
+
+
+def test_the_files_are_not_broadcast_for_each_halving(spark, setting, written_plans):
+    clue = "array(struct(concat('c', id) AS code, 5D AS if_present, -5D AS if_absent)) AS clues"
+    clues = spark.range(40).selectExpr("id AS line_no", clue)
+    lines = spark.range(40).selectExpr("id AS line_no", "concat('c', id) AS text")
+    with setting("spark.sql.autoBroadcastJoinThreshold", -1):
+        pairs = realignment.paired_lines(realignment.align_lines(clues, lines, block_lines=32, probe_lines=8))
+    assert sorted(map(tuple, pairs.collect())) == [(n, n) for n in range(40)]
+    assert not any("BroadcastExchange" in plan for plan in written_plans)

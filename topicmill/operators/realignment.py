@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.labels import distinct_codes
 from topicmill.operators import line_paths
-from topicmill.operators.joins import lookup
 from topicmill.operators.ordering import number_rows
 from topicmill.session import concurrently, shuffle_partitions
 from topicmill.shipping import ship_library
@@ -57,7 +56,9 @@ class _File:
         keys = [*SIDES, "tile"]
         spans = tiles.selectExpr(*keys, f"inline({ranges}) AS (first, end)").where("first < end")
         chunks = f"explode(sequence(first DIV {self.chunk_lines}, (end - 1) DIV {self.chunk_lines})) AS chunk"
-        lines = lookup(spans.selectExpr("*", chunks), self.chunks, ["chunk"]).selectExpr("*", "inline(lines)")
+        # A broadcast would take the whole file through the driver, once for every halving.
+        fetched = spans.selectExpr("*", chunks).join(self.chunks.frame.hint("merge"), "chunk")
+        lines = fetched.selectExpr("*", "inline(lines)")
         wanted = lines.where("line_no >= first AND line_no < end").select(*keys, "line_no", "item")
         # Tiles are small but slow, so Spark mustn't merge their partitions by size.
         return wanted.toDF(*wanted.columns).repartition(shuffle_partitions(tiles.sparkSession), *keys)
