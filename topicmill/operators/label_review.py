@@ -18,7 +18,7 @@ from topicmill.operators.labels import explode_labels
 from topicmill.operators.linear import over_all_classes
 from topicmill.operators.ordering import number_rows
 from topicmill.operators.words import document_term_counts
-from topicmill.sources.scratch import materialize, new_folder, temporary_tables
+from topicmill.sources.scratch import materialize, new_folder, store, temporary_tables
 
 CONFIDENCE_DECIMALS = 9
 MARGIN_DECIMALS = 6
@@ -77,6 +77,7 @@ def pick_by_uncertainty(docs: DataFrame, n_steps: int, one_in: int) -> DataFrame
 
     Every step picks one in ``one_in`` of all documents: those whose two best scores are closest under
     the model of the earlier picks, and then the smallest ids. Labels are only seen once picked.
+    Only ids travel between the steps, so the documents' words stay where they are stored.
     """
     spark = docs.sparkSession
     per_step = math.ceil(docs.count() / one_in)
@@ -85,9 +86,11 @@ def pick_by_uncertainty(docs: DataFrame, n_steps: int, one_in: int) -> DataFrame
         folder = new_folder(spark, "picks")
         with temporary_tables(spark):
             picked = reduce(DataFrame.unionByName, picks)
-            gaps = _gaps(docs.join(picked, "doc_id", "left_anti").select("doc_id", "words"), picked)
-            chosen = number_rows(gaps, ["gap", "doc_id"], "place").where(F.col("place") < per_step)
-            picks.append(materialize(docs.join(chosen, "doc_id", "left_semi").withColumn("step", F.lit(step)), folder))
+            candidates = lookup(docs.select("doc_id", "words"), store(picked.select("doc_id")), ["doc_id"], "left_anti")
+            ranked = number_rows(_gaps(candidates, picked), ["gap", "doc_id"], "place")
+            ids = store(ranked.where(F.col("place") < per_step).select("doc_id"))
+            chosen = lookup(docs, ids, ["doc_id"], "left_semi")
+            picks.append(materialize(chosen.withColumn("step", F.lit(step)), folder))
     return reduce(DataFrame.unionByName, picks)
 
 
