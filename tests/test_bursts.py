@@ -118,3 +118,12 @@ def test_a_stopped_stream_resumes_without_losing_or_repeating_bursts(spark, tmp_
 
 def test_on_the_sample_archive(spark, sample_dir):
     assert_matches_sql(stream_word_bursts(spark, sample_dir), feeds_sql.STREAM_WORD_BURSTS, sample_dir)
+
+
+def test_no_batch_broadcasts_the_vocabulary(spark, new_job, setting, written_plans):
+    job, messages = new_job(), [message(n, n, "vote said") for n in (1, 2, 3)]
+    with setting("spark.sql.autoBroadcastJoinThreshold", -1):
+        job.apply(frame_from_rows(spark, messages, SCHEMAS["article_feed"]), 0)
+        assert_rows(job.read().select("term", "n_messages"), [("vote", 3)])
+    joins = [line for plan in written_plans for line in plan.splitlines() if "BroadcastHashJoin [term" in line]
+    assert not any("LeftOuter" in line for line in joins)

@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.times import MICROS_PER_HOUR, round_down
 from topicmill.operators.counts import document_frequency
-from topicmill.operators.joins import Lookup, lookup
+from topicmill.operators.joins import lookup, sift
 from topicmill.operators.ordering import number_rows
 from topicmill.operators.words import WordList, distinct_terms, to_documents
 from topicmill.session import concurrently
 from topicmill.sources import filesystem
-from topicmill.sources.scratch import Demand, Measured, materialize, store
+from topicmill.sources.scratch import Measured, materialize, measure, store
 from topicmill.sources.tables import SCHEMAS, frame_from_rows
 from topicmill.sources.versions import finished_versions, new_version
 from topicmill.streaming.running_table import RunningTable
@@ -114,8 +114,9 @@ class WordBursts:
         frequencies, self._n_archived = concurrently(
             spark, lambda: store(document_frequency(archive_docs)), archive_docs.count
         )
-        demand = Demand(frequencies.frame.selectExpr("term", "doc_freq AS uses"), in_small_batches=True)
-        self._frequencies = Lookup(frequencies.in_demand(demand), ["term"])
+        self._frequencies = frequencies.frame
+        too_common = frequencies.frame.where(self._lift(F.lit(1), F.lit(1)) < rule.min_lift)
+        self._common_words = store(too_common.select("term"))
         self._bursts = RunningTable(spark, f"{folder}/bursts", BURSTS)
         self._set_aside = RunningTable(spark, f"{folder}/set_aside", SCHEMAS["article_feed"])
         self._last_batch, self._state = self._load_state()
@@ -199,13 +200,16 @@ class WordBursts:
     def _uses_in(self, messages: DataFrame) -> DataFrame:
         """The words of each message, but for those too common to reach the lift even in every message."""
         docs = to_documents(messages, self._stop_list, key="message_id")
-        words = self._frequencies.join(distinct_terms(docs), "left")
-        return words.where(self._lift(F.lit(1), F.lit(1)) >= self._rule.min_lift).select("term", "at", "doc_id")
+        words = lookup(distinct_terms(docs), self._common_words, ["term"], "left_anti")
+        return words.where(F.lit(self._n_archived + 1 >= self._rule.min_lift)).select("term", "at", "doc_id")
 
     def _bursts_among(self, runs: DataFrame, uses: DataFrame) -> DataFrame:
         """Articles are counted only for the few runs that have the lift, from the uses since the earliest of them."""
-        long_enough = self._frequencies.join(runs.where(F.col("n_messages") >= self._rule.min_docs), "left")
-        lifted = long_enough.withColumn("lift", self._lift(F.col("n_messages"), F.expr("n_through - n_before")))
+        long_enough = measure(runs.where(F.col("n_messages") >= self._rule.min_docs))
+        # Only these runs' words are fetched, so no batch sends the archive's vocabulary anywhere.
+        frequencies = sift(self._frequencies, long_enough, ["term"])
+        weighed = long_enough.frame.join(frequencies.hint("merge"), "term", "left")
+        lifted = weighed.withColumn("lift", self._lift(F.col("n_messages"), F.expr("n_through - n_before")))
         likely = store(lifted.where(F.col("lift") >= self._rule.min_lift), since="min(first)")
         return (
             _uses_of(uses.where(F.col("at") >= F.lit(likely.totals["since"])), likely)
