@@ -81,5 +81,5 @@ def test_the_known_texts_are_never_shuffled_word_by_word(spark, tight_memory, wr
     known = documents(spark, ["the oil exporters met"] * 3)
     texts = documents(spark, [f"{letter}a emporters {letter}b" for letter in string.ascii_lowercase])
     assert {row.correction for row in propose_corrections(texts, known).collect()} == {"exporters"}
-    counting = [plan for plan in written_plans if "n_both" in plan and "regexp_extract_all" in plan]
+    counting = [plan for plan in written_plans if "n_both" in plan and "Generate inline" in plan]
     assert counting and not any("SortMergeJoin" in plan for plan in counting)
